@@ -1,0 +1,49 @@
+"""Splitting a JSON line into its top-level keys and values, whatever they are.
+
+A typed `from_json` cannot tell a missing key from a null, skips unknown keys, ignores text after
+the object and reads any value as a string. Parsing into a map of VARIANT values keeps all of that
+visible.
+"""
+
+from pyspark.sql import DataFrame
+
+
+def _sealed_parse(relaxed: bool) -> str:
+    """Parse `[line, seal]`. The seal is only reached, in second place, if nothing trails the object."""
+    flag = str(relaxed).lower()
+    return f"""from_json(
+        concat('[', _text, ',{{"', _seal, '":0}}]'),
+        'array<map<string, variant>>',
+        map('allowSingleQuotes', '{flag}', 'allowUnquotedFieldNames', '{flag}',
+            'allowNonNumericNumbers', 'false'))"""
+
+
+def with_members(lines: DataFrame, text: str = "value", relaxed: bool = False) -> DataFrame:
+    """Add the top-level `keys` of the SQL expression `text` and their VARIANT `members`.
+
+    Both are null unless the text is exactly one JSON object. With `relaxed`, text that fails gets
+    a second parse that allows single quotes and bare names; `strict_json` is false for it.
+    """
+    # Without this, a key repeated inside a nested value would make a well-formed line unreadable.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    items = f"coalesce(_strict, {_sealed_parse(True)})" if relaxed else "_strict"
+    parsed = lines.selectExpr(
+        "*",
+        f"{text} AS _text",
+        # The seal is the line's own hash, so that no trailing text can imitate it.
+        "string(xxhash64(_text)) AS _seal",
+        f"{_sealed_parse(False)} AS _strict",
+        f"{items} AS _items",
+        "IF(size(_items) = 2 AND map_contains_key(get(_items, 1), _seal), get(_items, 0), NULL) AS _object",
+    )
+    return parsed.selectExpr(
+        *lines.columns,
+        "_strict IS NOT NULL AS strict_json",
+        "reverse(map_keys(_object)) AS keys",
+        "reverse(map_values(_object)) AS members",
+    )
+
+
+def member(key: str) -> str:
+    """SQL for the value under the SQL expression `key`: the last one if it repeats, null if absent."""
+    return f"get(members, int(array_position(keys, {key})) - 1)"
