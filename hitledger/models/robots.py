@@ -2,8 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +33,8 @@ def score_robots(logs: DataFrame, labels: DataFrame, train_before: datetime) ->
     if tuple(training.selectExpr("min(label)", "max(label)").first()) != (0, 1):
         return users.selectExpr("user_id", "label_use", "0.5D AS bot_score")
 
-    # The trees differ by the features they may split on, not by sampled rows, so row order has no say.
-    forest = RandomForestClassifier(numTrees=30, maxDepth=5, minInstancesPerNode=2, bootstrap=False, seed=1)
+    # A leaf's mean label is its share of robots. The trees differ by the features that they may
+    # split on, not by sampled rows, so the few labelled robots are all seen by every tree.
+    forest = RandomForestRegressor(numTrees=30, maxDepth=5, minInstancesPerNode=2, bootstrap=False, seed=1)
     scored = forest.fit(training).transform(users)
-    return scored.select("user_id", "label_use", vector_to_array(F.col("probability"))[1].alias("bot_score"))
+    return scored.selectExpr("user_id", "label_use", "prediction AS bot_score")

@@ -7,14 +7,9 @@ from pyspark.sql import functions as F
 
 from hitledger.operators.derived import with_path
 from hitledger.schemas import SMALL_RESPONSE_BYTES
-from hitledger.sources.scratch import materialize_and_measure
+from hitledger.sources.scratch import materialize
 
-_COORDINATES = {
-    "volume": "log1p(page_views)",
-    "breadth": "log1p(pages)",
-    "errors": "error_share",
-    "small": "small_share",
-}
+_MEASURES = ("log1p(page_views)", "log1p(pages)", "error_share", "small_share")
 
 
 def user_segments(logs: DataFrame, segments: int = 5) -> DataFrame:
@@ -22,7 +17,7 @@ def user_segments(logs: DataFrame, segments: int = 5) -> DataFrame:
 
     The counts are taken on a log scale, and all four measures are standardized to weigh the same.
     """
-    usage = (
+    usage = materialize(
         with_path(logs.where("user_id IS NOT NULL"))
         .groupBy("user_id")
         .agg(
@@ -32,15 +27,10 @@ def user_segments(logs: DataFrame, segments: int = 5) -> DataFrame:
             F.expr(f"count_if(num_bytes < {SMALL_RESPONSE_BYTES}) / count(*) AS small_share"),
         )
     )
-    moments = {name: f"array(avg({value}), stddev_pop({value}))" for name, value in _COORDINATES.items()}
-    usage, measured = materialize_and_measure(usage, users="count(*)", **moments)
-    if not measured["users"]:
+    moments = usage.selectExpr(*(f"array(avg({value}), stddev_pop({value}))" for value in _MEASURES)).first()
+    scaled = [(F.expr(value) - mean) / spread for value, (mean, spread) in zip(_MEASURES, moments) if spread]
+    if not scaled:
         return usage.withColumn("segment", F.lit(0))
-
-    scaled = []
-    for name, value in _COORDINATES.items():
-        mean, spread = measured[name]
-        scaled.append((F.expr(value) - mean) / spread if spread else F.lit(0.0))
     points = usage.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, maxIter=100, tol=0.01, seed=1, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hitledger.operators.derived import page_views
 from hitledger.operators.windows import numbered, top_rows
-from hitledger.sources.scratch import materialize, materialize_and_count
+from hitledger.sources.scratch import materialize
 
 # The name of the list that holds every page. No section can be called this, as no path has a space.
 _WHOLE_SITE = " "
@@ -30,7 +30,7 @@ def suggest_pages(logs: DataFrame, train_before: datetime, count: int = 10, prio
     `prior_views` is how many distinct pages a user must have viewed for their own taste in
     sections to weigh as much as the site's average.
     """
-    views, view_count = materialize_and_count(
+    views = materialize(
         page_views(logs).where(F.col("event_time") < F.lit(train_before)).select("user_id", "path").distinct()
     )
     viewers = _on_lists(views.groupBy("path").agg(F.count("*").alias("viewers")))
@@ -39,7 +39,7 @@ def suggest_pages(logs: DataFrame, train_before: datetime, count: int = 10, prio
         entries.groupBy("list").agg(
             F.expr("min(number) AS head"),
             F.expr("max(number) AS tail"),
-            F.expr(f"sum(viewers) / {view_count} AS usual_share"),
+            F.expr(f"sum(viewers) / {views.count()} AS usual_share"),
         )
     )
     candidates = (

@@ -14,13 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.session import session_settings
-from hitledger.sources.scratch import (
-    cached,
-    materialize,
-    materialize_and_count,
-    materialize_and_measure,
-    new_folder,
-)
+from hitledger.sources.scratch import cached, materialize, new_folder
 
 _HUB = -1
 _HOPS_PER_SHARD = 100_000
@@ -126,8 +120,8 @@ def _walk_until_settled(hops: DataFrame, damping: float, tolerance: float) -> Da
         before = scores.selectExpr("target", "score AS before")
         for _ in range(_STEPS_PER_CHECK):
             scores = _walk_step(hops, scores)
-        scores, measured = materialize_and_measure(scores.join(before, "target"), change="sum(abs(score - before))")
-        change = measured["change"]
+        scores = materialize(scores.join(before, "target"))
+        change = scores.selectExpr("sum(abs(score - before))").first()[0]
         rate = min(change / last_change, slowest_rate) if last_change else slowest_rate
         if change * rate / (1 - rate) < tolerance:
             return scores
@@ -142,13 +136,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     are estimated from their rate of change to be within `tolerance` of their limit in total.
     """
     spark = edges.sparkSession
-    edges, edge_count = materialize_and_count(edges)
-    nodes, node_count = materialize_and_count(
+    edges = materialize(edges)
+    nodes = materialize(
         edges.selectExpr("stack(2, source, double(weight), target, NULL) AS (node, weight)")
         .groupBy("node")
         .agg(F.sum("weight").alias("out"), F.expr(f"count(weight) div {_HOPS_PER_SHARD} + 1 AS shards"))
         .withColumn("id", F.monotonically_increasing_id())
     )
+    edge_count, node_count = edges.count(), nodes.count()
     if not node_count:
         return nodes.selectExpr("node", "out AS score")
 
@@ -172,9 +167,9 @@ def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
     folder = new_folder(spark, "levels")
     frontier = start.select("node").distinct()
     for depth in itertools.count():
-        level, size = materialize_and_count(frontier.withColumn("depth", F.lit(depth)), f"{folder}/{depth}")
+        level = materialize(frontier.withColumn("depth", F.lit(depth)), f"{folder}/{depth}")
         reached = spark.read.schema(level.schema).parquet(folder, recursiveFileLookup=True)
-        if not size:
+        if level.isEmpty():
             return reached
         following = edges.join(level, F.col("source") == F.col("node"), "semi").selectExpr("target AS node")
         frontier = following.distinct().join(reached, "node", "anti")

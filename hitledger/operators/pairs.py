@@ -34,8 +34,8 @@ def _proposed_pairs(members: DataFrame, block_size: int) -> DataFrame:
         .agg(F.collect_list("items").alias("sides"))
     )
     return (
-        tiles.selectExpr("low = high AS diagonal", "element_at(sides, -1) AS others", "explode(sides[0]) AS x")
-        .selectExpr("diagonal", "x", "explode(others) AS y")
+        tiles.selectExpr("low = high AS diagonal", "sides", "explode(sides[0]) AS x")
+        .selectExpr("diagonal", "x", "explode(get(sides, IF(diagonal, 0, 1))) AS y")
         .where("NOT diagonal OR x < y")
         .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .agg(F.count("*").alias("baskets"))

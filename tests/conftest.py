@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from hitledger.session import build_session
+from tests.awkward import awkward_tables
+from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -34,12 +36,27 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def table() -> str:
     """An unused table name."""
     return f"t_{uuid.uuid4().hex}"
-
-
-@pytest.fixture
-def checkpoint(tmp_path) -> str:
-    return str(tmp_path / "checkpoint")

@@ -79,8 +79,10 @@ def frame(spark: SparkSession, items: Iterable[dict], name: str = "access_logs")
 
 
 def add_file(folder: Path, items: Iterable[dict], name: str) -> None:
+    """Add a Parquet file, under a hidden name until it is complete in case a stream is watching."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(items), SCHEMAS[name]), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(items), SCHEMAS[name]), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
