@@ -1,0 +1,51 @@
+"""A short cut past the JSON parser for flawless log lines, which nearly all lines are.
+
+A flawless line has all nine fields and no others, in any order and each of its own type, and only
+its coordinates may be null. One pattern proves that and captures the values in the same pass.
+"""
+
+import re
+from collections.abc import Collection
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hitledger.schemas import COORDINATES, LOG_FIELDS, LOG_TYPES
+
+# Java tests a list of single characters with one lookup, twice as fast as a negated class.
+_ASCII_RUN = "[" + "".join(re.escape(chr(code)) for code in range(32, 127) if chr(code) not in '"\\') + "]*"
+# Any other character, or an escape. Escaped surrogates and exponents are left to the parser.
+_OTHER = r"""(?:\P{ASCII}|\\["\\/bfnrt]|\\u(?![dD])\p{XDigit}{4})"""
+_DECIMAL = r"-?(?:[1-9]\d*|0)(?:\.\d+)?"
+_VALUE = {
+    "string": f'"({_ASCII_RUN}(?:|(?:{_OTHER}{_ASCII_RUN})++))"',
+    "double": f"({_DECIMAL})",
+    "bigint": r"(-?[1-9]\d{0,17}|0)",
+}
+_COMMA_IF_MORE = r'(?:, *(?=")|(?!"))'
+
+
+def _line_pattern(nullable: Collection[str]) -> str:
+    """Each field has two groups: its value, then an empty one that is set once the field was seen."""
+    members = ""
+    for name, sql_type in LOG_TYPES.items():
+        value = f"({_DECIMAL}|null)" if name in nullable else _VALUE[sql_type]
+        members += f'(?:"{name}": *{value}{_COMMA_IF_MORE}())?+'
+    # A reference to a group that is not set fails. Fields in the usual order take one turn of the loop.
+    all_were_seen = "".join(f"\\{2 * place + 2}" for place in range(len(LOG_FIELDS)))
+    return rf'\A[ \t]*\{{(?:(?="){members})++\}}[ \t]*\z{all_were_seen}'
+
+
+def flawless_values(line: Column, nullable: Collection[str] = COORDINATES) -> Column:
+    """The nine values of a flawless line, packed for `flawless_value`; null for any other line.
+
+    Only the `nullable` coordinates may be null.
+    """
+    # A flawless value holds no raw line break, so one can stand between them.
+    packed = "\n".join(f"${2 * place + 1}" for place in range(len(LOG_FIELDS)))
+    return F.nullif(F.regexp_replace(line, _line_pattern(nullable), packed), line)
+
+
+def flawless_value(values: str, name: str) -> str:
+    """SQL for a field of the packed `values`, as it is spelled but without its quotes."""
+    return rf"get(split({values}, '\n'), {LOG_FIELDS.index(name)})"

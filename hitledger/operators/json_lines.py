@@ -1,49 +1,58 @@
 """Splitting a JSON line into its top-level keys and values, whatever they are.
 
 A typed `from_json` cannot tell a missing key from a null, skips unknown keys, ignores text after
-the object and reads any value as a string. Parsing into a map of VARIANT values keeps all of that
-visible.
+the object and reads `12` and `"12"` alike as a string. So a line is parsed into a map instead, and
+twice: as it is for the values, and with a space after every quote for their types. The spaces leave
+the structure alone but open every string with a character that no other value starts with.
+
+The functions here take and return SQL expressions.
 """
 
-from pyspark.sql import DataFrame
+_JSON_TYPE = """CASE left(coalesce(marked, 'null'), 1)
+    WHEN ' ' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+    WHEN '{' THEN 'object' WHEN '[' THEN 'array' ELSE 'number'
+END"""
 
 
-def _sealed_parse(relaxed: bool) -> str:
-    """Parse `[line, seal]`. The seal is only reached, in second place, if nothing trails the object."""
-    flag = str(relaxed).lower()
-    return f"""from_json(
-        concat('[', _text, ',{{"', _seal, '":0}}]'),
-        'array<map<string, variant>>',
-        map('allowSingleQuotes', '{flag}', 'allowUnquotedFieldNames', '{flag}',
-            'allowNonNumericNumbers', 'false'))"""
+def _parse(text: str, schema: str, relaxed: bool) -> str:
+    return f"""from_json({text}, '{schema}', map(
+        'allowSingleQuotes', '{relaxed}', 'allowUnquotedFieldNames', '{relaxed}',
+        'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken'))"""
 
 
-def with_members(lines: DataFrame, text: str = "value", relaxed: bool = False) -> DataFrame:
-    """Add the top-level `keys` of the SQL expression `text` and their VARIANT `members`.
+def _marked_values(text: str, relaxed: bool) -> str:
+    """The values of the spaced-out line; null unless the line is exactly one object.
 
-    Both are null unless the text is exactly one JSON object. With `relaxed`, text that fails gets
-    a second parse that allows single quotes and bare names; `strict_json` is false for it.
+    The line is parsed as the first of two items. The second is a seal with an empty key, which
+    spaced-out text cannot imitate, so it is only found in its place if nothing trails the object.
     """
-    # Without this, a key repeated inside a nested value would make a well-formed line unreadable.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    items = f"coalesce(_strict, {_sealed_parse(True)})" if relaxed else "_strict"
-    parsed = lines.selectExpr(
-        "*",
-        f"{text} AS _text",
-        # The seal is the line's own hash, so that no trailing text can imitate it.
-        "string(xxhash64(_text)) AS _seal",
-        f"{_sealed_parse(False)} AS _strict",
-        f"{items} AS _items",
-        "IF(size(_items) = 2 AND map_contains_key(get(_items, 1), _seal), get(_items, 0), NULL) AS _object",
-    )
-    return parsed.selectExpr(
-        *lines.columns,
-        "_strict IS NOT NULL AS strict_json",
-        "reverse(map_keys(_object)) AS keys",
-        "reverse(map_values(_object)) AS members",
-    )
+    spaced = f"""replace(replace({text}, '"', '" '), chr(39), chr(39) || ' ')"""
+    sealed = f"""concat('{{"items":[', {spaced}, ',{{"":0}}]}}')"""
+    parsed = _parse(sealed, "items array<map<string, string>>, broken string", relaxed)
+    intact = "p.broken IS NULL AND map_contains_key(get(p.items, 1), '')"
+    return f"map_values(get(filter(array({parsed}), p -> {intact}), 0).items[0])"
+
+
+def is_strict_object(text: str) -> str:
+    """Whether `text` is exactly one JSON object, without single quotes or bare names."""
+    return f"{_marked_values(text, relaxed=False)} IS NOT NULL"
+
+
+def members_of(text: str, relaxed: bool = False) -> str:
+    """The `key`, `json_type` and decoded `text` of each top-level value, last one first.
+
+    Null unless the text is exactly one JSON object. `relaxed` allows single quotes and bare names.
+    """
+    entries = f"map_entries({_parse(text, 'map<string, string>', relaxed)})"
+    described = f"struct(entry.key AS key, {_JSON_TYPE} AS json_type, entry.value AS text)"
+    return f"reverse(zip_with({_marked_values(text, relaxed)}, {entries}, (marked, entry) -> {described}))"
 
 
 def member(key: str) -> str:
-    """SQL for the value under the SQL expression `key`: the last one if it repeats, null if absent."""
-    return f"get(members, int(array_position(keys, {key})) - 1)"
+    """The entry of `members` for `key`: the last one if the key repeats, null if it is absent."""
+    return f"get(members, int(array_position(members.key, {key})) - 1)"
+
+
+def exact_number(text: str, key: str) -> str:
+    """The digits of the number under `key`. In `members`, a fraction has been rounded to a double."""
+    return f"string({_parse(text, f'{key} variant', relaxed=True)}.{key})"

@@ -1,11 +1,10 @@
 """Turning raw JSON lines into typed log records, with a reason for each line that is turned away.
 
-A `LineForm` says which flaws a job tolerates. Nine lines in ten have none and are spelled the way
-servers write them; one pattern recognizes those, at about half the cost of the full check. All
-other lines are parsed in full and judged field by field.
+A `LineForm` says which flaws a job tolerates. Flawless lines pass on sight; the others are parsed
+in full and judged field by field. All of it is Spark SQL, so it serves batches and streams alike.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 
 from hitledger.functions.times import iso_time
 from hitledger.operators.derived import computed_once, pinned
-from hitledger.operators.json_lines import member, with_members
-from hitledger.schemas import LOG_FIELDS, LOG_TYPES
+from hitledger.operators.flawless import flawless_value, flawless_values
+from hitledger.operators.json_lines import exact_number, is_strict_object, member, members_of
+from hitledger.schemas import COORDINATES, LOG_FIELDS, LOG_TYPES
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class LineForm:
     allow_whole_decimals: bool = False
 
 
-_ALL_BUT_COORDINATES = tuple(name for name in LOG_FIELDS if name not in ("lat", "lng"))
+_ALL_BUT_COORDINATES = tuple(name for name in LOG_FIELDS if name not in COORDINATES)
 
 # Strict JSON with no unknown key. Any field may be missing or null, and "12" reads as 12.
 OPEN = LineForm(allow_quoted_numbers=True)
@@ -47,106 +47,109 @@ LENIENT = LineForm(
     allow_whole_decimals=True,
 )
 
-# How the VARIANT `v` holds a log field: it `fits`, or is `missing`, `null`, a `quoted` number,
-# a whole `decimal` such as 12.0, or `mistyped`.
-_FINDING = r"""CASE
-    WHEN v IS NULL THEN 'missing'
-    WHEN startswith(schema_of_variant(v), field.usual_kind) THEN 'fits'
-    WHEN is_variant_null(v) THEN 'null'
-    WHEN field.sql_type = 'double' AND schema_of_variant(v) IN ('BIGINT', 'DOUBLE') THEN 'fits'
-    WHEN field.sql_type = 'string'
-        OR string(v) NOT RLIKE r'\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z' THEN 'mistyped'
-    WHEN field.sql_type = 'double'
-        OR schema_of_variant(v) = 'STRING' AND try_cast(v AS BIGINT) IS NOT NULL THEN 'quoted'
-    WHEN try_cast(try_cast(v AS DECIMAL(20)) AS BIGINT) IS NOT NULL
-        AND try_cast(v AS DOUBLE) % 1 = 0 AND string(v) NOT RLIKE r'\.0*+[1-9]\d*\z' THEN 'decimal'
-    ELSE 'mistyped'
+def _listed(words: Iterable[str]) -> str:
+    return ", ".join(f"'{word}'" for word in words)
+
+
+def _places(fields: Iterable[str]) -> str:
+    return ", ".join(str(LOG_FIELDS.index(name)) for name in fields)
+
+
+def _places_of(sql_type: str) -> str:
+    return _places(name for name in LOG_FIELDS if LOG_TYPES[name] == sql_type)
+
+
+# How the member `m` holds the log field at `place`: it `fits`, or is `missing`, `null`, a `quoted`
+# number, a whole `decimal` such as 12.0, or `mistyped`.
+_FINDING = rf"""CASE
+    WHEN m IS NULL THEN 'missing'
+    WHEN m.json_type = 'null' THEN 'null'
+    WHEN place IN ({_places_of("string")}) THEN IF(m.json_type = 'string', 'fits', 'mistyped')
+    WHEN texts[place] IS NULL
+        OR m.json_type != 'number' AND m.text NOT RLIKE r'\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z' THEN 'mistyped'
+    WHEN place IN ({_places_of("bigint")}) AND texts[place] != m.text THEN 'decimal'
+    WHEN m.json_type = 'string' THEN 'quoted'
+    ELSE 'fits'
 END"""
-_USUAL_KIND = {"string": "STRING", "double": "DECIMAL", "bigint": "BIGINT"}
-_CONVERSION = {
-    "string": "try_cast({0} AS STRING)",
-    "double": "try_cast({0} AS DOUBLE)",
-    "bigint": "coalesce(try_cast({0} AS BIGINT), try_cast(try_cast({0} AS DECIMAL(20)) AS BIGINT))",
-}
-
-# Plain spellings of a value: a string without escapes, a number without exponent, an integer that fits.
-_PLAIN_VALUE = {
-    "string": r'"[^"\\\p{Cntrl}]*+"',
-    "double": r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+",
-    "bigint": r"-?+(?:0|[1-9]\d{0,17}+)",
-}
-
-
-def _plain_line(forms: Iterable[LineForm]) -> str:
-    """A pattern for lines that all the forms accept on sight: the nine fields in order, plainly spelled."""
-    required = {name for form in forms for name in form.required_values}
-    members = []
-    for name, sql_type in LOG_TYPES.items():
-        or_null = "|null" if sql_type == "double" and name not in required else ""
-        members.append(f'"{name}": ?+(?:{_PLAIN_VALUE[sql_type]}{or_null})')
-    return r"\A\{" + ", ?+".join(members) + r"\}\z"
-
-
-def _typed_fields() -> Iterator[str]:
-    """SQL for each field: from `_pieces`, a plain line split at its quotes, or else from `_values`."""
-    piece = 0
-    for place, (name, sql_type) in enumerate(LOG_TYPES.items()):
-        if sql_type == "string":
-            piece += 4
-            plain = f"_pieces[{piece - 1}]"
-        else:
-            piece += 2
-            plain = f"try_cast(nullif(btrim(_pieces[{piece}], ':, '), 'null') AS {sql_type})"
-        yield f"IF(_pieces IS NULL, {_CONVERSION[sql_type].format(f'_values[{place}]')}, {plain}) AS {name}"
 
 
-def _listed(words: Iterable[str]) -> str:
-    return ", ".join(f"'{word}'" for word in words)
+def _castable_text(name: str) -> str:
+    """SQL for the text of one of the parsed `fields`. For a bigint it is null unless the cast is exact."""
+    text = f"fields[{LOG_FIELDS.index(name)}].text"
+    if LOG_TYPES[name] == "string":
+        return text
+    if LOG_TYPES[name] == "double":
+        # The parser hands back a number beyond the range of a double as "Infinity", quotes included.
+        return f"""btrim({text}, '"')"""
+    whole = r"IF(digits RLIKE r'\.0*+[1-9]\d*\z', NULL, try_cast(try_cast(digits AS DECIMAL(20)) AS BIGINT))"
+    return f"""CASE
+        WHEN try_cast({text} AS BIGINT) IS NOT NULL THEN {text}
+        WHEN try_cast({text} AS DOUBLE) % 1 = 0 THEN string({_given(whole, digits=exact_number("value", name))})
+    END"""
 
 
-def _found(fields: Iterable[str], *findings: str) -> str:
+def _given(result: str, **steps: str) -> str:
+    """SQL for `result` with each of the named `steps` computed once. A step may use the earlier ones."""
+    for name, step in reversed(steps.items()):
+        result = f"transform(array({step}), {name} -> {result})[0]"
+    return result
+
+
+def _found(fields: Sequence[str], *findings: str) -> str:
     """SQL for whether any of the fields has one of the findings."""
-    tests = [f"_findings[{LOG_FIELDS.index(name)}] IN ({_listed(findings)})" for name in fields]
-    return " OR ".join(tests) or "false"
+    return f"exists(array({_places(fields)}), place -> findings[place] IN ({_listed(findings)}))" if fields else "false"
 
 
-def _reason(form: LineForm) -> str:
+def _reason(form: LineForm, parsed_relaxed: bool) -> str:
     """SQL for the first rule of `form` that a line breaks; null if it breaks none."""
     allowed = {"mistyped": False, "quoted": form.allow_quoted_numbers, "decimal": form.allow_whole_decimals}
     wrong_types = [finding for finding in allowed if not allowed[finding]]
+    syntax_passes = is_strict_object("value") if parsed_relaxed and not form.allow_relaxed_syntax else "true"
     return rf"""CASE
-        WHEN _plain THEN NULL
-        WHEN keys IS NULL OR NOT (strict_json OR {form.allow_relaxed_syntax})
-            THEN IF(value RLIKE r'\A[ \t]*\z', 'blank', 'not_json_object')
-        WHEN NOT {form.allow_unknown_keys} AND size(array_except(keys, array({_listed(LOG_FIELDS)}))) > 0
+        WHEN members IS NULL OR NOT ({syntax_passes}) THEN IF(value RLIKE r'\A[ \t]*\z', 'blank', 'not_json_object')
+        WHEN NOT {form.allow_unknown_keys} AND size(array_except(members.key, array({_listed(LOG_FIELDS)}))) > 0
             THEN 'unknown_key'
         WHEN {_found(form.required_keys, "missing")} THEN 'missing_key'
-        WHEN exists(_findings, finding -> finding IN ({_listed(wrong_types)})) THEN 'wrong_type'
+        WHEN {_found(LOG_FIELDS, *wrong_types)} THEN 'wrong_type'
         WHEN {_found(form.required_values, "missing", "null")} THEN 'null_value'
     END"""
 
 
+def _verdict(forms: Mapping[str, LineForm]) -> str:
+    """SQL that parses `value` in full, into a struct of the fields' `texts` and each form's reason."""
+    relaxed = any(form.allow_relaxed_syntax for form in forms.values())
+    reasons = ", ".join(f"{_reason(form, relaxed)} AS {column}" for column, form in forms.items())
+    return _given(
+        f"struct(texts AS texts, {reasons})",
+        members=members_of("value", relaxed),
+        fields=f"transform(array({_listed(LOG_FIELDS)}), name -> {member('name')})",
+        texts=f"array({', '.join(map(_castable_text, LOG_FIELDS))})",
+        findings=f"transform(fields, (m, place) -> {_FINDING})",
+    )
+
+
+def _typed_field(name: str) -> str:
+    """SQL for a log field, from the `_flawless` values of a line or else from its `_verdict`."""
+    spelled = flawless_value("_flawless", name)
+    text = f"coalesce({spelled}, _verdict.texts[{LOG_FIELDS.index(name)}])"
+    if LOG_TYPES[name] != "string":
+        # A cast that fails is slow, and coordinates are often null.
+        return f"IF({spelled} = 'null', NULL, try_cast({text} AS {LOG_TYPES[name]})) AS {name}"
+    unescaped = f"""get_json_object(concat('"', {spelled}, '"'), '$')"""
+    return rf"IF(contains({spelled}, '\\'), {unescaped}, {text}) AS {name}"
+
+
 def judge_lines(lines: DataFrame, **forms: LineForm) -> DataFrame:
-    """Judge each line's `value` under several forms with one parse.
+    """Judge each line's `value` under several forms in one pass.
 
     Adds one column per keyword, holding the reason why that form rejects the line or null if it
     accepts it, and the nine log fields. The fields only mean something where some form accepts.
     """
-    relaxed = any(form.allow_relaxed_syntax for form in forms.values())
-    values = ", ".join(member(f"'{name}'") for name in LOG_FIELDS)
-    fields = ", ".join(
-        f"struct('{sql_type}' AS sql_type, '{_USUAL_KIND[sql_type]}' AS usual_kind)"
-        for sql_type in LOG_TYPES.values()
-    )
-    sorted_out = lines.withColumn("_plain", F.col("value").rlike(_plain_line(forms.values())))
-    judged = with_members(sorted_out, "IF(_plain, NULL, value)", relaxed).selectExpr(
-        *lines.columns,
-        """IF(_plain, split(value, '"'), NULL) AS _pieces""",
-        f"IF(keys IS NULL, NULL, array({values})) AS _values",
-        f"zip_with(_values, array({fields}), (v, field) -> {_FINDING}) AS _findings",
-        *(f"{_reason(form)} AS {column}" for column, form in forms.items()),
-    )
-    return pinned(judged, *forms, "_pieces", "_values").selectExpr(*lines.columns, *forms, *_typed_fields())
+    nullable = set(COORDINATES).difference(*(form.required_values for form in forms.values()))
+    sorted_out = lines.withColumn("_flawless", flawless_values(F.col("value"), nullable))
+    judged = computed_once(sorted_out, _verdict=F.expr(f"IF(_flawless IS NULL, {_verdict(forms)}, NULL)"))
+    reasons = [f"_verdict.{column}" for column in forms]
+    return judged.selectExpr(*lines.columns, *reasons, *map(_typed_field, LOG_FIELDS))
 
 
 def check_lines(lines: DataFrame, form: LineForm) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.functions.times import MINUTE_MS, cut_time, iso_time, period_number
-from hitledger.operators.derived import pinned
-from hitledger.operators.json_lines import member, with_members
+from hitledger.operators.flawless import flawless_value, flawless_values
+from hitledger.operators.json_lines import member, members_of
 from hitledger.operators.validation import EXACT, LENIENT, OPEN, judge_lines
-from hitledger.schemas import LOG_FIELDS, LOG_TYPES
+from hitledger.schemas import COORDINATES, LOG_FIELDS, LOG_TYPES
 
 
 def file_ingest_audit(lines: DataFrame) -> DataFrame:
@@ -26,23 +26,39 @@ def file_ingest_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def _flawless_member(name: str) -> str:
+    json_type = "'string'" if LOG_TYPES[name] == "string" else "'number'"
+    if name in COORDINATES:
+        json_type = f"IF(no_{name}, 'null', {json_type})"
+    return f"struct('{name}' AS field, {json_type} AS json_type)"
+
+
 def schema_drift(lines: DataFrame) -> DataFrame:
-    """Each top-level key and JSON type seen in strict JSON objects, with where and when it was seen."""
-    json_type = """CASE substring_index(kind, '<', 1)
-        WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
-        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number'
-    END"""
+    """Each top-level key and JSON type seen in strict JSON objects, with where and when it was seen.
+
+    Lines are counted per file and shape first, so that only the shapes are split into their keys.
+    """
+    typed_key = f"struct(key AS field, {member('key')}.json_type AS json_type)"
+    flawless_shape = f"array({', '.join(map(_flawless_member, LOG_FIELDS))})"
+    shapes = (
+        lines.withColumn("flawless", flawless_values(F.col("value")))
+        .withColumn("members", F.expr(f"IF(flawless IS NULL, {members_of('value')}, NULL)"))
+        .groupBy(
+            "file_name",
+            F.expr(f"transform(array_distinct(members.key), key -> {typed_key}) AS shape"),
+            *(F.expr(f"{flawless_value('flawless', name)} = 'null' AS no_{name}") for name in COORDINATES),
+        )
+        .agg(F.count("*").alias("lines"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    )
     return (
-        pinned(with_members(lines), "keys", "members")
-        .selectExpr("*", "explode(array_distinct(keys)) AS field")
-        .withColumn("kind", F.expr(f"schema_of_variant({member('field')})"))
-        .groupBy("field", F.expr(f"{json_type} AS json_type"))
+        shapes.selectExpr("*", f"inline(IF(no_lat IS NULL, shape, {flawless_shape}))")
+        .groupBy("field", "json_type")
         .agg(
             F.col("field").isin(*LOG_FIELDS).alias("declared"),
-            F.expr("count(*) AS line_count"),
+            F.expr("sum(lines) AS line_count"),
             F.expr("count(DISTINCT file_name) AS file_count"),
-            F.expr("min(received_at) AS first_received"),
-            F.expr("max(received_at) AS last_received"),
+            F.expr("min(first) AS first_received"),
+            F.expr("max(last) AS last_received"),
         )
     )
 

@@ -13,6 +13,7 @@ LOG_TYPES = {
     "user_agent": "string",
 }
 LOG_FIELDS = tuple(LOG_TYPES)
+COORDINATES = ("lat", "lng")
 
 # The same fields in the order that the SQL jobs expose.
 SQL_LOG_FIELDS = (

@@ -85,6 +85,20 @@ def _record(pick: random.Random) -> tuple[datetime, dict]:
     return time, record(timestamp=timestamp, **fields)
 
 
+def _login_bursts(pick: random.Random) -> list[dict]:
+    """Refused and successful logins, crowded enough for three refusals to fall within ten minutes."""
+    return [
+        record(
+            path="/login",
+            timestamp=_spelled(pick, _near(pick, anchor)),
+            user_id=pick.choice(_CHOICES["user_id"]),
+            http_response=pick.choice([200, 401]),
+        )
+        for anchor in _ANCHORS[:2]
+        for _ in range(40)
+    ]
+
+
 def _text(pick: random.Random, fields: dict) -> str:
     separators = pick.choice([(",", ":"), (", ", ": ")])
     text = json.dumps(fields, separators=separators, sort_keys=pick.random() < 0.2, ensure_ascii=pick.random() < 0.3)
@@ -127,7 +141,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The four tables of a dataset. They overlap, repeat rows and hold deliberately corrupted lines."""
     pick = random.Random(seed)
     records = [_record(pick) for _ in range(2400)]
-    logs = [fields for _, fields in records[:1500]]
+    logs = [fields for _, fields in records[:1500]] + _login_bursts(pick)
     users = sorted({fields["user_id"] for fields in logs} - {None})
     return {
         "access_logs": logs + pick.choices(logs, k=150) + [record(lat=math.nan), record(lng=math.inf), {}],

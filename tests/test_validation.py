@@ -20,7 +20,7 @@ from hitledger.operators.validation import (
     judge_lines,
 )
 from hitledger.schemas import LOG_FIELDS, LOG_TYPES
-from tests.support import line, record, rows
+from tests.support import bag, line, record, rows
 
 GOOD = line()
 JUNK, UNKNOWN, MISSING, TYPE, NULL = "not_json_object", "unknown_key", "missing_key", "wrong_type", "null_value"
@@ -73,6 +73,15 @@ VERDICTS = [
     *((sized(bad), JUNK, JUNK, JUNK) for bad in ("NaN", "01", "+1", "1.", "")),
     *((bad, JUNK, JUNK, JUNK) for bad in (GOOD[:-1], f"[{GOOD}]", "null", '"x"', ending(""), "notice")),
     (GOOD.replace("agent/1", "a\tb"), JUNK, JUNK, JUNK),
+    *((GOOD.replace('192.0.2.1"', unclosed), JUNK, JUNK, JUNK) for unclosed in ("a\t", r"a\q")),
+    *((GOOD + tail, JUNK, JUNK, JUNK) for tail in (',{"":0}]}', ",{'':0}]}", "]}")),
+    (GOOD.replace('"lat"', '"lng"'), None, MISSING, None),
+    (GOOD.replace('"ip"', '"user_id"'), None, MISSING, MISSING),
+    ('{"ip":[{"a":1,"a":2}],' + GOOD[1:], None, None, None),
+    (ending('"lat":1e999'), None, None, None),
+    (line(lat='"1"'), TYPE, TYPE, TYPE),
+    (sized("1e-30"), TYPE, TYPE, TYPE),
+    (sized("12.00000000000000000001"), TYPE, TYPE, TYPE),
     ("", "blank", "blank", "blank"),
     (" \t", "blank", "blank", "blank"),
 ]
@@ -89,6 +98,13 @@ def test_numbers_are_converted_exactly(spark):
     assert sorted(size for (size,) in rows(accepted(checked), "num_bytes")) == sorted(numbers.values())
 
 
+def test_text_that_looks_like_json_is_only_decoded(spark):
+    agents = ['","ip":"x', "\\", 'ip":', "null", "", " a,b} ", "it's", "\U0001f600/\xe9\n"]
+    texts = [json.dumps(record(user_agent=agent), indent=gap) for agent in agents for gap in (None, 1)]
+    records = accepted(check_lines(lines_of(spark, texts), EXACT))
+    assert rows(records, "ip", "user_agent") == bag(("192.0.2.1", agent) for agent in agents * 2)
+
+
 def test_small_response_form_needs_a_size_and_a_user_agent_key(spark):
     cases = {line(user_agent=None): None, without("ip"): None, without("user_agent"): MISSING, sized("null"): NULL}
     assert dict(rows(check_lines(lines_of(spark, cases), OPEN_SIZED), "value", "reason")) == cases
@@ -139,7 +155,9 @@ def read_open_form(text: str) -> tuple | None:
 def mutated_lines(draw) -> str:
     values = st.none() | st.integers() | st.floats() | st.text(max_size=5) | st.integers().map(str)
     fields = record() | draw(st.dictionaries(st.sampled_from(LOG_FIELDS), values, max_size=1))
-    text = json.dumps(fields, separators=(",", ":"), ensure_ascii=False)
+    fields = dict(draw(st.permutations(list(fields.items()))))
+    separators = draw(st.sampled_from([(",", ":"), (", ", ": ")]))
+    text = json.dumps(fields, separators=separators, ensure_ascii=draw(st.booleans()))
     for _ in range(draw(st.integers(0, 2))):
         place = draw(st.integers(0, len(text)))
         inserted = draw(st.text('{}[]",:\\\' \t01.-eE\xe9', max_size=2))
