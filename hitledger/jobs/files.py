@@ -17,8 +17,9 @@ from hitledger.operators.validation import EXACT, LENIENT, OPEN, OPEN_SIZED, che
 from hitledger.reports import traffic
 from hitledger.schemas import LOG_FIELDS, SMALL_RESPONSE_BYTES, SMALL_RESPONSE_FIELDS, SQL_LOG_FIELDS
 from hitledger.sources.scratch import cached
-from hitledger.sources.tables import Output, read_table, rejects_table, replace_table, replace_tables
+from hitledger.sources.tables import read_table, rejects_table
 from hitledger.sources.text import archive_lines, read_lines
+from hitledger.sources.versions import Output, replace_table, replace_tables
 
 
 def _load(checked: DataFrame, table: str, fields: Sequence[str], strict: bool, keep: Column | None = None) -> None:

@@ -7,7 +7,7 @@ from hitledger.functions.requests import is_client_error, is_ok, is_server_error
 from hitledger.reports.estimates import hourly_user_sketches
 from hitledger.reports.records import distinct_records, masked_records
 from hitledger.schemas import LOG_FIELDS
-from hitledger.sources.tables import Output, replace_table, replace_tables
+from hitledger.sources.versions import Output, replace_table, replace_tables
 
 
 def dedupe_logs(logs: DataFrame, table: str) -> None:
@@ -32,11 +32,17 @@ def route_by_status(logs: DataFrame, prefix: str) -> dict[str, str]:
     return tables
 
 
-def export_masked_logs(logs: DataFrame, folder: str, salt: str) -> None:
-    """Write the masked records to a Parquet folder for sharing. The salt is not written anywhere."""
+def export_masked_logs(logs: DataFrame, folder: str, salt: str) -> str:
+    """Write the masked records for sharing, replacing the earlier export, and return where they are.
+
+    They go to the Parquet subfolder `masked_logs`, so whatever else `folder` holds is left alone.
+    The salt is not written anywhere.
+    """
     if not salt:
         raise ValueError("An empty salt would let anyone match tokens to user ids.")
-    masked_records(logs, salt).write.mode("overwrite").parquet(folder)
+    export = f"{folder.rstrip('/')}/masked_logs"
+    masked_records(logs, salt).write.mode("overwrite").parquet(export)
+    return export
 
 
 def store_user_sketches(logs: DataFrame, table: str) -> None:

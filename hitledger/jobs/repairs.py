@@ -1,6 +1,7 @@
 """Keeping the lines that exact ingest turns away, and recovering those that can be read after all.
 
-`lines` has the raw text in `value` and its place in `file_name` and `line_no`.
+`lines` has the raw text in `value` and its place in `file_name` and `line_no`, as
+`read_numbered_lines` gives them.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from hitledger.operators.validation import EXACT, LENIENT, LineForm, check_lines, judge_lines, rejected
 from hitledger.schemas import LOG_FIELDS
 from hitledger.sources.merges import insert_new_keys
-from hitledger.sources.tables import replace_table
+from hitledger.sources.versions import replace_table
 
 _PLACE = ("file_name", "line_no")
 

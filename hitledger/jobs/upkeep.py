@@ -27,6 +27,7 @@ from hitledger.schemas import LOG_FIELDS
 from hitledger.sources import tables
 from hitledger.sources.merges import insert_new_records
 from hitledger.sources.scratch import cached
+from hitledger.sources.versions import applied_deliveries, replace_table
 
 
 def append_logs(logs: DataFrame, table: str) -> None:
@@ -44,13 +45,13 @@ def merge_new_logs(lines: DataFrame, table: str) -> None:
 
 def _add_totals(totals: DataFrame, table: str, keys: Sequence[str], deliveries: DataFrame) -> None:
     merged = tables.standing_rows(table, totals).union(totals).groupBy(*keys).agg(*combined_totals())
-    tables.replace_table(merged, table, deliveries)
+    replace_table(merged, table, deliveries=deliveries)
 
 
 def add_user_traffic(logs: DataFrame, table: str, delivery: str) -> None:
     """Add typed records to the per-user table, unless a delivery of that name is already in it."""
     spark = logs.sparkSession
-    applied = tables.applied_deliveries(spark, table)
+    applied = applied_deliveries(spark, table)
     if applied.where(F.col("delivery") == delivery).isEmpty():
         this_one = spark.range(1, numPartitions=1).select(F.lit(delivery))
         _add_totals(user_traffic(logs), table, ["user_id"], applied.union(this_one))
@@ -117,6 +118,7 @@ def expire_old_logs(spark: SparkSession, log_table: str, summary_table: str, kee
     if not days and spark.catalog.tableExists(summary_table):
         return
     keys = ["event_date", "user_id"]
-    uncounted = expired.join(tables.applied_deliveries(spark, summary_table), "delivery", "anti")
-    _add_totals(uncounted.groupBy(keys).agg(*traffic_totals()), summary_table, keys, expired.select("delivery").distinct())
+    uncounted = expired.join(applied_deliveries(spark, summary_table), "delivery", "anti")
+    totals = uncounted.groupBy(keys).agg(*traffic_totals())
+    _add_totals(totals, summary_table, keys, expired.select("delivery").distinct())
     tables.drop_days(spark, log_table, "event_date", days)

@@ -154,8 +154,7 @@ ROUTED_LOGS_SQL = f"""
 def masked_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """An export fit for sharing: users pseudonymized, addresses and places coarsened, agents dropped."""
     folder = Workspace(spark).folder("export")
-    publishing.export_masked_logs(access_logs(spark, data_dir), folder, EXAMPLE_SALT)
-    return spark.read.parquet(folder)
+    return spark.read.parquet(publishing.export_masked_logs(access_logs(spark, data_dir), folder, EXAMPLE_SALT))
 
 
 MASKED_LOGS_SQL = rf"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.sources.scratch import cached
-from hitledger.sources.tables import append_rows, on_same_days, overwrite_partitions, replace_table, standing_rows
+from hitledger.sources.tables import append_rows, on_same_days, overwrite_partitions, standing_rows
+from hitledger.sources.versions import replace_table
 
 
 def _may_match(rows: DataFrame, table: str, day_column: str | None) -> DataFrame:
@@ -34,15 +35,18 @@ def insert_new_keys(rows: DataFrame, table: str, keys: Sequence[str], day_column
     append_rows(rows.dropDuplicates(list(keys)).join(held, list(keys), "anti"), table, day_column)
 
 
-def upsert_rows(changes: DataFrame, table: str, keys: Sequence[str], day_column: str | None = None) -> None:
-    """Replace the rows that have the keys of `changes`, and insert the others.
+def upsert_by_day(changes: DataFrame, table: str, keys: Sequence[str], day_column: str) -> None:
+    """Replace the rows that have the keys of `changes` and insert the others, rewriting only their days."""
+    with cached(changes):
+        kept = _may_match(changes, table, day_column).join(changes, list(keys), "anti")
+        overwrite_partitions(changes.unionByName(kept).hint("rebalance", day_column), table, [day_column])
+
+
+def upsert_rows(changes: DataFrame, table: str, keys: Sequence[str], run: str | None = None) -> None:
+    """Like `upsert_by_day`, but writes a new version of the whole table; see `replace_table` for `run`.
 
-    A table laid out by day has only the touched days rewritten. Any other is copied as a whole,
-    which suits keys such as users, where every batch touches all parts of the table.
+    That suits keys such as users, where every batch touches all parts of the table.
     """
     with cached(changes):
-        merged = changes.unionByName(_may_match(changes, table, day_column).join(changes, list(keys), "anti"))
-        if day_column:
-            overwrite_partitions(merged.hint("rebalance", day_column), table, [day_column])
-        else:
-            replace_table(merged, table)
+        kept = standing_rows(table, changes).join(changes, list(keys), "anti")
+        replace_table(changes.unionByName(kept), table, run=run)

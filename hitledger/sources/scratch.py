@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def unique_stamp() -> str:
+    """A name that no other call gives, and that sorts by the time of the call."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:12]}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder under the shared one."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{unique_stamp()}"
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -1,35 +1,16 @@
-"""Writing Parquet tables in the session's catalog. Every write creates its table if it is missing.
+"""Reading and extending Parquet tables in the session's catalog.
 
-A plain overwrite empties a table before the first new row is computed, so a failed job would
-destroy it. A replaced table instead alternates between two folders: the rows are written to the
-idle one, and only then is the catalog pointed at it. A table should have one writer at a time.
+Every write creates its table if it is missing. A table should have one writer at a time.
 """
 
-import itertools
-import json
 from collections.abc import Sequence
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitledger.session import session_settings
 
-# Table scans skip names that start with an underscore, so this can lie among the data files.
-_LEDGER_FOLDER = "_ledger/deliveries"
-_LEDGER_SCHEMA = "delivery string"
-
-
-class Output(NamedTuple):
-    """One destination of a fan-out: a table, the rows that it takes and the columns that it keeps."""
-
-    table: str
-    condition: Column
-    columns: Sequence[str]
-
 
 def rejects_table(table: str) -> str:
     """The table in which a job that writes `table` sets rejected input aside."""
@@ -55,81 +36,6 @@ def standing_rows(table: str, like: DataFrame) -> DataFrame:
     return read_table(spark, table).select(like.columns)
 
 
-def _location(spark: SparkSession, table: str) -> str:
-    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": table}).first()
-    return json.loads(described[0])["location"]
-
-
-def _idle_folder(spark: SparkSession, tables: Sequence[str]) -> str:
-    """A folder in the first table's database that none of the tables reads from."""
-    database, _, name = tables[0].lower().rpartition(".")
-    home = unquote(spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri)
-    in_use = [f"{_location(spark, table)}/" for table in tables if spark.catalog.tableExists(table)]
-    slots = (f"{name}.slot{number}" for number in itertools.count())
-    return f"{home}/{next(slot for slot in slots if not any(f'/{slot}/' in path for path in in_use))}"
-
-
-def _point_at(spark: SparkSession, table: str, schema: StructType, folder: str) -> None:
-    if spark.catalog.tableExists(table):
-        if spark.table(table).schema.simpleString() == schema.simpleString():
-            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": table, "folder": folder})
-            return
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table})
-    spark.catalog.createTable(table, path=folder, source="parquet", schema=schema.toNullable())
-
-
-def replace_table(rows: DataFrame, table: str, deliveries: DataFrame | None = None) -> None:
-    """Make `rows` the table's content, all or nothing. `rows` may be computed from the table itself.
-
-    `deliveries`, with the one column `delivery`, names the inputs that the rows account for. It
-    takes effect in the same step as the rows; see `applied_deliveries`.
-    """
-    spark = rows.sparkSession
-    folder = _idle_folder(spark, [table])
-    rows.write.mode("overwrite").parquet(folder)
-    if deliveries is not None:
-        deliveries.write.parquet(f"{folder}/{_LEDGER_FOLDER}")
-    _point_at(spark, table, rows.schema, folder)
-
-
-def applied_deliveries(spark: SparkSession, table: str) -> DataFrame:
-    """The `deliveries` stored by the table's last replacement; no rows if it stored none."""
-    if spark.catalog.tableExists(table):
-        try:
-            return spark.read.schema(_LEDGER_SCHEMA).parquet(f"{_location(spark, table)}/{_LEDGER_FOLDER}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-    return no_rows(spark, _LEDGER_SCHEMA)
-
-
-def replace_tables(rows: DataFrame, outputs: Sequence[Output]) -> None:
-    """Replace several tables in one pass over `rows`, with no cache and no shuffle.
-
-    A row goes to the first output whose condition holds, or nowhere if none does. No table changes
-    until all rows are written, and a table that gets no rows is emptied.
-    """
-    spark = rows.sparkSession
-    folder = _idle_folder(spark, [output.table for output in outputs])
-    choice = F.coalesce(*(F.when(output.condition, number) for number, output in enumerate(outputs)))
-    takers: dict[str, list[int]] = {}
-    for number, output in enumerate(outputs):
-        for name in output.columns:
-            takers.setdefault(name, []).append(number)
-    chosen = F.col("_output")
-    routed = (
-        rows.withColumn("_output", choice)
-        .where(chosen.isNotNull())
-        .select(chosen, *(F.when(chosen.isin(takers[name]), F.col(name)).alias(name) for name in takers))
-    )
-    routed.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "_output")
-    schemas = [StructType([rows.schema[name] for name in output.columns]) for output in outputs]
-    for number, schema in enumerate(schemas):
-        no_rows(spark, schema).write.mode("ignore").parquet(f"{folder}/_output={number}")
-    for number, output in enumerate(outputs):
-        _point_at(spark, output.table, schemas[number], f"{folder}/_output={number}")
-
-
 def append_rows(rows: DataFrame, table: str, day_column: str | None = None) -> None:
     """Append rows, which become visible only when the whole write has succeeded.
 

@@ -1,11 +1,10 @@
 """Log files: UTF-8 text with one record per line."""
 
-import uuid
-from datetime import datetime, timezone
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hitledger.sources.scratch import unique_stamp
+
 _BYTE_ORDER_MARK = "\ufeff"
 # `monotonically_increasing_id` numbers the rows of a partition in its low 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
@@ -16,6 +15,30 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.text(pattern).selectExpr("_metadata.file_path AS file_name", "value")
 
 
+def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """`read_lines` with each line's `line_no`, from 1, and the time its file was written as `received_at`.
+
+    Audits and repairs need these. A large file is still read by many tasks: a first pass counts
+    the lines of each split, which tells the second where each split's numbers start.
+    """
+    lines = spark.read.text(pattern).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_modification_time AS received_at",
+        "monotonically_increasing_id() AS row_id",
+        "value",
+    )
+    so_far = Window.partitionBy("file_name").orderBy("split")
+    offsets = (
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
+        .select("file_name", "split", (F.sum("lines").over(so_far) - F.col("last_id")).alias("offset"))
+    )
+    return lines.join(offsets, ["file_name", "split"]).selectExpr(
+        "file_name", "row_id + offset AS line_no", "received_at", "value"
+    )
+
+
 def stream_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """`read_lines` as a stream that picks up each new file once."""
     return spark.readStream.text(pattern).selectExpr("_metadata.file_path AS file_name", "value")
@@ -35,7 +58,6 @@ def archive_lines(lines: DataFrame, archive: str) -> str:
     Each call writes its own dated subfolder, so an archive is never overwritten. Reading `archive`
     itself gives the lines of all calls.
     """
-    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-    folder = f"{archive.rstrip('/')}/run={started}-{uuid.uuid4().hex[:8]}"
+    folder = f"{archive.rstrip('/')}/run={unique_stamp()}"
     write_lines(lines, folder)
     return folder

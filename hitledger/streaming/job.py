@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hitledger.operators import validation
 from hitledger.session import session_settings
+from hitledger.sources.scratch import unique_stamp
 from hitledger.sources.tables import overwrite_partitions, rejects_table
 
 # For state that grows with users or pages: keep it off the heap and save only its changes.
@@ -26,6 +27,7 @@ class StreamJob:
     def __init__(self, checkpoint: str, every: str | None = None, settings: Mapping[str, str] | None = None):
         """`settings` apply to this job's queries unless the session has its own values for them."""
         self.queries: list[StreamingQuery] = []
+        self.run = unique_stamp()
         self._checkpoint = checkpoint.rstrip("/")
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._settings = settings or {}

@@ -8,14 +8,22 @@ and a backward scan finds each error's next success.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitledger.functions.requests import is_server_error
 from hitledger.functions.times import MINUTE_MS, SECOND_MS
 from hitledger.operators.validation import accepted, check_timed_lines
 from hitledger.reports.errors import error_recoveries
 from hitledger.sources.scratch import cached
-from hitledger.sources.tables import no_rows
+from hitledger.sources.tables import overwrite_partitions, standing_rows
 from hitledger.streaming.job import StreamJob, append_batch
 
 
+def _clocks(pending: DataFrame, batch: DataFrame) -> tuple[int | None, int | None]:
+    """The latest event time in milliseconds, before and after a batch. The latest message is always pending."""
+    times = pending.selectExpr("event_time", "true AS earlier").union(batch.selectExpr("event_time", "false"))
+    latest = "max(unix_millis(event_time))"
+    return tuple(times.selectExpr(f"{latest} FILTER (WHERE earlier)", latest).first())
+
+
 def match_recoveries(
     messages: DataFrame,
     table: str,
@@ -28,35 +36,25 @@ def match_recoveries(
     """Append each server error once, with the time of the same user's next success for the same request.
 
     `recovered_at` is null if none came within `minutes`. An error is settled when the latest event
-    time is more than `minutes` plus `delay_seconds` past it. As under a watermark, a message for a
-    time that earlier batches have settled is dropped, which also takes care of late redeliveries.
+    time is more than `minutes` plus `delay_seconds` past it; until then messages wait in
+    `<table>_pending`. As under a watermark, a message for a time that earlier batches have settled
+    is dropped, which also takes care of late redeliveries.
     """
-    hold_ms = minutes * MINUTE_MS + delay_seconds * SECOND_MS
-
-    def pending_folder(batch_id: int) -> str:
-        # Two folders take turns, so a repeated batch finds what its predecessor left.
-        return f"{checkpoint.rstrip('/')}/{table}.pending{batch_id % 2}"
+    pending_table = f"{table}_pending"
+    due = F.unix_millis("event_time") + minutes * MINUTE_MS + delay_seconds * SECOND_MS
 
     def settle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        pending = no_rows(spark, batch.schema)
-        if batch_id:
-            pending = spark.read.schema(batch.schema).parquet(pending_folder(batch_id - 1))
+        # Two partitions take turns, so a batch that is repeated still finds what its predecessor left.
+        turn = F.lit(batch_id % 2)
+        stored = standing_rows(pending_table, batch.withColumn("turn", turn))
+        pending = stored.where(F.col("turn") != turn).drop("turn")
         with cached(batch):
-            # The latest message is always pending, so the clock needs no record of its own.
-            old_horizon, new_horizon = (
-                batch.selectExpr("event_time", "false AS earlier")
-                .union(pending.selectExpr("event_time", "true"))
-                .selectExpr(f"unix_millis(event_time) - {hold_ms} AS horizon", "earlier")
-                .selectExpr("max(horizon) FILTER (WHERE earlier)", "max(horizon)")
-                .first()
-            )
-            time = F.unix_millis("event_time")
-            in_time = batch if old_horizon is None else batch.where(time >= old_horizon)
-            known = in_time.union(pending)
-            recoveries = error_recoveries(known, minutes).where(F.unix_millis("error_time") < F.lit(new_horizon))
-            append_batch(recoveries, table, batch_id)
-            known.where(time >= F.lit(new_horizon)).write.mode("overwrite").parquet(pending_folder(batch_id))
+            old_clock, clock = _clocks(pending, batch)
+            known = pending.union(batch if old_clock is None else batch.where(due >= old_clock))
+            settled = due < F.lit(clock)
+            matchable = known.where(settled | ~is_server_error(F.col("http_response")))
+            append_batch(error_recoveries(matchable, minutes), table, batch_id)
+            overwrite_partitions(known.where(~settled).withColumn("turn", turn), pending_table, ["turn"])
 
     logs = accepted(check_timed_lines(messages)).select(
         "message_id", "user_id", "http_request", "http_response", "event_time"

@@ -16,8 +16,8 @@ from hitledger.operators.validation import accepted, check_timed_lines, require
 from hitledger.operators.windows import top_rows
 from hitledger.reports.traffic import pageviews_per_minute
 from hitledger.schemas import SQL_LOG_FIELDS
-from hitledger.sources.merges import upsert_rows
-from hitledger.sources.tables import replace_table
+from hitledger.sources.merges import upsert_by_day
+from hitledger.sources.versions import replace_table
 from hitledger.streaming.clock import true_time, watermarked, watermarked_by
 from hitledger.streaming.job import LARGE_STATE, StreamJob, append_batch
 
@@ -81,11 +81,12 @@ def count_minutes_with_corrections(
         )
         .withColumn("event_date", utc_date("minute"))
     )
-    return (
-        StreamJob(checkpoint, every)
-        .each_batch(counts, table, lambda changed, _: upsert_rows(changed, table, ["minute"], "event_date"), "update")
-        .append(minutes.where(too_late), f"{table}_too_late")
-    )
+
+    def correct(changed: DataFrame, _: int) -> None:
+        upsert_by_day(changed, table, ["minute"], "event_date")
+
+    job = StreamJob(checkpoint, every).each_batch(counts, table, correct, "update")
+    return job.append(minutes.where(too_late), f"{table}_too_late")
 
 
 def alert_on_errors(
@@ -163,4 +164,5 @@ def report_sql(
     with job.stopping_on_error():
         if delay:
             return job.append(run_sql(logs.withWatermark("event_time", delay), sql), table)
-        return job.each_batch(run_sql(logs, sql), table, lambda result, _: replace_table(result, table), "complete")
+        result = run_sql(logs, sql)
+        return job.each_batch(result, table, lambda whole, _: replace_table(whole, table, run=job.run), "complete")

@@ -8,7 +8,8 @@ from hitledger.reports.traffic import pageviews_per_user
 from hitledger.reports.visits import IDLE_MINUTES
 from hitledger.sources.merges import upsert_rows
 from hitledger.sources.scratch import materialize
-from hitledger.sources.tables import replace_table, standing_rows
+from hitledger.sources.tables import standing_rows
+from hitledger.sources.versions import replace_table
 from hitledger.streaming.clock import true_time, watermarked
 from hitledger.streaming.job import LARGE_STATE, StreamJob
 
@@ -20,7 +21,7 @@ def total_user_traffic(messages: DataFrame, table: str, checkpoint: str, *, ever
     """Keep each user's running page views and response sizes in a table. No user ever expires."""
     totals = pageviews_per_user(accepted(check_lines(messages, LENIENT)))
     job = StreamJob(checkpoint, every, LARGE_STATE)
-    return job.each_batch(totals, table, lambda changed, _: upsert_rows(changed, table, ["user_id"]), "update")
+    return job.each_batch(totals, table, lambda changed, _: upsert_rows(changed, table, ["user_id"], job.run), "update")
 
 
 def emit_sessions(
@@ -61,6 +62,7 @@ def spot_new_users(
     Taking the earliest is harmless to repeat, so the table is all the state that the job needs.
     The history is reduced to its distinct users once per start, not once per batch.
     """
+    job = StreamJob(checkpoint, every)
     known = materialize(history.select("user_id").distinct())
 
     def merge(batch: DataFrame, _: int) -> None:
@@ -68,9 +70,9 @@ def spot_new_users(
         standing = standing_rows(table, arrivals)
         # An outer join, because an anti join would be pushed below the aggregation that tames busy users.
         new = arrivals.join(known.withColumn("known", F.lit(True)), "user_id", "left").where("known IS NULL")
-        replace_table(_first_requests(new.drop("known").union(standing)), table)
+        replace_table(_first_requests(new.drop("known").union(standing)), table, run=job.run)
 
     requests = accepted(check_timed_lines(messages)).selectExpr(
         "user_id", "event_time AS first_seen", "message_id", "ip", "http_request"
     )
-    return StreamJob(checkpoint, every).each_batch(requests, table, merge)
+    return job.each_batch(requests, table, merge)

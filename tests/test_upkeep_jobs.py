@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -105,12 +106,13 @@ def test_rerouting_empties_tables_that_get_no_rows(spark, table):
     assert [spark.table(name).count() for name in routes.values()] == [0, 0, 0, 0]
 
 
-def test_export_replaces_its_folder_and_does_not_hold_the_salt(spark, tmp_path):
+def test_export_replaces_the_earlier_one_and_does_not_hold_the_salt(spark, tmp_path):
     # The salt is made up for the test.
-    salt, folder = "pepper-and-salt", tmp_path / "export"
+    salt, bystander = "pepper-and-salt", text_file(tmp_path, ["not part of the export"])
     for count in (3, 1):
-        publishing.export_masked_logs(frame(spark, [record()] * count), str(folder), salt)
-    assert spark.read.parquet(str(folder)).count() == 1
-    assert not any(salt.encode() in path.read_bytes() for path in folder.iterdir())
+        export = publishing.export_masked_logs(frame(spark, [record()] * count), str(tmp_path), salt)
+    assert spark.read.parquet(export).count() == 1
+    assert not any(salt.encode() in path.read_bytes() for path in Path(export).iterdir())
+    assert Path(bystander).exists()
     with pytest.raises(ValueError):
-        publishing.export_masked_logs(frame(spark, []), str(folder), "")
+        publishing.export_masked_logs(frame(spark, []), str(tmp_path), "")
