@@ -7,6 +7,10 @@ from hitledger.models.profiles import FEATURES, user_profiles
 from hitledger.sources.scratch import materialize
 
 
+def _deviation(name: str, median: float | None, spread: float | None) -> str:
+    return f"({name} - {median}D) / {spread}D" if spread else "0D"
+
+
 def unusual_users(logs: DataFrame, trusted_requests: int = 20) -> DataFrame:
     """Each user's `score`, the `feature` that departs most from normal, and its signed `deviation`.
 
@@ -16,23 +20,13 @@ def unusual_users(logs: DataFrame, trusted_requests: int = 20) -> DataFrame:
     """
     profiles = materialize(user_profiles(logs))
     norms = profiles.selectExpr(
-        *(f"array(percentile_approx({name}, 0.5), stddev_pop({name})) AS {name}" for name in FEATURES)
+        *(f"array(percentile_approx({name}, 0.5, 1000), stddev_pop({name})) AS {name}" for name in FEATURES)
     ).first()
     trust = f"exp(requests) / (exp(requests) + {trusted_requests})"
-    deviations = [f"({name} - {median}D) / {spread}D" if spread else "0D" for name, (median, spread) in zip(FEATURES, norms)]
+    squares = " + ".join(f"{name} * {name}" for name in FEATURES)
+    sized = ", ".join(f"struct(abs({name}) AS size, '{name}' AS feature, {name} AS deviation)" for name in FEATURES)
     return (
-        profiles.withColumn("names", F.lit(list(FEATURES)))
-        .selectExpr(
-            "user_id",
-            "names",
-            f"{trust} AS trust",
-            f"transform(array({', '.join(deviations)}), z -> z * trust) AS deviations",
-            "array_max(transform(deviations, (z, place) -> struct(abs(z), place))).place AS farthest",
-        )
-        .selectExpr(
-            "user_id",
-            "sqrt(aggregate(deviations, 0D, (total, z) -> total + z * z) / size(deviations)) AS score",
-            "names[farthest] AS feature",
-            "deviations[farthest] AS deviation",
-        )
+        profiles.withColumns({name: F.expr(f"{_deviation(name, *norms[name])} * {trust}") for name in FEATURES})
+        .selectExpr("user_id", f"sqrt(({squares}) / {len(FEATURES)}) AS score", f"greatest({sized}) AS farthest")
+        .select("user_id", "score", "farthest.feature", "farthest.deviation")
     )

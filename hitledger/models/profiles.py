@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitledger.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
-from hitledger.operators.derived import with_event_time, with_path
+from hitledger.functions.requests import request_path
+from hitledger.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, iso_time
+from hitledger.operators.derived import computed_once
 
 
 def _share(condition: str) -> str:
@@ -37,13 +38,18 @@ FEATURES = {
     "query_share": _share("contains(http_request, '?')"),
     "home_share": _share("path = '/'"),
     "asset_share": _share("substring_index(path, '.', -1) IN ('css', 'js', 'png', 'jpg', 'svg', 'ico')"),
-    "declared_robot_share": _share("user_agent ILIKE ANY ('%bot%', '%crawl%', '%spider%')"),
+    "declared_robot_share": _share("contains(agent, 'bot') OR contains(agent, 'crawl') OR contains(agent, 'spider')"),
 }
 
 
 def user_profiles(logs: DataFrame) -> DataFrame:
     """`user_id` and one double column per entry of `FEATURES`. Counts and rates are on a log scale."""
-    requests = with_path(with_event_time(logs.where("user_id IS NOT NULL")))
+    requests = computed_once(
+        logs.where("user_id IS NOT NULL"),
+        ms=F.unix_millis(iso_time(F.col("timestamp"))),
+        path=request_path(F.col("http_request")),
+        agent=F.lower("user_agent"),
+    )
     # Nine decimals hide the order in which partial sums were added, so that reruns agree.
     features = [F.expr(f"round({aggregate}, 9) AS {name}") for name, aggregate in FEATURES.items()]
-    return requests.withColumn("ms", F.unix_millis("event_time")).groupBy("user_id").agg(*features)
+    return requests.groupBy("user_id").agg(*features)

@@ -2,12 +2,15 @@
 
 Prefer column expressions where they suffice. The Python steps are for logic that has none: they
 move Arrow batches, hand the function one record at a time as a dict, and never gather a group.
-Select the columns that the function needs first.
+Select the columns that the functions need first.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, islice, pairwise
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -18,6 +21,9 @@ from pyspark.sql.types import DataType, StructType
 from hitledger.operators.windows import SALTS
 
 Record = dict[str, Any]
+Step = Callable[[Iterator[Record]], Iterator[Record]]
+
+_RECORDS_PER_BATCH = 10_000
 
 
 class Combiner(NamedTuple):
@@ -39,56 +45,63 @@ def run_sql(logs: DataFrame, sql: str) -> DataFrame:
     return logs.sparkSession.sql(f"WITH logs AS (TABLE {{source}}) SELECT * FROM ({query}\n)", source=logs)
 
 
-def flat_map_records(records: DataFrame, expand: Callable[[Record], Iterable[Record]], schema: str) -> DataFrame:
-    """Replace each record by the records that `expand` yields for it, which have the given schema."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+def mapping(convert: Callable[[Record], Record]) -> Step:
+    """A step that replaces each record by `convert(record)`."""
+    return partial(map, convert)
 
-    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [result for record in batch.to_pylist() for result in expand(record)]
-            yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    return records.mapInArrow(expand_batches, schema)
+def filtering(keep: Callable[[Record], bool]) -> Step:
+    """A step that passes on the records for which `keep` is true."""
+    return partial(filter, keep)
 
 
-def map_records(records: DataFrame, convert: Callable[[Record], Record], schema: str) -> DataFrame:
-    """Replace each record by `convert(record)`, which has the given schema."""
-    return flat_map_records(records, lambda record: (convert(record),), schema)
+def expanding(expand: Callable[[Record], Iterable[Record]]) -> Step:
+    """A step that replaces each record by any number of others."""
+    return lambda records: chain.from_iterable(map(expand, records))
 
 
-def filter_records(records: DataFrame, keep: Callable[[Record], bool]) -> DataFrame:
-    """The records for which `keep` is true."""
+def apply_steps(records: DataFrame, *steps: Step, schema: str | None = None) -> DataFrame:
+    """Pass each record through all the steps in one trip to Python, in batch or on a stream.
 
-    def filter_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array([bool(keep(record)) for record in batch.to_pylist()], pa.bool_()))
+    `schema` is that of the records that leave the last step; by default, that of the input.
+    """
+    result_schema = StructType.fromDDL(schema) if schema else records.schema.toNullable()
+    arrow_schema = to_arrow_schema(result_schema)
+
+    def run_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flow = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for step in steps:
+            flow = step(flow)
+        while results := list(islice(flow, _RECORDS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(results, pa.struct(arrow_schema)))
 
-    return records.mapInArrow(filter_batches, records.schema)
+    return records.mapInArrow(run_steps, result_schema)
 
 
 def _summarize(records: DataFrame, keys: Sequence[str], combiners: dict[str, Combiner]) -> DataFrame:
     """One row of summaries per Arrow batch and key, with a `_salt` that depends on the task."""
-    schema = StructType([records.schema[key] for key in keys]).add("_salt", "integer")
+    schema = StructType([records.schema[key] for key in keys]).add("_salt", "long")
     for name, combiner in combiners.items():
         schema.add(name, DataType.fromDDL(combiner.result_type))
     arrow_schema = to_arrow_schema(schema)
-    steps = [(name, combiner.column, combiner.summarize) for name, combiner in combiners.items()]
+    summaries = {name: (combiner.column, combiner.summarize) for name, combiner in combiners.items()}
+    columns = {combiner.column for combiner in combiners.values()}
 
     def summarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salt = TaskContext.get().partitionId() % SALTS
         for batch in batches:
-            groups: dict[tuple, list] = {}
-            for record in batch.to_pylist():
-                groups.setdefault(tuple(record[key] for key in keys), []).append(record)
-            summaries = [
-                dict(zip(keys, group), _salt=salt)
-                | {name: summarize([row[column] for row in rows]) for name, column, summarize in steps}
-                for group, rows in groups.items()
-            ]
-            yield pa.RecordBatch.from_pylist(summaries, arrow_schema)
+            labels = {key: batch[key] for key in keys} | {"_salt": pa.repeat(salt, len(batch))}
+            numbered = pa.table(labels | {"_row": np.arange(len(batch))})
+            groups = numbered.group_by(list(labels), use_threads=False).aggregate([("_row", "list")])
+            members = groups["_row_list"].combine_chunks()
+            bounds = list(pairwise(members.offsets.to_pylist()))
+            values = {column: batch[column].take(members.values).to_pylist() for column in columns}
+            results = {label: groups[label] for label in labels}
+            for name, (column, summarize) in summaries.items():
+                results[name] = [summarize(values[column][start:end]) for start, end in bounds]
+            yield from pa.table(results, arrow_schema).to_batches()
 
-    needed = dict.fromkeys([*keys, *(column for _, column, _ in steps)])
-    return records.select(*needed).mapInArrow(summarize_batches, schema)
+    return records.select(*keys, *columns.difference(keys)).mapInArrow(summarize_batches, schema)
 
 
 def _merge(summaries: DataFrame, keys: Sequence[str], combiners: dict[str, Combiner]) -> DataFrame:
@@ -107,7 +120,7 @@ def _unless_empty(merge: Callable[[list], Any]) -> Callable[[list], Any]:
 def combine_records(
     records: DataFrame, keys: Sequence[str] = (), window: str | None = None, **combiners: Combiner
 ) -> DataFrame:
-    """One row per key with a column for each combiner. Null summaries are left out of a merge.
+    """One row per value of the scalar `keys`, with a column for each combiner. Null summaries are not merged.
 
     With a `window` such as "1 minute", records are also grouped by the `window_start` of their
     `event_time`. Summaries are made before the shuffle and merged in two salted levels, so a key

@@ -151,9 +151,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     tasks = max(min(cores, math.ceil(edge_count / _HOPS_PER_SHARD)), math.ceil(edge_count / _HOPS_PER_TASK))
     # Sizes are known and skew is sharded away, so replanning at every step would only cost time.
     fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with session_settings(spark, fixed_plan):
-        with cached(_walk_hops(edges, nodes, node_count, damping).repartition("source", "shard")) as hops:
-            scores = _walk_until_settled(hops, damping, tolerance)
+    stored_hops = materialize(_walk_hops(edges, nodes, node_count, damping))
+    with session_settings(spark, fixed_plan), cached(stored_hops.repartition("source", "shard")) as hops:
+        scores = _walk_until_settled(hops, damping, tolerance)
     total = scores.where(F.col("target") != _HUB).select(F.sum("score")).scalar()
     return nodes.join(scores, F.col("id") == F.col("target")).select("node", (F.col("score") / total).alias("score"))
 

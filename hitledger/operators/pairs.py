@@ -13,7 +13,7 @@ Three measures keep the work near the size of the answer without losing a pair:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitledger.operators.windows import top_rows, with_group_totals
+from hitledger.operators.windows import top_rows
 from hitledger.sources.scratch import materialize
 
 
@@ -42,8 +42,27 @@ def _proposed_pairs(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _side(items: DataFrame, side: str) -> DataFrame:
-    return items.selectExpr(f"item AS {side}", f"item_baskets AS {side}_baskets", f"held AS {side}_held")
+def _numbered_keys(members: DataFrame, key: str, size: str, min_size: int) -> DataFrame:
+    """Each value of `key` with at least `min_size` rows, their count as `size`, and a cheaper `<key>_id`."""
+    counts = members.groupBy(key).agg(F.count("*").alias(size)).where(F.col(size) >= min_size)
+    return materialize(counts.withColumn(f"{key}_id", F.monotonically_increasing_id()))
+
+
+def _with_held_baskets(proposed: DataFrame, held: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+    """The proposed pairs that reach `min_baskets` once the baskets held back from either item are counted."""
+    for side in ("a", "b"):
+        proposed = proposed.join(held.selectExpr(f"item AS {side}", f"held AS {side}_held"), side, "left")
+    unseen = "array_union(coalesce(a_held, array()), coalesce(b_held, array()))"
+    # Each item is known to be in its own held baskets; only its partner has to be looked up there.
+    return (
+        proposed.where(f"baskets + size({unseen}) >= {min_baskets}")
+        .selectExpr("*", f"explode_outer({unseen}) AS basket")
+        .withColumn("item", F.expr("IF(array_contains(a_held, basket), b, a)"))
+        .join(large.selectExpr("basket", "item", "true AS found"), ["basket", "item"], "left")
+        .groupBy("a", "b")
+        .agg((F.max("baskets") + F.count("found")).alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
+    )
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 256) -> DataFrame:
@@ -52,28 +71,21 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 256)
     Returns `a` < `b`, the `baskets` that hold both, and `a_baskets` and `b_baskets`, which hold each.
     `members` is read more than once, so store it first if it is costly.
     """
-    one = (F.sum, F.lit(1))
-    counted = with_group_totals(members, keys=["item"], salt_from=["basket"], item_baskets=one)
-    sizes = members.groupBy("basket").agg(F.count("*").alias("basket_size"))
-    sized = materialize(counted.where(F.col("item_baskets") >= min_baskets).join(materialize(sizes), "basket"))
+    items = _numbered_keys(members, "item", "item_baskets", min_baskets)
+    baskets = _numbered_keys(members, "basket", "basket_size", 2)
+    joined = members.join(items, "item").join(baskets, "basket")
+    sized = materialize(joined.selectExpr("basket_id AS basket", "basket_size", "item_id AS item"))
 
-    largest = top_rows(sized, min_baskets, keys=["item"], order=[F.desc("basket_size"), "basket"])
-    is_held = (F.col("place") < min_baskets) & (F.col("basket_size") > block_size)
-    items = materialize(
-        largest.groupBy("item", "item_baskets").agg(F.collect_list(F.when(is_held, F.col("basket"))).alias("held"))
-    )
+    is_large = F.col("basket_size") > block_size
+    large = sized.where(is_large)
+    largest = top_rows(large, min_baskets - 1, keys=["item"], order=[F.desc("basket_size"), "basket"])
+    held = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("held")))
+    not_held = large.join(held.selectExpr("item", "explode(held) AS basket"), ["item", "basket"], "anti")
 
-    expanded = sized.join(items.select("item", "held"), "item").where("NOT array_contains(held, basket)")
-    proposed = _proposed_pairs(expanded, block_size).join(_side(items, "a"), "a").join(_side(items, "b"), "b")
-    # Each item is known to be in its own held baskets; only its partner has to be looked up there.
-    probes = proposed.where(f"baskets + size(array_union(a_held, b_held)) >= {min_baskets}").selectExpr(
-        "*", "explode_outer(array_union(a_held, b_held)) AS basket"
-    )
-    present = sized.where(F.col("basket_size") > block_size).selectExpr("basket", "item", "true AS found")
-    return (
-        probes.withColumn("item", F.expr("IF(array_contains(a_held, basket), b, a)"))
-        .join(present, ["basket", "item"], "left")
-        .groupBy("a", "b", "a_baskets", "b_baskets")
-        .agg((F.max("baskets") + F.count("found")).alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
+    proposed = _proposed_pairs(sized.where(~is_large).unionByName(not_held), block_size)
+    pairs = _with_held_baskets(proposed, held, large, min_baskets)
+    for side, name in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(items.selectExpr(f"item_id AS {side}", f"struct(item, item_baskets) AS {name}"), side)
+    return pairs.selectExpr("baskets", "least(x, y) AS low", "greatest(x, y) AS high").selectExpr(
+        "low.item AS a", "high.item AS b", "baskets", "low.item_baskets AS a_baskets", "high.item_baskets AS b_baskets"
     )

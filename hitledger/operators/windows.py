@@ -22,7 +22,8 @@ _NEIGHBOUR_CHUNK_MS = 5 * MINUTE_MS
 
 
 def _chunk(position: Column, width: int) -> Column:
-    return F.floor(position / width)
+    # Were it nullable, a join on it would filter just one side, and the two could not share their input.
+    return F.coalesce(F.floor(position / width), F.lit(0))
 
 
 def _up_to(keys: Sequence[str], position: str, offset: int) -> WindowSpec:
@@ -67,21 +68,25 @@ def running_max(
     position: str,
     chunk_width: int,
     strictly_before: bool = False,
+    wanted: str = "true",
 ) -> DataFrame:
     """Add `<column>_so_far`, the key's largest non-null value at or before this position.
 
-    With a struct that starts with the position as the column, this is an as-of join.
+    With a struct that starts with the position as the column, this is an as-of join. Only rows that
+    meet the SQL condition `wanted` are returned, and chunks without any skip the window.
     """
     result = f"{column}_so_far"
     chunked = rows.withColumn("_chunk", _chunk(F.col(position), chunk_width))
     carried = (
         chunked.groupBy(*keys, "_chunk")
-        .agg(F.max(column).alias(column))
-        .select(*keys, "_chunk", F.max(column).over(_earlier_chunks(keys)).alias(result))
+        .agg(F.max(column).alias(column), F.expr(f"any({wanted}) AS _wanted"))
+        .withColumn(result, F.max(column).over(_earlier_chunks(keys)))
+        .where("_wanted")
+        .select(*keys, "_chunk", result)
     )
     in_chunk = F.max(column).over(_up_to(keys, position, -1 if strictly_before else 0))
     joined = chunked.join(carried, [*keys, "_chunk"])
-    return joined.withColumn(result, F.greatest(result, in_chunk)).drop("_chunk")
+    return joined.withColumn(result, F.greatest(result, in_chunk)).where(wanted).drop("_chunk")
 
 
 def trailing_sum(

@@ -6,16 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitledger.jobs import files
-from hitledger.operators.custom import (
-    Combiner,
-    Record,
-    combine_records,
-    filter_records,
-    flat_map_records,
-    map_records,
-)
+from hitledger.operators.custom import Combiner, Record, apply_steps, combine_records, expanding, filtering, mapping
 from hitledger.operators.derived import timed, with_path
-from hitledger.plans.dataset import Workspace, access_logs, log_files, message_stream
+from hitledger.plans.dataset import Workspace, access_logs, log_files, message_stream, spread
 from hitledger.plans.sql_terms import LINES, MESSAGES, REQUESTS
 from hitledger.sources.tables import read_table
 from hitledger.streaming import traffic
@@ -63,21 +56,21 @@ def caller_functions_over_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         while end := path.find("/", end) + 1:
             yield record | {"folder": path[:end]}
 
-    logs = with_path(timed(access_logs(spark, data_dir)))
-    records = logs.selectExpr("unix_millis(event_time) AS ms", "path", "http_response", "num_bytes")
-    return (
-        records.transform(filter_records, was_served)
-        .transform(map_records, with_size, "ms bigint, path string, size bigint")
-        .transform(flat_map_records, per_folder, "ms bigint, folder string, size bigint")
-        .withColumn("event_time", F.timestamp_millis("ms"))
-        .transform(
-            combine_records,
-            keys=["folder"],
-            window="1 day",
-            requests=Combiner("size", len, sum),
-            total_bytes=Combiner("size", sum, sum),
-            max_bytes=Combiner("size", max, max),
-        )
+    logs = with_path(timed(spread(access_logs(spark, data_dir))))
+    folder_requests = apply_steps(
+        logs.selectExpr("unix_millis(event_time) AS ms", "path", "http_response", "num_bytes"),
+        filtering(was_served),
+        mapping(with_size),
+        expanding(per_folder),
+        schema="ms bigint, folder string, size bigint",
+    )
+    return combine_records(
+        folder_requests.withColumn("event_time", F.timestamp_millis("ms")),
+        keys=["folder"],
+        window="1 day",
+        requests=Combiner("size", len, sum),
+        total_bytes=Combiner("size", sum, sum),
+        max_bytes=Combiner("size", max, max),
     )
 
 

@@ -39,10 +39,14 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _spread(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give every core some raw text to parse. A table with enough splits of its own is not shuffled."""
+def spread(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of costly work on each row. A table with enough splits is not shuffled.
+
+    For a stream, `stored` is the same table read as a batch.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if stored.rdd.getNumPartitions() * 2 <= cores else rows
+    splits = (rows if stored is None else stored).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits * 2 <= cores else rows
 
 
 def access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +61,7 @@ def user_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines."""
-    stored = _read(spark, data_dir, "log_lines", LINE_SCHEMA)
-    return _spread(stored, stored)
+    return spread(_read(spark, data_dir, "log_lines", LINE_SCHEMA))
 
 
 def log_files(spark: SparkSession, data_dir: str) -> str:
@@ -70,15 +73,14 @@ def log_files(spark: SparkSession, data_dir: str) -> str:
 
 def log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries as a batch."""
-    stored = _read(spark, data_dir, "log_messages", MESSAGE_SCHEMA)
-    return _spread(stored, stored)
+    return spread(_read(spark, data_dir, "log_messages", MESSAGE_SCHEMA))
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries as a stream on which all of them are waiting."""
     # The braces make it a glob, which the file source needs if the table is a single file.
     stream = stream_message_files(spark, f"{data_dir}/{{log_messages.parquet}}")
-    return _spread(stream, _read(spark, data_dir, "log_messages", MESSAGE_SCHEMA))
+    return spread(stream, _read(spark, data_dir, "log_messages", MESSAGE_SCHEMA))
 
 
 def split_at(rows: DataFrame, column: str, instant: datetime) -> tuple[DataFrame, DataFrame]:

@@ -25,8 +25,10 @@ def error_recoveries(requests: DataFrame, minutes: int = 5) -> DataFrame:
         .agg(F.max(F.when(served, F.col("back"))).alias("success"), F.max(is_server_error(status)).alias("failed"))
     )
     retries = (
-        running_max(instants, "success", keys=keys, position="back", chunk_width=HOUR_MS, strictly_before=True)
-        .where(f"failed AND back - success_so_far <= {minutes * MINUTE_MS}")
+        running_max(
+            instants, "success", keys=keys, position="back", chunk_width=HOUR_MS, strictly_before=True, wanted="failed"
+        )
+        .where(f"back - success_so_far <= {minutes * MINUTE_MS}")
         .selectExpr(*keys, "back", "timestamp_millis(-success_so_far) AS recovered_at")
     )
     errors = backwards.where(is_server_error(status)).select("message_id", *keys, "back").distinct()

@@ -36,7 +36,7 @@ def _moves(logs: DataFrame, idle_minutes: int) -> DataFrame:
 
 def page_transitions(logs: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
     """The moves from each path to the next, and their share of all moves from that path."""
-    moves = _moves(logs, idle_minutes).where("weight > 0")
+    moves = materialize(_moves(logs, idle_minutes).where("weight > 0"))
     totalled = with_group_totals(moves, keys=["source"], salt_from=["target"], leaving=(F.sum, "weight"))
     return totalled.selectExpr(
         "source AS from_path", "target AS to_path", "weight AS moves", "weight / leaving AS share"

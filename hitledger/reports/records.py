@@ -56,11 +56,11 @@ def fill_missing_coordinates(logs: DataFrame, max_age_hours: int = 24) -> DataFr
     instants = (
         records.where(can_match)
         .groupBy("ip", "ms")
-        .agg(F.expr("max(IF(located, struct(ms, lat, lng), NULL)) AS fix"), F.expr("any(NOT located) AS wanted"))
+        .agg(F.expr("max(IF(located, struct(ms, lat, lng), NULL)) AS fix"), F.expr("any(NOT located) AS lacking"))
     )
     donors = (
-        running_max(instants, "fix", keys=["ip"], position="ms", chunk_width=HOUR_MS)
-        .where(f"wanted AND ms - fix_so_far.ms <= {max_age_hours * HOUR_MS}")
+        running_max(instants, "fix", keys=["ip"], position="ms", chunk_width=HOUR_MS, wanted="lacking")
+        .where(f"ms - fix_so_far.ms <= {max_age_hours * HOUR_MS}")
         .select("ip", "ms", "fix_so_far.lat", "fix_so_far.lng")
     )
     copied = ["ip", "user_id", "timestamp"]

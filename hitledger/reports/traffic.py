@@ -1,6 +1,6 @@
 """Traffic per user and over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitledger.functions.requests import is_client_error, is_server_error
@@ -10,6 +10,7 @@ from hitledger.operators.derived import timed
 from hitledger.operators.totals import combined_totals, traffic_totals
 from hitledger.operators.windows import running_max, trailing_sum
 from hitledger.schemas import SMALL_RESPONSE_BYTES
+from hitledger.sources.scratch import materialize
 
 _MINUTES_PER_DAY = DAY_MS // MINUTE_MS
 
@@ -51,21 +52,29 @@ def pageviews_per_minute(timed_logs: DataFrame) -> DataFrame:
 def traffic_rollup(logs: DataFrame) -> DataFrame:
     """Page views, exact distinct users and bytes per UTC minute, hour and day, from one scan.
 
-    Coarser periods are built from the totals per minute and user, not from the records again.
+    A user is counted for a period in their first active minute of it. Distinct users then add up
+    like any other total, and hours and days are built from one row per minute.
     """
     minute = period_start("event_time", MINUTE_MS).alias("minute")
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), period_start("minute", width).alias("period_start"))
-        for grain, width in {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}.items()
-    ]
+    own_day = Window.partitionBy("user_id", period_number("minute", DAY_MS)).orderBy("minute")
+    newcomers, periods = [], []
+    for grain, width in {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}.items():
+        start = period_start("minute", width)
+        is_first = F.col("previous").isNull() | (F.col("previous") < start)
+        newcomers.append(F.count(F.when(is_first, F.col("user_id"))).alias(f"new_in_{grain}"))
+        users = F.col(f"new_in_{grain}").alias("users")
+        periods.append(F.struct(F.lit(grain).alias("grain"), start.alias("period_start"), users))
     page_views, *sizes = combined_totals()
     return (
         timed(logs)
         .groupBy(minute, "user_id")
         .agg(*traffic_totals())
+        .withColumn("previous", F.lag("minute").over(own_day))
+        .groupBy("minute")
+        .agg(page_views, *sizes, *newcomers)
         .select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start")
-        .agg(page_views, F.count_distinct("user_id").alias("users"), *sizes)
+        .agg(page_views, F.sum("users").alias("users"), *sizes)
     )
 
 
@@ -95,7 +104,7 @@ def _minute_counts(logs: DataFrame) -> DataFrame:
 
 def traffic_gaps(logs: DataFrame, min_minutes: int = 5) -> DataFrame:
     """Runs of at least `min_minutes` UTC minutes without a request, between two minutes that have one."""
-    busy = _minute_counts(logs).selectExpr("minute_no", "minute_no + 1 AS quiet_from")
+    busy = materialize(_minute_counts(logs).selectExpr("minute_no", "minute_no + 1 AS quiet_from"))
     return (
         running_max(
             busy, "quiet_from", keys=[], position="minute_no", chunk_width=_MINUTES_PER_DAY, strictly_before=True

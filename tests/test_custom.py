@@ -1,19 +1,26 @@
 from pyspark.sql import functions as F
 
-from hitledger.operators.custom import Combiner, combine_records, filter_records, flat_map_records, map_records
+from hitledger.operators.custom import Combiner, apply_steps, combine_records, expanding, filtering, mapping
 from tests.support import bag, instant, rows
 
 
 def test_record_steps_chain(spark):
-    result = (
-        spark.range(5)
-        .transform(filter_records, lambda record: record["id"] != 3)
-        .transform(map_records, lambda record: {"word": "ab"[: record["id"]] or None}, "word string")
-        .transform(flat_map_records, lambda record: ({"letter": c} for c in record["word"] or ""), "letter string")
+    result = apply_steps(
+        spark.range(5),
+        filtering(lambda record: record["id"] != 3),
+        mapping(lambda record: {"word": "ab"[: record["id"]] or None}),
+        expanding(lambda record: ({"letter": letter} for letter in record["word"] or "")),
+        schema="letter string",
     )
     assert rows(result) == bag(zip("aaabb"))
 
 
+def test_steps_keep_the_schema_by_default_and_may_outgrow_a_batch(spark):
+    records = spark.createDataFrame([(instant(0), None)], "event_time timestamp, n long")
+    repeated = apply_steps(records, expanding(lambda record: [record] * 25_000))
+    assert rows(repeated.groupBy("event_time", "n").count()) == [(instant(0), None, 25_000)]
+
+
 def test_combiners_see_nulls_and_merge_across_tasks(spark):
     records = spark.range(30_000, numPartitions=3).selectExpr("nullif(id % 2, 1) AS key", "IF(key = 0, id, NULL) AS n")
     combined = combine_records(
