@@ -1,83 +1,151 @@
-"""Run a log job from the command line. Tables go to the catalog of the Spark session."""
+"""Run a log job, report or model from the command line. Tables are those of the Spark session's catalog."""
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, timezone
+from types import ModuleType
+from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from hitledger.jobs import files
-from hitledger.session import build_session
-from hitledger.sources.messages import stream_message_files
-from hitledger.streaming.traffic import count_minutes
-
-
-def stream_minute_traffic(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    checkpoint: str,
-    *,
-    delay: str = "1 minute",
-    strict: bool = False,
-    every: str = "",
-) -> None:
-    """Count streamed page views per minute, appending each minute to the table once it closes."""
-    messages = stream_message_files(spark, source)
-    count_minutes(messages, table, checkpoint, delay=delay, strict=strict, every=every).wait()
-
-
-_COMMANDS = (
-    files.load_logs,
-    files.load_logs_leniently,
-    files.archive_logs,
-    files.archive_and_load_small_responses,
-    files.report_user_traffic,
-    files.report_minute_traffic,
-    files.report_user_traffic_in_sql,
-    files.report_minute_traffic_in_sql,
-    files.report_sql,
-    stream_minute_traffic,
+from hitledger.jobs import files, publishing, repairs, upkeep
+from hitledger.models import forecast, outliers, robots, segments, suggestions
+from hitledger.operators.validation import EXACT, LENIENT, OPEN, LineForm
+from hitledger.reports import (
+    audience,
+    delivery,
+    errors,
+    estimates,
+    navigation,
+    pages,
+    quality,
+    records,
+    security,
+    traffic,
+    visits,
 )
+from hitledger.session import build_session
+from hitledger.sources.messages import read_message_files, stream_message_files
+from hitledger.sources.tables import read_table
+from hitledger.sources.text import read_lines, read_numbered_lines, stream_lines
+from hitledger.sources.versions import replace_table
+from hitledger.streaming import loading, recovery, users
+from hitledger.streaming import traffic as streamed_traffic
+from hitledger.streaming.job import StreamJob
+
+
+class _Group(NamedTuple):
+    """Modules whose public functions are commands. An input that has no reader here is a table."""
+
+    summary: str
+    modules: Sequence[ModuleType]
+    readers: Mapping[str, Callable[[SparkSession, str], DataFrame]] = {}
+
+
+_GROUPS = {
+    "files": _Group("turn log files into tables", [files]),
+    "upkeep": _Group("keep standing tables current", [upkeep], {"lines": read_lines}),
+    "repair": _Group("quarantine and recover bad lines", [repairs], {"lines": read_numbered_lines}),
+    "publish": _Group("derive tables and exports from a log table", [publishing]),
+    "stream": _Group(
+        "follow a stream of messages or files",
+        [streamed_traffic, loading, users, recovery],
+        {"lines": stream_lines, "messages": stream_message_files},
+    ),
+    "report": _Group(
+        "write a report to a table",
+        [audience, delivery, errors, estimates, navigation, pages, quality, records, security, traffic, visits],
+        {"lines": read_numbered_lines, "messages": read_message_files},
+    ),
+    "model": _Group("write a model's results to a table", [forecast, outliers, robots, segments, suggestions]),
+}
 
 _HELP = {
     "pattern": "file, folder or glob of JSON log lines",
-    "source": "folder or glob in which Parquet files of messages arrive",
-    "table": "table to write; rejected input goes to a table named with the suffix _rejects",
-    "parsed_table": "table for the parsed records",
-    "archive": "folder under which the raw lines are kept",
+    "lines": "file, folder or glob of JSON log lines",
+    "messages": "folder or glob of Parquet files of messages",
+    "logs": "table of log records",
+    "table": "table to write",
     "checkpoint": "shared folder for the stream's progress",
     "sql": "Spark SQL query over a table called logs",
+    "form": "open, exact or lenient",
     "strict": "fail on the first rejected line instead of setting it aside",
-    "below": "load only responses with fewer bytes than this",
-    "width": "length of the windows to count in",
     "delay": "how long to wait for late messages",
     "every": "keep running with this trigger interval, instead of stopping when caught up",
 }
 
 
-def _add_command(commands: argparse.Action, job: Callable) -> None:
-    """A job's positional parameters become arguments, and its keyword parameters become options."""
-    description = inspect.getdoc(job)
-    command = commands.add_parser(
-        job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-    )
-    command.set_defaults(job=job)
-    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        if parameter.kind is not parameter.KEYWORD_ONLY:
-            command.add_argument(name, help=_HELP[name])
-        elif parameter.annotation is bool:
-            command.add_argument(f"--{name}", action="store_true", help=_HELP[name])
-        else:
-            command.add_argument(f"--{name}", type=parameter.annotation, default=parameter.default, help=_HELP[name])
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
+def _line_form(name: str) -> LineForm:
+    forms = {"open": OPEN, "exact": EXACT, "lenient": LENIENT}
+    if name not in forms:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(forms)}")
+    return forms[name]
+
+
+# How an argument is read, by the type of its parameter. Any other stays text.
+_PARSING: dict[Any, dict[str, Any]] = {
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    float: {"type": float},
+    date: {"type": date.fromisoformat},
+    datetime: {"type": _instant},
+    LineForm: {"type": _line_form},
+    Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
+}
+
+
+def _add_command(commands: argparse.Action, job: Callable, group: _Group) -> None:
+    """A job's required parameters become arguments, and those with a default become options."""
+    description, signature = inspect.getdoc(job), inspect.signature(job)
+    summary = description.splitlines()[0].replace("%", "%%")
+    command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=description)
+    command.set_defaults(job=job, readers=group.readers)
+    for name, parameter in signature.parameters.items():
+        options = {"help": _HELP.get(name), **_PARSING.get(parameter.annotation, {})}
+        if parameter.default is not parameter.empty:
+            command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **options)
+        elif parameter.annotation is not SparkSession:
+            command.add_argument(name, **options)
+    if signature.return_annotation is DataFrame:
+        command.add_argument("table", help=_HELP["table"])
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for `hitledger GROUP JOB ...`."""
+    parser = argparse.ArgumentParser(prog="hitledger", description=__doc__)
+    groups = parser.add_subparsers(required=True, metavar="GROUP")
+    for group_name, group in _GROUPS.items():
+        commands = groups.add_parser(group_name, help=group.summary).add_subparsers(required=True, metavar="JOB")
+        for module in group.modules:
+            for name, job in inspect.getmembers(module, inspect.isfunction):
+                if job.__module__ == module.__name__ and not name.startswith("_"):
+                    _add_command(commands, job, group)
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the job that they name."""
-    parser = argparse.ArgumentParser(prog="hitledger", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="job")
-    for job in _COMMANDS:
-        _add_command(commands, job)
-    arguments = vars(parser.parse_args(argv))
-    job = arguments.pop("job")
-    job(SparkSession.getActiveSession() or build_session(f"hitledger {job.__name__}"), **arguments)
+    given = build_parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(f"hitledger {given.job.__name__}")
+    arguments = {}
+    for name, parameter in inspect.signature(given.job).parameters.items():
+        if parameter.annotation is SparkSession:
+            arguments[name] = spark
+        elif parameter.annotation is DataFrame:
+            arguments[name] = given.readers.get(name, read_table)(spark, getattr(given, name))
+        else:
+            arguments[name] = getattr(given, name)
+    result = given.job(**arguments)
+    if isinstance(result, DataFrame):
+        replace_table(result, given.table)
+    elif isinstance(result, StreamJob):
+        result.wait()
+    elif result:
+        print(result)

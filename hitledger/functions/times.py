@@ -12,6 +12,7 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
+MINUTES_PER_DAY = DAY_MS // MINUTE_MS
 _FIRST_MONDAY_MS = 4 * DAY_MS
 
 # The parts of an ISO instant. Spark's own cast is far more forgiving, so the shape is checked first.

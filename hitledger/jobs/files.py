@@ -6,6 +6,7 @@ a line fails the run instead. A run that fails leaves the earlier tables as they
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from hitledger.operators import validation
 from hitledger.operators.custom import run_sql
 from hitledger.operators.validation import EXACT, LENIENT, OPEN, OPEN_SIZED, check_lines, check_timed_lines
 from hitledger.reports import traffic
-from hitledger.schemas import LOG_FIELDS, SMALL_RESPONSE_BYTES, SMALL_RESPONSE_FIELDS, SQL_LOG_FIELDS
+from hitledger.schemas import LOG_FIELDS, SMALL_RESPONSE_BYTES, SQL_LOG_FIELDS
 from hitledger.sources.scratch import cached
 from hitledger.sources.tables import read_table, rejects_table
 from hitledger.sources.text import archive_lines, read_lines
@@ -70,22 +71,27 @@ def archive_and_load_small_responses(
     table: str,
     *,
     below: int = SMALL_RESPONSE_BYTES,
+    drop: str = "user_agent",
     strict: bool = False,
 ) -> str:
-    """Archive every line, then load the responses under `below` bytes without their user agent.
+    """Archive every line, then load the responses under `below` bytes without the field `drop`.
 
     The archive comes first, so it is complete even if the load fails. Returns its new folder.
     """
     lines = read_lines(spark, pattern)
     folder = archive_lines(lines, archive)
-    _load(check_lines(lines, OPEN_SIZED), table, SMALL_RESPONSE_FIELDS, strict, keep=F.col("num_bytes") < below)
+    form = replace(OPEN_SIZED, required_keys=("num_bytes", drop))
+    fields = [name for name in LOG_FIELDS if name != drop]
+    _load(check_lines(lines, form), table, fields, strict, keep=F.col("num_bytes") < below)
     return folder
 
 
-def report_user_traffic(spark: SparkSession, pattern: str, table: str, *, strict: bool = False) -> None:
-    """Write page views and response sizes per user, from lines in the exact form."""
+def report_user_traffic(
+    spark: SparkSession, pattern: str, table: str, *, key: str = "user_id", strict: bool = False
+) -> None:
+    """Write page views and response sizes per user, or per another `key`, from lines in the exact form."""
     checked = check_lines(read_lines(spark, pattern), EXACT)
-    _report(checked, table, ["user_id", "num_bytes"], strict, traffic.user_traffic)
+    _report(checked, table, [key, "num_bytes"], strict, lambda logs: traffic.user_traffic(logs, key))
 
 
 def report_minute_traffic(

@@ -62,8 +62,8 @@ def upsert_user_traffic(lines: DataFrame, table: str, delivery: str) -> None:
     add_user_traffic(accepted(check_lines(lines, EXACT)), table, delivery)
 
 
-def _replace_days(minutes: DataFrame, table: str) -> None:
-    tables.overwrite_partitions(minutes.hint("rebalance", "event_date"), table, ["event_date"])
+def _replace_days(rows: DataFrame, table: str) -> None:
+    tables.overwrite_partitions(rows.hint("rebalance", "event_date"), table, ["event_date"])
 
 
 def build_minute_traffic(logs: DataFrame, table: str) -> None:
@@ -122,3 +122,20 @@ def expire_old_logs(spark: SparkSession, log_table: str, summary_table: str, kee
     totals = uncounted.groupBy(keys).agg(*traffic_totals())
     _add_totals(totals, summary_table, keys, expired.select("delivery").distinct())
     tables.drop_days(spark, log_table, "event_date", days)
+
+
+def erase_users(users: DataFrame, log_table: str) -> None:
+    """Take all records of the listed `user_id`s out of the log table, rewriting only the days that have any.
+
+    Finding those days reads just the user column. A run that stops midway is completed by the next.
+    """
+    spark = users.sparkSession
+    listed = users.select("user_id").distinct()
+    logs = tables.read_table(spark, log_table)
+    user_days = logs.select("event_date", "user_id").distinct()
+    marked = user_days.join(listed.withColumn("listed", F.lit(True)), "user_id", "left")
+    with cached(marked.select("event_date", "listed").distinct()) as days:
+        touched = set(tables.days_of(days.where("listed"), "event_date"))
+        shared = touched.intersection(tables.days_of(days.where("listed IS NULL"), "event_date"))
+    _replace_days(logs.where(tables.on_days(shared, "event_date")).join(listed, "user_id", "anti"), log_table)
+    tables.drop_days(spark, log_table, "event_date", touched - shared)

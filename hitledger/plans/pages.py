@@ -58,6 +58,24 @@ PAGE_TRANSITIONS_SQL = f"""
 """
 
 
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages from which visitors go on to a page that does not exist, so that the link can be mended."""
+    return navigation.broken_links(access_logs(spark, data_dir))
+
+
+BROKEN_LINKS_SQL = f"""
+    WITH {REQUESTS}, steps AS (
+        SELECT *, lag(path) OVER own AS from_path
+        FROM (SELECT DISTINCT user_id, ms, event_time, path, (http_response = 404) IS TRUE AS missing FROM views)
+        WINDOW own AS (PARTITION BY user_id ORDER BY ms, path, missing)
+        QUALIFY missing AND NOT lag(missing) OVER own AND ms - lag(ms) OVER own <= 1800000
+    )
+    SELECT from_path, path AS missing_path, count(*) AS moves, count(DISTINCT user_id) AS users,
+        max(event_time) AS last_seen
+    FROM steps WHERE from_path != path GROUP BY ALL
+"""
+
+
 def page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the users who get from the cart through the checkout to the thank-you page."""
     return navigation.page_funnel(access_logs(spark, data_dir), PURCHASE_STEPS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitledger.operators.derived import with_event_time
 from hitledger.plans.dataset import access_logs, log_lines, log_messages
-from hitledger.plans.sql_terms import CUT_TIME, FIELDS, LINES, MESSAGES, REQUESTS, SQL_FIELDS, utc
+from hitledger.plans.sql_terms import ATTRIBUTE_TIME, CUT_TIME, FIELDS, LINES, MESSAGES, REQUESTS, SQL_FIELDS, utc
 from hitledger.reports import delivery, quality, records
 from hitledger.schemas import LOG_TYPES, SQL_LOG_FIELDS
 
@@ -90,6 +90,55 @@ RESENT_FILES_SQL = """
 """
 
 
+def republished_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads that were published again under a new id, which dropping redeliveries does not catch."""
+    return delivery.republished_messages(log_messages(spark, data_dir))
+
+
+REPUBLISHED_MESSAGES_SQL = f"""
+    WITH {MESSAGES}
+    SELECT message_id, first(message_id) OVER same AS original_id,
+        (published - first(published) OVER same) / 1e6 AS seconds_later
+    FROM (SELECT DISTINCT message_id, epoch_us(publish_time) AS published, value
+          FROM messages WHERE is_lenient AND ms IS NOT NULL)
+    WINDOW same AS (PARTITION BY value ORDER BY published, message_id) QUALIFY original_id != message_id
+"""
+
+
+def day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours after a day's end its log files are all in, and so when its reports are final."""
+    return delivery.day_completeness(log_lines(spark, data_dir))
+
+
+DAY_COMPLETENESS_SQL = f"""
+    WITH {LINES}, arrivals AS (
+        SELECT event_date,
+            greatest(ceil((epoch_ms(received_at) - epoch_ms(event_date + 1)) / 3600000), 0)::BIGINT AS hours_after,
+            count(*) AS lines
+        FROM (SELECT *, event_time::DATE AS event_date FROM lines) WHERE is_lenient AND ms IS NOT NULL GROUP BY ALL
+    )
+    SELECT *, sum(lines) OVER (PARTITION BY event_date ORDER BY hours_after)
+        / sum(lines) OVER (PARTITION BY event_date) AS arrived_share
+    FROM arrivals
+"""
+
+
+def sender_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server and day, how far the time stamped on a message strays from the time in its payload."""
+    return delivery.sender_clock_skew(log_messages(spark, data_dir))
+
+
+CLOCK_SKEW_SQL = f"""
+    WITH {MESSAGES}
+    SELECT attributes['server'] AS server, {utc("publish_time")}::DATE AS publish_date, count(*) AS deliveries,
+        count(*) - count(stamp) AS unstamped,
+        count(*) FILTER (date_trunc('minute', stamp) != date_trunc('minute', event_time)) AS in_other_minute,
+        min(skew) AS min_skew_ms, avg(skew) AS mean_skew_ms, max(skew) AS max_skew_ms
+    FROM (SELECT *, {ATTRIBUTE_TIME} AS stamp, epoch_ms(stamp) - ms AS skew FROM messages)
+    WHERE is_lenient AND ms IS NOT NULL GROUP BY ALL
+"""
+
+
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages would come after their minute has closed, for each of six delays."""
     return delivery.message_lateness(log_messages(spark, data_dir))

@@ -25,7 +25,7 @@ CUT_TIME = f"""CASE WHEN regexp_full_match(timestamp, '(?s){_SECONDS}.{{8}}')
     THEN try_cast(timestamp[:19] AS TIMESTAMP) END"""
 
 
-def instant_ms(text: str, zone_required: bool = False) -> str:
+def _instant_ms(text: str, zone_required: bool = False) -> str:
     """Epoch milliseconds of the ISO instant in the expression `text`, or null."""
     return rf"""CASE WHEN regexp_full_match({text}, '{_INSTANT}{"" if zone_required else "?"}') THEN
         epoch_ms(try_cast({text}[:19] AS TIMESTAMP))
@@ -40,7 +40,11 @@ def utc(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))"
 
 
-_DERIVED = f"""{instant_ms("timestamp")} AS ms,
+_STAMP = "attributes['timestamp']"
+ATTRIBUTE_TIME = rf"""make_timestamp(1000 * CASE WHEN {_STAMP} SIMILAR TO '-?\d{{1,13}}' THEN {_STAMP}::BIGINT
+    ELSE {_instant_ms(_STAMP, zone_required=True)} END)"""
+
+_DERIVED = f"""{_instant_ms("timestamp")} AS ms,
     make_timestamp(ms * 1000) AS event_time,
     CASE WHEN regexp_full_match(http_request, '[^ ]+ [^ ]+ [^ ]+')
         THEN split_part(split_part(http_request, ' ', 2), '?', 1) END AS path,

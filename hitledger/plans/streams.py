@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hitledger.plans.dataset import Workspace, access_logs, log_messages, message_stream, split_at
-from hitledger.plans.sql_terms import MESSAGES, SMALL_FIELDS, SQL_TOTALS, instant_ms, utc
+from hitledger.plans.sql_terms import ATTRIBUTE_TIME, MESSAGES, SMALL_FIELDS, SQL_TOTALS, utc
 from hitledger.sources.messages import stream_message_files
 from hitledger.sources.tables import read_table
 from hitledger.streaming import loading, recovery, traffic, users
@@ -26,10 +26,6 @@ _ACCEPTED = f"""{MESSAGES}, accepted AS (
     FROM messages WHERE is_lenient AND ms IS NOT NULL
 )"""
 
-_STAMP = "attributes['timestamp']"
-_ATTRIBUTE_TIME = rf"""make_timestamp(1000 * CASE WHEN {_STAMP} SIMILAR TO '-?\d{{1,13}}' THEN {_STAMP}::BIGINT
-    ELSE {instant_ms(_STAMP, zone_required=True)} END)"""
-
 
 def _run(spark: SparkSession, data_dir: str, start: Callable[..., StreamJob], **options: Any) -> DataFrame:
     workspace = Workspace(spark)
@@ -54,7 +50,7 @@ def stream_minute_traffic_two_clocks(spark: SparkSession, data_dir: str) -> Data
 
 
 ATTRIBUTE_CLOSED_MINUTES_SQL = f"""
-    WITH {_ACCEPTED}, stamped AS (SELECT *, {_ATTRIBUTE_TIME} AS stamp FROM accepted WHERE stamp IS NOT NULL)
+    WITH {_ACCEPTED}, stamped AS (SELECT *, {ATTRIBUTE_TIME} AS stamp FROM accepted WHERE stamp IS NOT NULL)
     SELECT count(*) AS pageviews, minute FROM stamped
     WHERE minute_end <= (SELECT max(stamp) FROM stamped) GROUP BY minute
 """
@@ -129,7 +125,7 @@ def stream_message_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, loading.stamp_messages)
 
 
-STAMPED_MESSAGES_SQL = f"SELECT message_id, {_ATTRIBUTE_TIME} AS message_time, value FROM log_messages"
+STAMPED_MESSAGES_SQL = f"SELECT message_id, {ATTRIBUTE_TIME} AS message_time, value FROM log_messages"
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitledger.plans.dataset import access_logs
 from hitledger.plans.sql_terms import REQUESTS, SMALL_FIELDS
-from hitledger.reports import records, traffic
+from hitledger.reports import errors, records, traffic
 
 _MINUTES = f"""{REQUESTS},
     minutes AS (SELECT date_trunc('minute', event_time) AS minute, count(*) AS page_views FROM timed GROUP BY 1)"""
@@ -76,3 +76,22 @@ TRAFFIC_SPIKES_SQL = f"""
           FROM minutes)
     WHERE page_views >= 10 AND page_views * 20 > earlier
 """
+
+
+def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which the site was failing, and how many users each of them hit."""
+    return errors.error_incidents(access_logs(spark, data_dir))
+
+
+ERROR_INCIDENTS_SQL = f"""
+    WITH {REQUESTS}, failing AS (
+        SELECT user_id, date_trunc('minute', event_time) AS minute, http_response // 100 = 5 AS failed FROM timed
+        QUALIFY 5 * count(*) FILTER (failed) OVER (PARTITION BY minute) >= count(*) OVER (PARTITION BY minute)
+    ), numbered AS (
+        SELECT *, count(*) FILTER (step > 6) OVER (ORDER BY minute) AS incident_no
+        FROM (SELECT *, date_diff('minute', lag(minute) OVER (ORDER BY minute), minute) AS step FROM failing)
+    )
+    SELECT min(minute) AS incident_start, max(minute) + INTERVAL 1 MINUTE AS incident_end, count(*) AS requests,
+        count(*) FILTER (failed) AS server_errors, count(DISTINCT user_id) FILTER (failed) AS users_affected
+    FROM numbered GROUP BY incident_no HAVING server_errors >= 3
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitledger.jobs import publishing, repairs, upkeep
-from hitledger.plans.dataset import Workspace, access_logs, log_lines, split_at
+from hitledger.plans.dataset import Workspace, access_logs, log_lines, split_at, user_labels
 from hitledger.plans.sql_terms import FIELDS, LINES, REQUESTS, TOTALS
 from hitledger.schemas import LINE_SCHEMA, LOG_FIELDS
 from hitledger.sources.tables import read_table
@@ -126,6 +126,17 @@ EXPIRED_TOTALS_SQL = f"""
 """
 
 
+def erase_labelled_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log table after the users labelled as robots are erased from it, as a deletion request would be."""
+    table = Workspace(spark).table("logs")
+    upkeep.append_logs(access_logs(spark, data_dir), table)
+    upkeep.erase_users(user_labels(spark, data_dir).where("is_bot"), table)
+    return read_table(spark, table).select(*LOG_FIELDS)
+
+
+LOGS_WITHOUT_ROBOTS_SQL = f"SELECT {FIELDS} FROM access_logs ANTI JOIN (FROM user_labels WHERE is_bot) USING (user_id)"
+
+
 def dedupe_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log table rewritten with each record once and its number of copies."""
     table = Workspace(spark).table("distinct_logs")

@@ -2,10 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitledger.functions.times import MINUTE_MS, SECOND_MS, period_number, period_start
+from hitledger.functions.times import (
+    DAY_MS,
+    HOUR_MS,
+    MINUTE_MS,
+    SECOND_MS,
+    attribute_time,
+    period_number,
+    period_start,
+    utc_date,
+)
 from hitledger.operators.validation import accepted, check_timed_lines
 from hitledger.operators.windows import running_max, running_sums, with_group_totals
 from hitledger.schemas import LOG_FIELDS
@@ -55,6 +64,60 @@ def resent_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def republished_messages(messages: DataFrame) -> DataFrame:
+    """Messages whose readable payload had been published before under another id, and that original.
+
+    Dropping redeliveries by id does not catch these, so they are counted twice.
+    """
+    readable = check_timed_lines(messages).where("reason IS NULL")
+    payloads = materialize(readable.selectExpr("message_id", "publish_time", "unhex(sha2(value, 256)) AS digest"))
+    earliest = (F.min, F.struct("publish_time", "message_id"))
+    return (
+        with_group_totals(payloads.distinct(), keys=["digest"], salt_from=["message_id"], first=earliest)
+        .where("message_id != first.message_id")
+        .selectExpr(
+            "message_id",
+            "first.message_id AS original_id",
+            "(unix_micros(publish_time) - unix_micros(first.publish_time)) / 1e6 AS seconds_later",
+        )
+    )
+
+
+def day_completeness(lines: DataFrame) -> DataFrame:
+    """Per UTC day, the share of its lines that had arrived within each number of whole hours after it ended.
+
+    That shows how long to wait before a day's reports are final, or how far back a backfill must reach.
+    """
+    day_end = (period_number("event_time", DAY_MS) + 1) * DAY_MS
+    hours_after = F.greatest(F.ceil((F.unix_millis("received_at") - day_end) / HOUR_MS), F.lit(0))
+    day = Window.partitionBy("event_date")
+    return (
+        accepted(check_timed_lines(lines))
+        .groupBy(utc_date("event_time").alias("event_date"), hours_after.alias("hours_after"))
+        .agg(F.count("*").alias("lines"))
+        .withColumn("arrived_share", F.sum("lines").over(day.orderBy("hours_after")) / F.sum("lines").over(day))
+    )
+
+
+def sender_clock_skew(messages: DataFrame) -> DataFrame:
+    """Per server and UTC day of publishing, how far the `timestamp` attribute is ahead of the payload's time.
+
+    A stream that closes minutes by the attribute loses messages when a server stamps them too late.
+    """
+    stamped = accepted(check_timed_lines(messages)).withColumn("stamp", attribute_time(F.col("attributes")))
+    other_minute = period_number("stamp", MINUTE_MS) != period_number("event_time", MINUTE_MS)
+    skew = F.unix_millis("stamp") - F.unix_millis("event_time")
+    server = F.col("attributes")["server"].alias("server")
+    return stamped.groupBy(server, utc_date("publish_time").alias("publish_date")).agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(F.col("stamp").isNull()).alias("unstamped"),
+        F.count_if(other_minute).alias("in_other_minute"),
+        F.min(skew).alias("min_skew_ms"),
+        F.avg(skew).alias("mean_skew_ms"),
+        F.max(skew).alias("max_skew_ms"),
+    )
+
+
 def message_lateness(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAY_SECONDS) -> DataFrame:
     """For each watermark delay in seconds, the messages that would find their minute closed.
 

@@ -1,11 +1,49 @@
-"""What becomes of the requests that meet a server error."""
+"""When the site fails, and what becomes of the requests that meet a server error."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.functions.requests import is_server_error
-from hitledger.functions.times import HOUR_MS, MINUTE_MS
+from hitledger.functions.times import HOUR_MS, MINUTE_MS, MINUTES_PER_DAY, period_number
+from hitledger.operators.derived import timed
 from hitledger.operators.windows import running_max
+from hitledger.sources.scratch import materialize
+
+
+def _with_incident(failing: DataFrame, max_lull: int) -> DataFrame:
+    """Add `first_minute`, the `minute_no` with which each failing minute's incident began."""
+    in_order = {"keys": [], "position": "minute_no", "chunk_width": MINUTES_PER_DAY}
+    opening = F.expr(f"IF(minute_no - minute_no_so_far - 1 <= {max_lull}, NULL, minute_no)")
+    marked = running_max(failing, "minute_no", strictly_before=True, **in_order).withColumn("opening", opening)
+    return running_max(marked, "opening", **in_order).selectExpr("minute_no", "opening_so_far AS first_minute")
+
+
+def error_incidents(logs: DataFrame, min_rate: float = 0.2, max_lull: int = 5, min_errors: int = 3) -> DataFrame:
+    """Spells of failing minutes, with their requests, server errors and the users who met an error.
+
+    A minute fails if `min_rate` of its requests are server errors. An incident lasts until more
+    than `max_lull` minutes in a row have not failed, and is reported if it has `min_errors`.
+    """
+    failed = is_server_error(F.col("http_response"))
+    counts = materialize(
+        timed(logs)
+        .withColumns({"minute_no": period_number("event_time", MINUTE_MS), "victim": F.when(failed, F.col("user_id"))})
+        .groupBy("minute_no", "victim")
+        .agg(F.count("*").alias("requests"), F.count_if(failed).alias("server_errors"))
+    )
+    rates = counts.groupBy("minute_no").agg(F.expr("sum(server_errors) / sum(requests) AS rate"))
+    failing = materialize(rates.where(F.col("rate") >= min_rate).select("minute_no"))
+    return (
+        counts.join(_with_incident(failing, max_lull), "minute_no")
+        .groupBy(F.expr("timestamp_seconds(first_minute * 60) AS incident_start"))
+        .agg(
+            F.expr("timestamp_seconds((max(minute_no) + 1) * 60) AS incident_end"),
+            F.expr("sum(requests) AS requests"),
+            F.expr("sum(server_errors) AS server_errors"),
+            F.expr("count(DISTINCT victim) AS users_affected"),
+        )
+        .where(F.col("server_errors") >= min_errors)
+    )
 
 
 def error_recoveries(requests: DataFrame, minutes: int = 5) -> DataFrame:

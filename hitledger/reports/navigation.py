@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from hitledger.functions.times import MINUTE_MS, period_number, utc_date
 from hitledger.operators import graphs
-from hitledger.operators.derived import page_views
+from hitledger.operators.derived import page_views, user_requests, with_path
 from hitledger.operators.pairs import frequent_pairs
 from hitledger.operators.windows import with_group_totals, with_previous
 from hitledger.reports.visits import IDLE_MINUTES
 from hitledger.sources.scratch import materialize
 
 
+def _same_visit(idle_minutes: int) -> str:
+    return f"unix_millis(event_time) - unix_millis(previous.event_time) <= {idle_minutes * MINUTE_MS}"
+
+
 def _moves(logs: DataFrame, idle_minutes: int) -> DataFrame:
     """`source`, `target` and `weight`: how often the one path was followed by the other within a visit.
 
@@ -21,12 +25,11 @@ def _moves(logs: DataFrame, idle_minutes: int) -> DataFrame:
     weight 0 if it was never viewed twice in a row.
     """
     views = page_views(logs).groupBy("user_id", "event_time", "path").agg(F.count("*").alias("copies"))
-    same_visit = f"unix_millis(event_time) - unix_millis(previous.event_time) <= {idle_minutes * MINUTE_MS}"
     return (
         with_previous(views, keys=["user_id"], order=["event_time", "path"])
         .selectExpr(
             "path AS target",
-            f"stack(2, IF({same_visit}, previous.path, NULL), 1L, path, copies - 1) AS (source, weight)",
+            f"stack(2, IF({_same_visit(idle_minutes)}, previous.path, NULL), 1L, path, copies - 1) AS (source, weight)",
         )
         .where("source IS NOT NULL")
         .groupBy("source", "target")
@@ -43,6 +46,23 @@ def page_transitions(logs: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataF
     )
 
 
+def broken_links(logs: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
+    """The moves from a page that exists to one that does not (404), with the users who made them."""
+    order = ["event_time", "path", "missing"]
+    requests = user_requests(with_path(logs).where("path IS NOT NULL"))
+    views = requests.withColumn("missing", F.col("http_response").eqNullSafe(404)).select("user_id", *order).distinct()
+    return (
+        with_previous(views, keys=["user_id"], order=order)
+        .where(f"missing AND NOT previous.missing AND previous.path != path AND {_same_visit(idle_minutes)}")
+        .groupBy(F.col("previous.path").alias("from_path"), F.col("path").alias("missing_path"))
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct("user_id").alias("users"),
+            F.max("event_time").alias("last_seen"),
+        )
+    )
+
+
 def page_rank(logs: DataFrame, damping: float = 0.85, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
     """The PageRank `score` of each path in the graph of moves between different paths."""
     moves = _moves(logs, idle_minutes).where("source != target")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitledger.functions.requests import is_client_error, is_server_error
-from hitledger.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, period_number, period_start, utc_text
+from hitledger.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, MINUTES_PER_DAY, period_number, period_start, utc_text
 from hitledger.operators.custom import run_sql
 from hitledger.operators.derived import timed
 from hitledger.operators.totals import combined_totals, traffic_totals
@@ -12,8 +12,6 @@ from hitledger.operators.windows import running_max, trailing_sum
 from hitledger.schemas import SMALL_RESPONSE_BYTES
 from hitledger.sources.scratch import materialize
 
-_MINUTES_PER_DAY = DAY_MS // MINUTE_MS
-
 PAGEVIEWS_PER_USER = """
     SELECT user_id, count(*) AS pageviews, sum(num_bytes) AS total_bytes,
            max(num_bytes) AS max_num_bytes, min(num_bytes) AS min_num_bytes
@@ -28,9 +26,9 @@ PAGEVIEWS_PER_MINUTE = """
 """
 
 
-def user_traffic(logs: DataFrame) -> DataFrame:
-    """Page views and the total, largest and smallest response size of each user."""
-    return logs.where("user_id IS NOT NULL").groupBy("user_id").agg(*traffic_totals())
+def user_traffic(logs: DataFrame, key: str = "user_id") -> DataFrame:
+    """Page views and the total, largest and smallest response size of each user, or of another `key`."""
+    return logs.where(F.col(key).isNotNull()).groupBy(key).agg(*traffic_totals())
 
 
 def window_traffic(timed_logs: DataFrame, width: str = "1 minute") -> DataFrame:
@@ -107,7 +105,7 @@ def traffic_gaps(logs: DataFrame, min_minutes: int = 5) -> DataFrame:
     busy = materialize(_minute_counts(logs).selectExpr("minute_no", "minute_no + 1 AS quiet_from"))
     return (
         running_max(
-            busy, "quiet_from", keys=[], position="minute_no", chunk_width=_MINUTES_PER_DAY, strictly_before=True
+            busy, "quiet_from", keys=[], position="minute_no", chunk_width=MINUTES_PER_DAY, strictly_before=True
         )
         .selectExpr(
             "timestamp_seconds(quiet_from_so_far * 60) AS gap_start",
@@ -126,7 +124,7 @@ def traffic_spikes(logs: DataFrame, factor: float = 3, min_views: int = 10, look
         keys=[],
         position="minute_no",
         back=(lookback, 1),
-        chunk_width=_MINUTES_PER_DAY,
+        chunk_width=MINUTES_PER_DAY,
     )
     views, earlier_views = F.col("page_views"), F.col("page_views_trailing")
     return compared.where((views >= min_views) & (views * lookback > earlier_views * factor)).select(

@@ -7,6 +7,11 @@ from hitledger.schemas import MESSAGE_SCHEMA
 _OFFSET_BITS = 48
 
 
+def read_message_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The messages in the Parquet files of a folder or glob, as a batch."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(pattern)
+
+
 def stream_message_files(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
     """Messages from Parquet files as they land in a folder or match a glob.
 
@@ -15,6 +20,12 @@ def stream_message_files(spark: SparkSession, pattern: str, **options: str) -> D
     return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(pattern)
 
 
+def stream_kafka_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+    """Messages from a Kafka topic. The session needs Spark's Kafka connector, which takes the `options`."""
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "includeHeaders": "true", **options}
+    return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Messages from the rows of one Kafka topic, read by Spark's connector with `includeHeaders`.
 

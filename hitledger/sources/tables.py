@@ -3,7 +3,7 @@
 Every write creates its table if it is missing. A table should have one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,16 +64,21 @@ def days_of(rows: DataFrame, day_column: str) -> list[str | None]:
     return [row[0] for row in rows.select(day_column).distinct().selectExpr(f"string({day_column})").collect()]
 
 
-def on_same_days(rows: DataFrame, day_column: str) -> Column:
-    """A filter that prunes a table laid out by day to the partitions that `rows` fall in."""
-    days = days_of(rows, day_column)
+def on_days(days: Collection[str | None], day_column: str) -> Column:
+    """A filter that prunes a table laid out by day to the given partitions."""
     day = F.col(day_column)
     dated = day.isin([F.lit(text).cast("date") for text in days if text is not None])
     return dated | day.isNull() if None in days else dated
 
 
-def drop_days(spark: SparkSession, table: str, day_column: str, days: Sequence[str]) -> None:
+def on_same_days(rows: DataFrame, day_column: str) -> Column:
+    """A filter that prunes a table laid out by day to the partitions that `rows` fall in."""
+    return on_days(days_of(rows, day_column), day_column)
+
+
+def drop_days(spark: SparkSession, table: str, day_column: str, days: Collection[str | None]) -> None:
     """Drop whole days from a table laid out by day, without rewriting the rest."""
     if days:
-        partitions = ", ".join(f"PARTITION ({day_column} = '{day}')" for day in days)
+        values = ["NULL" if day is None else f"'{day}'" for day in days]
+        partitions = ", ".join(f"PARTITION ({day_column} = {value})" for value in values)
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {partitions}", {"name": table})

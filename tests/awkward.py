@@ -126,14 +126,18 @@ def _log_messages(pick: random.Random, records: list[tuple[datetime, dict]]) ->
     for message_id, (time, fields) in enumerate(records):
         stamp = min(_near(pick, time), _ANCHORS[-1])
         stamps = [str(int(stamp.timestamp() * 1000))] * 4 + [_spelled(pick, stamp), None, " 1", "1" * 14]
+        attributes = {"timestamp": pick.choice(stamps), "server": [None, "a", "A"][message_id % 3]}
         messages.append(
             {
                 "message_id": message_id,
                 "publish_time": _near(pick, time),
                 "value": _text(pick, fields),
-                "attributes": pick.choice([{"timestamp": pick.choice(stamps)}] * 8 + [None, {"Timestamp": "1"}]),
+                "attributes": pick.choice([attributes] * 8 + [None, {"Timestamp": "1"}]),
             }
         )
+    for original in pick.choices(messages[:30], k=60):
+        republished = {"message_id": -len(messages), "publish_time": _near(pick, original["publish_time"])}
+        messages.append(original | republished)
     return messages + pick.choices(messages, k=len(messages) // 10)
 
 

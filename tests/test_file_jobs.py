@@ -60,6 +60,14 @@ def test_small_responses_are_loaded_and_everything_is_archived(spark, tmp_path,
     assert spark.table(f"{table}_rejects").count() == 4
 
 
+def test_threshold_dropped_field_and_key_can_be_chosen(spark, tmp_path, table):
+    path = text_file(tmp_path, LINES)
+    files.archive_and_load_small_responses(spark, path, str(tmp_path / "a"), table, below=100, drop="ip")
+    assert rows(spark.table(table)) == [tuple(RECORDS[4].values())[1:]]
+    files.report_user_traffic(spark, path, table, key="ip")
+    assert rows(spark.table(table)) == [("192.0.2.1", 6, 958, 500, 0)]
+
+
 def test_archive_survives_a_failed_load_and_keeps_earlier_runs(spark, tmp_path, table):
     archive = str(tmp_path / "archive")
     files.archive_logs(spark, text_file(tmp_path, ["first"]), archive)
@@ -94,5 +102,5 @@ def test_caller_sql_decides_the_schema(spark, tmp_path, table):
 def test_command_line_reads_a_glob_of_plain_and_compressed_files(spark, tmp_path, table):
     text_file(tmp_path, LINES[:3])
     (tmp_path / "rest.json.gz").write_bytes(gzip.compress("\r\n".join(LINES[3:]).encode()))
-    cli.main(["report-minute-traffic", f"{tmp_path}/*.json*", table, "--width", "2 minutes", "--strict"])
+    cli.main(["files", "report-minute-traffic", f"{tmp_path}/*.json*", table, "--width", "2 minutes", "--strict"])
     assert rows(spark.table(table)) == bag([(5, "2025-02-10T00:00:00"), (1, "2025-02-10T00:02:00")])

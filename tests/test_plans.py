@@ -36,6 +36,7 @@ STATEMENTS = {
     upkeep.user_traffic_upsert: upkeep.UPSERTED_USER_TRAFFIC_SQL,
     upkeep.minute_traffic_backfill: upkeep.BACKFILLED_MINUTES_SQL,
     upkeep.expire_old_logs: upkeep.EXPIRED_TOTALS_SQL,
+    upkeep.erase_labelled_robots: upkeep.LOGS_WITHOUT_ROBOTS_SQL,
     upkeep.dedupe_logs: upkeep.DISTINCT_RECORDS_SQL,
     upkeep.route_logs_by_status: upkeep.ROUTED_LOGS_SQL,
     upkeep.masked_log_export: upkeep.MASKED_LOGS_SQL,
@@ -45,6 +46,9 @@ STATEMENTS = {
     quality.log_schema_drift: quality.SCHEMA_DRIFT_SQL,
     quality.log_field_profile: quality.FIELD_PROFILE_SQL,
     quality.find_resent_files: quality.RESENT_FILES_SQL,
+    quality.republished_messages: quality.REPUBLISHED_MESSAGES_SQL,
+    quality.day_completeness: quality.DAY_COMPLETENESS_SQL,
+    quality.sender_clock_skew: quality.CLOCK_SKEW_SQL,
     quality.message_lateness: quality.MESSAGE_LATENESS_SQL,
     quality.batch_stream_reconciliation: quality.RECONCILIATION_SQL,
     quality.fill_missing_coordinates: quality.FILLED_COORDINATES_SQL,
@@ -55,6 +59,7 @@ STATEMENTS = {
     traffic.hourly_status_mix: traffic.HOURLY_STATUS_MIX_SQL,
     traffic.traffic_gaps: traffic.TRAFFIC_GAPS_SQL,
     traffic.traffic_spikes: traffic.TRAFFIC_SPIKES_SQL,
+    traffic.error_incidents: traffic.ERROR_INCIDENTS_SQL,
     audience.top_users_per_day: audience.TOP_USERS_SQL,
     audience.user_bandwidth_share: audience.BANDWIDTH_SHARE_SQL,
     audience.agent_traffic: audience.AGENT_TRAFFIC_SQL,
@@ -67,6 +72,7 @@ STATEMENTS = {
     pages.page_traffic: pages.PAGE_TRAFFIC_SQL,
     pages.request_parameters: pages.REQUEST_PARAMETERS_SQL,
     pages.page_transitions: pages.PAGE_TRANSITIONS_SQL,
+    pages.broken_links: pages.BROKEN_LINKS_SQL,
     pages.page_funnel: pages.PURCHASE_FUNNEL_SQL,
     pages.pages_viewed_together: pages.PAGE_PAIRS_SQL,
     pages.page_click_depth: pages.CLICK_DEPTH_SQL,

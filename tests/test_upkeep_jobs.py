@@ -91,6 +91,16 @@ def test_expiry_survives_a_stop_and_takes_in_stragglers(spark, table, monkeypatc
             assert rows(spark.table(table), "event_date") == bag([(keep_from,), (None,)])
 
 
+def test_erasing_users_rewrites_or_drops_only_their_days(spark, table):
+    theirs = [record(0, user_id="gone"), record(DAY, user_id="gone"), record(user_id="gone", timestamp=None)]
+    upkeep.append_logs(frame(spark, [*theirs, record(0, user_id=None), record(2 * DAY, user_id="Gone")]), table)
+    untouched = files_of(spark, table, instant(2 * DAY).date())
+    for _ in range(2):
+        upkeep.erase_users(frame(spark, [*theirs, {"user_id": None}]), table)
+        assert rows(spark.table(table), "user_id") == bag([(None,), ("Gone",)])
+    assert untouched and files_of(spark, table, instant(2 * DAY).date()) == untouched
+
+
 def test_second_replay_appends_nothing(spark, table):
     lines = delivery(spark, line(), line(num_bytes="12"), line(num_bytes="12"), "junk")
     for _ in range(2):
