@@ -12,6 +12,8 @@ _JSON_TYPE = """CASE left(coalesce(marked, 'null'), 1)
     WHEN ' ' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
     WHEN '{' THEN 'object' WHEN '[' THEN 'array' ELSE 'number'
 END"""
+_STRING = r'"(?:[^"\\]|\\.)*+"|\x27(?:[^\x27\\]|\\.)*+\x27'
+_UP_TO_NEXT_NUMBER = rf"\G((?:{_STRING}|[^:]|:(?!\s*[-\d]))*+:\s*)([-+.\deE]+)"
 
 
 def _parse(text: str, schema: str, relaxed: bool) -> str:
@@ -53,6 +55,7 @@ def member(key: str) -> str:
     return f"get(members, int(array_position(members.key, {key})) - 1)"
 
 
-def exact_number(text: str, key: str) -> str:
-    """The digits of the number under `key`. In `members`, a fraction has been rounded to a double."""
-    return f"string({_parse(text, f'{key} variant', relaxed=True)}.{key})"
+def spelled_number(text: str, key: str) -> str:
+    """The number under `key` as the line spells it. In `members`, a fraction has been rounded to a double."""
+    with_numbers_quoted = f"""regexp_replace({text}, r'{_UP_TO_NEXT_NUMBER}', '$1"$2"')"""
+    return f"{_parse(with_numbers_quoted, f'{key} string', relaxed=True)}.{key}"

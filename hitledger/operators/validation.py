@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hitledger.functions.times import iso_time
 from hitledger.operators.derived import computed_once, pinned
 from hitledger.operators.flawless import flawless_value, flawless_values
-from hitledger.operators.json_lines import exact_number, is_strict_object, member, members_of
+from hitledger.operators.json_lines import is_strict_object, member, members_of, spelled_number
 from hitledger.schemas import COORDINATES, LOG_FIELDS, LOG_TYPES
 
 
@@ -73,6 +73,23 @@ _FINDING = rf"""CASE
 END"""
 
 
+def _given(result: str, **steps: str) -> str:
+    """SQL for `result` with each of the named `steps` computed once. A step may use the earlier ones."""
+    for name, step in reversed(steps.items()):
+        result = f"transform(array({step}), {name} -> {result})[0]"
+    return result
+
+
+def _whole_number(name: str) -> str:
+    """SQL for the integer that a field such as 12.0 or 1e2 stands for; null if rounding would lose a digit."""
+    return _given(
+        r"IF(btrim(regexp_replace(spelled, r'\.|[eE].*', ''), '-0') = btrim(rounded, '-0'), rounded, NULL)",
+        spelled=spelled_number("value", name),
+        rounded="""IF(try_cast(spelled AS DOUBLE) = 0, '0',
+            string(try_cast(try_cast(spelled AS DECIMAL(20)) AS BIGINT)))""",
+    )
+
+
 def _castable_text(name: str) -> str:
     """SQL for the text of one of the parsed `fields`. For a bigint it is null unless the cast is exact."""
     text = f"fields[{LOG_FIELDS.index(name)}].text"
@@ -81,20 +98,12 @@ def _castable_text(name: str) -> str:
     if LOG_TYPES[name] == "double":
         # The parser hands back a number beyond the range of a double as "Infinity", quotes included.
         return f"""btrim({text}, '"')"""
-    whole = r"IF(digits RLIKE r'\.0*+[1-9]\d*\z', NULL, try_cast(try_cast(digits AS DECIMAL(20)) AS BIGINT))"
     return f"""CASE
         WHEN try_cast({text} AS BIGINT) IS NOT NULL THEN {text}
-        WHEN try_cast({text} AS DOUBLE) % 1 = 0 THEN string({_given(whole, digits=exact_number("value", name))})
+        WHEN try_cast({text} AS DOUBLE) % 1 = 0 THEN {_whole_number(name)}
     END"""
 
 
-def _given(result: str, **steps: str) -> str:
-    """SQL for `result` with each of the named `steps` computed once. A step may use the earlier ones."""
-    for name, step in reversed(steps.items()):
-        result = f"transform(array({step}), {name} -> {result})[0]"
-    return result
-
-
 def _found(fields: Sequence[str], *findings: str) -> str:
     """SQL for whether any of the fields has one of the findings."""
     return f"exists(array({_places(fields)}), place -> findings[place] IN ({_listed(findings)}))" if fields else "false"

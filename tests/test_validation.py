@@ -105,6 +105,12 @@ def test_text_that_looks_like_json_is_only_decoded(spark):
     assert rows(records, "ip", "user_agent") == bag(("192.0.2.1", agent) for agent in agents * 2)
 
 
+def test_very_long_lines_are_read_whole(spark):
+    agent = "a\xe9\n\U0001f600" * 50_000
+    texts = [line(user_agent=agent), line(user_agent=agent, num_bytes=100.0), line(user_agent=agent)[:-2]]
+    assert rows(accepted(check_lines(lines_of(spark, texts), LENIENT)), "user_agent", "num_bytes") == [(agent, 100)] * 2
+
+
 def test_small_response_form_needs_a_size_and_a_user_agent_key(spark):
     cases = {line(user_agent=None): None, without("ip"): None, without("user_agent"): MISSING, sized("null"): NULL}
     assert dict(rows(check_lines(lines_of(spark, cases), OPEN_SIZED), "value", "reason")) == cases
