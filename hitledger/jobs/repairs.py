@@ -6,7 +6,7 @@
 
 from pyspark.sql import DataFrame
 
-from hitledger.operators.validation import EXACT, LENIENT, LineForm, check_lines, judge_lines, rejected
+from hitledger.operators.validation import EXACT, LENIENT, LineForm, check_lines, check_forms, rejected
 from hitledger.schemas import LOG_FIELDS
 from hitledger.sources.merges import insert_new_keys
 from hitledger.sources.versions import replace_table
@@ -21,6 +21,6 @@ def quarantine_bad_lines(lines: DataFrame, table: str, form: LineForm = EXACT) -
 
 def replay_rejects(lines: DataFrame, table: str) -> None:
     """Append the records that the lenient form reads but the exact one does not, each line only once."""
-    judged = judge_lines(lines, not_exact=EXACT, not_lenient=LENIENT)
+    judged = check_forms(lines, not_exact=EXACT, not_lenient=LENIENT)
     recovered = judged.where("not_exact IS NOT NULL AND not_lenient IS NULL").select(*_PLACE, *LOG_FIELDS)
     insert_new_keys(recovered, table, _PLACE)

@@ -26,7 +26,7 @@ from hitledger.reports.traffic import pageviews_per_minute, user_traffic
 from hitledger.schemas import LOG_FIELDS
 from hitledger.sources import tables
 from hitledger.sources.merges import insert_new_records
-from hitledger.sources.scratch import cached
+from hitledger.sources.scratch import cached, materialize
 from hitledger.sources.versions import applied_deliveries, replace_table
 
 
@@ -130,7 +130,7 @@ def erase_users(users: DataFrame, log_table: str) -> None:
     Finding those days reads just the user column. A run that stops midway is completed by the next.
     """
     spark = users.sparkSession
-    listed = users.select("user_id").distinct()
+    listed = materialize(users.select("user_id").distinct())
     logs = tables.read_table(spark, log_table)
     user_days = logs.select("event_date", "user_id").distinct()
     marked = user_days.join(listed.withColumn("listed", F.lit(True)), "user_id", "left")

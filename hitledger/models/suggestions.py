@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.operators.derived import page_views
-from hitledger.operators.windows import numbered, top_rows
+from hitledger.operators.windows import numbered, scattered, top_rows
 from hitledger.sources.scratch import materialize
 
 # The name of the list that holds every page. No section can be called this, as no path has a space.
 _WHOLE_SITE = " "
+_ENTRIES_PER_SLICE = 10_000
 
 
 def _on_lists(rows: DataFrame) -> DataFrame:
@@ -24,6 +25,28 @@ def _on_lists(rows: DataFrame) -> DataFrame:
     return rows.withColumn("list", F.explode(F.array(F.substring_index("path", "/", 2), F.lit(_WHOLE_SITE))))
 
 
+def _candidates(views: DataFrame, lists: DataFrame, count: int, prior_views: float) -> DataFrame:
+    """For each user, the `number` of every list entry that could make their top, with its list's `boost`."""
+    heads = (
+        _on_lists(views)
+        .groupBy("user_id", "list")
+        .agg(F.count("*").alias("seen"))
+        .join(lists, "list")
+        .selectExpr(
+            "user_id",
+            f"IF(list = '{_WHOLE_SITE}', 1, 1 + seen / ({prior_views} * usual_share)) AS boost",
+            "head",
+            # The entries up to here hold `count` unseen pages, unless the list runs out.
+            f"least(tail, head + seen + {count - 1}) AS last",
+        )
+    )
+    # A crawler has seen most of a list, so its stretch is cut into slices for different tasks.
+    slices = heads.selectExpr("* EXCEPT (head)", f"explode(sequence(head, last, {_ENTRIES_PER_SLICE})) AS first")
+    return scattered(slices, "user_id", "first").selectExpr(
+        "user_id", "boost", f"explode(sequence(first, least(last, first + {_ENTRIES_PER_SLICE - 1}))) AS number"
+    )
+
+
 def suggest_pages(logs: DataFrame, train_before: datetime, count: int = 10, prior_views: float = 20) -> DataFrame:
     """For each user seen before `train_before`, the `count` best paths they had not viewed by then.
 
@@ -42,20 +65,9 @@ def suggest_pages(logs: DataFrame, train_before: datetime, count: int = 10, prio
             F.expr(f"sum(viewers) / {views.count()} AS usual_share"),
         )
     )
-    candidates = (
-        _on_lists(views)
-        .groupBy("user_id", "list")
-        .agg(F.count("*").alias("seen"))
-        .join(lists, "list")
-        .selectExpr(
-            "user_id",
-            f"IF(list = '{_WHOLE_SITE}', 1, 1 + seen / ({prior_views} * usual_share)) AS boost",
-            # This many entries hold `count` unseen pages, unless the list runs out.
-            f"explode(sequence(head, least(tail, head + seen + {count - 1}))) AS number",
-        )
-    )
     scored = (
-        candidates.join(entries, "number")
+        _candidates(views, lists, count, prior_views)
+        .join(entries, "number")
         .groupBy("user_id", "path")
         .agg(F.expr("max(viewers * boost) AS score"))
         .join(views, ["user_id", "path"], "anti")

@@ -31,7 +31,7 @@ def _line_pattern(nullable: Collection[str]) -> str:
     for name, sql_type in LOG_TYPES.items():
         value = f"({_DECIMAL}|null)" if name in nullable else _VALUE[sql_type]
         members += f'(?:"{name}": *{value}{_COMMA_IF_MORE}())?+'
-    # A reference to a group that is not set fails. Fields in the usual order take one turn of the loop.
+    # Repeating a group that is not set fails. Fields in the usual order take one turn of the loop.
     all_were_seen = "".join(f"\\{2 * place + 2}" for place in range(len(LOG_FIELDS)))
     return rf'\A[ \t]*\{{(?:(?="){members})++\}}[ \t]*\z{all_were_seen}'
 

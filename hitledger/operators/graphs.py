@@ -5,6 +5,7 @@ Each step is stored in the shared folder, so plans stay short and a lost executo
 
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,6 +21,8 @@ _HUB = -1
 _HOPS_PER_SHARD = 100_000
 _HOPS_PER_TASK = 5_000_000
 _STEPS_PER_CHECK = 8
+_LEVELS_PER_PRUNING = 8
+_MAX_TAIL_EDGES = 500_000
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
@@ -158,10 +161,35 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     return nodes.join(scores, F.col("id") == F.col("target")).select("node", (F.col("score") / total).alias("score"))
 
 
+def _tail_distances(edges: DataFrame, level: DataFrame, depth: int) -> DataFrame:
+    """The rest of the search beyond `level`, in one task, for at most `_MAX_TAIL_EDGES` edges to unreached nodes."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        targets, frontier, depths = defaultdict(list), set(), {}
+        for batch in batches:
+            node_type = batch["target"].type
+            for edge in batch.to_pylist():
+                targets[edge["source"]].append(edge["target"])
+                if edge["from_level"]:
+                    frontier.add(edge["source"])
+        deeper = itertools.count(depth + 1)
+        while frontier := {target for node in frontier for target in targets[node] if target not in depths}:
+            depths.update(dict.fromkeys(frontier, next(deeper)))
+        if depths:
+            yield pa.record_batch({"node": pa.array(depths, node_type), "depth": pa.array(depths.values(), pa.int32())})
+
+    marked = edges.join(level, F.col("source") == F.col("node"), "left")
+    gathered = marked.selectExpr("source", "target", "node IS NOT NULL AS from_level").repartition(1)
+    return gathered.mapInArrow(search, level.schema)
+
+
 def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
     """`node` and `depth`, the fewest directed edges from a `node` of `start`, for all reachable nodes.
 
-    A breadth-first search with no limit on depth. `edges` is read once per level, so store it first.
+    A breadth-first search with no limit on depth; `edges` is read once per level, so store it first.
+    Every few levels, the edges to reached nodes are dropped. What remains of a site is then mostly
+    thin chains, such as paged lists. Once they are counted to be few, a single step follows them to
+    their ends, instead of one step per link.
     """
     spark = edges.sparkSession
     folder = new_folder(spark, "levels")
@@ -171,5 +199,9 @@ def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
         reached = spark.read.schema(level.schema).parquet(folder, recursiveFileLookup=True)
         if level.isEmpty():
             return reached
+        if (depth + 1) % _LEVELS_PER_PRUNING == 0:
+            edges = materialize(edges.join(reached, F.col("target") == F.col("node"), "anti"))
+            if edges.count() <= _MAX_TAIL_EDGES:
+                return reached.union(_tail_distances(edges, level, depth))
         following = edges.join(level, F.col("source") == F.col("node"), "semi").selectExpr("target AS node")
         frontier = following.distinct().join(reached, "node", "anti")

@@ -13,7 +13,7 @@ Three measures keep the work near the size of the answer without losing a pair:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitledger.operators.windows import top_rows
+from hitledger.operators.windows import scattered, top_rows
 from hitledger.sources.scratch import materialize
 
 
@@ -24,15 +24,11 @@ def _proposed_pairs(members: DataFrame, block_size: int) -> DataFrame:
         .groupBy("basket", "blocks", F.expr("pmod(xxhash64(item), blocks) AS block"))
         .agg(F.collect_list("item").alias("items"))
     )
-    # The shuffle is tiny next to the pairs that come of it, so it must not be coalesced by its size.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = (
-        blocks.selectExpr("basket", "block", "items", "explode(sequence(0L, blocks - 1)) AS other")
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(tasks, "basket", "low", "high")
-        .groupBy("basket", "low", "high")
-        .agg(F.collect_list("items").alias("sides"))
+    sides = blocks.selectExpr("basket", "block", "items", "explode(sequence(0L, blocks - 1)) AS other").selectExpr(
+        "basket", "least(block, other) AS low", "greatest(block, other) AS high", "items"
     )
+    tile = ["basket", "low", "high"]
+    tiles = scattered(sides, *tile).groupBy(tile).agg(F.collect_list("items").alias("sides"))
     return (
         tiles.selectExpr("low = high AS diagonal", "sides", "explode(sides[0]) AS x")
         .selectExpr("diagonal", "x", "explode(get(sides, IF(diagonal, 0, 1))) AS y")

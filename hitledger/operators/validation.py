@@ -148,7 +148,7 @@ def _typed_field(name: str) -> str:
     return rf"IF(contains({spelled}, '\\'), {unescaped}, {text}) AS {name}"
 
 
-def judge_lines(lines: DataFrame, **forms: LineForm) -> DataFrame:
+def check_forms(lines: DataFrame, **forms: LineForm) -> DataFrame:
     """Judge each line's `value` under several forms in one pass.
 
     Adds one column per keyword, holding the reason why that form rejects the line or null if it
@@ -167,7 +167,7 @@ def check_lines(lines: DataFrame, form: LineForm) -> DataFrame:
     The reasons, in order of precedence, are `blank`, `not_json_object`, `unknown_key`, `missing_key`,
     `wrong_type` and `null_value`. Batch and streaming input are treated alike.
     """
-    return judge_lines(lines, reason=form)
+    return check_forms(lines, reason=form)
 
 
 def require(checked: DataFrame, **columns: Column) -> DataFrame:

@@ -126,6 +126,11 @@ def with_previous(rows: DataFrame, *, keys: Sequence[str], order: Sequence[str])
     return chunked.where(~at_edge).unionByName(edges).drop("_chunk", "_next")
 
 
+def scattered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are each about to grow into many, which Spark would merge into few tasks for their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def salt(*columns: str) -> Column:
     """A repeatable number below `SALTS` that spreads a group by columns that vary within it."""
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from hitledger.functions.times import MINUTE_MS, cut_time, iso_time, period_number
 from hitledger.operators.flawless import flawless_value, flawless_values
 from hitledger.operators.json_lines import member, members_of
-from hitledger.operators.validation import EXACT, LENIENT, OPEN, judge_lines
+from hitledger.operators.validation import EXACT, LENIENT, OPEN, check_forms
 from hitledger.schemas import COORDINATES, LOG_FIELDS, LOG_TYPES
 
 
 def file_ingest_audit(lines: DataFrame) -> DataFrame:
     """Per file, how many lines the open, exact and lenient forms accept, and how many none does."""
     return (
-        judge_lines(lines, not_open=OPEN, not_exact=EXACT, not_lenient=LENIENT)
+        check_forms(lines, not_open=OPEN, not_exact=EXACT, not_lenient=LENIENT)
         .groupBy("file_name")
         .agg(
             F.expr("min(received_at) AS received_at"),

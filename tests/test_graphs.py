@@ -58,7 +58,9 @@ def test_page_rank_matches_the_solved_system(spark, request, dataset):
     assert dict(rows(pages.page_rank(spark, data_dir))) == pytest.approx(expected, rel=1e-8)
 
 
-def test_distances_follow_direction_and_have_no_depth_limit(spark):
+@pytest.mark.parametrize("tail_edges", [0, 10])
+def test_distances_follow_direction_and_have_no_depth_limit(spark, tail_edges, monkeypatch):
+    monkeypatch.setattr(graphs, "_MAX_TAIL_EDGES", tail_edges)
     edges = [(n, n + 1) for n in range(25)] + [(0, 3), (20, 1), (99, 0)]
     reached = graphs.hop_distances(
         spark.createDataFrame(edges, "source long, target long"), spark.createDataFrame([(0,)], "node long")
@@ -66,6 +68,12 @@ def test_distances_follow_direction_and_have_no_depth_limit(spark):
     assert dict(rows(reached)) == {0: 0, 1: 1, 2: 2} | {n: n - 2 for n in range(3, 26)}
 
 
+def test_a_very_long_chain_does_not_take_a_step_per_link(spark):
+    edges = spark.range(20_000).selectExpr("id AS source", "explode(array(id + 1, id div 2)) AS target")
+    reached = graphs.hop_distances(edges, spark.range(1).toDF("node"))
+    assert dict(rows(reached)) == {n: n for n in range(20_001)}
+
+
 @pytest.mark.parametrize("min_baskets", [1, 3])
 def test_pairs_are_exact_when_baskets_are_held_back_and_cut_up(spark, min_baskets):
     pick = random.Random(min_baskets)

@@ -129,7 +129,8 @@ def test_suggestions_beat_popularity_on_the_held_out_week(spark, sample_dir):
     assert sum(len(later[user].intersection(paths)) for user, paths in suggested.items()) > popular_hits
 
 
-def test_suggestions_equal_scoring_every_page_for_every_user(spark, awkward_dir):
+def test_suggestions_equal_scoring_every_page_for_every_user(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("hitledger.models.suggestions._ENTRIES_PER_SLICE", 7)
     known = viewed_pages(awkward_dir, f"event_time < {CUT}")
     viewers = Counter(path for paths in known.values() for path in paths)
     section = {path: tuple(path.split("/")[:2]) for path in viewers}

@@ -17,7 +17,7 @@ from hitledger.operators.validation import (
     accepted,
     check_lines,
     fail_on_rejects,
-    judge_lines,
+    check_forms,
 )
 from hitledger.schemas import LOG_FIELDS, LOG_TYPES
 from tests.support import bag, line, record, rows
@@ -88,7 +88,7 @@ VERDICTS = [
 
 
 def test_each_form_gives_the_first_reason_that_applies(spark):
-    judged = judge_lines(lines_of(spark, [case[0] for case in VERDICTS]), o=OPEN, e=EXACT, l=LENIENT)
+    judged = check_forms(lines_of(spark, [case[0] for case in VERDICTS]), o=OPEN, e=EXACT, l=LENIENT)
     assert set(rows(judged, "value", "o", "e", "l")) == set(VERDICTS)
 
 
