@@ -25,7 +25,7 @@ from hitledger.operators.validation import (
 from hitledger.reports.traffic import pageviews_per_minute, user_traffic
 from hitledger.schemas import LOG_FIELDS
 from hitledger.sources import tables
-from hitledger.sources.merges import insert_new_records
+from hitledger.sources.merges import add_counts, insert_new_records
 from hitledger.sources.scratch import cached, materialize
 from hitledger.sources.versions import applied_deliveries, replace_table
 
@@ -62,10 +62,6 @@ def upsert_user_traffic(lines: DataFrame, table: str, delivery: str) -> None:
     add_user_traffic(accepted(check_lines(lines, EXACT)), table, delivery)
 
 
-def _replace_days(rows: DataFrame, table: str) -> None:
-    tables.overwrite_partitions(rows.hint("rebalance", "event_date"), table, ["event_date"])
-
-
 def build_minute_traffic(logs: DataFrame, table: str) -> None:
     """Write the per-minute table, laid out by day, for the days that the typed records cover.
 
@@ -74,35 +70,15 @@ def build_minute_traffic(logs: DataFrame, table: str) -> None:
     minutes = pageviews_per_minute(timed(logs)).selectExpr(
         "minute", "pageviews", "pageviews AS earlier_pageviews", "CAST(array() AS ARRAY<STRING>) AS deliveries"
     )
-    _replace_days(minutes.withColumn("event_date", utc_date("minute")), table)
+    tables.replace_days(minutes.withColumn("event_date", utc_date("minute")), table, "event_date")
 
 
 def backfill_minute_traffic(lines: DataFrame, table: str, delivery: str) -> None:
-    """Add a named delivery of lenient-form lines to the per-minute table, rewriting only their days.
-
-    Each minute remembers its deliveries, so a run that stopped between two days is completed, and
-    not doubled, by the next.
-    """
-    additions = pageviews_per_minute(accepted(check_timed_lines(lines))).select(
-        "minute",
-        "pageviews",
-        F.expr("0L AS earlier_pageviews"),
-        F.array(F.lit(delivery)).alias("deliveries"),
-        utc_date("minute").alias("event_date"),
+    """Add a named delivery of lenient-form lines to the per-minute table, rewriting only their days."""
+    counts = pageviews_per_minute(accepted(check_timed_lines(lines))).select(
+        "minute", "pageviews", F.expr("0L AS earlier_pageviews"), utc_date("minute").alias("event_date")
     )
-    with cached(additions):
-        standing = tables.standing_rows(table, additions).where(tables.on_same_days(additions, "event_date"))
-        pending = additions.join(standing.where(F.array_contains("deliveries", delivery)), "minute", "anti")
-        corrected = (
-            standing.unionByName(pending)
-            .groupBy("minute", "event_date")
-            .agg(
-                F.expr("sum(pageviews) AS pageviews"),
-                F.expr("sum(earlier_pageviews) AS earlier_pageviews"),
-                F.expr("sort_array(flatten(collect_list(deliveries))) AS deliveries"),
-            )
-        )
-        _replace_days(corrected, table)
+    add_counts(counts, table, "minute", "event_date", delivery)
 
 
 def expire_old_logs(spark: SparkSession, log_table: str, summary_table: str, keep_from: date) -> None:
@@ -137,5 +113,6 @@ def erase_users(users: DataFrame, log_table: str) -> None:
     with cached(marked.select("event_date", "listed").distinct()) as days:
         touched = set(tables.days_of(days.where("listed"), "event_date"))
         shared = touched.intersection(tables.days_of(days.where("listed IS NULL"), "event_date"))
-    _replace_days(logs.where(tables.on_days(shared, "event_date")).join(listed, "user_id", "anti"), log_table)
+    kept = logs.where(tables.on_days(shared, "event_date")).join(listed, "user_id", "anti")
+    tables.replace_days(kept, log_table, "event_date")
     tables.drop_days(spark, log_table, "event_date", touched - shared)

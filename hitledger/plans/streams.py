@@ -78,7 +78,7 @@ RESUMED_MINUTES_SQL = f"""
 
 def stream_minute_traffic_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute counts published at once and corrected for messages up to ten minutes late."""
-    return _run(spark, data_dir, traffic.count_minutes_with_corrections).drop("event_date")
+    return _run(spark, data_dir, traffic.count_minutes_with_corrections).drop("deliveries", "event_date")
 
 
 CORRECTED_MINUTES_SQL = f"""

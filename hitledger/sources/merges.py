@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.sources.scratch import cached
-from hitledger.sources.tables import append_rows, on_same_days, overwrite_partitions, standing_rows
+from hitledger.sources.tables import append_rows, on_same_days, replace_days, standing_rows
 from hitledger.sources.versions import replace_table
 
 
@@ -35,17 +35,24 @@ def insert_new_keys(rows: DataFrame, table: str, keys: Sequence[str], day_column
     append_rows(rows.dropDuplicates(list(keys)).join(held, list(keys), "anti"), table, day_column)
 
 
-def upsert_by_day(changes: DataFrame, table: str, keys: Sequence[str], day_column: str) -> None:
-    """Replace the rows that have the keys of `changes` and insert the others, rewriting only their days."""
-    with cached(changes):
-        kept = _may_match(changes, table, day_column).join(changes, list(keys), "anti")
-        overwrite_partitions(changes.unionByName(kept).hint("rebalance", day_column), table, [day_column])
+def add_counts(counts: DataFrame, table: str, key: str, day_column: str, delivery: str) -> None:
+    """Add a named delivery's counts, one row per `key`, to a table laid out by day, rewriting only their days.
+
+    Each row remembers its `deliveries`, so a run that stopped between two days is completed, and
+    not doubled, by the next.
+    """
+    sums = [F.sum(name).alias(name) for name in counts.columns if name not in (key, day_column)]
+    deliveries = F.sort_array(F.flatten(F.collect_list("deliveries"))).alias("deliveries")
+    with cached(counts.withColumn("deliveries", F.array(F.lit(delivery)))) as additions:
+        standing = _may_match(additions, table, day_column)
+        pending = additions.join(standing.where(F.array_contains("deliveries", delivery)), key, "anti")
+        replace_days(standing.unionByName(pending).groupBy(key, day_column).agg(*sums, deliveries), table, day_column)
 
 
 def upsert_rows(changes: DataFrame, table: str, keys: Sequence[str], run: str | None = None) -> None:
-    """Like `upsert_by_day`, but writes a new version of the whole table; see `replace_table` for `run`.
+    """Replace the rows that have the keys of `changes`, and insert the others; see `replace_table` for `run`.
 
-    That suits keys such as users, where every batch touches all parts of the table.
+    The table is copied as a whole, which suits keys such as users, where every batch touches all of it.
     """
     with cached(changes):
         kept = standing_rows(table, changes).join(changes, list(keys), "anti")

@@ -59,6 +59,11 @@ def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str
         rows.select(spark.table(table).columns).write.insertInto(table, overwrite=True)
 
 
+def replace_days(rows: DataFrame, table: str, day_column: str) -> None:
+    """Replace the days that `rows` fall in, regrouping them into files as `append_rows` does."""
+    overwrite_partitions(rows.hint("rebalance", day_column), table, [day_column])
+
+
 def days_of(rows: DataFrame, day_column: str) -> list[str | None]:
     """The distinct dates in a column, as text. The calendar bounds how many there can be."""
     return [row[0] for row in rows.select(day_column).distinct().selectExpr(f"string({day_column})").collect()]

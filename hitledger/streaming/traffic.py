@@ -16,7 +16,8 @@ from hitledger.operators.validation import accepted, check_timed_lines, require
 from hitledger.operators.windows import top_rows
 from hitledger.reports.traffic import pageviews_per_minute
 from hitledger.schemas import SQL_LOG_FIELDS
-from hitledger.sources.merges import upsert_by_day
+from hitledger.sources.merges import add_counts
+from hitledger.sources.scratch import cached
 from hitledger.sources.versions import replace_table
 from hitledger.streaming.clock import true_time, watermarked, watermarked_by
 from hitledger.streaming.job import LARGE_STATE, StreamJob, append_batch
@@ -64,29 +65,29 @@ def count_minutes_with_corrections(
 
     Lateness is judged by `publish_time`, so the result does not depend on how the stream is read.
     Messages published `grace_minutes` or more after their minute ended go to `<table>_too_late`.
+    No watermark could tell when a minute's state may go, so the table itself holds the counts.
     """
-    minutes = (
-        accepted(check_timed_lines(messages))
+
+    def correct(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            append_batch(batch.where("too_late IS NOT NULL").select("too_late.*"), f"{table}_too_late", batch_id)
+            counted = batch.where("too_late IS NULL")
+            counts = counted.groupBy("minute", utc_date("minute").alias("event_date")).agg(
+                F.expr("count_if(overdue_ms < 0) AS on_time"),
+                F.expr("count_if(overdue_ms >= 0) AS late"),
+                F.expr("count(*) AS pageviews"),
+            )
+            add_counts(counts, table, "minute", "event_date", f"batch {batch_id}")
+
+    whole_message = F.when(F.col("overdue_ms") >= grace_minutes * MINUTE_MS, F.struct(*messages.columns, "minute"))
+    arrivals = (
+        check_timed_lines(messages)
+        .where("reason IS NULL")
         .withColumn("minute", period_start("event_time", MINUTE_MS))
-        .withColumn("overdue_ms", F.expr(f"unix_millis(publish_time) - unix_millis(minute) - {MINUTE_MS}"))
-    )
-    too_late = F.col("overdue_ms") >= grace_minutes * MINUTE_MS
-    counts = (
-        minutes.where(~too_late)
-        .groupBy("minute")
-        .agg(
-            F.expr("count_if(overdue_ms < 0) AS on_time"),
-            F.expr("count_if(overdue_ms >= 0) AS late"),
-            F.expr("count(*) AS pageviews"),
-        )
-        .withColumn("event_date", utc_date("minute"))
+        .withColumn("overdue_ms", F.unix_millis("publish_time") - F.unix_millis("minute") - MINUTE_MS)
+        .select("minute", "overdue_ms", whole_message.alias("too_late"))
     )
-
-    def correct(changed: DataFrame, _: int) -> None:
-        upsert_by_day(changed, table, ["minute"], "event_date")
-
-    job = StreamJob(checkpoint, every).each_batch(counts, table, correct, "update")
-    return job.append(minutes.where(too_late), f"{table}_too_late")
+    return StreamJob(checkpoint, every).each_batch(arrivals, table, correct)
 
 
 def alert_on_errors(

@@ -43,7 +43,8 @@ def test_robot_scores_cover_odd_users_and_ignore_held_out_labels(spark, awkward_
     flipped = labels.withColumn("is_bot", F.col("is_bot") != (F.col("reviewed_at") >= HOLD_OUT_LABELS_FROM))
     scores = rows(score_robots(logs, labels, HOLD_OUT_LABELS_FROM))
     assert scores == rows(score_robots(logs, flipped, HOLD_OUT_LABELS_FROM))
-    assert [row[:1] for row in scores] == exact(awkward_dir, "SELECT DISTINCT user_id FROM requests WHERE user_id NOTNULL")
+    everyone = exact(awkward_dir, "SELECT DISTINCT user_id FROM requests WHERE user_id NOTNULL")
+    assert [row[:1] for row in scores] == everyone
     assert {use for _, use, _ in scores} == {"train", "test", "none"}
     assert all(0 <= score <= 1 for _, _, score in scores)
 
@@ -68,7 +69,8 @@ def test_planted_scanner_is_the_most_unusual_user(spark):
 
 
 def test_forecast_beats_the_average_on_the_held_out_week(spark, large_dir):
-    counts = Counter(dict(exact(large_dir, f"SELECT date_diff('hour', {CUT}, event_time), count(*) FROM timed GROUP BY 1")))
+    per_hour = f"SELECT date_diff('hour', {CUT}, event_time), count(*) FROM timed GROUP BY 1"
+    counts = Counter(dict(exact(large_dir, per_hour)))
     average = np.mean([counts[hour] for hour in range(-504, 0)])
     _, actual, forecast = zip(*sorted(rows(estimates.hourly_traffic_forecast(spark, large_dir))))
     assert list(actual) == [counts[hour] for hour in range(168)]
@@ -124,7 +126,8 @@ def test_suggestions_beat_popularity_on_the_held_out_week(spark, sample_dir):
     known, later = (viewed_pages(sample_dir, f"event_time {side} {CUT}") for side in ("<", ">="))
     viewers = Counter(path for paths in known.values() for path in paths)
     popular = sorted(viewers, key=lambda path: (-viewers[path], path))
-    popular_hits = sum(len(later[user].intersection([p for p in popular if p not in known[user]][:10])) for user in known)
+    unseen = {user: [path for path in popular if path not in known[user]] for user in known}
+    popular_hits = sum(len(later[user].intersection(unseen[user][:10])) for user in known)
     suggested = suggested_pages(spark, sample_dir)
     assert sum(len(later[user].intersection(paths)) for user, paths in suggested.items()) > popular_hits
 

@@ -107,7 +107,8 @@ def test_minutes_are_corrected_in_place(topic):
     topic.deliver(job, [message(4, 10, published=60), message(5, 10, published=659.9999), message(6, 10, 660)])
     topic.forget_last_commit()
     topic.deliver(job, [])
-    assert topic.rows("minute", "on_time", "late") == bag([(instant(0), 1, 2), (instant(60), 1, 0), (instant(DAY), 1, 0)])
+    counts = [(instant(0), 1, 2), (instant(60), 1, 0), (instant(DAY), 1, 0)]
+    assert topic.rows("minute", "on_time", "late") == bag(counts)
     assert topic.rows("message_id", suffix="_too_late") == [(6,)]
 
 
