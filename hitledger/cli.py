@@ -9,9 +9,9 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitledger.functions.line_forms import EXACT, LENIENT, OPEN, LineForm
 from hitledger.jobs import files, publishing, repairs, upkeep
 from hitledger.models import forecast, outliers, robots, segments, suggestions
-from hitledger.operators.validation import EXACT, LENIENT, OPEN, LineForm
 from hitledger.reports import (
     audience,
     delivery,

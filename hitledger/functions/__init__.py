@@ -1 +1 @@
-"""Column expressions that give the log fields their meaning: times, requests and places."""
+"""Column expressions that read log lines and give their fields meaning: times, requests and places."""

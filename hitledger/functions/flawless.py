@@ -18,6 +18,7 @@ _ASCII_RUN = "[" + "".join(re.escape(chr(code)) for code in range(32, 127) if ch
 _OTHER = r"""(?:\P{ASCII}|\\["\\/bfnrt]|\\u(?![dD])\p{XDigit}{4})"""
 _DECIMAL = r"-?(?:[1-9]\d*|0)(?:\.\d+)?"
 _VALUE = {
+    # Most strings are one run, so the empty alternative is tried first.
     "string": f'"({_ASCII_RUN}(?:|(?:{_OTHER}{_ASCII_RUN})++))"',
     "double": f"({_DECIMAL})",
     "bigint": r"(-?[1-9]\d{0,17}|0)",
@@ -37,7 +38,7 @@ def _line_pattern(nullable: Collection[str]) -> str:
 
 
 def flawless_values(line: Column, nullable: Collection[str] = COORDINATES) -> Column:
-    """The nine values of a flawless line, packed for `flawless_value`; null for any other line.
+    """The nine values of a flawless line, packed for `flawless_field`; null for any other line.
 
     Only the `nullable` coordinates may be null.
     """
@@ -46,6 +47,11 @@ def flawless_values(line: Column, nullable: Collection[str] = COORDINATES) -> Co
     return F.nullif(F.regexp_replace(line, _line_pattern(nullable), packed), line)
 
 
-def flawless_value(values: str, name: str) -> str:
-    """SQL for a field of the packed `values`, as it is spelled but without its quotes."""
-    return rf"get(split({values}, '\n'), {LOG_FIELDS.index(name)})"
+def flawless_field(values: Column, name: str) -> Column:
+    """One typed log field out of the packed `values`."""
+    spelled = F.get(F.split(values, "\n"), LOG_FIELDS.index(name))
+    if LOG_TYPES[name] != "string":
+        # A cast that fails is slow, and coordinates are often null.
+        return F.when(spelled != "null", spelled.try_cast(LOG_TYPES[name]))
+    unescaped = F.get_json_object(F.concat(F.lit('"'), spelled, F.lit('"')), "$")
+    return F.when(spelled.contains("\\"), unescaped).otherwise(spelled)

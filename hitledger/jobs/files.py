@@ -11,10 +11,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitledger.functions.line_forms import EXACT, LENIENT, OPEN, OPEN_SIZED
 from hitledger.functions.times import cut_time
 from hitledger.operators import validation
 from hitledger.operators.custom import run_sql
-from hitledger.operators.validation import EXACT, LENIENT, OPEN, OPEN_SIZED, check_lines, check_timed_lines
+from hitledger.operators.validation import check_lines, check_timed_lines
 from hitledger.reports import traffic
 from hitledger.schemas import LOG_FIELDS, SMALL_RESPONSE_BYTES, SQL_LOG_FIELDS
 from hitledger.sources.scratch import cached

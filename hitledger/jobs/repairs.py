@@ -6,7 +6,8 @@
 
 from pyspark.sql import DataFrame
 
-from hitledger.operators.validation import EXACT, LENIENT, LineForm, check_lines, check_forms, rejected
+from hitledger.functions.line_forms import EXACT, LENIENT, LineForm
+from hitledger.operators.validation import check_lines, check_forms, rejected
 from hitledger.schemas import LOG_FIELDS
 from hitledger.sources.merges import insert_new_keys
 from hitledger.sources.versions import replace_table

@@ -10,18 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitledger.functions.line_forms import EXACT, OPEN
 from hitledger.functions.times import utc_date
 from hitledger.operators.derived import timed, with_event_date
 from hitledger.operators.totals import combined_totals, traffic_totals
-from hitledger.operators.validation import (
-    EXACT,
-    OPEN,
-    accepted,
-    check_lines,
-    check_timed_lines,
-    narrowed,
-    rejected,
-)
+from hitledger.operators.validation import accepted, check_lines, check_timed_lines, narrowed, rejected
 from hitledger.reports.traffic import pageviews_per_minute, user_traffic
 from hitledger.schemas import LOG_FIELDS
 from hitledger.sources import tables

@@ -1,164 +1,41 @@
 """Turning raw JSON lines into typed log records, with a reason for each line that is turned away.
 
 A `LineForm` says which flaws a job tolerates. Flawless lines pass on sight; the others are parsed
-in full and judged field by field. All of it is Spark SQL, so it serves batches and streams alike.
+in full and checked field by field. It is all column expressions, for batches and streams alike.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitledger.functions.flawless import flawless_field, flawless_values
+from hitledger.functions.line_forms import LENIENT, LineForm, full_check
 from hitledger.functions.times import iso_time
 from hitledger.operators.derived import computed_once
-from hitledger.operators.flawless import flawless_value, flawless_values
-from hitledger.operators.json_lines import is_strict_object, member, members_of, spelled_number
-from hitledger.schemas import COORDINATES, LOG_FIELDS, LOG_TYPES
-
-
-@dataclass(frozen=True)
-class LineForm:
-    """What a line may get wrong and still be accepted. A repeated key is judged by its last value."""
-
-    required_keys: tuple[str, ...] = ()
-    required_values: tuple[str, ...] = ()
-    allow_relaxed_syntax: bool = False
-    allow_unknown_keys: bool = False
-    allow_quoted_numbers: bool = False
-    allow_whole_decimals: bool = False
-
-
-_ALL_BUT_COORDINATES = tuple(name for name in LOG_FIELDS if name not in COORDINATES)
-
-# Strict JSON with no unknown key. Any field may be missing or null, and "12" reads as 12.
-OPEN = LineForm(allow_quoted_numbers=True)
-# The open form plus what the small-response load needs: a size to compare and a user agent to drop.
-OPEN_SIZED = replace(OPEN, required_keys=("num_bytes", "user_agent"), required_values=("num_bytes",))
-# Strict JSON with exactly the nine keys, each of its own type. Only the coordinates may be null.
-EXACT = LineForm(required_keys=LOG_FIELDS, required_values=_ALL_BUT_COORDINATES)
-# Single quotes, bare names, unknown keys, "12" and 12.0 all pass. Only the coordinates may be absent.
-LENIENT = LineForm(
-    required_keys=_ALL_BUT_COORDINATES,
-    required_values=_ALL_BUT_COORDINATES,
-    allow_relaxed_syntax=True,
-    allow_unknown_keys=True,
-    allow_quoted_numbers=True,
-    allow_whole_decimals=True,
-)
-
-def _listed(words: Iterable[str]) -> str:
-    return ", ".join(f"'{word}'" for word in words)
-
-
-def _places(fields: Iterable[str]) -> str:
-    return ", ".join(str(LOG_FIELDS.index(name)) for name in fields)
-
-
-def _places_of(sql_type: str) -> str:
-    return _places(name for name in LOG_FIELDS if LOG_TYPES[name] == sql_type)
-
-
-# How the member `m` holds the log field at `place`: it `fits`, or is `missing`, `null`, a `quoted`
-# number, a whole `decimal` such as 12.0, or `mistyped`.
-_FINDING = rf"""CASE
-    WHEN m IS NULL THEN 'missing'
-    WHEN m.json_type = 'null' THEN 'null'
-    WHEN place IN ({_places_of("string")}) THEN IF(m.json_type = 'string', 'fits', 'mistyped')
-    WHEN texts[place] IS NULL
-        OR m.json_type != 'number' AND m.text NOT RLIKE r'\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z' THEN 'mistyped'
-    WHEN place IN ({_places_of("bigint")}) AND texts[place] != m.text THEN 'decimal'
-    WHEN m.json_type = 'string' THEN 'quoted'
-    ELSE 'fits'
-END"""
-
-
-def _given(result: str, **steps: str) -> str:
-    """SQL for `result` with each of the named `steps` computed once. A step may use the earlier ones."""
-    for name, step in reversed(steps.items()):
-        result = f"transform(array({step}), {name} -> {result})[0]"
-    return result
-
-
-def _whole_number(name: str) -> str:
-    """SQL for the integer that a field such as 12.0 or 1e2 stands for; null if rounding would lose a digit."""
-    return _given(
-        r"IF(btrim(regexp_replace(spelled, r'\.|[eE].*', ''), '-0') = btrim(rounded, '-0'), rounded, NULL)",
-        spelled=spelled_number("value", name),
-        rounded="""IF(try_cast(spelled AS DOUBLE) = 0, '0',
-            string(try_cast(try_cast(spelled AS DECIMAL(20)) AS BIGINT)))""",
-    )
-
-
-def _castable_text(name: str) -> str:
-    """SQL for the text of one of the parsed `fields`. For a bigint it is null unless the cast is exact."""
-    text = f"fields[{LOG_FIELDS.index(name)}].text"
-    if LOG_TYPES[name] == "string":
-        return text
-    if LOG_TYPES[name] == "double":
-        # The parser hands back a number beyond the range of a double as "Infinity", quotes included.
-        return f"""btrim({text}, '"')"""
-    return f"""CASE
-        WHEN try_cast({text} AS BIGINT) IS NOT NULL THEN {text}
-        WHEN try_cast({text} AS DOUBLE) % 1 = 0 THEN {_whole_number(name)}
-    END"""
-
-
-def _found(fields: Sequence[str], *findings: str) -> str:
-    """SQL for whether any of the fields has one of the findings."""
-    return f"exists(array({_places(fields)}), place -> findings[place] IN ({_listed(findings)}))" if fields else "false"
-
-
-def _reason(form: LineForm, parsed_relaxed: bool) -> str:
-    """SQL for the first rule of `form` that a line breaks; null if it breaks none."""
-    allowed = {"mistyped": False, "quoted": form.allow_quoted_numbers, "decimal": form.allow_whole_decimals}
-    wrong_types = [finding for finding in allowed if not allowed[finding]]
-    syntax_passes = is_strict_object("value") if parsed_relaxed and not form.allow_relaxed_syntax else "true"
-    return rf"""CASE
-        WHEN members IS NULL OR NOT ({syntax_passes}) THEN IF(value RLIKE r'\A[ \t]*\z', 'blank', 'not_json_object')
-        WHEN NOT {form.allow_unknown_keys} AND size(array_except(members.key, array({_listed(LOG_FIELDS)}))) > 0
-            THEN 'unknown_key'
-        WHEN {_found(form.required_keys, "missing")} THEN 'missing_key'
-        WHEN {_found(LOG_FIELDS, *wrong_types)} THEN 'wrong_type'
-        WHEN {_found(form.required_values, "missing", "null")} THEN 'null_value'
-    END"""
-
-
-def _verdict(forms: Mapping[str, LineForm]) -> str:
-    """SQL that parses `value` in full, into a struct of the fields' `texts` and each form's reason."""
-    relaxed = any(form.allow_relaxed_syntax for form in forms.values())
-    reasons = ", ".join(f"{_reason(form, relaxed)} AS {column}" for column, form in forms.items())
-    return _given(
-        f"struct(texts AS texts, {reasons})",
-        members=members_of("value", relaxed),
-        fields=f"transform(array({_listed(LOG_FIELDS)}), name -> {member('name')})",
-        texts=f"array({', '.join(map(_castable_text, LOG_FIELDS))})",
-        findings=f"transform(fields, (m, place) -> {_FINDING})",
-    )
-
-
-def _typed_field(name: str) -> str:
-    """SQL for a log field, from the `_flawless` values of a line or else from its `_verdict`."""
-    spelled = flawless_value("_flawless", name)
-    text = f"coalesce({spelled}, _verdict.texts[{LOG_FIELDS.index(name)}])"
-    if LOG_TYPES[name] != "string":
-        # A cast that fails is slow, and coordinates are often null.
-        return f"IF({spelled} = 'null', NULL, try_cast({text} AS {LOG_TYPES[name]})) AS {name}"
-    unescaped = f"""get_json_object(concat('"', {spelled}, '"'), '$')"""
-    return rf"IF(contains({spelled}, '\\'), {unescaped}, {text}) AS {name}"
+from hitledger.schemas import COORDINATES, LOG_FIELDS
+
+
+@lru_cache(maxsize=32)
+def _expressions(_jvm_owner: SparkContext, **forms: LineForm) -> tuple[Column, Column, list[Column]]:
+    """The columns `_flawless` and `_parsed`, and the results drawn from them. They take a second to build."""
+    line, flawless, parsed = F.col("value"), F.col("_flawless"), F.col("_parsed")
+    nullable = set(COORDINATES).difference(*(form.required_values for form in forms.values()))
+    reasons = [parsed[name].alias(name) for name in forms]
+    fields = [F.coalesce(flawless_field(flawless, name), parsed[name]).alias(name) for name in LOG_FIELDS]
+    return flawless_values(line, nullable), F.when(flawless.isNull(), full_check(line, forms)), reasons + fields
 
 
 def check_forms(lines: DataFrame, **forms: LineForm) -> DataFrame:
-    """Judge each line's `value` under several forms in one pass.
+    """Check each line's `value` under several forms in one pass.
 
     Adds one column per keyword, holding the reason why that form rejects the line or null if it
     accepts it, and the nine log fields. The fields only mean something where some form accepts.
     """
-    nullable = set(COORDINATES).difference(*(form.required_values for form in forms.values()))
-    sorted_out = lines.withColumn("_flawless", flawless_values(F.col("value"), nullable))
-    judged = computed_once(sorted_out, _verdict=F.expr(f"IF(_flawless IS NULL, {_verdict(forms)}, NULL)"))
-    reasons = [f"_verdict.{column}" for column in forms]
-    return judged.selectExpr(*lines.columns, *reasons, *map(_typed_field, LOG_FIELDS))
+    flawless, parsed, results = _expressions(lines.sparkSession.sparkContext, **forms)
+    return computed_once(lines.withColumn("_flawless", flawless), _parsed=parsed).select(*lines.columns, *results)
 
 
 def check_lines(lines: DataFrame, form: LineForm) -> DataFrame:

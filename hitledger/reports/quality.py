@@ -1,12 +1,13 @@
 """Checks on the content of raw lines and loaded records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitledger.functions.flawless import flawless_field, flawless_values
+from hitledger.functions.json_objects import given, member, members_of
+from hitledger.functions.line_forms import EXACT, LENIENT, OPEN
 from hitledger.functions.times import MINUTE_MS, cut_time, iso_time, period_number
-from hitledger.operators.flawless import flawless_value, flawless_values
-from hitledger.operators.json_lines import member, members_of
-from hitledger.operators.validation import EXACT, LENIENT, OPEN, check_forms
+from hitledger.operators.validation import check_forms
 from hitledger.schemas import COORDINATES, LOG_FIELDS, LOG_TYPES
 
 
@@ -26,11 +27,19 @@ def file_ingest_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def _flawless_member(name: str) -> str:
-    json_type = "'string'" if LOG_TYPES[name] == "string" else "'number'"
-    if name in COORDINATES:
-        json_type = f"IF(no_{name}, 'null', {json_type})"
-    return f"struct('{name}' AS field, {json_type} AS json_type)"
+def _shape(members: Column) -> Column:
+    """The `field` and `json_type` of each distinct key among a line's members."""
+    return F.transform(
+        F.array_distinct(members["key"]),
+        lambda key: F.struct(key.alias("field"), member(members, key)["json_type"].alias("json_type")),
+    )
+
+
+def _flawless_shape() -> Column:
+    """The shape of a flawless line, which depends only on the columns `no_lat` and `no_lng`."""
+    json_types = {name: F.lit("string" if sql_type == "string" else "number") for name, sql_type in LOG_TYPES.items()}
+    json_types |= {name: F.when(F.col(f"no_{name}"), "null").otherwise("number") for name in COORDINATES}
+    return F.array(*(F.struct(F.lit(name).alias("field"), json_types[name].alias("json_type")) for name in LOG_FIELDS))
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
@@ -38,27 +47,26 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
     Lines are counted per file and shape first, so that only the shapes are split into their keys.
     """
-    typed_key = f"struct(key AS field, {member('key')}.json_type AS json_type)"
-    flawless_shape = f"array({', '.join(map(_flawless_member, LOG_FIELDS))})"
+    line, flawless = F.col("value"), F.col("flawless")
     shapes = (
-        lines.withColumn("flawless", flawless_values(F.col("value")))
-        .withColumn("members", F.expr(f"IF(flawless IS NULL, {members_of('value')}, NULL)"))
+        lines.withColumn("flawless", flawless_values(line))
         .groupBy(
             "file_name",
-            F.expr(f"transform(array_distinct(members.key), key -> {typed_key}) AS shape"),
-            *(F.expr(f"{flawless_value('flawless', name)} = 'null' AS no_{name}") for name in COORDINATES),
+            flawless.isNotNull().alias("is_flawless"),
+            *(flawless_field(flawless, name).isNull().alias(f"no_{name}") for name in COORDINATES),
+            F.when(flawless.isNull(), given(members_of(line), _shape)).alias("shape"),
         )
         .agg(F.count("*").alias("lines"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     )
     return (
-        shapes.selectExpr("*", f"inline(IF(no_lat IS NULL, shape, {flawless_shape}))")
+        shapes.select("*", F.inline(F.when(F.col("is_flawless"), _flawless_shape()).otherwise(F.col("shape"))))
         .groupBy("field", "json_type")
         .agg(
             F.col("field").isin(*LOG_FIELDS).alias("declared"),
-            F.expr("sum(lines) AS line_count"),
-            F.expr("count(DISTINCT file_name) AS file_count"),
-            F.expr("min(first) AS first_received"),
-            F.expr("max(last) AS last_received"),
+            F.sum("lines").alias("line_count"),
+            F.count_distinct("file_name").alias("file_count"),
+            F.min("first").alias("first_received"),
+            F.max("last").alias("last_received"),
         )
     )
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitledger.functions.line_forms import OPEN, OPEN_SIZED
 from hitledger.functions.times import attribute_time, utc_date
 from hitledger.operators.derived import with_event_date
-from hitledger.operators.validation import OPEN, OPEN_SIZED, accepted, check_lines, narrowed, rejected
+from hitledger.operators.validation import accepted, check_lines, narrowed, rejected
 from hitledger.schemas import LOG_FIELDS, SMALL_RESPONSE_BYTES, SMALL_RESPONSE_FIELDS
 from hitledger.sources.merges import insert_new_keys
 from hitledger.sources.scratch import cached

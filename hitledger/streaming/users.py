@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitledger.operators.validation import LENIENT, accepted, check_lines, check_timed_lines
+from hitledger.functions.line_forms import LENIENT
+from hitledger.operators.validation import accepted, check_lines, check_timed_lines
 from hitledger.reports.traffic import pageviews_per_user
 from hitledger.reports.visits import IDLE_MINUTES
 from hitledger.sources.merges import upsert_rows

@@ -8,17 +8,8 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from hitledger.operators.validation import (
-    EXACT,
-    LENIENT,
-    OPEN,
-    OPEN_SIZED,
-    LineForm,
-    accepted,
-    check_lines,
-    fail_on_rejects,
-    check_forms,
-)
+from hitledger.functions.line_forms import EXACT, LENIENT, OPEN, OPEN_SIZED, LineForm
+from hitledger.operators.validation import accepted, check_lines, fail_on_rejects, check_forms
 from hitledger.schemas import LOG_FIELDS, LOG_TYPES
 from tests.support import bag, line, record, rows
 

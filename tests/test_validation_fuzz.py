@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hitledger.operators.validation import EXACT, LENIENT, OPEN, check_lines
+from hitledger.functions.line_forms import EXACT, LENIENT, OPEN
+from hitledger.operators.validation import check_lines
 from hitledger.schemas import LOG_FIELDS
 from tests.line_rules import read_line
 from tests.support import record, rows
