@@ -1,6 +1,6 @@
 """Jobs that keep standing tables current as deliveries arrive and old days expire.
 
-All of them can be run again after a failure, or by mistake, without counting anything twice.
+All but `append_logs` can be run again, after a failure or by mistake, without counting anything twice.
 `lines` is a DataFrame with the raw text in `value`, such as the result of `read_lines`.
 """
 
@@ -94,18 +94,22 @@ def expire_old_logs(spark: SparkSession, log_table: str, summary_table: str, kee
 
 
 def erase_users(users: DataFrame, log_table: str) -> None:
-    """Take all records of the listed `user_id`s out of the log table, rewriting only the days that have any.
+    """Take all records of the listed `user_id`s out of the log table, rewriting only partitions that have any.
 
-    Finding those days reads just the user column. A run that stops midway is completed by the next.
+    Finding those reads just the user column. A run that stops midway is completed by the next.
     """
     spark = users.sparkSession
+    logs, partition = tables.read_table(spark, log_table), tables.partition_name(spark, log_table)
     listed = materialize(users.select("user_id").distinct())
-    logs = tables.read_table(spark, log_table)
-    user_days = logs.select("event_date", "user_id").distinct()
-    marked = user_days.join(listed.withColumn("listed", F.lit(True)), "user_id", "left")
-    with cached(marked.select("event_date", "listed").distinct()) as days:
-        touched = set(tables.days_of(days.where("listed"), "event_date"))
-        shared = touched.intersection(tables.days_of(days.where("listed IS NULL"), "event_date"))
-    kept = logs.where(tables.on_days(shared, "event_date")).join(listed, "user_id", "anti")
-    tables.replace_days(kept, log_table, "event_date")
-    tables.drop_days(spark, log_table, "event_date", touched - shared)
+    touched = (
+        logs.select(partition.alias("name"), "user_id")
+        .distinct()
+        .join(listed.withColumn("listed", F.lit(True)), "user_id", "left")
+        .groupBy("name")
+        .agg(F.expr("any(listed) AS has_listed"), F.expr("any(listed IS NULL) AS has_others"))
+        .where("has_listed")
+        .collect()
+    )
+    shared = logs.where(partition.isin([row.name for row in touched if row.has_others]))
+    tables.replace_days(shared.join(listed, "user_id", "anti"), log_table, "event_date")
+    tables.drop_partitions(spark, log_table, [row.name for row in touched if not row.has_others])

@@ -3,7 +3,7 @@
 Every write creates its table if it is missing. A table should have one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,21 +69,29 @@ def days_of(rows: DataFrame, day_column: str) -> list[str | None]:
     return [row[0] for row in rows.select(day_column).distinct().selectExpr(f"string({day_column})").collect()]
 
 
-def on_days(days: Collection[str | None], day_column: str) -> Column:
-    """A filter that prunes a table laid out by day to the given partitions."""
+def on_same_days(rows: DataFrame, day_column: str) -> Column:
+    """A filter that prunes a table laid out by day to the partitions that `rows` fall in."""
+    days = days_of(rows, day_column)
     day = F.col(day_column)
     dated = day.isin([F.lit(text).cast("date") for text in days if text is not None])
     return dated | day.isNull() if None in days else dated
 
 
-def on_same_days(rows: DataFrame, day_column: str) -> Column:
-    """A filter that prunes a table laid out by day to the partitions that `rows` fall in."""
-    return on_days(days_of(rows, day_column), day_column)
+def partition_name(spark: SparkSession, table: str) -> Column:
+    """The partition of each of a table's rows, as `drop_partitions` names it. Filtering on it prunes the scan."""
+    layout = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+    if not layout:
+        raise ValueError(f"The table {table} is not partitioned.")
+    return F.concat_ws(", ", *(F.expr(f"'{name} = ' || coalesce(quote(string({name})), 'NULL')") for name in layout))
 
 
-def drop_days(spark: SparkSession, table: str, day_column: str, days: Collection[str | None]) -> None:
-    """Drop whole days from a table laid out by day, without rewriting the rest."""
-    if days:
-        values = ["NULL" if day is None else f"'{day}'" for day in days]
-        partitions = ", ".join(f"PARTITION ({day_column} = {value})" for value in values)
+def drop_partitions(spark: SparkSession, table: str, names: Sequence[str]) -> None:
+    """Drop partitions, each named like `day = '2025-02-10'`, without rewriting the rest of the table."""
+    if names:
+        partitions = ", ".join(f"PARTITION ({name})" for name in names)
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {partitions}", {"name": table})
+
+
+def drop_days(spark: SparkSession, table: str, day_column: str, days: Sequence[str]) -> None:
+    """Drop whole days from a table laid out by day."""
+    drop_partitions(spark, table, [f"{day_column} = '{day}'" for day in days])

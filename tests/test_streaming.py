@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hitledger.jobs.upkeep import erase_users
 from hitledger.sources.messages import from_kafka_records, stream_message_files
 from hitledger.sources.tables import read_table
 from hitledger.sources.text import stream_lines
@@ -216,6 +217,14 @@ def test_text_files_are_loaded_once_into_their_days(topic, spark):
     assert topic.rows("value", suffix="_rejects") == [("junk",)]
 
 
+def test_users_can_be_erased_from_a_streamed_table(topic, spark):
+    for user in ("gone", "kept"):
+        text_file(topic.inbox, [line(user_id=user)])
+        loading.load_new_lines(stream_lines(spark, str(topic.inbox)), topic.table, str(topic.checkpoint)).wait()
+    erase_users(frame(spark, [{"user_id": "gone"}]), topic.table)
+    assert topic.rows("user_id") == [("kept",)]
+
+
 def test_kafka_records_become_messages(spark):
     schema = "partition int, offset long, timestamp timestamp, value binary, "
     schema += "headers array<struct<key: string, value: binary>>"
