@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hitledger.functions.times import MINUTE_MS, period_number
+from hitledger.session import shuffle_partitions
 from hitledger.sources.scratch import materialize
 
 SALTS = 256
@@ -128,7 +129,7 @@ def with_previous(rows: DataFrame, *, keys: Sequence[str], order: Sequence[str])
 
 def scattered(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are each about to grow into many, which Spark would merge into few tasks for their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def salt(*columns: str) -> Column:

@@ -21,6 +21,11 @@ def build_session(app_name: str = "hitledger", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before any are merged for being small."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what the session had."""

@@ -86,7 +86,10 @@ def partition_name(spark: SparkSession, table: str) -> Column:
 
 
 def drop_partitions(spark: SparkSession, table: str, names: Sequence[str]) -> None:
-    """Drop partitions, each named like `day = '2025-02-10'`, without rewriting the rest of the table."""
+    """Drop partitions, each named like `day = '2025-02-10'`, without rewriting the rest of the table.
+
+    The catalog deletes the files of a managed table, such as those made here, but not of an external one.
+    """
     if names:
         partitions = ", ".join(f"PARTITION ({name})" for name in names)
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {partitions}", {"name": table})

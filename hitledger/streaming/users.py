@@ -7,9 +7,9 @@ from hitledger.functions.line_forms import LENIENT
 from hitledger.operators.validation import accepted, check_lines, check_timed_lines
 from hitledger.reports.traffic import pageviews_per_user
 from hitledger.reports.visits import IDLE_MINUTES
+from hitledger.session import shuffle_partitions
 from hitledger.sources.merges import upsert_rows
-from hitledger.sources.scratch import materialize
-from hitledger.sources.tables import standing_rows
+from hitledger.sources.tables import read_table, standing_rows
 from hitledger.sources.versions import replace_table
 from hitledger.streaming.clock import true_time, watermarked
 from hitledger.streaming.job import LARGE_STATE, StreamJob
@@ -61,16 +61,19 @@ def spot_new_users(
     """Keep a table of the users that `history` lacks, each with their earliest request so far.
 
     Taking the earliest is harmless to repeat, so the table is all the state that the job needs.
-    The history is reduced to its distinct users once per start, not once per batch.
+    At each start the history's users are stored in buckets as `<table>_known`, so that a batch is
+    compared with them without shuffling them.
     """
-    job = StreamJob(checkpoint, every)
-    known = materialize(history.select("user_id").distinct())
+    job, known_table = StreamJob(checkpoint, every), f"{table}_known"
+    known = history.select("user_id").distinct().withColumn("known", F.lit(True))
+    in_buckets = known.write.bucketBy(shuffle_partitions(history.sparkSession), "user_id")
+    in_buckets.saveAsTable(known_table, "parquet", "overwrite")
 
     def merge(batch: DataFrame, _: int) -> None:
         arrivals = _first_requests(batch)
         standing = standing_rows(table, arrivals)
         # An outer join, because an anti join would be pushed below the aggregation that tames busy users.
-        new = arrivals.join(known.withColumn("known", F.lit(True)), "user_id", "left").where("known IS NULL")
+        new = arrivals.join(read_table(batch.sparkSession, known_table), "user_id", "left").where("known IS NULL")
         replace_table(_first_requests(new.drop("known").union(standing)), table, run=job.run)
 
     requests = accepted(check_timed_lines(messages)).selectExpr(
