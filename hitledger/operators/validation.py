@@ -60,7 +60,8 @@ def check_timed_lines(lines: DataFrame) -> DataFrame:
 
 def fail_on_rejects(checked: DataFrame) -> DataFrame:
     """Make any action fail on a rejected line, whatever it filters out or leaves unread."""
-    message = F.concat(F.lit("Rejected log line ("), "reason", F.lit("): "), F.coalesce("value", F.lit("")))
+    place = F.to_json(F.struct(*(name for name in reject_columns(checked) if name not in ("value", "reason"))))
+    message = F.format_string("Rejected log line (%s) at %s: %s", "reason", place, "value")
     row = F.when(F.col("reason").isNull(), F.struct(*checked.columns)).otherwise(F.raise_error(message))
     return checked.select(F.inline(F.array(row)))
 

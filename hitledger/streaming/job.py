@@ -3,17 +3,17 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hitledger.operators import validation
-from hitledger.session import session_settings
+from hitledger.session import session_settings, shuffle_partitions
 from hitledger.sources.scratch import unique_stamp
 from hitledger.sources.tables import overwrite_partitions, rejects_table
 
-# For state that grows with users or pages: keep it off the heap and save only its changes.
-LARGE_STATE = {
+_PARTITIONS_FOR_FEW_KEYS = 16
+_OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,11 +21,24 @@ LARGE_STATE = {
 }
 
 
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for one counter per open window, which should not pay for a state store in every partition.
+
+    Reading and counting still use every core: a task sends on just one row per window.
+    """
+    return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), _PARTITIONS_FOR_FEW_KEYS))}
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with users or pages: off the heap, unless the session says otherwise."""
+    return {key: spark.conf.get(key, value) for key, value in _OFF_HEAP_STATE.items()}
+
+
 class StreamJob:
     """The queries that write a job's tables. Each has its own progress under the checkpoint folder."""
 
     def __init__(self, checkpoint: str, every: str | None = None, settings: Mapping[str, str] | None = None):
-        """`settings` apply to this job's queries unless the session has its own values for them."""
+        """`settings` apply to this job's queries, and not to the rest of the session."""
         self.queries: list[StreamingQuery] = []
         self.run = unique_stamp()
         self._checkpoint = checkpoint.rstrip("/")
@@ -33,10 +46,8 @@ class StreamJob:
         self._settings = settings or {}
 
     def _start(self, rows: DataFrame, table: str, start: Callable[[DataStreamWriter], StreamingQuery]) -> None:
-        spark = rows.sparkSession
-        unset = {key: value for key, value in self._settings.items() if spark.conf.get(key, None) is None}
         writer = rows.writeStream.trigger(**self._trigger).option("checkpointLocation", f"{self._checkpoint}/{table}")
-        with self.stopping_on_error(), session_settings(spark, unset):
+        with self.stopping_on_error(), session_settings(rows.sparkSession, self._settings):
             self.queries.append(start(writer))
 
     @contextmanager

@@ -20,7 +20,7 @@ from hitledger.sources.merges import add_counts
 from hitledger.sources.scratch import cached
 from hitledger.sources.versions import replace_table
 from hitledger.streaming.clock import true_time, watermarked, watermarked_by
-from hitledger.streaming.job import LARGE_STATE, StreamJob, append_batch
+from hitledger.streaming.job import StreamJob, append_batch, large_state, small_state
 
 
 def _closed_minutes(watermarked_logs: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def count_minutes(
     every: str | None = None,
 ) -> StreamJob:
     """Append the page views of each minute once the payloads' own time has passed it."""
-    job = StreamJob(checkpoint, every)
+    job = StreamJob(checkpoint, every, small_state(messages.sparkSession))
     logs = job.accept(check_timed_lines(messages), table, strict).select("event_time")
     return job.append(_closed_minutes(watermarked(logs, delay)), table)
 
@@ -52,7 +52,7 @@ def count_minutes_by_attribute_clock(
     every: str | None = None,
 ) -> StreamJob:
     """Append the page views of each payload minute once the `timestamp` attribute has passed it."""
-    job = StreamJob(checkpoint, every)
+    job = StreamJob(checkpoint, every, small_state(messages.sparkSession))
     checked = require(check_timed_lines(messages), message_time=attribute_time(F.col("attributes")))
     logs = job.accept(checked, table, strict).select("event_time", "message_time")
     return job.append(_closed_minutes(watermarked_by(logs, "message_time", delay)), table)
@@ -115,7 +115,7 @@ def alert_on_errors(
         )
         .where((F.col("requests") >= min_requests) & (F.col("error_rate") >= min_rate))
     )
-    return StreamJob(checkpoint, every).append(alerts, table)
+    return StreamJob(checkpoint, every, small_state(messages.sparkSession)).append(alerts, table)
 
 
 def publish_top_pages(
@@ -141,7 +141,7 @@ def publish_top_pages(
         top = top_rows(counts, count, keys=["hour_start"], order=[F.desc("pageviews"), "path"])
         append_batch(top.select("hour_start", "place", "path", "pageviews"), table, batch_id)
 
-    return StreamJob(checkpoint, every, LARGE_STATE).each_batch(closed_hours, table, rank)
+    return StreamJob(checkpoint, every, large_state(messages.sparkSession)).each_batch(closed_hours, table, rank)
 
 
 def report_sql(
@@ -160,7 +160,7 @@ def report_sql(
     windows that end before 1970 as closed from the start. With `delay=None` the query must be an
     aggregate; nothing is late, and its whole result replaces the table after each batch.
     """
-    job = StreamJob(checkpoint, every, LARGE_STATE)
+    job = StreamJob(checkpoint, every, large_state(messages.sparkSession))
     logs = job.accept(check_timed_lines(messages), table, strict).select(*SQL_LOG_FIELDS, "event_time")
     with job.stopping_on_error():
         if delay:

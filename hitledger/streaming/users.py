@@ -12,7 +12,7 @@ from hitledger.sources.merges import upsert_rows
 from hitledger.sources.tables import read_table, standing_rows
 from hitledger.sources.versions import replace_table
 from hitledger.streaming.clock import true_time, watermarked
-from hitledger.streaming.job import LARGE_STATE, StreamJob
+from hitledger.streaming.job import StreamJob, large_state
 
 # Merge each task's messages into partial visits before the shuffle, so a busy user sends few rows.
 _PARTIAL_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -21,7 +21,7 @@ _PARTIAL_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.
 def total_user_traffic(messages: DataFrame, table: str, checkpoint: str, *, every: str | None = None) -> StreamJob:
     """Keep each user's running page views and response sizes in a table. No user ever expires."""
     totals = pageviews_per_user(accepted(check_lines(messages, LENIENT)))
-    job = StreamJob(checkpoint, every, LARGE_STATE)
+    job = StreamJob(checkpoint, every, large_state(messages.sparkSession))
     return job.each_batch(totals, table, lambda changed, _: upsert_rows(changed, table, ["user_id"], job.run), "update")
 
 
@@ -47,7 +47,8 @@ def emit_sessions(
         )
         .drop("session_window")
     )
-    return StreamJob(checkpoint, every, LARGE_STATE | _PARTIAL_SESSIONS).append(sessions, table)
+    settings = large_state(messages.sparkSession) | _PARTIAL_SESSIONS
+    return StreamJob(checkpoint, every, settings).append(sessions, table)
 
 
 def _first_requests(requests: DataFrame) -> DataFrame:

@@ -43,8 +43,9 @@ def test_job_replaces_its_table_but_only_if_it_succeeds(spark, tmp_path, table,
         [(f"file:{path}", BROKEN, "not_json_object"), (f"file:{path}", "", "blank")]
     )
 
-    with pytest.raises(PySparkException, match="Rejected log line"):
-        job(spark, text_file(tmp_path, [line(), BROKEN]), table, strict=True)
+    bad_file = text_file(tmp_path, [line(), BROKEN])
+    with pytest.raises(PySparkException, match=f"Rejected log line .*{bad_file}"):
+        job(spark, bad_file, table, strict=True)
     assert rows(spark.table(table)) == expected
 
     job(spark, text_file(tmp_path, []), table)

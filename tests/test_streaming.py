@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hitledger.jobs.upkeep import erase_users
+from hitledger.session import session_settings
 from hitledger.sources.messages import from_kafka_records, stream_message_files
 from hitledger.sources.tables import read_table
 from hitledger.sources.text import stream_lines
@@ -80,6 +81,13 @@ def test_strict_stream_fails_on_a_rejected_message(topic, spark):
     assert not spark.streams.active
 
 
+def test_minute_counters_do_not_get_a_state_store_per_shuffle_partition(topic, spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        topic.deliver(traffic.count_minutes, at(0, 60), **NO_DELAY)
+    assert topic.rows() == [(1, instant(0))]
+    assert len(list((topic.checkpoint / topic.table / "state" / "0").glob("[0-9]*"))) == 16
+
+
 def test_job_with_an_interval_keeps_running(topic):
     job = topic.start(traffic.count_minutes, every="100 milliseconds", **NO_DELAY)
     try:
