@@ -14,23 +14,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.operators.windows import scattered, top_rows
+from hitledger.session import shuffle_partitions
 from hitledger.sources.scratch import materialize
 
+_TILES_PER_TASK = 8
 
-def _proposed_pairs(members: DataFrame, block_size: int) -> DataFrame:
-    """`a` < `b` and the number of `baskets` in `members` that hold both."""
-    blocks = (
-        members.withColumn("blocks", F.ceil(F.col("basket_size") / block_size))
+
+def _tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """For each basket and pair of its blocks, `low` and `high`, the items of those blocks as `sides`."""
+    # Baskets of similar size are cut alike, so a pair lies in the same tile of each, and one task adds it up.
+    block_count = F.expr(f"shiftleft(1L, int(greatest(ceil(log2(basket_size / {block_size})), 0)))")
+    # Baskets with too few tiles to keep all tasks busy are dealt into lanes as well.
+    lanes = _TILES_PER_TASK * shuffle_partitions(members.sparkSession)
+    sides = (
+        members.withColumn("blocks", block_count)
         .groupBy("basket", "blocks", F.expr("pmod(xxhash64(item), blocks) AS block"))
         .agg(F.collect_list("item").alias("items"))
+        .selectExpr("*", "explode(sequence(0L, blocks - 1)) AS other")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .withColumn("lane", F.expr(f"pmod(xxhash64(basket), ceil({lanes} / blocks / blocks))"))
     )
-    sides = blocks.selectExpr("basket", "block", "items", "explode(sequence(0L, blocks - 1)) AS other").selectExpr(
-        "basket", "least(block, other) AS low", "greatest(block, other) AS high", "items"
-    )
-    tile = ["basket", "low", "high"]
-    tiles = scattered(sides, *tile).groupBy(tile).agg(F.collect_list("items").alias("sides"))
+    tile = ["blocks", "low", "high", "lane"]
+    return scattered(sides, *tile).groupBy(*tile, "basket").agg(F.collect_list("items").alias("sides"))
+
+
+def _proposed_pairs(members: DataFrame, block_size: int) -> DataFrame:
+    """`a` < `b` and the number of `baskets` in `members` that hold both."""
     return (
-        tiles.selectExpr("low = high AS diagonal", "sides", "explode(sides[0]) AS x")
+        _tiles(members, block_size)
+        .selectExpr("low = high AS diagonal", "sides", "explode(sides[0]) AS x")
         .selectExpr("diagonal", "x", "explode(get(sides, IF(diagonal, 0, 1))) AS y")
         .where("NOT diagonal OR x < y")
         .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
@@ -48,11 +60,11 @@ def _with_held_baskets(proposed: DataFrame, held: DataFrame, large: DataFrame, m
     """The proposed pairs that reach `min_baskets` once the baskets held back from either item are counted."""
     for side in ("a", "b"):
         proposed = proposed.join(held.selectExpr(f"item AS {side}", f"held AS {side}_held"), side, "left")
-    unseen = "array_union(coalesce(a_held, array()), coalesce(b_held, array()))"
+        proposed = proposed.withColumn(f"{side}_held", F.coalesce(f"{side}_held", F.array()))
     # Each item is known to be in its own held baskets; only its partner has to be looked up there.
     return (
-        proposed.where(f"baskets + size({unseen}) >= {min_baskets}")
-        .selectExpr("*", f"explode_outer({unseen}) AS basket")
+        proposed.where(f"baskets + size(a_held) + size(b_held) >= {min_baskets}")
+        .selectExpr("*", "explode_outer(array_union(a_held, b_held)) AS basket")
         .withColumn("item", F.expr("IF(array_contains(a_held, basket), b, a)"))
         .join(large.selectExpr("basket", "item", "true AS found"), ["basket", "item"], "left")
         .groupBy("a", "b")
