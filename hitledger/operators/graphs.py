@@ -1,6 +1,6 @@
 """Iterative graph algorithms over DataFrames of edges with the columns `source` and `target`.
 
-Each step is stored in the shared folder, so plans stay short and a lost executor costs one step.
+Progress is stored in the shared folder, so plans stay short and a lost executor costs a few steps at most.
 """
 
 import itertools
