@@ -1,13 +1,14 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from hitledger.sources.storage import unique_stamp
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,11 +26,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def unique_stamp() -> str:
-    """A name that no other call gives, and that sorts by the time of the call."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:12]}"
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder under the shared one."""
     return f"{shared_folder(spark)}/{purpose}-{unique_stamp()}"
@@ -47,6 +43,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows, which the write counts as it goes."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count("*").alias("rows")), folder)
+    return stored, observation.get["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions of a block. Lost blocks are rebuilt from the lineage."""
