@@ -29,6 +29,7 @@ from hitledger.llm.texts import (
 )
 from hitledger.llm.transducer import Transducer, compile_transducer
 from hitledger.sources.scratch import materialize, new_folder
+from hitledger.sources.storage import StoredPath
 
 _MAX_ENTRY_BYTES = 48
 _COUNTS_HELD = 500_000
@@ -39,6 +40,25 @@ def _by_word(owners: np.ndarray, ids: np.ndarray, words: int) -> tuple[np.ndarra
     return ids[np.argsort(owners, kind="stable")].astype(np.int32), bounds_of(np.bincount(owners, minlength=words))
 
 
+def compile_lexicon(vocabulary: Vocabulary, words: list[str]) -> bytes:
+    """The transducer file for some words and the special tokens, which get their ids in no other way."""
+    ids, bounds = _by_word(*vocabulary.merge(Texts(pa.array(words, pa.string())), np.arange(len(words))), len(words))
+    entries = dict(zip(map(str.encode, words), map(tuple, list_array(ids, bounds).to_pylist())))
+    return compile_transducer(entries | {token.encode(): (id_,) for token, id_ in vocabulary.special_ids.items()})
+
+
+def encode_texts(texts: Texts, vocabulary: Vocabulary, lexicon: Transducer) -> pa.ListArray:
+    """The ids of each text. Each distinct word is looked up once, and merged if the lexicon lacks it."""
+    words, text_bounds = vocabulary.split(texts)
+    indexed = words.dictionary_encode()
+    distinct, uses = Texts(indexed.dictionary), indexed.indices.to_numpy()
+    known, *looked_up = lexicon.translate(distinct)
+    merged = vocabulary.merge(distinct, np.flatnonzero(~known))
+    ids, bounds = _by_word(*np.concatenate([looked_up, merged], axis=1), len(distinct))
+    lengths = np.diff(bounds).take(uses)
+    return list_array(ids[run_positions(bounds.take(uses), lengths)], bounds_of(lengths)[text_bounds])
+
+
 @dataclass(frozen=True)
 class Encoder:
     """A vocabulary, and the name of the lexicon file that Spark has handed to the executors."""
@@ -52,14 +72,7 @@ class Encoder:
 
     def encode(self, texts: Texts) -> pa.ListArray:
         """The ids of each text."""
-        words, text_bounds = self.vocabulary.split(texts)
-        indexed = words.dictionary_encode()
-        distinct, uses = Texts(indexed.dictionary), indexed.indices.to_numpy()
-        known, *looked_up = self._lexicon.translate(distinct)
-        merged = self.vocabulary.merge(distinct, np.flatnonzero(~known))
-        ids, bounds = _by_word(*np.concatenate([looked_up, merged], axis=1), len(distinct))
-        lengths = np.diff(bounds).take(uses)
-        return list_array(ids[run_positions(bounds.take(uses), lengths)], bounds_of(lengths)[text_bounds])
+        return encode_texts(texts, self.vocabulary, self._lexicon)
 
 
 def _word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -97,15 +110,10 @@ def _frequent_words(docs: DataFrame, vocabulary: Vocabulary, wanted: int) -> lis
 
 def _distribute(spark: SparkSession, content: bytes) -> str:
     """Store a file in the shared folder, from where present and future executors fetch it, and return its name."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{new_folder(spark, 'lexicon')}.bin")
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = file_system.create(path, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-    spark.sparkContext.addFile(file_system.makeQualified(path).toUri().toString())
-    return path.getName()
+    file = StoredPath(spark, f"{new_folder(spark, 'lexicon')}.bin")
+    file.create(content)
+    spark.sparkContext.addFile(file.uri())
+    return str(file).rpartition("/")[2]
 
 
 def build_encoder(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 50_000) -> Encoder:
@@ -113,11 +121,8 @@ def build_encoder(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int =
 
     It can encode any corpus within the same Spark application: the lexicon affects only the speed.
     """
-    words = _frequent_words(docs, vocabulary, lexicon_words)
-    ids, bounds = _by_word(*vocabulary.merge(Texts(pa.array(words, pa.string())), np.arange(len(words))), len(words))
-    entries = dict(zip(map(str.encode, words), map(tuple, list_array(ids, bounds).to_pylist())))
-    entries |= {token.encode(): (id_,) for token, id_ in vocabulary.special_ids.items()}
-    return Encoder(vocabulary, _distribute(docs.sparkSession, compile_transducer(entries)))
+    lexicon = compile_lexicon(vocabulary, _frequent_words(docs, vocabulary, lexicon_words))
+    return Encoder(vocabulary, _distribute(docs.sparkSession, lexicon))
 
 
 def encode(docs: DataFrame, encoder: Encoder) -> DataFrame:
