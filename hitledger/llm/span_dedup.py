@@ -38,8 +38,8 @@ class SpanRule:
     """
 
     sentences: int = 3
-    min_words: int = 25
-    enough_words: int = 40
+    min_words: int = 20
+    enough_words: int = 25
 
     def spans(self, text: str) -> Iterator[tuple[bytes, int, int]]:
         """The digest, start and end of each span. The kind and amount of white space do not affect the digest."""
