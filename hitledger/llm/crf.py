@@ -13,6 +13,7 @@ from hitledger.llm.texts import bounds_of
 _ITERATIONS = 60
 _STEP_SIZE = 0.5
 _L2 = 0.05
+_MARGIN_PER_TOKEN = 2.0
 
 
 def _by_position(lengths: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
@@ -57,10 +58,15 @@ class ChainCrf:
         tags[order] = path
         return tags
 
-    def expectations(self, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The chance of each tag at each token and the expected number of each transition, by forward-backward."""
+    def expectations(
+        self, features: np.ndarray, lengths: np.ndarray, bonus: np.ndarray | float = 0.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of each tag at each token and the expected number of each transition, by forward-backward.
+
+        `bonus` is added to the score of each tag at each token.
+        """
         order, steps = _by_position(lengths)
-        scores = self._scores(features)[order].astype(np.float64)
+        scores = (self._scores(features).astype(np.float64) + bonus)[order]
         potentials, moves = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(self.transitions, dtype=float)
         forward, backward, transitions = potentials.copy(), np.ones_like(potentials), np.zeros_like(moves)
         for before, here in steps:
@@ -77,16 +83,20 @@ class ChainCrf:
 
     @classmethod
     def fit(cls, features: np.ndarray, lengths: np.ndarray, tags: np.ndarray, shape: tuple[int, int]) -> "ChainCrf":
-        """Maximise the L2-regularised likelihood of the tags by AdaGrad. `shape` counts features and tags."""
+        """Maximise the L2-regularised likelihood of the tags by AdaGrad. `shape` counts features and tags.
+
+        Wrong tags get a head start (softmax-margin; Gimpel and Smith, 2010). The right ones must then win
+        at every token, and not just over the length of an example, so no span runs on through a long line.
+        """
         n_features, n_tags = shape
         weights = np.zeros((n_features + n_tags, n_tags), np.float32)
         model, squares = cls(weights[:n_features], weights[n_features:]), np.full(weights.shape, 1e-8)
         followed = np.setdiff1d(np.arange(len(tags)), bounds_of(lengths) - 1)
-        observed = np.zeros((n_tags, n_tags))
+        truth, observed = np.eye(n_tags)[tags], np.zeros((n_tags, n_tags))
         np.add.at(observed, (tags[followed], tags[followed + 1]), 1)
         for _ in range(_ITERATIONS):
-            chances, transitions = model.expectations(features, lengths)
-            errors = np.ascontiguousarray((np.eye(n_tags)[tags] - chances).T)
+            chances, transitions = model.expectations(features, lengths, _MARGIN_PER_TOKEN * (1 - truth))
+            errors = np.ascontiguousarray((truth - chances).T)
             by_tag = [sum(np.bincount(row, error, n_features) for row in features) for error in errors]
             gradient = np.vstack([np.transpose(by_tag), observed - transitions]) - _L2 * weights
             squares += gradient**2

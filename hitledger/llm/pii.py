@@ -62,18 +62,20 @@ class _Tokens:
     def features(self, vocabulary: pa.Array) -> np.ndarray:
         """One row for each offset in `_CONTEXT`, which names the token there, and one for the token's own shape.
 
-        A token is named by its word if that is known, else by its shape, and by whether it touches the one before.
+        A token is named by its word if that is known, else by its shape, and by whether it touches the one
+        before. Its own shape also says whether it repeats that one.
         """
         words = pc.index_in(self.words, vocabulary).fill_null(-1).to_numpy()
-        touches = np.append(False, self.starts[1:] == self.ends[:-1])[: len(words)]
         lines = np.repeat(np.arange(len(self.line_lengths)), self.line_lengths)
-        touches[1:] &= lines[1:] == lines[:-1]
+        touches, repeats = np.tile(np.diff(lines, prepend=-1) == 0, (2, 1))
+        touches[1:] &= self.starts[1:] == self.ends[:-1]
+        repeats[1:] &= np.asarray(pc.equal(self.words[1:], self.words[:-1]))
         # Lines are laid out with margins of the name 0, which no token has.
         margin = max(map(abs, _CONTEXT))
         places = np.arange(len(words)) + (lines + 1) * margin
         names = np.zeros(len(words) + (len(self.line_lengths) + 1) * margin, np.int64)
         names[places] = np.where(words < 0, self.shapes, _SHAPES + words) * 2 + touches
-        features = np.stack([*(names[places + offset] for offset in _CONTEXT), self.shapes])
+        features = np.stack([*(names[places + offset] for offset in _CONTEXT), self.shapes * 2 + repeats])
         features += np.arange(len(features))[:, None] * _names(vocabulary)
         return features
 

@@ -49,7 +49,7 @@ _NOISE = ("!!", "...", "***", "###", "$$$", "%%%", "&&&", " |", " -")
 
 
 def _word(rng: random.Random) -> str:
-    return "".join(rng.choices(string.ascii_lowercase, k=min(2 + int(rng.expovariate(0.2)), 28)))
+    return "".join(rng.choices(string.ascii_lowercase, k=min(1 + int(rng.gammavariate(2.5, 2.5)), 28)))
 
 
 def _filled(form: str, rng: random.Random) -> str:
@@ -75,7 +75,16 @@ def _prose(rng: random.Random, words: int, noisy: bool) -> list[str]:
     return written
 
 
+def _keywords(rng: random.Random) -> str:
+    """A heading, menu or stuffed line: runs of words with nothing between them, which are no long names."""
+    distinct = [rng.choice(_COMMON_WORDS) if rng.random() < 0.3 else _word(rng) for _ in range(rng.choice((1, 1, 20)))]
+    style = rng.choice((str.lower, str.upper, str.title, str.title))
+    return style(" ".join(rng.choices(distinct, k=rng.randint(2, 40))))
+
+
 def _example(rng: random.Random) -> tuple[str, list[Span]]:
+    if rng.random() < 0.08:
+        return _keywords(rng), []
     noisy, kind = rng.random() < 0.1, rng.choice([*_FORMS, "name", *[None] * 7])
     before, after = rng.choice(_PHRASES[kind]).split("{}") if kind else ("", "")
     value = _filled(rng.choice(_FORMS[kind] if kind else _DECOYS), rng)
@@ -88,7 +97,7 @@ def _example(rng: random.Random) -> tuple[str, list[Span]]:
     return "".join(parts), [Span(kind, len(parts[0]), len(parts[0]) + len(parts[1]))] if kind else []
 
 
-def starter_examples(spark: SparkSession, rows: int = 2500, seed: int = 0) -> DataFrame:
-    """`text` and `spans` of invented lines, half of which hold one piece of personal data."""
+def starter_examples(spark: SparkSession, rows: int = 2000, seed: int = 0) -> DataFrame:
+    """`text` and `spans` of invented lines, about half of which hold one piece of personal data."""
     rng = random.Random(seed)
     return spark.createDataFrame([_example(rng) for _ in range(rows)], f"text string, spans {SPANS_TYPE}")
