@@ -5,10 +5,12 @@
 * `benchmark`: the `item_id` and `text` of evaluation items.
 * `embeddings`: `vec_id`, `embedding`, `label`.
 
-The reports give digests in place of texts and ids, so that two runs can be compared cheaply.
+The reports give digests in place of texts and ids, so that two runs can be compared cheaply. Where SQL
+can state a result, a `*_SQL` constant beside the function does so for DuckDB, and the tests compare the two.
 """
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,10 @@ from hitledger.llm.span_dedup import drop_repeated_spans
 
 GOOD_QUALITY_FROM = 0.3
 
+_LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_PASSAGES = "[array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -69,6 +75,23 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.98)
 
 
+EMBEDDING_GROUPS_SQL = """
+    WITH RECURSIVE usable AS MATERIALIZED (
+        SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0
+    ), links AS MATERIALIZED (
+        SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+        WHERE a.vec_id != b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.98
+    ), reached(vec_id, other) AS (
+        SELECT vec_id, vec_id FROM embeddings
+        UNION SELECT reached.vec_id, links.other FROM reached JOIN links ON reached.other = links.vec_id
+    )
+    SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+        min(other) AS component_id, vec_id = min(other) AS kept
+    FROM reached GROUP BY vec_id
+"""
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words lie in ten-word passages of the benchmark, and of how many items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -82,6 +105,24 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CONTAMINATION_SQL = f"""
+    WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+    items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark WHERE width > 0),
+    windows AS (SELECT item_id, unnest({_PASSAGES}) AS passage FROM items),
+    stretches AS (
+        SELECT doc_id, width, unnest({_PASSAGES}) AS passage, unnest(range(len(words) - width + 1)) AS start
+        FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM items)) AS width FROM docs)
+    ), hits AS (
+        SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS item_ids
+        FROM (SELECT *, unnest(range(start, start + width)) AS word FROM stretches JOIN windows USING (passage))
+        GROUP BY doc_id
+    )
+    SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
+        sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
+    FROM docs LEFT JOIN hits USING (doc_id)
+"""
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Per conversation, read back from its training examples alone: digests of its turns and of the trained text."""
     examples = chat.expand_replies(turns, keep_unanswered=True)
@@ -139,6 +180,21 @@ def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("doc.doc_id", "n_lines", "n_dropped", _digest(kept).alias("kept_sha256"))
 
 
+REPEATED_LINES_SQL = rf"""
+    WITH lines AS (
+        SELECT doc_id, unnest(pieces) AS text, generate_subscripts(pieces, 1) AS position
+        FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS pieces FROM documents)
+    ), judged AS (
+        SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER same >= 3 AND doc_id < max(doc_id) OVER same AS goes
+        FROM (SELECT *, regexp_replace({_LOWERED}, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS key FROM lines)
+        WINDOW same AS (PARTITION BY key)
+    )
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+        sha256(coalesce(string_agg(text, chr(10) ORDER BY position) FILTER (NOT goes), '')) AS kept_sha256
+    FROM judged GROUP BY doc_id
+"""
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its fingerprint over three-word shingles, and its group at up to two differing bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
