@@ -5,8 +5,10 @@ Lines that fail validation go to `<table>_rejects` with their file and reason. W
 a line fails the run instead. A run that fails leaves the earlier tables as they were.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,54 +17,72 @@ from hitledger.functions.line_forms import EXACT, LENIENT, OPEN, OPEN_SIZED
 from hitledger.functions.times import cut_time
 from hitledger.operators import validation
 from hitledger.operators.custom import run_sql
+from hitledger.operators.derived import with_event_date
 from hitledger.operators.validation import check_lines, check_timed_lines
 from hitledger.reports import traffic
 from hitledger.schemas import LOG_FIELDS, SMALL_RESPONSE_BYTES, SQL_LOG_FIELDS
+from hitledger.sources.catalog import Table
 from hitledger.sources.scratch import cached
-from hitledger.sources.tables import read_table, rejects_table
+from hitledger.sources.tables import rejects_table
 from hitledger.sources.text import archive_lines, read_lines
-from hitledger.sources.versions import Output, replace_table, replace_tables
+from hitledger.sources.versions import Output, Staged, publish, stage, stage_outputs
 
+_ANY_TIME = {"event_time": "timestamp_seconds(0)"}
 
-def _load(checked: DataFrame, table: str, fields: Sequence[str], strict: bool, keep: Column | None = None) -> None:
-    """Write records and rejects in the same pass over the files."""
+
+def _parse(
+    checked: DataFrame, table: str, fields: Sequence[str], strict: bool, keep: Column | None = None
+) -> list[Staged]:
+    """Stage records and rejects in the same pass over the files."""
     if strict:
         checked = validation.fail_on_rejects(checked)
     passed = F.col("reason").isNull()
-    replace_tables(
-        checked,
-        [
-            Output(table, passed if keep is None else passed & keep, fields),
-            Output(rejects_table(table), ~passed, validation.reject_columns(checked)),
-        ],
-    )
+    outputs = [
+        Output(table, passed if keep is None else passed & keep, fields),
+        Output(rejects_table(table), ~passed, validation.reject_columns(checked)),
+    ]
+    return stage_outputs(checked, outputs, "event_date" if "event_date" in fields else None)
 
 
 def _report(
-    checked: DataFrame, table: str, fields: Sequence[str], strict: bool, report: Callable[[DataFrame], DataFrame]
+    checked: DataFrame, table: str, strict: bool, report: Callable[..., DataFrame], stand_ins: Mapping[str, str]
 ) -> None:
-    """Write a report and the rejects from one parse, holding on to only the `fields` that it reads."""
+    """Write an aggregate report and the rejects from one parse, holding on to no accepted line.
+
+    Each rejected line goes through the aggregation as a group of its own, with SQL `stand_ins` for
+    the fields that the report cannot do without.
+    """
     if strict:
         checked = validation.fail_on_rejects(checked)
-    with cached(validation.narrowed(checked, fields)) as lines:
-        result = report(validation.accepted(lines).select(*fields))
-        replace_table(validation.rejected(lines), rejects_table(table))
-        replace_table(result, table)
+    spark, kept = checked.sparkSession, validation.reject_columns(checked)
+    reject = F.when(F.col("reason").isNotNull(), F.struct(F.monotonically_increasing_id().alias("_row"), *kept))
+    filled = {name: F.expr(f"IF(reason IS NULL, {name}, {value})") for name, value in stand_ins.items()}
+    with cached(report(checked.withColumns({"reject": reject, **filled}), by=["reject"])) as groups:
+        result = groups.where("reject IS NULL").drop("reject")
+        rejects = groups.where("reject IS NOT NULL").select("reject.*").select(kept)
+        publish(stage(result, Table(spark, table)), stage(rejects, Table(spark, rejects_table(table))))
+
 
+def load_logs(spark: SparkSession, pattern: str, table: str, *, by_day: bool = False, strict: bool = False) -> None:
+    """Load lines in the open form into a table of the nine log fields.
 
-def load_logs(spark: SparkSession, pattern: str, table: str, *, strict: bool = False) -> None:
-    """Load lines in the open form into a table of the nine log fields."""
-    _load(check_lines(read_lines(spark, pattern), OPEN), table, LOG_FIELDS, strict)
+    With `by_day`, the table is laid out by a tenth column, `event_date`, as expiry and compaction need it.
+    """
+    checked = check_lines(read_lines(spark, pattern), OPEN)
+    if by_day:
+        publish(*_parse(with_event_date(checked), table, [*LOG_FIELDS, "event_date"], strict))
+    else:
+        publish(*_parse(checked, table, LOG_FIELDS, strict))
 
 
 def load_logs_leniently(spark: SparkSession, pattern: str, table: str, *, strict: bool = False) -> None:
     """Load lines in the lenient form into a table with the column order of the SQL jobs."""
-    _load(check_lines(read_lines(spark, pattern), LENIENT), table, SQL_LOG_FIELDS, strict)
+    publish(*_parse(check_lines(read_lines(spark, pattern), LENIENT), table, SQL_LOG_FIELDS, strict))
 
 
-def archive_logs(spark: SparkSession, pattern: str, archive: str) -> str:
-    """Copy every line, unparsed, to a new folder of the archive, and return that folder."""
-    return archive_lines(read_lines(spark, pattern), archive)
+def archive_logs(spark: SparkSession, pattern: str, archive: str, *, delivery: str | None = None) -> str:
+    """Copy every line, unparsed, to a folder of the archive, and return it. A named `delivery` is copied once."""
+    return archive_lines(read_lines(spark, pattern), archive, delivery)
 
 
 def archive_and_load_small_responses(
@@ -73,17 +93,19 @@ def archive_and_load_small_responses(
     *,
     below: int = SMALL_RESPONSE_BYTES,
     drop: str = "user_agent",
+    delivery: str | None = None,
     strict: bool = False,
 ) -> str:
     """Archive every line, then load the responses under `below` bytes without the field `drop`.
 
-    The archive comes first, so it is complete even if the load fails. Returns its new folder.
+    The archive comes first, so it is complete even if the load fails. Name the `delivery`, and a
+    retry does not archive it again. Returns its folder in the archive.
     """
     lines = read_lines(spark, pattern)
-    folder = archive_lines(lines, archive)
+    folder = archive_lines(lines, archive, delivery)
     form = replace(OPEN_SIZED, required_keys=("num_bytes", drop))
     fields = [name for name in LOG_FIELDS if name != drop]
-    _load(check_lines(lines, form), table, fields, strict, keep=F.col("num_bytes") < below)
+    publish(*_parse(check_lines(lines, form), table, fields, strict, keep=F.col("num_bytes") < below))
     return folder
 
 
@@ -92,7 +114,7 @@ def report_user_traffic(
 ) -> None:
     """Write page views and response sizes per user, or per another `key`, from lines in the exact form."""
     checked = check_lines(read_lines(spark, pattern), EXACT)
-    _report(checked, table, [key, "num_bytes"], strict, lambda logs: traffic.user_traffic(logs, key))
+    _report(checked, table, strict, partial(traffic.user_traffic, key=key), {key: "'0'"})
 
 
 def report_minute_traffic(
@@ -101,24 +123,35 @@ def report_minute_traffic(
     """Write page views per minute, from exact-form lines whose timestamp ends like `.ffffffZ`."""
     checked = check_lines(read_lines(spark, pattern), EXACT)
     timed = validation.require(checked, event_time=cut_time(F.col("timestamp")))
-    _report(timed, table, ["event_time"], strict, lambda logs: traffic.window_traffic(logs, width))
+    _report(timed, table, strict, partial(traffic.window_traffic, width=width), _ANY_TIME)
 
 
 def report_user_traffic_in_sql(
     spark: SparkSession, pattern: str, table: str, parsed_table: str, *, strict: bool = False
 ) -> None:
     """Write the leniently parsed records to `parsed_table` and their per-user SQL report to `table`."""
-    load_logs_leniently(spark, pattern, parsed_table, strict=strict)
-    replace_table(traffic.pageviews_per_user(read_table(spark, parsed_table)), table)
+    parsed, rejects = _parse(check_lines(read_lines(spark, pattern), LENIENT), parsed_table, SQL_LOG_FIELDS, strict)
+    publish(stage(traffic.pageviews_per_user(parsed.rows()), Table(spark, table)), parsed, rejects)
+
 
+def report_minute_traffic_in_sql(
+    spark: SparkSession, pattern: str, table: str, *, until: datetime | None = None, strict: bool = False
+) -> None:
+    """Write the per-minute SQL report, from lenient-form lines that have an event time.
 
-def report_minute_traffic_in_sql(spark: SparkSession, pattern: str, table: str, *, strict: bool = False) -> None:
-    """Write the per-minute SQL report, from lenient-form lines that have an event time."""
+    With `until`, later times are left to a stream that continues the table from then on.
+    """
     checked = check_timed_lines(read_lines(spark, pattern))
-    _report(checked, table, ["event_time"], strict, traffic.pageviews_per_minute)
+    if until:
+        checked = checked.where(F.col("reason").isNotNull() | (F.col("event_time") < until))
+    _report(checked, table, strict, traffic.pageviews_per_minute, _ANY_TIME)
 
 
 def report_sql(spark: SparkSession, pattern: str, table: str, sql: str, *, strict: bool = False) -> None:
     """Write the result of the caller's `sql` over `logs`: the lenient-form records and their `event_time`."""
     checked = check_timed_lines(read_lines(spark, pattern))
-    _report(checked, table, [*SQL_LOG_FIELDS, "event_time"], strict, lambda logs: run_sql(logs, sql))
+    parsed, rejects = _parse(checked, table, [*SQL_LOG_FIELDS, "event_time"], strict)
+    try:
+        publish(stage(run_sql(parsed.rows(), sql), parsed.table), rejects)
+    finally:
+        parsed.discard()

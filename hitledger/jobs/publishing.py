@@ -7,6 +7,7 @@ from hitledger.functions.requests import is_client_error, is_ok, is_server_error
 from hitledger.reports.estimates import hourly_user_sketches
 from hitledger.reports.records import distinct_records, masked_records
 from hitledger.schemas import LOG_FIELDS
+from hitledger.sources.storage import StoredPath, unique_stamp
 from hitledger.sources.versions import Output, replace_table, replace_tables
 
 
@@ -36,13 +37,18 @@ def export_masked_logs(logs: DataFrame, folder: str, salt: str) -> str:
     """Write the masked records for sharing, replacing the earlier export, and return where they are.
 
     They go to the Parquet subfolder `masked_logs`, so whatever else `folder` holds is left alone.
-    The salt is not written anywhere.
+    It is swapped only once the new export is complete, and the earlier one is kept beside it as
+    `_replaced-<time>`. The salt is not written anywhere.
     """
     if not salt:
         raise ValueError("An empty salt would let anyone match tokens to user ids.")
-    export = f"{folder.rstrip('/')}/masked_logs"
-    masked_records(logs, salt).write.mode("overwrite").parquet(export)
-    return export
+    home, stamp = StoredPath(logs.sparkSession, folder), unique_stamp()
+    export, unfinished = home / "masked_logs", home / f"_{stamp}"
+    masked_records(logs, salt).write.parquet(str(unfinished))
+    if export.exists():
+        export.move(home / f"_replaced-{stamp}")
+    unfinished.move(export)
+    return str(export)
 
 
 def store_user_sketches(logs: DataFrame, table: str) -> None:

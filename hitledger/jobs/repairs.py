@@ -7,9 +7,10 @@
 from pyspark.sql import DataFrame
 
 from hitledger.functions.line_forms import EXACT, LENIENT, LineForm
-from hitledger.operators.validation import check_lines, check_forms, rejected
+from hitledger.operators.validation import check_forms, check_lines, rejected
 from hitledger.schemas import LOG_FIELDS
 from hitledger.sources.merges import insert_new_keys
+from hitledger.sources.tables import writable
 from hitledger.sources.versions import replace_table
 
 _PLACE = ("file_name", "line_no")
@@ -24,4 +25,4 @@ def replay_rejects(lines: DataFrame, table: str) -> None:
     """Append the records that the lenient form reads but the exact one does not, each line only once."""
     judged = check_forms(lines, not_exact=EXACT, not_lenient=LENIENT)
     recovered = judged.where("not_exact IS NOT NULL AND not_lenient IS NULL").select(*_PLACE, *LOG_FIELDS)
-    insert_new_keys(recovered, table, _PLACE)
+    insert_new_keys(recovered, writable(lines.sparkSession, table), _PLACE)

@@ -2,9 +2,13 @@
 
 All but `append_logs` can be run again, after a failure or by mistake, without counting anything twice.
 `lines` is a DataFrame with the raw text in `value`, such as the result of `read_lines`.
+
+Expiry, erasure and compaction take files out of use. They delete those that the same process wrote,
+and return the folders of the others, which are yours to clear.
 """
 
-from collections.abc import Sequence
+import math
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,41 +17,53 @@ from pyspark.sql import functions as F
 from hitledger.functions.line_forms import EXACT, OPEN
 from hitledger.functions.times import utc_date
 from hitledger.operators.derived import timed, with_event_date
-from hitledger.operators.totals import combined_totals, traffic_totals
+from hitledger.operators.totals import combining_query, traffic_totals
 from hitledger.operators.validation import accepted, check_lines, check_timed_lines, narrowed, rejected
+from hitledger.operators.windows import scattered
+from hitledger.reports.addresses import address_periods, sightings
 from hitledger.reports.traffic import pageviews_per_minute, user_traffic
 from hitledger.schemas import LOG_FIELDS
 from hitledger.sources import tables
-from hitledger.sources.merges import add_counts, insert_new_records
+from hitledger.sources.catalog import Receipt, Table
+from hitledger.sources.merges import add_counts, add_parts, insert_new_records
 from hitledger.sources.scratch import cached, materialize
-from hitledger.sources.versions import applied_deliveries, replace_table
+from hitledger.sources.storage import unique_stamp
+from hitledger.sources.versions import publish, replace_table, stage
+
+_MAX_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_LISTED_USER = 48
+_ERASURE_SALTS = 64
+
+
+def _by_day(spark: SparkSession, name: str) -> Table:
+    table = tables.writable(spark, name)
+    if not table.state or table.state.partition_column != "event_date":
+        raise ValueError(f"{name} is not a table laid out by event_date, as a load with by_day makes it.")
+    return table
 
 
 def append_logs(logs: DataFrame, table: str) -> None:
-    """Append typed records to a log table laid out by `event_date`, as merging and expiry expect."""
-    tables.append_rows(with_event_date(logs.select(*LOG_FIELDS)), table, "event_date")
+    """Append typed records to a log table laid out by `event_date`, as expiry and compaction expect."""
+    target = tables.writable(logs.sparkSession, table)
+    tables.append_rows(with_event_date(logs.select(*LOG_FIELDS)), target, "event_date")
 
 
 def merge_new_logs(lines: DataFrame, table: str) -> None:
-    """Insert the open-form records that the log table does not hold yet, reading only their days."""
-    fields = [*LOG_FIELDS, "event_date"]
-    with cached(narrowed(with_event_date(check_lines(lines, OPEN)), fields)) as checked:
-        insert_new_records(rejected(checked), tables.rejects_table(table))
-        insert_new_records(accepted(checked).select(fields), table, "event_date")
-
+    """Insert the open-form records that the log table does not hold yet.
 
-def _add_totals(totals: DataFrame, table: str, keys: Sequence[str], deliveries: DataFrame) -> None:
-    merged = tables.standing_rows(table, totals).union(totals).groupBy(*keys).agg(*combined_totals())
-    replace_table(merged, table, deliveries=deliveries)
+    If the table is laid out by day, as it is when this job creates it, only the records' days are read.
+    """
+    target = tables.writable(lines.sparkSession, table)
+    fields = [*LOG_FIELDS] if target.state and not target.state.partition_column else [*LOG_FIELDS, "event_date"]
+    with cached(narrowed(with_event_date(check_lines(lines, OPEN)), fields)) as checked:
+        insert_new_records(*tables.open_rejects(rejected(checked), table))
+        insert_new_records(accepted(checked).select(fields), target, "event_date")
 
 
 def add_user_traffic(logs: DataFrame, table: str, delivery: str) -> None:
     """Add typed records to the per-user table, unless a delivery of that name is already in it."""
-    spark = logs.sparkSession
-    applied = applied_deliveries(spark, table)
-    if applied.where(F.col("delivery") == delivery).isEmpty():
-        this_one = spark.range(1, numPartitions=1).select(F.lit(delivery))
-        _add_totals(user_traffic(logs), table, ["user_id"], applied.union(this_one))
+    target = tables.writable(logs.sparkSession, table)
+    add_parts(user_traffic(logs), target, combining_query("user_id"), Receipt(delivery))
 
 
 def upsert_user_traffic(lines: DataFrame, table: str, delivery: str) -> None:
@@ -56,14 +72,9 @@ def upsert_user_traffic(lines: DataFrame, table: str, delivery: str) -> None:
 
 
 def build_minute_traffic(logs: DataFrame, table: str) -> None:
-    """Write the per-minute table, laid out by day, for the days that the typed records cover.
-
-    `earlier_pageviews` keeps this first count, and `deliveries` will name the backfills since.
-    """
-    minutes = pageviews_per_minute(timed(logs)).selectExpr(
-        "minute", "pageviews", "pageviews AS earlier_pageviews", "CAST(array() AS ARRAY<STRING>) AS deliveries"
-    )
-    tables.replace_days(minutes.withColumn("event_date", utc_date("minute")), table, "event_date")
+    """Write the per-minute table anew, laid out by day. `earlier_pageviews` keeps this count through backfills."""
+    minutes = pageviews_per_minute(timed(logs)).selectExpr("minute", "pageviews", "pageviews AS earlier_pageviews")
+    replace_table(minutes.withColumn("event_date", utc_date("minute")), table, "event_date")
 
 
 def backfill_minute_traffic(lines: DataFrame, table: str, delivery: str) -> None:
@@ -71,45 +82,99 @@ def backfill_minute_traffic(lines: DataFrame, table: str, delivery: str) -> None
     counts = pageviews_per_minute(accepted(check_timed_lines(lines))).select(
         "minute", "pageviews", F.expr("0L AS earlier_pageviews"), utc_date("minute").alias("event_date")
     )
-    add_counts(counts, table, "minute", "event_date", delivery)
+    add_counts(counts, tables.writable(lines.sparkSession, table), "minute", "event_date", Receipt(delivery))
+
+
+def _dated_sightings(timed_logs: DataFrame) -> DataFrame:
+    return sightings(timed_logs).withColumn("event_date", utc_date("event_time"))
+
+
+def build_address_history(logs: DataFrame, table: str) -> None:
+    """Write the periods in which each user came from one address.
+
+    A late record may split a period, so the sightings behind them are kept in `<table>_sightings`.
+    """
+    spark = logs.sparkSession
+    by_day = _dated_sightings(timed(logs)).hint("rebalance", "event_date")
+    seen = stage(by_day, Table(spark, f"{table}_sightings"), "event_date")
+    publish(seen, stage(address_periods(seen.rows()), Table(spark, table)))
+
+
+def update_address_history(lines: DataFrame, table: str) -> None:
+    """Correct the address history with lenient-form lines, however late, working out only their users anew."""
+    spark = lines.sparkSession
+    history, seen = Table(spark, table), tables.writable(spark, f"{table}_sightings")
+    delivered = materialize(_dated_sightings(accepted(check_timed_lines(lines))))
+    users = materialize(delivered.select("user_id").distinct())
+    theirs = sightings(_join_users(seen.rows(), users, "semi").unionByName(delivered))
+    corrected = stage(_join_users(history.rows(), users, "anti").unionByName(address_periods(theirs)), history)
+    insert_new_records(delivered, seen)
+    publish(corrected)
 
 
-def expire_old_logs(spark: SparkSession, log_table: str, summary_table: str, keep_from: date) -> None:
-    """Fold the days before `keep_from` into totals per day and user, then drop them from the log table.
+def expire_old_logs(spark: SparkSession, log_table: str, summary_table: str, keep_from: date) -> list[str]:
+    """Fold the days before `keep_from` into totals per day and user, and drop them from the log table.
 
-    The summary is replaced together with a list of the data files that it has taken in. A run that
-    stops before the days are dropped is thus finished by the next without doubling a total, while
-    records that arrive for an expired day, in new files, are still added.
+    The log table first notes that those days are gone as soon as the summary has their totals. So
+    the two tables change in one step, wherever the run stops and whichever job comes next.
     """
-    detail = tables.read_table(spark, log_table).selectExpr("*", "_metadata.file_path AS delivery")
-    expired = detail.where(F.col("event_date") < F.lit(keep_from.isoformat()).cast("date"))
-    days = tables.days_of(expired, "event_date")
-    if not days and spark.catalog.tableExists(summary_table):
-        return
-    keys = ["event_date", "user_id"]
-    uncounted = expired.join(applied_deliveries(spark, summary_table), "delivery", "anti")
-    totals = uncounted.groupBy(keys).agg(*traffic_totals())
-    _add_totals(totals, summary_table, keys, expired.select("delivery").distinct())
-    tables.drop_days(spark, log_table, "event_date", days)
-
-
-def erase_users(users: DataFrame, log_table: str) -> None:
-    """Take all records of the listed `user_id`s out of the log table, rewriting only partitions that have any.
-
-    Finding those reads just the user column. A run that stops midway is completed by the next.
+    logs, summary = _by_day(spark, log_table), tables.writable(spark, summary_table)
+    expired = logs.rows().where(F.col("event_date") < F.lit(keep_from.isoformat()).cast("date"))
+    days = tables.partitions_of(expired, "event_date")
+    if not days and summary.exists():
+        return []
+    keys, receipt = ["event_date", "user_id"], Receipt(f"expiry {unique_stamp()}")
+    logs.commit(replace(logs.state, handover={"partitions": days, "home": summary.home, "receipt": receipt.source}))
+    add_parts(expired.groupBy(keys).agg(*traffic_totals()), summary, combining_query(*keys), receipt)
+    logs.commit(logs.state.without(days))
+    return logs.free_superseded()
+
+
+def _join_users(rows: DataFrame, users: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with a stored list of users, in which a user with very many rows loads no task unduly."""
+    size = users.agg(F.sum(F.octet_length("user_id") + _BYTES_PER_LISTED_USER)).first()[0] or 0
+    if size <= _MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(users), "user_id", how).select(rows.columns)
+    # Even equal rows get different salts. Any salt finds its user, so the result does not depend on them.
+    salted = rows.withColumn("_salt", F.monotonically_increasing_id() % _ERASURE_SALTS)
+    copies = users.withColumn("_salt", F.expr(f"explode(sequence(0L, {_ERASURE_SALTS - 1}))"))
+    return salted.join(copies, ["user_id", "_salt"], how).select(rows.columns)
+
+
+def erase_users(users: DataFrame, table: str) -> list[str]:
+    """Take all rows of the listed `user_id`s out of a log, summary or other table that has this column.
+
+    Of a partitioned table, only the partitions that have any are rewritten, and finding those reads
+    just the user column.
     """
-    spark = users.sparkSession
-    logs, partition = tables.read_table(spark, log_table), tables.partition_name(spark, log_table)
-    listed = materialize(users.select("user_id").distinct())
-    touched = (
-        logs.select(partition.alias("name"), "user_id")
-        .distinct()
-        .join(listed.withColumn("listed", F.lit(True)), "user_id", "left")
-        .groupBy("name")
-        .agg(F.expr("any(listed) AS has_listed"), F.expr("any(listed IS NULL) AS has_others"))
-        .where("has_listed")
-        .collect()
+    target = tables.writable(users.sparkSession, table)
+    rows, listed = target.rows(), materialize(users.select("user_id").distinct())
+    if column := target.state.partition_column:
+        touched = tables.partitions_of(_join_users(rows.select(column, "user_id"), listed, "semi"), column)
+        others = _join_users(rows.where(tables.partition_name(column).isin(touched)), listed, "anti")
+        tables.swap_partitions(tables.stage_more(others, target), emptied=touched)
+    else:
+        rest = tables.stage_more(_join_users(rows, listed, "anti"), target).state
+        target.commit(replace(rest, receipts=target.state.receipts))
+    return target.free_superseded()
+
+
+def compact_logs(spark: SparkSession, log_table: str, file_rows: int = 2_000_000) -> list[str]:
+    """Rewrite the days of a log table that have a file of over `file_rows`, or files under half full on average."""
+    table = _by_day(spark, log_table)
+    rows, day = table.rows(), tables.partition_name("event_date")
+    sizes = (
+        rows.groupBy(day.alias("day"), "_metadata.file_path")
+        .count()
+        .groupBy("day")
+        .agg(F.sum("count").alias("rows"), F.max("count").alias("largest"), F.count("*").alias("files"))
     )
-    shared = logs.where(partition.isin([row.name for row in touched if row.has_others]))
-    tables.replace_days(shared.join(listed, "user_id", "anti"), log_table, "event_date")
-    tables.drop_partitions(spark, log_table, [row.name for row in touched if not row.has_others])
+    untidy = sizes.where(f"largest > {file_rows} OR files > ceil(2 * rows / {file_rows})").collect()
+    if not untidy:
+        return []
+    # A day that needs k files is dealt into k lots. Each ends in at most one short file, so it gets under 2k.
+    lots = F.map_from_arrays(F.lit([d.day for d in untidy]), F.lit([math.ceil(d.rows / file_rows) for d in untidy]))
+    lot = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), lots[day])
+    dealt = scattered(rows.where(day.isin([d.day for d in untidy])).withColumn("_lot", lot), "event_date", "_lot")
+    tables.swap_partitions(stage(dealt.drop("_lot"), table, "event_date", maxRecordsPerFile=file_rows))
+    return table.free_superseded()

@@ -3,6 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_COMBINED = (
+    "sum(page_views) AS page_views",
+    "sum(total_bytes) AS total_bytes",
+    "max(max_bytes) AS max_bytes",
+    "min(min_bytes) AS min_bytes",
+)
+
 
 def traffic_totals() -> list[Column]:
     """Aggregates over log records: `page_views`, `total_bytes`, `max_bytes` and `min_bytes`."""
@@ -16,9 +23,9 @@ def traffic_totals() -> list[Column]:
 
 def combined_totals() -> list[Column]:
     """Aggregates that merge rows of `traffic_totals` into one with the same columns."""
-    return [
-        F.sum("page_views").alias("page_views"),
-        F.sum("total_bytes").alias("total_bytes"),
-        F.max("max_bytes").alias("max_bytes"),
-        F.min("min_bytes").alias("min_bytes"),
-    ]
+    return [F.expr(total) for total in _COMBINED]
+
+
+def combining_query(*keys: str) -> str:
+    """The query that merges the `stored` rows of `traffic_totals` into one for each key."""
+    return f"SELECT {', '.join([*keys, *_COMBINED])} FROM stored GROUP BY {', '.join(keys)}"

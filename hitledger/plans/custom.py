@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitledger.jobs import files
 from hitledger.operators.custom import Combiner, Record, apply_steps, combine_records, expanding, filtering, mapping
 from hitledger.operators.derived import timed, with_path
-from hitledger.plans.dataset import Workspace, access_logs, log_files, message_stream, spread
+from hitledger.plans.dataset import Workspace, access_logs, log_files, message_stream
 from hitledger.plans.sql_terms import LINES, MESSAGES, REQUESTS
 from hitledger.sources.tables import read_table
 from hitledger.streaming import traffic
@@ -21,11 +21,14 @@ STATUS_PER_HOUR = """
 
 
 def caller_sql_over_logs(spark: SparkSession, data_dir: str, sql: str = STATUS_PER_HOUR) -> DataFrame:
-    """One aggregate query run on the files and on the stream; `source` says which table a row is from."""
+    """One aggregate query run on the files and on the stream; `source` says which table a row is from.
+
+    The stream appends each window once it has closed, so it has no row for the last one.
+    """
     workspace = Workspace(spark)
     from_files, from_stream = workspace.table("from_files"), workspace.table("from_stream")
     messages = message_stream(spark, data_dir)
-    job = traffic.report_sql(messages, from_stream, workspace.folder("checkpoint"), sql, delay=None)
+    job = traffic.report_sql(messages, from_stream, workspace.folder("checkpoint"), sql, delay="0 seconds")
     with job.stopping_on_error():
         files.report_sql(spark, log_files(spark, data_dir), from_files, sql)
     job.wait()
@@ -38,7 +41,8 @@ STATUS_PER_HOUR_AND_SOURCE_SQL = f"""
     SELECT source, date_trunc('hour', event_time) AS hour_start, http_response, count(*) AS responses,
         sum(num_bytes)::BIGINT AS total_bytes
     FROM (SELECT *, 'files' AS source FROM lines UNION ALL BY NAME SELECT *, 'stream' AS source FROM messages)
-    WHERE is_lenient AND ms IS NOT NULL GROUP BY ALL
+    WHERE is_lenient AND ms IS NOT NULL AND (source = 'files' OR ms >= 0) GROUP BY 1, 2, 3
+    QUALIFY source = 'files' OR hour_start < max(hour_start) OVER (PARTITION BY source)
 """
 
 
@@ -56,7 +60,7 @@ def caller_functions_over_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         while end := path.find("/", end) + 1:
             yield record | {"folder": path[:end]}
 
-    logs = with_path(timed(spread(access_logs(spark, data_dir))))
+    logs = with_path(timed(access_logs(spark, data_dir)))
     folder_requests = apply_steps(
         logs.selectExpr("unix_millis(event_time) AS ms", "path", "http_response", "num_bytes"),
         filtering(was_served),

@@ -12,11 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitledger.operators.windows import scattered
 from hitledger.schemas import LABEL_SCHEMA, LINE_SCHEMA, LOG_SCHEMA, MESSAGE_SCHEMA
 from hitledger.sources.messages import stream_message_files
 from hitledger.sources.scratch import new_folder
 from hitledger.sources.text import write_lines
 
+_LINES_PER_PIECE = 1 << 16
+
 
 class Workspace:
     """A new database and folder under the shared folder. `DROP DATABASE ... CASCADE` clears both."""
@@ -39,16 +42,6 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of costly work on each row. A table with enough splits is not shuffled.
-
-    For a stream, `stored` is the same table read as a batch.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if stored is None else stored).rdd.getNumPartitions()
-    return rows.repartition(cores) if splits * 2 <= cores else rows
-
-
 def access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed log records."""
     return _read(spark, data_dir, "access_logs", LOG_SCHEMA)
@@ -61,26 +54,31 @@ def user_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines."""
-    return spread(_read(spark, data_dir, "log_lines", LINE_SCHEMA))
+    return _read(spark, data_dir, "log_lines", LINE_SCHEMA)
 
 
-def log_files(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the raw lines into text files, the form in which file jobs take them, and return a pattern."""
-    folder = new_folder(spark, "log-files")
-    write_lines(log_lines(spark, data_dir), folder)
+def as_text_files(lines: DataFrame) -> str:
+    """Unpack raw lines into text files, the form in which file jobs take them, and return a pattern."""
+    folder = new_folder(lines.sparkSession, "log-files")
+    pieces = lines.withColumn("piece", F.expr(f"line_no div {_LINES_PER_PIECE}"))
+    write_lines(scattered(pieces, "file_name", "piece"), folder)
     return folder
 
 
+def log_files(spark: SparkSession, data_dir: str) -> str:
+    """A pattern for all raw lines as text files."""
+    return as_text_files(log_lines(spark, data_dir))
+
+
 def log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries as a batch."""
-    return spread(_read(spark, data_dir, "log_messages", MESSAGE_SCHEMA))
+    return _read(spark, data_dir, "log_messages", MESSAGE_SCHEMA)
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries as a stream on which all of them are waiting."""
     # The braces make it a glob, which the file source needs if the table is a single file.
-    stream = stream_message_files(spark, f"{data_dir}/{{log_messages.parquet}}")
-    return spread(stream, _read(spark, data_dir, "log_messages", MESSAGE_SCHEMA))
+    return stream_message_files(spark, f"{data_dir}/{{log_messages.parquet}}")
 
 
 def split_at(rows: DataFrame, column: str, instant: datetime) -> tuple[DataFrame, DataFrame]:

@@ -10,14 +10,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitledger.plans.dataset import Workspace, access_logs, log_messages, message_stream, split_at
-from hitledger.plans.sql_terms import ATTRIBUTE_TIME, MESSAGES, SMALL_FIELDS, SQL_TOTALS, utc
+from hitledger.jobs import files
+from hitledger.plans.dataset import Workspace, access_logs, log_files, log_messages, message_stream, split_at
+from hitledger.plans.sql_terms import ATTRIBUTE_TIME, LINES, MESSAGES, SMALL_FIELDS, SQL_TOTALS, utc
 from hitledger.sources.messages import stream_message_files
 from hitledger.sources.tables import read_table
 from hitledger.streaming import loading, recovery, traffic, users
 from hitledger.streaming.job import StreamJob
 
 NO_DELAY = "0 seconds"
+CUTOVER = datetime(2025, 3, 5, tzinfo=timezone.utc)
 RESTART_AT = datetime(2025, 3, 7, 19, 4, 30, tzinfo=timezone.utc)
 
 _ACCEPTED = f"""{MESSAGES}, accepted AS (
@@ -76,9 +78,32 @@ RESUMED_MINUTES_SQL = f"""
 """
 
 
+def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One per-minute table, filled from files up to a cutover, then by a stream and by its redeployment."""
+    workspace = Workspace(spark)
+    table = workspace.table("minute_traffic")
+    files.report_minute_traffic_in_sql(spark, log_files(spark, data_dir), table, until=CUTOVER)
+    for number, messages in enumerate(split_at(message_stream(spark, data_dir), "publish_time", RESTART_AT)):
+        checkpoint = workspace.folder(f"deployment-{number}")
+        traffic.count_minutes(messages, table, checkpoint, since=CUTOVER, delay=NO_DELAY).wait()
+    return read_table(spark, table)
+
+
+BACKFILLED_AND_STREAMED_MINUTES_SQL = f"""
+    WITH {LINES}, {_ACCEPTED}, deployed AS (
+        SELECT minute, publish_time < TIMESTAMPTZ '{RESTART_AT}' AS in_first FROM accepted
+        QUALIFY minute_end <= max(event_time) OVER (PARTITION BY in_first)
+    )
+    SELECT count(*) AS pageviews, date_trunc('minute', event_time) AS minute
+    FROM lines WHERE is_lenient AND event_time < DATE '{CUTOVER.date()}' GROUP BY ALL
+    UNION ALL
+    SELECT count(*), minute FROM deployed WHERE minute >= DATE '{CUTOVER.date()}' GROUP BY minute, in_first
+"""
+
+
 def stream_minute_traffic_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute counts published at once and corrected for messages up to ten minutes late."""
-    return _run(spark, data_dir, traffic.count_minutes_with_corrections).drop("deliveries", "event_date")
+    return _run(spark, data_dir, traffic.count_minutes_with_corrections).drop("event_date")
 
 
 CORRECTED_MINUTES_SQL = f"""
@@ -106,7 +131,7 @@ ERROR_ALERTS_SQL = f"""
 
 def stream_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most viewed pages of each closed hour."""
-    return _run(spark, data_dir, traffic.publish_top_pages, delay=NO_DELAY).drop("batch_id")
+    return _run(spark, data_dir, traffic.publish_top_pages, delay=NO_DELAY)
 
 
 HOURLY_TOP_PAGES_SQL = f"""
@@ -130,7 +155,7 @@ STAMPED_MESSAGES_SQL = f"SELECT message_id, {ATTRIBUTE_TIME} AS message_time, va
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """At-least-once delivery turned into a table that holds each message once."""
-    return _run(spark, data_dir, loading.dedupe_messages).drop("publish_date")
+    return _run(spark, data_dir, loading.dedupe_messages).drop("publish_hour")
 
 
 DISTINCT_MESSAGES_SQL = f"""
@@ -144,7 +169,7 @@ def stream_archive_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, table = workspace.table("archive"), workspace.table("small_responses")
     messages = message_stream(spark, data_dir)
     loading.archive_and_load_small_responses(messages, archive, table, workspace.folder("checkpoint")).wait()
-    return read_table(spark, table).drop("batch_id")
+    return read_table(spark, table)
 
 
 STREAMED_SMALL_RESPONSES_SQL = f"""
@@ -192,7 +217,7 @@ NEW_USERS_SQL = f"""
 
 def stream_error_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server error with the same user's successful retry within five minutes, if there was one."""
-    return _run(spark, data_dir, recovery.match_recoveries, delay_seconds=0).drop("batch_id")
+    return _run(spark, data_dir, recovery.match_recoveries, delay_seconds=0)
 
 
 ERROR_RECOVERIES_SQL = f"""

@@ -6,15 +6,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitledger.jobs import publishing, repairs, upkeep
-from hitledger.plans.dataset import Workspace, access_logs, log_lines, split_at, user_labels
+from hitledger.jobs import files, publishing, repairs, upkeep
+from hitledger.plans.dataset import Workspace, access_logs, as_text_files, log_lines, split_at, user_labels
 from hitledger.plans.sql_terms import FIELDS, LINES, REQUESTS, TOTALS
+from hitledger.reports.traffic import lifetime_traffic
 from hitledger.schemas import LINE_SCHEMA, LOG_FIELDS
+from hitledger.sources.catalog import open_storage
+from hitledger.sources.scratch import new_folder
 from hitledger.sources.tables import read_table
+from hitledger.sources.text import read_lines
+from hitledger.sources.versions import replace_table
 from hitledger.streaming.loading import load_new_lines
 
 SECOND_DELIVERY_FROM = datetime(2025, 3, 7, tzinfo=timezone.utc)
 KEEP_DETAIL_FROM = date(2025, 2, 17)
+KEEP_LINES_FROM = date(2025, 3, 5)
 EXAMPLE_SALT = "export-1:"
 
 
@@ -137,6 +143,55 @@ def erase_labelled_robots(spark: SparkSession, data_dir: str) -> DataFrame:
 LOGS_WITHOUT_ROBOTS_SQL = f"SELECT {FIELDS} FROM access_logs ANTI JOIN (FROM user_labels WHERE is_bot) USING (user_id)"
 
 
+def log_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per user after a load, a merge, an erasure and an expiry, which share nothing but a storage folder."""
+    database = open_storage(spark, new_folder(spark, "storage"))
+    logs, summary, report = (f"{database}.{name}" for name in ("logs", "expired_totals", "user_traffic"))
+    loaded, merged = map(as_text_files, split_at(log_lines(spark, data_dir), "received_at", SECOND_DELIVERY_FROM))
+    files.load_logs(spark, loaded, logs, by_day=True)
+    upkeep.merge_new_logs(read_lines(spark, merged), logs)
+    upkeep.erase_users(user_labels(spark, data_dir).where("is_bot"), logs)
+    upkeep.expire_old_logs(spark, logs, summary, KEEP_LINES_FROM)
+    replace_table(lifetime_traffic(read_table(spark, logs), read_table(spark, summary)), report)
+    return read_table(spark, report)
+
+
+LIFETIME_TRAFFIC_SQL = f"""
+    WITH {LINES}, loaded AS (
+        SELECT {FIELDS}, event_time FROM lines WHERE is_open AND received_at < TIMESTAMPTZ '{SECOND_DELIVERY_FROM}'
+    ), stored AS (
+        FROM loaded UNION ALL (SELECT {FIELDS}, event_time FROM lines WHERE is_open EXCEPT FROM loaded)
+    )
+    SELECT user_id, count(*) FILTER ((event_time < DATE '{KEEP_LINES_FROM}') IS NOT TRUE) AS detail_views,
+        count(*) - detail_views AS expired_views, sum(num_bytes)::BIGINT AS total_bytes,
+        max(num_bytes) AS max_bytes, min(num_bytes) AS min_bytes
+    FROM stored ANTI JOIN (FROM user_labels WHERE is_bot) USING (user_id) GROUP BY user_id
+"""
+
+
+def user_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each user came from one address, built from the typed logs and corrected by the lines."""
+    table = Workspace(spark).table("addresses")
+    upkeep.build_address_history(access_logs(spark, data_dir), table)
+    upkeep.update_address_history(log_lines(spark, data_dir), table)
+    return read_table(spark, table)
+
+
+ADDRESS_PERIODS_SQL = f"""
+    WITH {REQUESTS}, {LINES}, sightings AS (
+        SELECT user_id, event_time, min(ip) AS ip
+        FROM (SELECT user_id, ip, event_time FROM timed
+              UNION ALL SELECT user_id, ip, event_time FROM lines WHERE is_lenient AND ms IS NOT NULL)
+        WHERE user_id IS NOT NULL AND ip IS NOT NULL GROUP BY ALL
+    ), starts AS (
+        FROM sightings QUALIFY ip IS DISTINCT FROM lag(ip) OVER (PARTITION BY user_id ORDER BY event_time)
+    )
+    SELECT user_id, ip, event_time AS valid_from,
+        lead(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS valid_to
+    FROM starts
+"""
+
+
 def dedupe_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log table rewritten with each record once and its number of copies."""
     table = Workspace(spark).table("distinct_logs")

@@ -1,5 +1,7 @@
 """Traffic per user and over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,21 +22,36 @@ PAGEVIEWS_PER_USER = """
 """
 
 PAGEVIEWS_PER_MINUTE = """
-    SELECT count(*) AS pageviews, window.start AS minute
+    SELECT count(*) AS pageviews, window.start AS minute{by}
     FROM logs
-    GROUP BY window(event_time, '1 minute')
+    GROUP BY window(event_time, '1 minute'){by}
 """
 
 
-def user_traffic(logs: DataFrame, key: str = "user_id") -> DataFrame:
-    """Page views and the total, largest and smallest response size of each user, or of another `key`."""
-    return logs.where(F.col(key).isNotNull()).groupBy(key).agg(*traffic_totals())
+def user_traffic(logs: DataFrame, key: str = "user_id", by: Sequence[str] = ()) -> DataFrame:
+    """Page views and the total, largest and smallest response size of each user, or of another `key`.
+
+    Like the reports over time, it can be split further `by` other columns.
+    """
+    return logs.where(F.col(key).isNotNull()).groupBy(key, *by).agg(*traffic_totals())
+
+
+def lifetime_traffic(logs: DataFrame, expired_totals: DataFrame) -> DataFrame:
+    """Per user, the views still in the log table, those that expiry has folded into totals, and sizes over both."""
+    detail = logs.groupBy("user_id").agg(*traffic_totals()).withColumn("expired", F.lit(False))
+    both = detail.unionByName(expired_totals.drop("event_date").withColumn("expired", F.lit(True)))
+    _, *sizes = combined_totals()
+    return both.groupBy("user_id").agg(
+        F.expr("sum(IF(expired, 0, page_views)) AS detail_views"),
+        F.expr("sum(IF(expired, page_views, 0)) AS expired_views"),
+        *sizes,
+    )
 
 
-def window_traffic(timed_logs: DataFrame, width: str = "1 minute") -> DataFrame:
+def window_traffic(timed_logs: DataFrame, width: str = "1 minute", by: Sequence[str] = ()) -> DataFrame:
     """Page views per tumbling window of `event_time`, labelled with the window's start as UTC text."""
-    counts = timed_logs.groupBy(F.window("event_time", width)).agg(F.count("*").alias("page_views"))
-    return counts.select("page_views", utc_text("window.start").alias("timestamp"))
+    counts = timed_logs.groupBy(F.window("event_time", width), *by).agg(F.count("*").alias("page_views"))
+    return counts.select("page_views", utc_text("window.start").alias("timestamp"), *by)
 
 
 def pageviews_per_user(logs: DataFrame) -> DataFrame:
@@ -42,9 +59,9 @@ def pageviews_per_user(logs: DataFrame) -> DataFrame:
     return run_sql(logs, PAGEVIEWS_PER_USER)
 
 
-def pageviews_per_minute(timed_logs: DataFrame) -> DataFrame:
+def pageviews_per_minute(timed_logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The per-minute report defined in SQL. The one text serves both files and the stream."""
-    return run_sql(timed_logs, PAGEVIEWS_PER_MINUTE)
+    return run_sql(timed_logs, PAGEVIEWS_PER_MINUTE.format(by="".join(f", {name}" for name in by)))
 
 
 def traffic_rollup(logs: DataFrame) -> DataFrame:

@@ -1,59 +1,82 @@
 """Merging new rows into a standing table, such that doing it twice is the same as doing it once."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitledger.sources import tables
+from hitledger.sources.catalog import VERSIONS, Receipt, Table
 from hitledger.sources.scratch import cached
-from hitledger.sources.tables import append_rows, on_same_days, replace_days, standing_rows
-from hitledger.sources.versions import replace_table
+from hitledger.sources.storage import StoredPath
+from hitledger.sources.versions import stage
 
+_MIN_ADDITIONS_PER_FOLD = 16
+_MAX_ADDITIONS_PER_FOLD = 1000
 
-def _may_match(rows: DataFrame, table: str, day_column: str | None) -> DataFrame:
-    """The standing rows that could match `rows`; for a table laid out by day, only those of their days."""
-    standing = standing_rows(table, rows)
-    if day_column and rows.sparkSession.catalog.tableExists(table):
-        return standing.where(on_same_days(rows, day_column))
+
+def _may_match(rows: DataFrame, table: Table) -> DataFrame:
+    """The standing rows that could match `rows`; for a partitioned table, only those of their partitions."""
+    standing = tables.standing_rows(table, rows)
+    if table.state and (column := table.state.partition_column):
+        return standing.where(tables.partition_name(column).isin(tables.partitions_of(rows, column)))
     return standing
 
 
-def insert_new_records(rows: DataFrame, table: str, day_column: str | None = None) -> None:
+def insert_new_records(rows: DataFrame, table: Table, partition_column: str | None = None) -> None:
     """Append each distinct row that the table lacks, comparing all columns, with null equal to null.
 
     One aggregation does the work of a distinct and an anti join, and absorbs any number of copies.
     """
-    held = _may_match(rows, table, day_column).withColumn("_held", F.lit(True))
-    both = rows.withColumn("_held", F.lit(False)).union(held)
+    both = rows.withColumn("_held", F.lit(False)).union(_may_match(rows, table).withColumn("_held", F.lit(True)))
     new = both.groupBy(rows.columns).agg(F.max("_held").alias("_held")).where("NOT _held").drop("_held")
-    append_rows(new, table, day_column)
-
+    tables.append_rows(new, table, partition_column)
 
-def insert_new_keys(rows: DataFrame, table: str, keys: Sequence[str], day_column: str | None = None) -> None:
-    """Append one row for each key that the table lacks. A key must always come with the same day."""
-    held = _may_match(rows, table, day_column)
-    append_rows(rows.dropDuplicates(list(keys)).join(held, list(keys), "anti"), table, day_column)
 
+def insert_new_keys(rows: DataFrame, table: Table, keys: Sequence[str], partition_column: str | None = None) -> None:
+    """Append one row for each key that the table lacks. A key must always fall in the same partition."""
+    new = rows.dropDuplicates(list(keys)).join(_may_match(rows, table), list(keys), "anti")
+    tables.append_rows(new, table, partition_column)
 
-def add_counts(counts: DataFrame, table: str, key: str, day_column: str, delivery: str) -> None:
-    """Add a named delivery's counts, one row per `key`, to a table laid out by day, rewriting only their days.
 
-    Each row remembers its `deliveries`, so a run that stopped between two days is completed, and
-    not doubled, by the next.
-    """
+def add_counts(counts: DataFrame, table: Table, key: str, day_column: str, receipt: Receipt) -> None:
+    """Add counts, one row per `key`, to a table laid out by day, rewriting only their days."""
+    if table.has_taken(receipt):
+        return
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in (key, day_column)]
-    deliveries = F.sort_array(F.flatten(F.collect_list("deliveries"))).alias("deliveries")
-    with cached(counts.withColumn("deliveries", F.array(F.lit(delivery)))) as additions:
-        standing = _may_match(additions, table, day_column)
-        pending = additions.join(standing.where(F.array_contains("deliveries", delivery)), key, "anti")
-        replace_days(standing.unionByName(pending).groupBy(key, day_column).agg(*sums, deliveries), table, day_column)
+    table.free_superseded()
+    with cached(counts):
+        totals = _may_match(counts, table).union(counts).groupBy(key, day_column).agg(*sums)
+        tables.replace_partitions(totals, table, day_column, receipt)
+
+
+def _rewrite_folded(table: Table, fold: str) -> None:
+    folded = stage(table.rows(), table).state
+    size = StoredPath(table.spark, folded.folder).size()
+    table.commit(replace(folded, fold=fold, folded_bytes=size, receipts=table.state.receipts))
 
 
-def upsert_rows(changes: DataFrame, table: str, keys: Sequence[str], run: str | None = None) -> None:
-    """Replace the rows that have the keys of `changes`, and insert the others; see `replace_table` for `run`.
+def add_parts(parts: DataFrame, table: Table, fold: str, receipt: Receipt) -> None:
+    """Add partial results, such as one batch's totals per user, at a cost that follows their size alone.
 
-    The table is copied as a whole, which suits keys such as users, where every batch touches all of it.
+    The parts are appended, and the table is a view: the query `fold`, which combines the `stored`
+    parts into rows of the same columns. The parts are folded for good when they have grown as
+    large as the rest, or very many, so each row is rewritten only now and then.
     """
-    with cached(changes):
-        kept = standing_rows(table, changes).join(changes, list(keys), "anti")
-        replace_table(changes.unionByName(kept), table, run=run)
+    if table.has_taken(receipt):
+        return
+    if table.state and (table.state.partition_column or VERSIONS not in table.state.folder):
+        _rewrite_folded(table, fold)
+    table.free_superseded()
+    staged, old = tables.stage_more(parts, table), table.state
+    size = StoredPath(table.spark, staged.state.folder).size()
+    if old:
+        folded_bytes = old.folded_bytes or StoredPath(table.spark, old.folder).size()
+        sizes = {"folded_bytes": folded_bytes, "added_bytes": old.added_bytes + size, "additions": old.additions + 1}
+    else:
+        sizes = {"folded_bytes": size}
+    tables.add_staged(staged, receipt, {"fold": fold, **sizes})
+    outgrown = table.state.added_bytes >= table.state.folded_bytes
+    if table.state.additions >= (_MIN_ADDITIONS_PER_FOLD if outgrown else _MAX_ADDITIONS_PER_FOLD):
+        _rewrite_folded(table, fold)

@@ -1,15 +1,18 @@
-"""Reading and extending Parquet tables in the session's catalog.
+"""Reading and extending Parquet tables.
 
-Every write creates its table if it is missing. A table should have one writer at a time.
+Every write creates its table if it is missing, and takes effect whole or not at all. A write with a
+`receipt` that the table has taken before does nothing. A table should have one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hitledger.session import session_settings
+from hitledger.sources.catalog import NULL_PARTITION, Receipt, Table
+from hitledger.sources.versions import Staged, no_rows, regrouped, stage
 
 
 def rejects_table(table: str) -> str:
@@ -17,84 +20,98 @@ def rejects_table(table: str) -> str:
     return f"{table}_rejects"
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table as it is now, even if a stream or another session has written to it."""
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    """The table as it is now, even if a stream, another session or an earlier process has written it."""
+    return Table(spark, table).rows()
 
 
-def standing_rows(table: str, like: DataFrame) -> DataFrame:
+def standing_rows(table: Table, like: DataFrame) -> DataFrame:
     """What the table holds in the columns of `like`; no rows if it does not exist yet."""
-    spark = like.sparkSession
-    if not spark.catalog.tableExists(table):
-        return no_rows(spark, like.schema)
-    return read_table(spark, table).select(like.columns)
-
-
-def append_rows(rows: DataFrame, table: str, day_column: str | None = None) -> None:
-    """Append rows, which become visible only when the whole write has succeeded.
-
-    With `day_column` the table is partitioned by it, and rows are regrouped so that a quiet day
-    gets one file while a busy day is still written by many tasks.
-    """
-    if day_column:
-        rows = rows.hint("rebalance", day_column)
-    rows.write.saveAsTable(table, format="parquet", mode="append", partitionBy=day_column)
-
-
-def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that `rows` fall in, once all are written, and leave the others alone."""
-    spark = rows.sparkSession
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({rows.schema.toNullable().toDDL()})
-            USING parquet PARTITIONED BY ({", ".join(partition_by)})""",
-        {"name": table},
-    )
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        rows.select(spark.table(table).columns).write.insertInto(table, overwrite=True)
+    return table.rows().select(like.columns) if table.exists() else no_rows(table.spark, like.schema)
 
 
-def replace_days(rows: DataFrame, table: str, day_column: str) -> None:
-    """Replace the days that `rows` fall in, regrouping them into files as `append_rows` does."""
-    overwrite_partitions(rows.hint("rebalance", day_column), table, [day_column])
+def writable(spark: SparkSession, table: str) -> Table:
+    """A table, opened for a change that keeps some of its rows."""
+    return Table(spark, table).adopted()
 
 
-def days_of(rows: DataFrame, day_column: str) -> list[str | None]:
-    """The distinct dates in a column, as text. The calendar bounds how many there can be."""
-    return [row[0] for row in rows.select(day_column).distinct().selectExpr(f"string({day_column})").collect()]
+def open_rejects(rejects: DataFrame, table: str) -> tuple[DataFrame, Table]:
+    """Rejected input, and the rejects table of `table`, each with the columns of the other added.
 
-
-def on_same_days(rows: DataFrame, day_column: str) -> Column:
-    """A filter that prunes a table laid out by day to the partitions that `rows` fall in."""
-    days = days_of(rows, day_column)
-    day = F.col(day_column)
-    dated = day.isin([F.lit(text).cast("date") for text in days if text is not None])
-    return dated | day.isNull() if None in days else dated
-
-
-def partition_name(spark: SparkSession, table: str) -> Column:
-    """The partition of each of a table's rows, as `drop_partitions` names it. Filtering on it prunes the scan."""
-    layout = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
-    if not layout:
-        raise ValueError(f"The table {table} is not partitioned.")
-    return F.concat_ws(", ", *(F.expr(f"'{name} = ' || coalesce(quote(string({name})), 'NULL')") for name in layout))
-
-
-def drop_partitions(spark: SparkSession, table: str, names: Sequence[str]) -> None:
-    """Drop partitions, each named like `day = '2025-02-10'`, without rewriting the rest of the table.
-
-    The catalog deletes the files of a managed table, such as those made here, but not of an external one.
+    A file job and a stream may fill the same table, and they say in different ways where a line came from.
     """
-    if names:
-        partitions = ", ".join(f"PARTITION ({name})" for name in names)
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {partitions}", {"name": table})
-
-
-def drop_days(spark: SparkSession, table: str, day_column: str, days: Sequence[str]) -> None:
-    """Drop whole days from a table laid out by day."""
-    drop_partitions(spark, table, [f"{day_column} = '{day}'" for day in days])
+    spark = rejects.sparkSession
+    target = writable(spark, rejects_table(table))
+    if target.state:
+        rejects = no_rows(spark, target.state.columns).unionByName(rejects, allowMissingColumns=True)
+        if (columns := rejects.schema.toNullable().toDDL()) != target.state.columns:
+            target.commit(replace(target.state, columns=columns))
+    return rejects, target
+
+
+def stage_more(rows: DataFrame, table: Table, partition_column: str | None = None) -> Staged:
+    """Stage rows in the columns and layout of the table. `partition_column` lays out a table that is new."""
+    if table.state:
+        schema, partition_column = StructType.fromDDL(table.state.columns), table.state.partition_column
+        if sorted(schema.names) != sorted(rows.columns):
+            raise ValueError(f"{table.name} has the columns {schema.names}, not {rows.columns}.")
+        rows = rows.to(schema)
+    return stage(regrouped(rows, partition_column), table, partition_column)
+
+
+def add_staged(staged: Staged, receipt: Receipt | None = None, changes: Mapping | None = None) -> None:
+    """Add staged rows to those of their table, along with any other `changes` to its state."""
+    table, new = staged
+    old = table.state
+    if old is None:
+        state = new
+    elif old.partition_column:
+        moves = {folder: old.partitions[name] for name, folder in new.partitions.items() if name in old.partitions}
+        state = replace(old, partitions=new.partitions | old.partitions, moves=moves)
+    else:
+        state = replace(old, moves={new.folder: old.folder})
+    table.commit(replace(state, **changes or {}), receipt)
+    if old and not new.folders & state.folders:
+        staged.discard()
+
+
+def append_rows(
+    rows: DataFrame, table: Table, partition_column: str | None = None, receipt: Receipt | None = None
+) -> None:
+    """Append rows, keeping all that the table holds. `partition_column` lays out a table that is new."""
+    if not table.has_taken(receipt):
+        add_staged(stage_more(rows, table, partition_column), receipt)
+
+
+def swap_partitions(staged: Staged, emptied: Iterable[str] = (), receipt: Receipt | None = None) -> None:
+    """Put staged partitions in the place of their namesakes, drop other `emptied` ones and leave the rest alone."""
+    table, new = staged
+    if not new.partition_column:
+        raise ValueError(f"{table.name} is not partitioned.")
+    kept = table.state.without(emptied) if table.state else new
+    table.commit(replace(kept, partitions=kept.partitions | new.partitions), receipt)
+
+
+def replace_partitions(rows: DataFrame, table: Table, partition_column: str, receipt: Receipt | None = None) -> None:
+    """Replace the partitions that `rows` fall in, and leave the others alone."""
+    if not table.has_taken(receipt):
+        swap_partitions(stage_more(rows, table, partition_column), receipt=receipt)
+
+
+def partition_name(column: str) -> Column:
+    """Each row's partition as `column=value`, for a date or number. Filtering on it prunes the scan."""
+    return F.concat(F.lit(f"{column}="), F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)))
+
+
+def partitions_of(rows: DataFrame, column: str) -> list[str]:
+    """The partitions that rows fall in. They are days or hours, so the calendar bounds their number."""
+    return [row[0] for row in rows.select(column).distinct().select(partition_name(column)).collect()]
+
+
+def with_file_numbers(table: Table) -> DataFrame:
+    """The rows of a partitioned table with `stored_file`, which numbers the files of each partition from 1."""
+    column = table.state.partition_column
+    rows = table.rows().select("*", F.col("_metadata.file_path").alias("_file"))
+    number = F.row_number().over(Window.partitionBy(column).orderBy("_file"))
+    files = rows.select(column, "_file").distinct().select("_file", number.alias("stored_file"))
+    return rows.join(files, "_file").drop("_file")

@@ -1,9 +1,11 @@
 """Log files: UTF-8 text with one record per line."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitledger.sources.scratch import unique_stamp
+from hitledger.sources.storage import StoredPath, unique_stamp
 
 _BYTE_ORDER_MARK = "\ufeff"
 # `monotonically_increasing_id` numbers the rows of a partition in its low 33 bits.
@@ -52,12 +54,16 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select(F.concat(spare, "value")).write.option("maxRecordsPerFile", 0).text(folder)
 
 
-def archive_lines(lines: DataFrame, archive: str) -> str:
+def archive_lines(lines: DataFrame, archive: str, delivery: str | None = None) -> str:
     """Add lines, unparsed, to an archive and return the folder that holds them.
 
-    Each call writes its own dated subfolder, so an archive is never overwritten. Reading `archive`
-    itself gives the lines of all calls.
+    Each call writes its own subfolder, so an archive is never overwritten. That folder is named after
+    the `delivery`, if one is given, and a retry then adds nothing. Reading `archive` gives all lines.
     """
-    folder = f"{archive.rstrip('/')}/run={unique_stamp()}"
-    write_lines(lines, folder)
-    return folder
+    root = StoredPath(lines.sparkSession, archive)
+    folder = root / f"run={quote(delivery or unique_stamp(), safe='')}"
+    if not folder.exists():
+        unfinished = root / f"_{unique_stamp()}"
+        write_lines(lines, str(unfinished))
+        unfinished.move(folder)
+    return str(folder)

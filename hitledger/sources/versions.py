@@ -1,29 +1,20 @@
-"""Replacing the content of catalog tables, all or nothing.
+"""Replacing the content of tables, all or nothing.
 
 A plain overwrite empties a table before the first new row is computed, so a failed job would
-destroy it. Here the rows go to a new folder under `<table>.versions` in the table's database, and
-only then is the catalog pointed at it. The version before stays where it is, for queries that are
-still reading it and for going back; `unused_versions` lists what can be cleared away.
+destroy it. Here the rows are first staged in a new folder, and a job publishes its tables only when
+all of them are staged. The version before stays where it is, for queries that are still reading it
+and for going back; `unused_versions` lists what can be cleared away.
 """
 
-import itertools
-import json
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hitledger.sources.scratch import unique_stamp
-from hitledger.sources.tables import no_rows
-
-_VERSIONS = ".versions"
-# Table scans skip names that start with an underscore, so this can lie among the data files.
-_LEDGER_FOLDER = "_ledger/deliveries"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+from hitledger.sources.catalog import NULL_PARTITION, VERSIONS, Receipt, Table, TableState, database_folder
+from hitledger.sources.storage import StoredPath
 
 
 class Output(NamedTuple):
@@ -34,75 +25,48 @@ class Output(NamedTuple):
     columns: Sequence[str]
 
 
-def _location(spark: SparkSession, table: str) -> str:
-    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": table}).first()
-    return json.loads(described[0]).get("location", "")
-
-
-def _database_folder(spark: SparkSession, database: str) -> str:
-    return unquote(spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri)
+class Staged(NamedTuple):
+    """Rows that have been written for a table, but are not part of it yet."""
 
+    table: Table
+    state: TableState
 
-def _read_if_present(spark: SparkSession, reader: DataFrameReader, path: str, schema: str) -> DataFrame:
-    try:
-        return reader.schema(schema).load(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return no_rows(spark, schema)
+    def rows(self) -> DataFrame:
+        """The rows, read back."""
+        return self.table.spark.read.schema(self.state.columns).parquet(self.state.folder)
 
+    def discard(self) -> None:
+        """Delete the rows instead of publishing them."""
+        StoredPath(self.table.spark, self.state.folder).discard()
 
-def _next_folder(spark: SparkSession, table: str, run: str | None = None) -> str:
-    """A folder for the table's next version: a new one, or the one that `run` wrote the time before last."""
-    database, _, name = table.lower().rpartition(".")
-    current = _location(spark, table) if run and spark.catalog.tableExists(table) else ""
-    versions = (f"{name}{_VERSIONS}/{run or unique_stamp()}-{number}" for number in itertools.count())
-    idle = next(version for version in versions if not current.endswith(version))
-    return f"{_database_folder(spark, database)}/{idle}"
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
-def _point_at(spark: SparkSession, table: str, schema: StructType, folder: str) -> None:
-    """Move a versioned table in one step. One with another schema or layout has to be defined anew."""
-    if spark.catalog.tableExists(table):
-        is_versioned = f"{_VERSIONS}/" in _location(spark, table)
-        if is_versioned and spark.table(table).schema.simpleString() == schema.simpleString():
-            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": table, "folder": folder})
-            return
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table})
-    spark.catalog.createTable(table, path=folder, source="parquet", schema=schema.toNullable())
-
-
-def replace_table(rows: DataFrame, table: str, *, deliveries: DataFrame | None = None, run: str | None = None) -> None:
-    """Make `rows` the table's content, creating it if need be. `rows` may be computed from the table itself.
 
-    `deliveries`, with the one column `delivery`, names the inputs that the rows account for. It
-    takes effect in the same step as the rows; see `applied_deliveries`. Calls with the same `run`,
-    such as the batches of a stream, take turns between two folders instead of leaving one each.
-    """
-    spark = rows.sparkSession
-    folder = _next_folder(spark, table, run)
-    rows.write.parquet(folder, mode="overwrite" if run else "error")
-    if deliveries is not None:
-        deliveries.write.parquet(f"{folder}/{_LEDGER_FOLDER}")
-    _point_at(spark, table, rows.schema, folder)
+def _staged(table: Table, schema: StructType, folder: str, partition_column: str | None) -> Staged:
+    names = StoredPath(table.spark, folder).names() if partition_column else []
+    partitions = {name: f"{folder}/{name}" for name in names}
+    return Staged(table, TableState(schema.toNullable().toDDL(), folder, partition_column, partitions))
 
 
-def applied_deliveries(spark: SparkSession, table: str) -> DataFrame:
-    """The `deliveries` stored by the table's last replacement; no rows if it stored none."""
-    schema = "delivery string"
-    if not spark.catalog.tableExists(table):
-        return no_rows(spark, schema)
-    return _read_if_present(spark, spark.read.format("parquet"), f"{_location(spark, table)}/{_LEDGER_FOLDER}", schema)
+def stage(rows: DataFrame, table: Table, partition_column: str | None = None, **options: int) -> Staged:
+    """Write rows for a table without changing it. `options` go to the Parquet writer."""
+    folder = table.new_folder()
+    rows.write.options(**options).parquet(folder, partitionBy=partition_column)
+    return _staged(table, rows.schema, folder, partition_column)
 
 
-def replace_tables(rows: DataFrame, outputs: Sequence[Output]) -> None:
-    """Replace several tables in one pass over `rows`, with no cache and no shuffle.
+def stage_outputs(rows: DataFrame, outputs: Sequence[Output], partition_column: str | None = None) -> list[Staged]:
+    """Stage several tables in one pass over `rows`, with no cache and no shuffle.
 
-    A row goes to the first output whose condition holds, or nowhere if none does. No table changes
-    until all rows are written, and a table that gets no rows is emptied.
+    A row goes to the first output whose condition holds, or nowhere if none does. Outputs that
+    keep the `partition_column` are partitioned by it.
     """
     spark = rows.sparkSession
-    folder = _next_folder(spark, outputs[0].table)
+    tables = [Table(spark, output.table) for output in outputs]
+    root = tables[0].new_folder()
     choice = F.coalesce(*(F.when(output.condition, number) for number, output in enumerate(outputs)))
     takers: dict[str, list[int]] = {}
     for number, output in enumerate(outputs):
@@ -114,24 +78,63 @@ def replace_tables(rows: DataFrame, outputs: Sequence[Output]) -> None:
         .where(chosen.isNotNull())
         .select(chosen, *(F.when(chosen.isin(takers[name]), F.col(name)).alias(name) for name in takers))
     )
-    routed.write.parquet(folder, partitionBy="_output")
-    schemas = [StructType([rows.schema[name] for name in output.columns]) for output in outputs]
-    for number, schema in enumerate(schemas):
-        no_rows(spark, schema).write.mode("ignore").parquet(f"{folder}/_output={number}")
-    for number, output in enumerate(outputs):
-        _point_at(spark, output.table, schemas[number], f"{folder}/_output={number}")
+    routed.write.parquet(root, partitionBy=["_output", partition_column] if partition_column else "_output")
+
+    staged = []
+    for number, (table, output) in enumerate(zip(tables, outputs)):
+        schema, folder = StructType([rows.schema[name] for name in output.columns]), f"{root}/_output={number}"
+        if partition_column in output.columns:
+            staged.append(_staged(table, schema, folder, partition_column))
+            continue
+        if partition_column:
+            folder = f"{folder}/{partition_column}={NULL_PARTITION}"
+        if not StoredPath(spark, folder).exists():
+            no_rows(spark, schema).write.parquet(folder)
+        staged.append(_staged(table, schema, folder, None))
+    return staged
+
+
+def publish(*staged: Staged) -> None:
+    """Make staged rows the whole content of their tables, creating those if need be."""
+    for table, state in staged:
+        table.commit(state)
+
+
+def regrouped(rows: DataFrame, partition_column: str | None) -> DataFrame:
+    """Rows dealt so that a small partition gets one file, while a large one is still written by many tasks."""
+    return rows.hint("rebalance", partition_column) if partition_column else rows
+
+
+def replace_table(
+    rows: DataFrame, table: str, partition_column: str | None = None, *, receipt: Receipt | None = None
+) -> None:
+    """Make `rows` the table's content, creating it if need be. `rows` may be computed from the table itself.
+
+    A stream, which passes a `receipt` with each batch, keeps only the last two versions that it wrote.
+    """
+    target = Table(rows.sparkSession, table)
+    if receipt:
+        target.free_superseded()
+    target.commit(stage(regrouped(rows, partition_column), target, partition_column).state, receipt)
+
+
+def replace_tables(rows: DataFrame, outputs: Sequence[Output]) -> None:
+    """Replace the tables of `stage_outputs`. One that gets no rows is emptied."""
+    publish(*stage_outputs(rows, outputs))
 
 
 def unused_versions(spark: SparkSession, database: str) -> DataFrame:
-    """The version folders of a database that none of its tables reads, with their size and age."""
-    home = _database_folder(spark, database)
-    stored = [table.name for table in spark.catalog.listTables(database) if not table.isTemporary]
-    in_use = F.lit(" ".join(f"{_location(spark, f'{database}.{name}')}/" for name in stored))
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    """The folders of table versions in a database that none of its tables reads, with their size and age."""
+    home = StoredPath(spark, database_folder(spark, database))
+    kept = [name.removesuffix(VERSIONS) for name in home.names() if name.endswith(VERSIONS)]
+    if not kept:
+        return no_rows(spark, "folder string, bytes bigint, written_at timestamp")
+    listed = (table.name for table in spark.catalog.listTables(database) if not table.isTemporary)
+    in_use = {folder for name in {*kept, *listed} for folder in Table(spark, f"{database}.{name}").folders_in_use()}
+    files = spark.read.format("binaryFile").load(f"{home}/*{VERSIONS}", recursiveFileLookup=True)
+    version = F.regexp_extract("path", rf".*(/[^/]+\Q{VERSIONS}\E/.+)/", 1)
     return (
-        _read_if_present(spark, listing, f"{home}/*{_VERSIONS}", _FILE_SCHEMA)
-        .groupBy(F.regexp_extract("path", rf".*(/[^/]+\Q{_VERSIONS}\E/[^/]+/)", 1).alias("version"))
+        files.groupBy(F.concat(F.lit(str(home)), version).alias("folder"))
         .agg(F.sum("length").alias("bytes"), F.max("modificationTime").alias("written_at"))
-        .where(~in_use.contains(F.col("version")))
-        .select(F.concat(F.lit(home), "version").alias("folder"), "bytes", "written_at")
+        .where(~F.substring_index("folder", VERSIONS, -1).isin([path.rpartition(VERSIONS)[2] for path in in_use]))
     )

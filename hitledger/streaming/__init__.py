@@ -3,5 +3,6 @@
 Each takes a streaming DataFrame, the table to write and a `checkpoint` folder on shared storage,
 and returns a running `StreamJob`. By default a job works through what is waiting and stops; with
 `every`, such as "30 seconds", it keeps running. Started again on the same checkpoint, it goes on
-where it stopped, without losing or repeating a row. A table and its checkpoint belong together.
+where it stopped, without losing or repeating a row. It adds to what its table holds, so it can follow
+a batch job, or an earlier deployment that had another checkpoint.
 """

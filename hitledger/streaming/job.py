@@ -1,18 +1,22 @@
 """Starting, awaiting and stopping the streaming queries of one job."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hitledger.operators import validation
-from hitledger.session import session_settings, shuffle_partitions
-from hitledger.sources.scratch import unique_stamp
-from hitledger.sources.tables import overwrite_partitions, rejects_table
+from hitledger.session import session_settings
+from hitledger.sources.catalog import Receipt, Table
+from hitledger.sources.storage import StoredPath
+from hitledger.sources.tables import append_rows, open_rejects, rejects_table, writable
+
+# Enough state stores for one counter per open window.
+FEW_STATE_PARTITIONS = 4
 
-_PARTITIONS_FOR_FEW_KEYS = 16
 _OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,12 +25,12 @@ _OFF_HEAP_STATE = {
 }
 
 
-def small_state(spark: SparkSession) -> dict[str, str]:
-    """Settings for one counter per open window, which should not pay for a state store in every partition.
+def small_state(partitions: int) -> dict[str, str]:
+    """Settings for a few counters, which should not pay for a state store in every shuffle partition.
 
     Reading and counting still use every core: a task sends on just one row per window.
     """
-    return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), _PARTITIONS_FOR_FEW_KEYS))}
+    return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
 def large_state(spark: SparkSession) -> dict[str, str]:
@@ -40,15 +44,16 @@ class StreamJob:
     def __init__(self, checkpoint: str, every: str | None = None, settings: Mapping[str, str] | None = None):
         """`settings` apply to this job's queries, and not to the rest of the session."""
         self.queries: list[StreamingQuery] = []
-        self.run = unique_stamp()
         self._checkpoint = checkpoint.rstrip("/")
-        self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._every = every
         self._settings = settings or {}
 
-    def _start(self, rows: DataFrame, table: str, start: Callable[[DataStreamWriter], StreamingQuery]) -> None:
-        writer = rows.writeStream.trigger(**self._trigger).option("checkpointLocation", f"{self._checkpoint}/{table}")
+    def _start(self, rows: DataFrame, name: str, sink: Callable[[DataStreamWriter], DataStreamWriter]) -> None:
+        trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
+        writer = sink(rows.writeStream.trigger(**trigger).option("checkpointLocation", f"{self._checkpoint}/{name}"))
+        # A query copies the session's settings as it starts, and takes them in no other way.
         with self.stopping_on_error(), session_settings(rows.sparkSession, self._settings):
-            self.queries.append(start(writer))
+            self.queries.append(writer.start())
 
     @contextmanager
     def stopping_on_error(self) -> Iterator[None]:
@@ -59,24 +64,53 @@ class StreamJob:
             self.stop()
             raise
 
-    def append(self, rows: DataFrame, table: str) -> "StreamJob":
-        """Append a stream to a Parquet table, each row exactly once."""
-        self._start(rows, table, lambda writer: writer.toTable(table, "parquet", "append"))
-        return self
-
     def each_batch(
-        self, rows: DataFrame, table: str, write: Callable[[DataFrame, int], None], mode: str = "append"
+        self, rows: DataFrame, table: str, write: Callable[[DataFrame, Table, Receipt], None], mode: str = "append"
     ) -> "StreamJob":
-        """Hand each micro-batch and its id to `write`, which may see one twice after a failure."""
-        self._start(rows, table, lambda writer: writer.outputMode(mode).foreachBatch(write).start())
+        """Hand each micro-batch to `write`, with the table and a receipt that names the checkpoint and the batch.
+
+        After a failure a batch may come again. It is skipped if the table has taken its receipt, so
+        `write` should change that table last.
+        """
+
+        @cache
+        def query_id() -> str:
+            return json.loads(StoredPath(rows.sparkSession, f"{self._checkpoint}/{table}/metadata").read())["id"]
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            target, receipt = writable(batch.sparkSession, table), Receipt(query_id(), batch_id)
+            if target.has_taken(receipt):
+                # A stateful query saves its state only if its batch is read to the end.
+                batch.write.format("noop").mode("append").save()
+            else:
+                write(batch, target, receipt)
+
+        self._start(rows, table, lambda writer: writer.outputMode(mode).foreachBatch(take))
         return self
 
-    def accept(self, checked: DataFrame, table: str, strict: bool) -> DataFrame:
-        """The accepted records of a checked stream. Rejects go to `<table>_rejects`, or fail a strict job."""
+    def append(self, rows: DataFrame, table: str) -> "StreamJob":
+        """Append a stream to a table, each row exactly once, keeping whatever the table holds already."""
+        return self.each_batch(rows, table, lambda batch, target, receipt: append_rows(batch, target, receipt=receipt))
+
+    def accept(self, checked: DataFrame, fields: Sequence[str], table: str, strict: bool) -> DataFrame:
+        """The `fields` of a checked stream's records. Rejects go to `<table>_rejects`, or fail a strict job.
+
+        Checking is the main cost, so it is done once, by a query that lands just those fields and the
+        rejects under the checkpoint folder. A job that is only to catch up waits here for that query.
+        """
         if strict:
-            return validation.accepted(validation.fail_on_rejects(checked))
-        self.append(validation.rejected(checked), rejects_table(table))
-        return validation.accepted(checked)
+            return validation.accepted(validation.fail_on_rejects(checked)).select(*fields)
+        narrow, folder = validation.narrowed(checked, fields), f"{self._checkpoint}/{table}_checked_rows"
+        self._start(narrow, f"{table}_checked", lambda writer: writer.format("parquet").option("path", folder))
+        if not self._every:
+            self.wait()
+        landed = checked.sparkSession.readStream.schema(narrow.schema).parquet(folder)
+
+        def set_aside(rejects: DataFrame, _: Table, receipt: Receipt) -> None:
+            append_rows(*open_rejects(rejects, table), receipt=receipt)
+
+        self.each_batch(validation.rejected(landed), rejects_table(table), set_aside)
+        return validation.accepted(landed).select(*fields)
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
@@ -91,8 +125,3 @@ class StreamJob:
         """Stop all queries. Their progress stays in the checkpoint."""
         for query in self.queries:
             query.stop()
-
-
-def append_batch(rows: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Add a micro-batch to a table under its `batch_id`, so that a repeat replaces the first attempt."""
-    overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), table, [*partition_by, "batch_id"])

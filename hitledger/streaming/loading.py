@@ -4,14 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.functions.line_forms import OPEN, OPEN_SIZED
-from hitledger.functions.times import attribute_time, utc_date
+from hitledger.functions.times import HOUR_MS, attribute_time, period_number
 from hitledger.operators.derived import with_event_date
 from hitledger.operators.validation import accepted, check_lines, narrowed, rejected
 from hitledger.schemas import LOG_FIELDS, SMALL_RESPONSE_BYTES, SMALL_RESPONSE_FIELDS
+from hitledger.sources.catalog import Receipt, Table
 from hitledger.sources.merges import insert_new_keys
 from hitledger.sources.scratch import cached
-from hitledger.sources.tables import rejects_table
-from hitledger.streaming.job import StreamJob, append_batch
+from hitledger.sources.tables import append_rows, open_rejects
+from hitledger.streaming.job import StreamJob
+
+
+def _load(job: StreamJob, checked: DataFrame, fields: list[str], table: str, day_column: str | None = None) -> None:
+    def load(batch: DataFrame, target: Table, receipt: Receipt) -> None:
+        with cached(batch):
+            append_rows(*open_rejects(rejected(batch), table), receipt=receipt)
+            append_rows(accepted(batch).select(fields), target, day_column, receipt)
+
+    job.each_batch(narrowed(checked, fields), table, load)
 
 
 def stamp_messages(messages: DataFrame, table: str, checkpoint: str, *, every: str | None = None) -> StreamJob:
@@ -26,14 +36,9 @@ def load_new_lines(lines: DataFrame, table: str, checkpoint: str, *, every: str
     The columns of `lines` other than `value`, such as the file name, are kept with each record.
     """
     fields = [*(name for name in lines.columns if name != "value"), *LOG_FIELDS, "event_date"]
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            append_batch(rejected(batch), rejects_table(table), batch_id)
-            append_batch(accepted(batch).hint("rebalance", "event_date"), table, batch_id, ["event_date"])
-
-    checked = narrowed(with_event_date(check_lines(lines, OPEN)), fields)
-    return StreamJob(checkpoint, every).each_batch(checked, table, load)
+    job = StreamJob(checkpoint, every)
+    _load(job, with_event_date(check_lines(lines, OPEN)), fields, table, "event_date")
+    return job
 
 
 def archive_and_load_small_responses(
@@ -49,28 +54,24 @@ def archive_and_load_small_responses(
 
     The archive is a query of its own that parses nothing, so no payload can hold it up.
     """
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            append_batch(rejected(batch), rejects_table(table), batch_id)
-            append_batch(accepted(batch).select(fields), table, batch_id)
-
-    fields = ["message_id", *SMALL_RESPONSE_FIELDS]
-    checked = narrowed(check_lines(messages, OPEN_SIZED), fields)
-    wanted = checked.where(F.col("reason").isNotNull() | (F.col("num_bytes") < below))
-    return StreamJob(checkpoint, every).each_batch(wanted, table, load).append(messages, archive_table)
+    job = StreamJob(checkpoint, every)
+    wanted = check_lines(messages, OPEN_SIZED).where(F.col("reason").isNotNull() | (F.col("num_bytes") < below))
+    _load(job, wanted, ["message_id", *SMALL_RESPONSE_FIELDS], table)
+    return job.append(messages, archive_table)
 
 
 def dedupe_messages(messages: DataFrame, table: str, checkpoint: str, *, every: str | None = None) -> StreamJob:
     """Append each message once, however long after the first a redelivery comes.
 
     State that remembered every id would grow forever. The table itself is the memory instead: a
-    redelivery repeats its `publish_time`, so a batch is only compared with the ids of its own days.
+    redelivery repeats its `publish_time`, so a batch is only compared with the ids of its own hours.
+    The table is laid out by `publish_hour`, which counts from 1970.
     """
 
-    def keep_new(batch: DataFrame, _: int) -> None:
+    def keep_new(batch: DataFrame, target: Table, _: Receipt) -> None:
         with cached(batch):
-            insert_new_keys(batch, table, ["message_id"], "publish_date")
+            insert_new_keys(batch, target, ["message_id"], "publish_hour")
 
-    dated = messages.select("message_id", "publish_time", "value", utc_date("publish_time").alias("publish_date"))
-    return StreamJob(checkpoint, every).each_batch(dated, table, keep_new)
+    hour = period_number("publish_time", HOUR_MS).alias("publish_hour")
+    hourly = messages.select("message_id", "publish_time", "value", hour)
+    return StreamJob(checkpoint, every).each_batch(hourly, table, keep_new)

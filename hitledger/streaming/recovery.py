@@ -12,9 +12,10 @@ from hitledger.functions.requests import is_server_error
 from hitledger.functions.times import MINUTE_MS, SECOND_MS
 from hitledger.operators.validation import accepted, check_timed_lines
 from hitledger.reports.errors import error_recoveries
+from hitledger.sources.catalog import Receipt, Table
 from hitledger.sources.scratch import cached
-from hitledger.sources.tables import overwrite_partitions, standing_rows
-from hitledger.streaming.job import StreamJob, append_batch
+from hitledger.sources.tables import append_rows, replace_partitions, standing_rows, writable
+from hitledger.streaming.job import StreamJob
 
 
 def _clocks(pending: DataFrame, batch: DataFrame) -> tuple[int | None, int | None]:
@@ -40,21 +41,21 @@ def match_recoveries(
     `<table>_pending`. As under a watermark, a message for a time that earlier batches have settled
     is dropped, which also takes care of late redeliveries.
     """
-    pending_table = f"{table}_pending"
     due = F.unix_millis("event_time") + minutes * MINUTE_MS + delay_seconds * SECOND_MS
 
-    def settle(batch: DataFrame, batch_id: int) -> None:
-        # Two partitions take turns, so a batch that is repeated still finds what its predecessor left.
-        turn = F.lit(batch_id % 2)
-        stored = standing_rows(pending_table, batch.withColumn("turn", turn))
-        pending = stored.where(F.col("turn") != turn).drop("turn")
+    def settle(batch: DataFrame, target: Table, receipt: Receipt) -> None:
+        # Two partitions of each checkpoint take turns, so a repeated batch still finds what its predecessor left.
+        turn, last_turn = (F.lit(f"{receipt.source}-{(receipt.number + back) % 2}") for back in (0, 1))
+        waiting = writable(batch.sparkSession, f"{table}_pending")
+        pending = standing_rows(waiting, batch.withColumn("turn", turn)).where(F.col("turn") == last_turn).drop("turn")
         with cached(batch):
             old_clock, clock = _clocks(pending, batch)
             known = pending.union(batch if old_clock is None else batch.where(due >= old_clock))
             settled = due < F.lit(clock)
             matchable = known.where(settled | ~is_server_error(F.col("http_response")))
-            append_batch(error_recoveries(matchable, minutes), table, batch_id)
-            overwrite_partitions(known.where(~settled).withColumn("turn", turn), pending_table, ["turn"])
+            replace_partitions(known.where(~settled).withColumn("turn", turn), waiting, "turn")
+            waiting.free_superseded()
+            append_rows(error_recoveries(matchable, minutes), target, receipt=receipt)
 
     logs = accepted(check_timed_lines(messages)).select(
         "message_id", "user_id", "http_request", "http_response", "event_time"

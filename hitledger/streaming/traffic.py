@@ -5,6 +5,8 @@ when the latest time seen is `delay` past its end; messages for a closed window
 `reports.delivery.message_lateness` shows how many a given delay would lose.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ from hitledger.operators.validation import accepted, check_timed_lines, require
 from hitledger.operators.windows import top_rows
 from hitledger.reports.traffic import pageviews_per_minute
 from hitledger.schemas import SQL_LOG_FIELDS
+from hitledger.sources.catalog import Receipt, Table
 from hitledger.sources.merges import add_counts
 from hitledger.sources.scratch import cached
+from hitledger.sources.tables import append_rows, writable
 from hitledger.sources.versions import replace_table
 from hitledger.streaming.clock import true_time, watermarked, watermarked_by
-from hitledger.streaming.job import StreamJob, append_batch, large_state, small_state
+from hitledger.streaming.job import FEW_STATE_PARTITIONS, StreamJob, large_state, small_state
 
 
 def _closed_minutes(watermarked_logs: DataFrame) -> DataFrame:
@@ -33,13 +37,19 @@ def count_minutes(
     checkpoint: str,
     *,
     delay: str = "1 minute",
+    since: datetime | None = None,
     strict: bool = False,
+    state_partitions: int = FEW_STATE_PARTITIONS,
     every: str | None = None,
 ) -> StreamJob:
-    """Append the page views of each minute once the payloads' own time has passed it."""
-    job = StreamJob(checkpoint, every, small_state(messages.sparkSession))
-    logs = job.accept(check_timed_lines(messages), table, strict).select("event_time")
-    return job.append(_closed_minutes(watermarked(logs, delay)), table)
+    """Append the page views of each minute once the payloads' own time has passed it.
+
+    With `since`, earlier minutes are left out, because a batch job has written them to the table.
+    """
+    job = StreamJob(checkpoint, every, small_state(state_partitions))
+    logs = job.accept(check_timed_lines(messages), ["event_time"], table, strict)
+    minutes = _closed_minutes(watermarked(logs, delay))
+    return job.append(minutes.where(F.col("minute") >= since) if since else minutes, table)
 
 
 def count_minutes_by_attribute_clock(
@@ -49,12 +59,13 @@ def count_minutes_by_attribute_clock(
     *,
     delay: str = "0 seconds",
     strict: bool = False,
+    state_partitions: int = FEW_STATE_PARTITIONS,
     every: str | None = None,
 ) -> StreamJob:
     """Append the page views of each payload minute once the `timestamp` attribute has passed it."""
-    job = StreamJob(checkpoint, every, small_state(messages.sparkSession))
+    job = StreamJob(checkpoint, every, small_state(state_partitions))
     checked = require(check_timed_lines(messages), message_time=attribute_time(F.col("attributes")))
-    logs = job.accept(checked, table, strict).select("event_time", "message_time")
+    logs = job.accept(checked, ["event_time", "message_time"], table, strict)
     return job.append(_closed_minutes(watermarked_by(logs, "message_time", delay)), table)
 
 
@@ -68,16 +79,17 @@ def count_minutes_with_corrections(
     No watermark could tell when a minute's state may go, so the table itself holds the counts.
     """
 
-    def correct(batch: DataFrame, batch_id: int) -> None:
+    def correct(batch: DataFrame, target: Table, receipt: Receipt) -> None:
         with cached(batch):
-            append_batch(batch.where("too_late IS NOT NULL").select("too_late.*"), f"{table}_too_late", batch_id)
+            too_late = batch.where("too_late IS NOT NULL").select("too_late.*")
+            append_rows(too_late, writable(batch.sparkSession, f"{table}_too_late"), receipt=receipt)
             counted = batch.where("too_late IS NULL")
             counts = counted.groupBy("minute", utc_date("minute").alias("event_date")).agg(
                 F.expr("count_if(overdue_ms < 0) AS on_time"),
                 F.expr("count_if(overdue_ms >= 0) AS late"),
                 F.expr("count(*) AS pageviews"),
             )
-            add_counts(counts, table, "minute", "event_date", f"batch {batch_id}")
+            add_counts(counts, target, "minute", "event_date", receipt)
 
     whole_message = F.when(F.col("overdue_ms") >= grace_minutes * MINUTE_MS, F.struct(*messages.columns, "minute"))
     arrivals = (
@@ -98,6 +110,7 @@ def alert_on_errors(
     min_requests: int = 5,
     min_rate: float = 0.2,
     delay: str = "1 minute",
+    state_partitions: int = FEW_STATE_PARTITIONS,
     every: str | None = None,
 ) -> StreamJob:
     """Append an alert for each five-minute window, sliding by a minute, with too many server errors."""
@@ -115,7 +128,7 @@ def alert_on_errors(
         )
         .where((F.col("requests") >= min_requests) & (F.col("error_rate") >= min_rate))
     )
-    return StreamJob(checkpoint, every, small_state(messages.sparkSession)).append(alerts, table)
+    return StreamJob(checkpoint, every, small_state(state_partitions)).append(alerts, table)
 
 
 def publish_top_pages(
@@ -136,10 +149,10 @@ def publish_top_pages(
         .select(true_time("window.start").alias("hour_start"), "path", "pageviews")
     )
 
-    def rank(counts: DataFrame, batch_id: int) -> None:
+    def rank(counts: DataFrame, target: Table, receipt: Receipt) -> None:
         # All paths of an hour close together, so a batch never holds part of an hour.
         top = top_rows(counts, count, keys=["hour_start"], order=[F.desc("pageviews"), "path"])
-        append_batch(top.select("hour_start", "place", "path", "pageviews"), table, batch_id)
+        append_rows(top.select("hour_start", "place", "path", "pageviews"), target, receipt=receipt)
 
     return StreamJob(checkpoint, every, large_state(messages.sparkSession)).each_batch(closed_hours, table, rank)
 
@@ -156,14 +169,22 @@ def report_sql(
 ) -> StreamJob:
     """Keep a table of the caller's `sql` over `logs`: the accepted records and their `event_time`.
 
-    With a `delay`, rows and closed windows are appended. The query sees true times, so Spark takes
-    windows that end before 1970 as closed from the start. With `delay=None` the query must be an
-    aggregate; nothing is late, and its whole result replaces the table after each batch.
+    With a `delay`, rows and closed windows are appended. The query sees true times, and Spark's
+    watermark starts at 1970, so records from before then are set aside as rejects. With `delay=None`
+    the query must be an aggregate; nothing is late, and its whole result replaces the table after
+    each batch.
     """
     job = StreamJob(checkpoint, every, large_state(messages.sparkSession))
-    logs = job.accept(check_timed_lines(messages), table, strict).select(*SQL_LOG_FIELDS, "event_time")
+    checked = check_timed_lines(messages)
+    if delay:
+        too_early = F.when(F.unix_millis("event_time") < 0, "before_1970")
+        checked = checked.withColumn("reason", F.coalesce("reason", too_early))
+    logs = job.accept(checked, [*SQL_LOG_FIELDS, "event_time"], table, strict)
+
+    def replace(whole: DataFrame, _: Table, receipt: Receipt) -> None:
+        replace_table(whole, table, receipt=receipt)
+
     with job.stopping_on_error():
         if delay:
             return job.append(run_sql(logs.withWatermark("event_time", delay), sql), table)
-        result = run_sql(logs, sql)
-        return job.each_batch(result, table, lambda whole, _: replace_table(whole, table, run=job.run), "complete")
+        return job.each_batch(run_sql(logs, sql), table, replace, "complete")

@@ -4,25 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.functions.line_forms import LENIENT
+from hitledger.operators.custom import run_sql
 from hitledger.operators.validation import accepted, check_lines, check_timed_lines
 from hitledger.reports.traffic import pageviews_per_user
 from hitledger.reports.visits import IDLE_MINUTES
 from hitledger.session import shuffle_partitions
-from hitledger.sources.merges import upsert_rows
-from hitledger.sources.tables import read_table, standing_rows
-from hitledger.sources.versions import replace_table
+from hitledger.sources.catalog import Receipt, Table
+from hitledger.sources.merges import add_parts
+from hitledger.sources.storage import unique_stamp
 from hitledger.streaming.clock import true_time, watermarked
 from hitledger.streaming.job import StreamJob, large_state
 
 # Merge each task's messages into partial visits before the shuffle, so a busy user sends few rows.
 _PARTIAL_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+_SUMMED_TOTALS = """
+    SELECT user_id, sum(pageviews) AS pageviews, sum(total_bytes) AS total_bytes,
+           max(max_num_bytes) AS max_num_bytes, min(min_num_bytes) AS min_num_bytes
+    FROM stored
+    GROUP BY user_id
+"""
+
+_FIRST_REQUESTS = """
+    SELECT user_id, earliest.*
+    FROM (SELECT user_id, min(struct(first_seen, message_id, ip, http_request)) AS earliest FROM {} GROUP BY user_id)
+"""
+
 
 def total_user_traffic(messages: DataFrame, table: str, checkpoint: str, *, every: str | None = None) -> StreamJob:
-    """Keep each user's running page views and response sizes in a table. No user ever expires."""
-    totals = pageviews_per_user(accepted(check_lines(messages, LENIENT)))
-    job = StreamJob(checkpoint, every, large_state(messages.sparkSession))
-    return job.each_batch(totals, table, lambda changed, _: upsert_rows(changed, table, ["user_id"], job.run), "update")
+    """Keep each user's running page views and response sizes in a table. No user ever expires.
+
+    A batch adds only its own totals, so the query has no state and does not read the table.
+    """
+
+    def add(batch: DataFrame, target: Table, receipt: Receipt) -> None:
+        add_parts(pageviews_per_user(batch), target, _SUMMED_TOTALS, receipt)
+
+    logs = accepted(check_lines(messages, LENIENT)).select("user_id", "num_bytes")
+    return StreamJob(checkpoint, every).each_batch(logs, table, add)
 
 
 def emit_sessions(
@@ -51,33 +70,27 @@ def emit_sessions(
     return StreamJob(checkpoint, every, settings).append(sessions, table)
 
 
-def _first_requests(requests: DataFrame) -> DataFrame:
-    earliest = F.min(F.struct("first_seen", "message_id", "ip", "http_request")).alias("earliest")
-    return requests.groupBy("user_id").agg(earliest).select("user_id", "earliest.*")
-
-
 def spot_new_users(
     messages: DataFrame, history: DataFrame, table: str, checkpoint: str, *, every: str | None = None
 ) -> StreamJob:
     """Keep a table of the users that `history` lacks, each with their earliest request so far.
 
-    Taking the earliest is harmless to repeat, so the table is all the state that the job needs.
+    A batch adds only its own users' earliest requests, and the table shows the earliest of those.
     At each start the history's users are stored in buckets as `<table>_known`, so that a batch is
     compared with them without shuffling them.
     """
-    job, known_table = StreamJob(checkpoint, every), f"{table}_known"
+    spark, known_table = history.sparkSession, f"{table}_known"
     known = history.select("user_id").distinct().withColumn("known", F.lit(True))
-    in_buckets = known.write.bucketBy(shuffle_partitions(history.sparkSession), "user_id")
-    in_buckets.saveAsTable(known_table, "parquet", "overwrite")
+    in_buckets = known.write.bucketBy(shuffle_partitions(spark), "user_id")
+    in_buckets.saveAsTable(known_table, "parquet", "overwrite", path=f"{checkpoint}/{known_table}-{unique_stamp()}")
 
-    def merge(batch: DataFrame, _: int) -> None:
-        arrivals = _first_requests(batch)
-        standing = standing_rows(table, arrivals)
+    def add(batch: DataFrame, target: Table, receipt: Receipt) -> None:
+        arrivals = run_sql(batch, _FIRST_REQUESTS.format("logs"))
         # An outer join, because an anti join would be pushed below the aggregation that tames busy users.
-        new = arrivals.join(read_table(batch.sparkSession, known_table), "user_id", "left").where("known IS NULL")
-        replace_table(_first_requests(new.drop("known").union(standing)), table, run=job.run)
+        new = arrivals.join(batch.sparkSession.table(known_table), "user_id", "left").where("known IS NULL")
+        add_parts(new.drop("known"), target, _FIRST_REQUESTS.format("stored"), receipt)
 
     requests = accepted(check_timed_lines(messages)).selectExpr(
         "user_id", "event_time AS first_seen", "message_id", "ip", "http_request"
     )
-    return job.each_batch(requests, table, merge)
+    return StreamJob(checkpoint, every).each_batch(requests, table, add)

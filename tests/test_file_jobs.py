@@ -78,11 +78,29 @@ def test_archive_survives_a_failed_load_and_keeps_earlier_runs(spark, tmp_path,
     assert not spark.catalog.tableExists(table)
 
 
+def test_a_named_delivery_is_archived_once_however_often_it_is_retried(spark, tmp_path, table):
+    path, archive = text_file(tmp_path, [line(), BROKEN]), str(tmp_path / "archive")
+    with pytest.raises(PySparkException, match="Rejected log line"):
+        files.archive_and_load_small_responses(spark, path, archive, table, delivery="web/1 06:00", strict=True)
+    folder = files.archive_and_load_small_responses(spark, path, archive, table, delivery="web/1 06:00")
+    assert read_lines(spark, archive).count() == read_lines(spark, folder).count() == 2
+
+
+def test_a_report_holds_on_to_its_totals_and_rejects_alone(spark, tmp_path, table, monkeypatch):
+    held, cached = [], files.cached
+    monkeypatch.setattr(files, "cached", lambda groups: held.append(groups.count()) or cached(groups))
+    files.report_user_traffic(spark, text_file(tmp_path, LINES * 50 + [BROKEN] * 2), table)
+    assert held == [len(PER_USER) + 2]
+
+
 def test_sql_job_writes_both_tables_or_neither(spark, tmp_path, table):
     parsed = f"{table}_parsed"
     files.report_user_traffic_in_sql(spark, text_file(tmp_path, LINES), table, parsed)
     with pytest.raises(PySparkException, match="Rejected log line"):
         files.report_user_traffic_in_sql(spark, text_file(tmp_path, [line(), BROKEN]), table, parsed, strict=True)
+    with pytest.raises(PySparkException, match="ARITHMETIC_OVERFLOW"):
+        files.report_user_traffic_in_sql(spark, text_file(tmp_path, [line(), line(num_bytes=2**63 - 1), ""]), table, parsed)
+    assert rows(spark.table(f"{parsed}_rejects")) == []
     assert rows(spark.table(table)) == PER_USER
     assert spark.table(parsed).count() == len(LINES)
 

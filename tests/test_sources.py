@@ -1,6 +1,7 @@
 """Text files, table versions and the shared folder."""
 
 import gzip
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote
@@ -8,7 +9,11 @@ from urllib.parse import unquote
 import pytest
 
 from hitledger.session import session_settings
+from hitledger.sources import catalog, tables
+from hitledger.sources.catalog import Receipt, Table
+from hitledger.sources.merges import add_parts
 from hitledger.sources.scratch import materialize, shared_folder
+from hitledger.sources.storage import StoredPath
 from hitledger.sources.text import read_numbered_lines
 from hitledger.sources.versions import replace_table, unused_versions
 from tests.support import bag, rows, text_file
@@ -49,14 +54,75 @@ def test_table_of_another_format_is_replaced_too(spark, table):
     assert rows(spark.table(table)) == [(0,), (1,)]
 
 
-def test_one_run_takes_turns_between_two_versions(spark, database):
+def test_a_stream_keeps_only_two_versions(spark, database):
     assert rows(unused_versions(spark, database)) == []
     for size in range(1, 6):
-        replace_table(spark.range(size), f"{database}.counts", run="one-stream")
+        replace_table(spark.range(size), f"{database}.counts", receipt=Receipt("one-stream", size))
     [(folder,)] = rows(unused_versions(spark, database), "folder")
     assert (spark.table(f"{database}.counts").count(), spark.read.parquet(folder).count()) == (5, 4)
 
 
+def days(spark, count, value):
+    return spark.range(count).selectExpr(f"'{value}' AS value", "date_from_unix_date(int(nullif(id, 1))) AS day")
+
+
+@pytest.mark.parametrize("layout", [None, "day"])
+def test_appending_keeps_the_rows_of_a_table_made_by_other_means(spark, table, layout):
+    days(spark, 2, "theirs").write.saveAsTable(table, partitionBy=layout)
+    for _ in range(2):
+        tables.append_rows(days(spark, 3, "ours"), tables.writable(spark, table), receipt=Receipt("delivery"))
+    assert rows(spark.table(table).groupBy("value").count()) == [("ours", 3), ("theirs", 2)]
+    with pytest.raises(ValueError, match="has the columns"):
+        tables.append_rows(spark.range(1), tables.writable(spark, table))
+
+
+def test_an_append_that_stops_after_its_commit_is_completed_by_the_next_reader(spark, table, monkeypatch):
+    replace_table(days(spark, 2, "old"), table, "day")
+    target = tables.writable(spark, table)
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(Table, "_finish_moves", lambda *_: 1 / 0)
+        tables.append_rows(days(spark, 3, "new"), target)
+    assert rows(tables.read_table(spark, table).groupBy("value").count()) == [("new", 3), ("old", 2)]
+
+
+def test_the_second_of_two_writers_fails_instead_of_undoing_the_first(spark, table):
+    first, second = tables.writable(spark, table), tables.writable(spark, table)
+    tables.append_rows(spark.range(1), first)
+    with pytest.raises(OSError):
+        tables.append_rows(spark.range(5), second)
+    assert rows(tables.read_table(spark, table)) == [(0,)]
+
+
+def test_overlapping_jobs_keep_their_untouched_days_and_the_session(spark, table):
+    def job(name):
+        replace_table(days(spark, 5, "old"), name, "day")
+        tables.replace_partitions(days(spark, 1, "new"), tables.writable(spark, name), "day")
+        return rows(spark.table(name).groupBy("value").count())
+
+    settings = spark.conf.getAll
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(job, [table, f"{table}_other"])) == [[("new", 1), ("old", 4)]] * 2
+    assert spark.conf.getAll == settings
+
+
+def test_parts_are_folded_now_and_then_without_changing_the_rows(spark, table, monkeypatch):
+    monkeypatch.setattr("hitledger.sources.merges._MIN_ADDITIONS_PER_FOLD", 2)
+    part, fold = spark.sql("SELECT 'a' AS key, 1L AS n"), "SELECT key, sum(n) AS n FROM stored GROUP BY key"
+    for number, files in [(0, 1), (1, 2), (2, 1), (2, 1), (3, 2)]:
+        add_parts(part, tables.writable(spark, table), fold, Receipt("stream", number))
+        assert rows(spark.table(table)) == [("a", number + 1)] and len(spark.table(table).inputFiles()) == files
+
+
+def test_files_of_another_run_are_reported_but_never_deleted(spark, table, tmp_path, monkeypatch):
+    replace_table(spark.range(3), table)
+    replace_table(spark.range(1), table)
+    monkeypatch.setattr(catalog, "from_this_run", lambda _: False)
+    [folder] = Table(spark, table).free_superseded()
+    assert spark.read.parquet(folder).count() == 3
+    with pytest.raises(PermissionError):
+        StoredPath(spark, str(tmp_path)).discard()
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     [stored] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert Path(spark.conf.get("spark.checkpoint.dir")).as_posix() in unquote(stored)

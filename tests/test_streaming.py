@@ -1,11 +1,14 @@
 """The streaming jobs, stopped and started again between deliveries."""
 
 import json
+from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hitledger.jobs import files
 from hitledger.jobs.upkeep import erase_users
 from hitledger.session import session_settings
 from hitledger.sources.messages import from_kafka_records, stream_message_files
@@ -41,6 +44,18 @@ class Topic:
             for path in [commits / str(last), commits / f".{last}.crc"]:
                 path.unlink(missing_ok=True)
 
+    @contextmanager
+    def unreadable_table(self):
+        """Spoil the table's files for a while, so that a job fails if it reads them, and then demand them back."""
+        paths = [Path(unquote(urlparse(uri).path)) for uri in read_table(self.spark, self.table).inputFiles()]
+        contents = {path: path.read_bytes() for path in paths}
+        for path in paths:
+            path.write_bytes(b"spoilt on purpose")
+        yield
+        assert paths and all(path.exists() for path in paths)
+        for path, content in contents.items():
+            path.write_bytes(content)
+
     def rows(self, *columns, suffix=""):
         return rows(read_table(self.spark, self.table + suffix), *columns)
 
@@ -75,6 +90,43 @@ def test_delay_holds_minutes_open_and_rejects_are_set_aside(topic):
     assert topic.rows("value", "reason", suffix="_rejects") == [("junk", "not_json_object")]
 
 
+def test_rows_of_the_batch_job_and_of_an_earlier_deployment_stay(topic, spark, tmp_path):
+    files.report_minute_traffic_in_sql(spark, text_file(tmp_path, [line(-60), "bad line"]), topic.table)
+    topic.deliver(traffic.count_minutes, [*at(0, 60), message(1, 0, value="bad message")], **NO_DELAY)
+    topic.checkpoint = tmp_path / "redeployed"
+    topic.deliver(traffic.count_minutes, [], **NO_DELAY)
+    topic.forget_last_commit()
+    topic.deliver(traffic.count_minutes, [], **NO_DELAY)
+    assert topic.rows() == bag([(1, instant(-60)), (1, instant(0)), (1, instant(0))])
+    assert topic.rows("value", "message_id", suffix="_rejects") == [("bad line", None), *[("bad message", 1)] * 2]
+
+
+def test_one_query_alone_checks_the_messages(topic, capsys):
+    add_file(topic.inbox, at(0, 60), "log_messages")
+    job = topic.start(traffic.count_minutes)
+    job.wait()
+    sources = [query.lastProgress.sources[0].description for query in job.queries]
+    assert [str(topic.inbox) in source for source in sources] == [True, False, False]
+    for query in job.queries:
+        query.explain()
+    assert capsys.readouterr().out.count('"user_agent": *') == 1
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_the_standing_users(topic, spark, tmp_path):
+    standing = text_file(tmp_path, [line(user_id=f"u{number}") for number in range(500)])
+    files.report_user_traffic_in_sql(spark, standing, topic.table, f"{topic.table}_parsed")
+    with topic.unreadable_table():
+        topic.deliver(users.total_user_traffic, at(0))
+    assert len(topic.rows()) == 500 and ("u1", 2, 200, 100, 100) in topic.rows()
+
+
+def test_a_batch_is_not_compared_with_the_messages_of_other_hours(topic):
+    topic.deliver(loading.dedupe_messages, at(0, HOUR - 0.001, 2 * HOUR))
+    with topic.unreadable_table():
+        topic.deliver(loading.dedupe_messages, at(HOUR))
+    assert len(topic.rows()) == 4
+
+
 def test_strict_stream_fails_on_a_rejected_message(topic, spark):
     with pytest.raises(StreamingQueryException, match="Rejected log line"):
         topic.deliver(traffic.count_minutes, at(0, timestamp="junk"), strict=True)
@@ -83,9 +135,9 @@ def test_strict_stream_fails_on_a_rejected_message(topic, spark):
 
 def test_minute_counters_do_not_get_a_state_store_per_shuffle_partition(topic, spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
-        topic.deliver(traffic.count_minutes, at(0, 60), **NO_DELAY)
+        topic.deliver(traffic.count_minutes, at(0, 60), state_partitions=5, **NO_DELAY)
     assert topic.rows() == [(1, instant(0))]
-    assert len(list((topic.checkpoint / topic.table / "state" / "0").glob("[0-9]*"))) == 16
+    assert len(list((topic.checkpoint / topic.table / "state" / "0").glob("[0-9]*"))) == 5
 
 
 def test_job_with_an_interval_keeps_running(topic):
@@ -138,8 +190,15 @@ def test_top_pages_of_an_hour_are_published_once(topic):
 
 def test_caller_sql_appends_closed_windows(topic):
     sql = "SELECT window.end AS until, sum(num_bytes) AS bytes FROM logs GROUP BY window(event_time, '10 seconds')"
-    topic.deliver(traffic.report_sql, at(1, 2, 11), sql=sql, **NO_DELAY)
+    topic.deliver(traffic.report_sql, at(1, 2, 11) + at(3, timestamp="1969-12-31T23:00:00Z"), sql=sql, **NO_DELAY)
     assert topic.rows() == [(instant(10), 200)]
+    assert topic.rows("reason", suffix="_rejects") == [("before_1970",)]
+
+
+def test_caller_sql_without_a_delay_keeps_the_whole_aggregate(topic):
+    for messages in (at(DAY), at(0)):
+        topic.deliver(traffic.report_sql, messages, sql="SELECT count(*) AS views FROM logs", delay=None, strict=True)
+    assert topic.rows() == [(2,)]
 
 
 def test_user_totals_count_no_delivery_twice(topic):
@@ -225,10 +284,13 @@ def test_text_files_are_loaded_once_into_their_days(topic, spark):
     assert topic.rows("value", suffix="_rejects") == [("junk",)]
 
 
-def test_users_can_be_erased_from_a_streamed_table(topic, spark):
-    for user in ("gone", "kept"):
-        text_file(topic.inbox, [line(user_id=user)])
-        loading.load_new_lines(stream_lines(spark, str(topic.inbox)), topic.table, str(topic.checkpoint)).wait()
+def test_a_second_source_adds_to_the_table_and_users_can_be_erased_from_it(topic, spark):
+    for user in ("kept", "gone"):
+        (topic.inbox / user).mkdir()
+        text_file(topic.inbox / user, [line(user_id=user)])
+        lines = stream_lines(spark, str(topic.inbox / user))
+        loading.load_new_lines(lines, topic.table, str(topic.checkpoint / user)).wait()
+    assert topic.rows("user_id") == [("gone",), ("kept",)]
     erase_users(frame(spark, [{"user_id": "gone"}]), topic.table)
     assert topic.rows("user_id") == [("kept",)]
 

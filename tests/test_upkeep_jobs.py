@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hitledger.jobs import files, publishing, repairs, upkeep
 from hitledger.sources import tables
+from hitledger.sources.catalog import Table
 from tests.support import DAY, START, bag, frame, instant, line, record, rows, text_file
 
 
@@ -62,11 +63,11 @@ def test_deliveries_can_extend_the_table_of_the_file_job(spark, tmp_path, table)
     assert rows(spark.table(table)) == [("u1", 2, 200, 100, 100)]
 
 
-def test_backfill_rewrites_only_touched_days_and_only_once(spark, table):
+def test_backfill_rewrites_only_touched_days_and_only_once(spark, tmp_path, table):
     upkeep.build_minute_traffic(frame(spark, [record(0), record(DAY), record(DAY + 60)]), table)
     untouched = files_of(spark, table, START.date())
-    # The first call stands for a run that stopped after one of the delivery's two days.
-    upkeep.backfill_minute_traffic(delivery(spark, line(DAY)), table, "late")
+    with pytest.raises(PySparkException, match="disk failed"):
+        upkeep.backfill_minute_traffic(failing(spark, tmp_path), table, "late")
     for _ in range(2):
         upkeep.backfill_minute_traffic(delivery(spark, line(DAY), line(2 * DAY)), table, "late")
         assert rows(spark.table(table), "minute", "pageviews", "earlier_pageviews") == bag(
@@ -75,14 +76,20 @@ def test_backfill_rewrites_only_touched_days_and_only_once(spark, table):
     assert untouched and files_of(spark, table, START.date()) == untouched
 
 
-def test_expiry_survives_a_stop_and_takes_in_stragglers(spark, table, monkeypatch):
+@pytest.mark.parametrize("commits", [1, 2])
+def test_expiry_survives_a_stop_and_an_erasure_and_takes_in_stragglers(spark, table, monkeypatch, commits):
     summary, keep_from = f"{table}_summary", date(2025, 2, 11)
     logs = [record(0), record(DAY - 0.001), record(0, user_id=None), record(DAY), record(timestamp="junk")]
-    upkeep.append_logs(frame(spark, logs), table)
+    upkeep.append_logs(frame(spark, [*logs, record(0, user_id="gone")]), table)
 
-    with monkeypatch.context() as stopped:
-        stopped.setattr(tables, "drop_days", lambda *_: None)
+    allowed = [Table.commit] * commits
+    with monkeypatch.context() as stopped, pytest.raises(IndexError):
+        stopped.setattr(Table, "commit", lambda *arguments: allowed.pop()(*arguments))
         upkeep.expire_old_logs(spark, table, summary, keep_from)
+    assert tables.read_table(spark, table).count() == (6 if commits == 1 else 2)
+    upkeep.erase_users(frame(spark, [{"user_id": "gone"}]), table)
+    if commits == 2:
+        upkeep.erase_users(frame(spark, [{"user_id": "gone"}]), summary)
     for stragglers in (1, 2):
         upkeep.append_logs(frame(spark, [record(0)]), table)
         for _ in range(2):
@@ -91,7 +98,9 @@ def test_expiry_survives_a_stop_and_takes_in_stragglers(spark, table, monkeypatc
             assert rows(spark.table(table), "event_date") == bag([(keep_from,), (None,)])
 
 
-def test_erasing_users_rewrites_or_drops_only_their_days(spark, table):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000], ids=["salted", "broadcast"])
+def test_erasing_users_rewrites_or_drops_only_their_days(spark, table, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(upkeep, "_MAX_BROADCAST_BYTES", broadcast_bytes)
     theirs = [record(0, user_id="gone"), record(DAY, user_id="gone"), record(user_id="gone", timestamp=None)]
     upkeep.append_logs(frame(spark, [*theirs, record(0, user_id=None), record(2 * DAY, user_id="Gone")]), table)
     untouched = files_of(spark, table, instant(2 * DAY).date())
@@ -101,6 +110,44 @@ def test_erasing_users_rewrites_or_drops_only_their_days(spark, table):
     assert untouched and files_of(spark, table, instant(2 * DAY).date()) == untouched
 
 
+@pytest.mark.parametrize("by_day", [False, True])
+def test_merge_and_erasure_work_on_the_table_that_the_load_wrote(spark, tmp_path, table, by_day):
+    files.load_logs(spark, text_file(tmp_path, [line(0), line(0, user_id="gone"), "junk"]), table, by_day=by_day)
+    upkeep.merge_new_logs(delivery(spark, line(0), line(DAY), "more junk").select("file_name", "value"), table)
+    assert upkeep.erase_users(frame(spark, [{"user_id": "gone"}]), table) == []
+    assert rows(spark.table(table), "timestamp") == bag((record(at)["timestamp"],) for at in (0, DAY))
+    assert rows(spark.table(f"{table}_rejects"), "value") == [("junk",), ("more junk",)]
+
+
+def test_compaction_rewrites_only_untidy_days_and_frees_their_files(spark, table):
+    upkeep.append_logs(frame(spark, [record(0)] * 3 + [record(DAY)] * 13), table)
+    for _ in range(2):
+        upkeep.append_logs(frame(spark, [record(timestamp=None)]), table)
+    before, tidy = rows(spark.table(table)), files_of(spark, table, START.date())
+    assert upkeep.compact_logs(spark, table, file_rows=4) == []
+    assert rows(spark.table(table)) == before and files_of(spark, table, START.date()) == tidy
+
+    sizes = rows(tables.with_file_numbers(Table(spark, table)).groupBy("event_date", "stored_file").count())
+    assert max(size for _, _, size in sizes) <= 4 and (None, 1, 2) in sizes and len(sizes) <= 1 + 7 + 1
+    compacted = sorted(spark.table(table).inputFiles())
+    assert len(list(Path(Table(spark, table).home.removeprefix("file:")).rglob("*.parquet"))) == len(compacted)
+    upkeep.compact_logs(spark, table, file_rows=4)
+    assert sorted(spark.table(table).inputFiles()) == compacted
+
+
+def test_late_sightings_split_stored_periods_once(spark, tmp_path, table):
+    seen = [record(0, ip="a"), record(20, ip="a"), record(DAY, ip="c"), record(0, ip="z", user_id="u2"), record(ip=None)]
+    upkeep.build_address_history(frame(spark, seen), table)
+    with pytest.raises(PySparkException, match="disk failed"):
+        upkeep.update_address_history(failing(spark, tmp_path), table)
+    assert spark.table(table).count() == 3
+    periods = [("a", 0, instant(10)), ("b", 10, instant(20)), ("a", 20, instant(DAY)), ("b", DAY, None)]
+    for _ in range(2):
+        upkeep.update_address_history(delivery(spark, line(10, ip="b"), line(DAY, ip="b")), table)
+        expected = [("u1", ip, instant(start), end) for ip, start, end in periods] + [("u2", "z", START, None)]
+        assert rows(spark.table(table)) == bag(expected)
+
+
 def test_second_replay_appends_nothing(spark, table):
     lines = delivery(spark, line(), line(num_bytes="12"), line(num_bytes="12"), "junk")
     for _ in range(2):
@@ -121,6 +168,9 @@ def test_export_replaces_the_earlier_one_and_does_not_hold_the_salt(spark, tmp_p
     salt, bystander = "pepper-and-salt", text_file(tmp_path, ["not part of the export"])
     for count in (3, 1):
         export = publishing.export_masked_logs(frame(spark, [record()] * count), str(tmp_path), salt)
+    with pytest.raises(PySparkException, match="disk failed"):
+        broken = frame(spark, [record()]).withColumn("num_bytes", F.raise_error("disk failed").cast("long"))
+        publishing.export_masked_logs(broken, str(tmp_path), salt)
     assert spark.read.parquet(export).count() == 1
     assert not any(salt.encode() in path.read_bytes() for path in Path(export).iterdir())
     assert Path(bystander).exists()
