@@ -5,7 +5,6 @@ Progress is stored in the shared folder, so plans stay short and a lost executor
 
 import itertools
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -14,15 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitledger.session import session_settings
-from hitledger.sources.scratch import cached, materialize, new_folder
+from hitledger.session import shuffle_partitions
+from hitledger.sources.scratch import cached, materialize, materialize_counted, new_folder
 
 _HUB = -1
 _HOPS_PER_SHARD = 100_000
-_HOPS_PER_TASK = 5_000_000
 _STEPS_PER_CHECK = 8
 _LEVELS_PER_PRUNING = 8
-_MAX_TAIL_EDGES = 500_000
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
@@ -138,70 +135,38 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     are partitioned once and only scores move. The walk stops when the scores, which add up to 1,
     are estimated from their rate of change to be within `tolerance` of their limit in total.
     """
-    spark = edges.sparkSession
     edges = materialize(edges)
-    nodes = materialize(
+    nodes, node_count = materialize_counted(
         edges.selectExpr("stack(2, source, double(weight), target, NULL) AS (node, weight)")
         .groupBy("node")
         .agg(F.sum("weight").alias("out"), F.expr(f"count(weight) div {_HOPS_PER_SHARD} + 1 AS shards"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    edge_count, node_count = edges.count(), nodes.count()
     if not node_count:
         return nodes.selectExpr("node", "out AS score")
 
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(edge_count / _HOPS_PER_SHARD)), math.ceil(edge_count / _HOPS_PER_TASK))
-    # Sizes are known and skew is sharded away, so replanning at every step would only cost time.
-    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
     stored_hops = materialize(_walk_hops(edges, nodes, node_count, damping))
-    with session_settings(spark, fixed_plan), cached(stored_hops.repartition("source", "shard")) as hops:
+    with cached(stored_hops.repartition(shuffle_partitions(edges.sparkSession), "source", "shard")) as hops:
         scores = _walk_until_settled(hops, damping, tolerance)
     total = scores.where(F.col("target") != _HUB).select(F.sum("score")).scalar()
     return nodes.join(scores, F.col("id") == F.col("target")).select("node", (F.col("score") / total).alias("score"))
 
 
-def _tail_distances(edges: DataFrame, level: DataFrame, depth: int) -> DataFrame:
-    """The rest of the search beyond `level`, in one task, for at most `_MAX_TAIL_EDGES` edges to unreached nodes."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        targets, frontier, depths = defaultdict(list), set(), {}
-        for batch in batches:
-            node_type = batch["target"].type
-            for edge in batch.to_pylist():
-                targets[edge["source"]].append(edge["target"])
-                if edge["from_level"]:
-                    frontier.add(edge["source"])
-        deeper = itertools.count(depth + 1)
-        while frontier := {target for node in frontier for target in targets[node] if target not in depths}:
-            depths.update(dict.fromkeys(frontier, next(deeper)))
-        if depths:
-            yield pa.record_batch({"node": pa.array(depths, node_type), "depth": pa.array(depths.values(), pa.int32())})
-
-    marked = edges.join(level, F.col("source") == F.col("node"), "left")
-    gathered = marked.selectExpr("source", "target", "node IS NOT NULL AS from_level").repartition(1)
-    return gathered.mapInArrow(search, level.schema)
-
-
 def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
     """`node` and `depth`, the fewest directed edges from a `node` of `start`, for all reachable nodes.
 
     A breadth-first search with no limit on depth; `edges` is read once per level, so store it first.
-    Every few levels, the edges to reached nodes are dropped. What remains of a site is then mostly
-    thin chains, such as paged lists. Once they are counted to be few, a single step follows them to
-    their ends, instead of one step per link.
+    Every few levels, the edges to reached nodes are dropped, so a long tail costs little per step.
     """
     spark = edges.sparkSession
     folder = new_folder(spark, "levels")
     frontier = start.select("node").distinct()
     for depth in itertools.count():
-        level = materialize(frontier.withColumn("depth", F.lit(depth)), f"{folder}/{depth}")
+        level, size = materialize_counted(frontier.withColumn("depth", F.lit(depth)), f"{folder}/{depth}")
         reached = spark.read.schema(level.schema).parquet(folder, recursiveFileLookup=True)
-        if level.isEmpty():
+        if not size:
             return reached
         if (depth + 1) % _LEVELS_PER_PRUNING == 0:
             edges = materialize(edges.join(reached, F.col("target") == F.col("node"), "anti"))
-            if edges.count() <= _MAX_TAIL_EDGES:
-                return reached.union(_tail_distances(edges, level, depth))
         following = edges.join(level, F.col("source") == F.col("node"), "semi").selectExpr("target AS node")
         frontier = following.distinct().join(reached, "node", "anti")

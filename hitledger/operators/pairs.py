@@ -1,75 +1,82 @@
 """Exact counts of the item pairs that share several baskets.
 
-Listing every pair of every basket lets one crawler's basket cost more than the rest of the data.
-Three measures keep the work near the size of the answer without losing a pair:
+Small baskets simply list their pairs. Doing that for a crawler's baskets would cost more than the rest
+of the data, so each item carries the list of its large baskets instead, smallest first:
 
 * An item that is in too few baskets to reach the threshold is dropped before any pairing.
-* Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): a pair that shares `n` baskets shares
-  one that is not among the `n - 1` largest of either item. Those are therefore held back, never
-  expanded, and only probed for the pairs that the other baskets propose.
-* What is left of a large basket is cut into blocks, and pairs of blocks go to different tasks.
+* A pair that small baskets propose gets the size of the intersection of its two lists added.
+* Pairs that reach the threshold on large baskets alone are found in tiles. Sixty-four baskets form
+  a lane, in which an item is a bit mask, so each pair is tested once for all of them. It leaves its
+  task only if it is part of the answer, and only from the lane of its first shared basket.
+* Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): the first of `n` shared baskets is not
+  among the `n - 1` largest of either item, so those alone never bring an item into a lane.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitledger.operators.windows import scattered, top_rows
-from hitledger.session import shuffle_partitions
+from hitledger.operators.windows import scattered
 from hitledger.sources.scratch import materialize
 
-_TILES_PER_TASK = 8
-
-
-def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """For each basket and pair of its blocks, `low` and `high`, the items of those blocks as `sides`."""
-    # Baskets of similar size are cut alike, so a pair lies in the same tile of each, and one task adds it up.
-    block_count = F.expr(f"shiftleft(1L, int(greatest(ceil(log2(basket_size / {block_size})), 0)))")
-    # Baskets with too few tiles to keep all tasks busy are dealt into lanes as well.
-    lanes = _TILES_PER_TASK * shuffle_partitions(members.sparkSession)
-    sides = (
-        members.withColumn("blocks", block_count)
-        .groupBy("basket", "blocks", F.expr("pmod(xxhash64(item), blocks) AS block"))
-        .agg(F.collect_list("item").alias("items"))
-        .selectExpr("*", "explode(sequence(0L, blocks - 1)) AS other")
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .withColumn("lane", F.expr(f"pmod(xxhash64(basket), ceil({lanes} / blocks / blocks))"))
-    )
-    tile = ["blocks", "low", "high", "lane"]
-    return scattered(sides, *tile).groupBy(*tile, "basket").agg(F.collect_list("items").alias("sides"))
-
-
-def _proposed_pairs(members: DataFrame, block_size: int) -> DataFrame:
-    """`a` < `b` and the number of `baskets` in `members` that hold both."""
-    return (
-        _tiles(members, block_size)
-        .selectExpr("low = high AS diagonal", "sides", "explode(sides[0]) AS x")
-        .selectExpr("diagonal", "x", "explode(get(sides, IF(diagonal, 0, 1))) AS y")
-        .where("NOT diagonal OR x < y")
-        .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .agg(F.count("*").alias("baskets"))
-    )
+_BASKETS_PER_LANE = 64
+_TILE_SIDE_IN_BLOCKS = 4
 
 
 def _numbered_keys(members: DataFrame, key: str, size: str, min_size: int) -> DataFrame:
-    """Each value of `key` with at least `min_size` rows, their count as `size`, and a cheaper `<key>_id`."""
+    """Each value of `key` with at least `min_size` rows, their count as `size`, and a `<key>_id` that rises with it."""
     counts = members.groupBy(key).agg(F.count("*").alias(size)).where(F.col(size) >= min_size)
-    return materialize(counts.withColumn(f"{key}_id", F.monotonically_increasing_id()))
+    return materialize(counts.orderBy(size, key).withColumn(f"{key}_id", F.monotonically_increasing_id()))
 
 
-def _with_held_baskets(proposed: DataFrame, held: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
-    """The proposed pairs that reach `min_baskets` once the baskets held back from either item are counted."""
-    for side in ("a", "b"):
-        proposed = proposed.join(held.selectExpr(f"item AS {side}", f"held AS {side}_held"), side, "left")
-        proposed = proposed.withColumn(f"{side}_held", F.coalesce(f"{side}_held", F.array()))
-    # Each item is known to be in its own held baskets; only its partner has to be looked up there.
-    return (
-        proposed.where(f"baskets + size(a_held) + size(b_held) >= {min_baskets}")
-        .selectExpr("*", "explode_outer(array_union(a_held, b_held)) AS basket")
-        .withColumn("item", F.expr("IF(array_contains(a_held, basket), b, a)"))
-        .join(large.selectExpr("basket", "item", "true AS found"), ["basket", "item"], "left")
+def _pairs_of_small_baskets(members: DataFrame, lists: DataFrame, min_baskets: int) -> DataFrame:
+    """`a` < `b` and their `baskets`, for the frequent pairs that share a small basket."""
+    pairs = (
+        scattered(members, "basket")
+        .groupBy("basket")
+        .agg(F.collect_list("item").alias("items"))
+        .selectExpr("items", "explode(items) AS a")
+        .selectExpr("a", "explode(items) AS b")
+        .where("a < b")
         .groupBy("a", "b")
-        .agg((F.max("baskets") + F.count("found")).alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
+        .count()
+    )
+    for side in "ab":
+        pairs = pairs.join(lists.toDF(side, f"{side}_large"), side, "left")
+    totals = pairs.selectExpr("a", "b", "count + zeroifnull(array_size(array_intersect(a_large, b_large))) AS baskets")
+    return totals.where(F.col("baskets") >= min_baskets)
+
+
+def pairs_of_large_baskets(lists: DataFrame, min_baskets: int, tile_side: int) -> DataFrame:
+    """`a` < `b` and their `baskets`, from each `item`'s sorted list of `large` baskets. No pair is shuffled."""
+    masks = (
+        lists.selectExpr("item", "size(large) AS baskets", "posexplode(large) AS (place, basket)")
+        .withColumn("bit", F.expr(f"shiftleft(1L, int(basket % {_BASKETS_PER_LANE}))"))
+        .groupBy("item", F.expr(f"basket div {_BASKETS_PER_LANE} AS lane"))
+        .agg(F.expr("bit_or(bit) AS mask"), F.expr(f"bit_or(IF(place + {min_baskets} <= baskets, bit, 0)) AS prefix"))
+        .where("prefix != 0")
+    )
+    lanes = masks.groupBy("lane").agg(F.ceil(F.count("*") / tile_side).alias("blocks"))
+    sides = (
+        masks.join(lists, "item")
+        .join(lanes, "lane")
+        .groupBy("lane", "blocks", F.expr("pmod(xxhash64(item), blocks) AS block"))
+        .agg(F.collect_list(F.struct("item", "mask", "prefix", "large")).alias("items"))
+        .selectExpr("*", "explode(sequence(0L, blocks - 1)) AS other")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+    tile = ["lane", "low", "high"]
+    outside = "least(size(x.large) - bit_count(x.mask), size(y.large) - bit_count(y.mask))"
+    may_suffice = f"bit_count(x.mask & y.mask) + {outside} >= {min_baskets}"
+    return (
+        scattered(sides, *tile)
+        .groupBy(*tile)
+        .agg(F.collect_list("items").alias("sides"))
+        .selectExpr("lane", "low = high AS diagonal", "sides", "explode(sides[0]) AS x")
+        .selectExpr("lane", "diagonal", "x", "explode(get(sides, IF(diagonal, 0, 1))) AS y")
+        .where(f"(x.prefix & y.prefix) != 0 AND (NOT diagonal OR x.item < y.item) AND {may_suffice}")
+        .withColumn("shared", F.array_intersect("x.large", "y.large"))
+        .where(f"size(shared) >= {min_baskets} AND get(shared, 0) div {_BASKETS_PER_LANE} = lane")
+        .selectExpr("least(x.item, y.item) AS a", "greatest(x.item, y.item) AS b", "bigint(size(shared)) AS baskets")
     )
 
 
@@ -77,7 +84,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 256)
     """Pairs of items that share at least `min_baskets` baskets, given distinct rows of `basket` and `item`.
 
     Returns `a` < `b`, the `baskets` that hold both, and `a_baskets` and `b_baskets`, which hold each.
-    `members` is read more than once, so store it first if it is costly.
+    A basket of over `block_size` items is large. `members` is read more than once, so store it first
+    if it is costly.
     """
     items = _numbered_keys(members, "item", "item_baskets", min_baskets)
     baskets = _numbered_keys(members, "basket", "basket_size", 2)
@@ -85,13 +93,13 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 256)
     sized = materialize(joined.selectExpr("basket_id AS basket", "basket_size", "item_id AS item"))
 
     is_large = F.col("basket_size") > block_size
-    large = sized.where(is_large)
-    largest = top_rows(large, min_baskets - 1, keys=["item"], order=[F.desc("basket_size"), "basket"])
-    held = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("held")))
-    not_held = large.join(held.selectExpr("item", "explode(held) AS basket"), ["item", "basket"], "anti")
-
-    proposed = _proposed_pairs(sized.where(~is_large).unionByName(not_held), block_size)
-    pairs = _with_held_baskets(proposed, held, large, min_baskets)
+    lists = materialize(sized.where(is_large).groupBy("item").agg(F.expr("sort_array(collect_list(basket)) AS large")))
+    pairs = (
+        _pairs_of_small_baskets(sized.where(~is_large), lists, min_baskets)
+        .union(pairs_of_large_baskets(lists, min_baskets, _TILE_SIDE_IN_BLOCKS * block_size))
+        .groupBy("a", "b")
+        .agg(F.max("baskets").alias("baskets"))
+    )
     for side, name in (("a", "x"), ("b", "y")):
         pairs = pairs.join(items.selectExpr(f"item_id AS {side}", f"struct(item, item_baskets) AS {name}"), side)
     return pairs.selectExpr("baskets", "least(x, y) AS low", "greatest(x, y) AS high").selectExpr(

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hitledger.operators import graphs
-from hitledger.operators.pairs import frequent_pairs
+from hitledger.operators.pairs import frequent_pairs, pairs_of_large_baskets
 from hitledger.plans import pages
 from hitledger.session import session_settings
 from tests.support import bag, rows, run_duckdb
@@ -58,26 +58,18 @@ def test_page_rank_matches_the_solved_system(spark, request, dataset):
     assert dict(rows(pages.page_rank(spark, data_dir))) == pytest.approx(expected, rel=1e-8)
 
 
-@pytest.mark.parametrize("tail_edges", [0, 10])
-def test_distances_follow_direction_and_have_no_depth_limit(spark, tail_edges, monkeypatch):
-    monkeypatch.setattr(graphs, "_MAX_TAIL_EDGES", tail_edges)
-    edges = [(n, n + 1) for n in range(25)] + [(0, 3), (20, 1), (99, 0)]
+def test_distances_follow_direction_and_have_no_depth_limit(spark):
+    edges = [(n, n + 1) for n in range(36)] + [(0, 3), (20, 1), (99, 0)]
     reached = graphs.hop_distances(
         spark.createDataFrame(edges, "source long, target long"), spark.createDataFrame([(0,)], "node long")
     )
-    assert dict(rows(reached)) == {0: 0, 1: 1, 2: 2} | {n: n - 2 for n in range(3, 26)}
+    assert dict(rows(reached)) == {0: 0, 1: 1, 2: 2} | {n: n - 2 for n in range(3, 37)}
 
 
-def test_a_very_long_chain_does_not_take_a_step_per_link(spark):
-    edges = spark.range(20_000).selectExpr("id AS source", "explode(array(id + 1, id div 2)) AS target")
-    reached = graphs.hop_distances(edges, spark.range(1).toDF("node"))
-    assert dict(rows(reached)) == {n: n for n in range(20_001)}
-
-
-@pytest.mark.parametrize("min_baskets", [1, 3])
+@pytest.mark.parametrize("min_baskets", [1, 3, 9])
 def test_pairs_are_exact_when_baskets_are_held_back_and_cut_up(spark, min_baskets):
     pick = random.Random(min_baskets)
-    baskets = [sorted(pick.sample(range(60), pick.choice([1, 2, 3, 4, 9, 9, 30]))) for _ in range(40)]
+    baskets = [sorted(pick.sample(range(60), pick.choice([1, 2, 3, 4, 9, 9, 30]))) for _ in range(200)]
     baskets.append(list(range(70)))
     holders = Counter(itertools.chain(*baskets))
     shared = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
@@ -94,3 +86,11 @@ def test_two_huge_baskets_are_never_expanded(spark):
     items = spark.range(100_000).withColumnRenamed("id", "item")
     members = items.selectExpr("explode(array(-1, -2, item div 2)) AS basket", "item")
     assert rows(frequent_pairs(members, 3).groupBy("baskets").count()) == [(3, 50_000)]
+
+
+def test_a_crawlers_daily_baskets_yield_just_the_pairs_of_the_answer(spark):
+    holds = np.random.default_rng(0).random((3000, 28)) < 0.13
+    lists = [(item, np.flatnonzero(baskets).tolist()) for item, baskets in enumerate(holds)]
+    emitted = pairs_of_large_baskets(spark.createDataFrame(lists, "item long, large array<long>"), 3, tile_side=1024)
+    shared = np.triu(holds.astype(float) @ holds.T, 1)
+    assert rows(emitted.selectExpr("count(*)", "sum(baskets)")) == [((shared >= 3).sum(), shared[shared >= 3].sum())]
