@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hitledger.functions.times import DAY_MS, HOUR_MS, period_start, utc_date, week_start
 from hitledger.operators.derived import timed, user_requests, with_path
 
+_SKETCH_LOTS = 256
+
 
 def hourly_user_sketches(logs: DataFrame, precision: int = 14) -> DataFrame:
     """Per UTC hour, the page views of known users and a HyperLogLog `sketch` of those users.
@@ -60,7 +62,8 @@ def heavy_hitters(logs: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The addresses, users and paths that take `min_share` of the requests, by a frequent-items sketch.
 
     Counts err by less than a twentieth of `min_share`. Every item at or above the share is
-    reported, and none below 85% of it.
+    reported, and none below 85% of it. The tasks' sketches are merged in lots first, so that no task
+    has to take in one from every split of the input.
     """
     threshold = 0.9 * min_share
     most_items = math.ceil(1 / threshold)
@@ -69,8 +72,11 @@ def heavy_hitters(logs: DataFrame, min_share: float = 0.005) -> DataFrame:
         with_path(logs)
         .selectExpr("stack(3, 'ip', ip, 'user_id', user_id, 'path', path) AS (dimension, item)")
         .where("item IS NOT NULL")
+        .groupBy("dimension", (F.spark_partition_id() % _SKETCH_LOTS).alias("lot"))
+        .agg(F.expr("count(*) AS total"), F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"))
         .groupBy("dimension")
-        .agg(F.expr("count(*) AS total"), F.expr(f"approx_top_k(item, {most_items}, {tracked}) AS top"))
+        .agg(F.expr("sum(total) AS total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {most_items})"))
         .selectExpr("dimension", "total", "inline(top) AS (item, approx_requests)")
         .where(F.col("approx_requests") >= F.col("total") * threshold)
         .drop("total")
