@@ -5,6 +5,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The file endings of what pages embed: styles, scripts, images and fonts.
+_ASSET_ENDINGS = ("css", "js", "map", "gif", "ico", "jpeg", "jpg", "png", "svg", "webp", "ttf", "woff", "woff2")
+
 
 def request_target(request: Column) -> Column:
     """The middle of `METHOD target PROTOCOL`; null unless there are exactly three non-empty pieces."""
@@ -17,6 +20,11 @@ def request_path(request: Column) -> Column:
     return F.substring_index(request_target(request), "?", 1)
 
 
+def is_asset(path: Column) -> Column:
+    """Whether a path names something that a page embeds, and that therefore holds no links of its own."""
+    return path.rlike(rf"(?i)\.({'|'.join(_ASSET_ENDINGS)})\z")
+
+
 def text_after(text: Column, separator: str) -> Column:
     """What follows the first `separator`; empty if there is none."""
     return F.substr(text, F.length(F.substring_index(text, separator, 1)) + len(separator) + 1)

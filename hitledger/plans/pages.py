@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitledger.plans.dataset import access_logs
 from hitledger.plans.sql_terms import REQUESTS
-from hitledger.reports import navigation, pages
+from hitledger.reports import campaigns, navigation, pages
 
 PURCHASE_STEPS = ("/cart", "/checkout", "/thanks")
 
@@ -64,15 +64,20 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BROKEN_LINKS_SQL = f"""
-    WITH {REQUESTS}, steps AS (
-        SELECT *, lag(path) OVER own AS from_path
-        FROM (SELECT DISTINCT user_id, ms, event_time, path, (http_response = 404) IS TRUE AS missing FROM views)
-        WINDOW own AS (PARTITION BY user_id ORDER BY ms, path, missing)
-        QUALIFY missing AND NOT lag(missing) OVER own AND ms - lag(ms) OVER own <= 1800000
+    WITH {REQUESTS}, pages AS (
+        SELECT user_id, ms, max(path) AS from_path FROM views
+        WHERE http_response BETWEEN 200 AND 399
+            AND NOT regexp_matches(path, '(?i)[.](css|js|map|gif|ico|jpe?g|png|svg|webp|ttf|woff2?)$')
+        GROUP BY ALL
+    ), misses AS (
+        SELECT DISTINCT user_id, ms, event_time, path
+        FROM views ANTI JOIN (FROM requests WHERE http_response BETWEEN 200 AND 399) USING (path)
+        WHERE http_response = 404
     )
-    SELECT from_path, path AS missing_path, count(*) AS moves, count(DISTINCT user_id) AS users,
+    SELECT from_path, path AS missing_path, count(*) AS moves, count(DISTINCT m.user_id) AS users,
         max(event_time) AS last_seen
-    FROM steps WHERE from_path != path GROUP BY ALL
+    FROM misses m ASOF JOIN pages p ON m.user_id = p.user_id AND m.ms > p.ms
+    WHERE m.ms - p.ms <= 1800000 GROUP BY ALL
 """
 
 
@@ -130,3 +135,31 @@ CLICK_DEPTH_SQL = f"""
     )
     SELECT path, depth FROM (SELECT DISTINCT path FROM views) LEFT JOIN reached USING (path)
 """
+
+
+def frequent_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of pages, of any length, that many visits pass through, found without naming a funnel."""
+    return navigation.frequent_journeys(access_logs(spark, data_dir))
+
+
+def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases credited to the campaigns of the week before: by first touch, by last touch and in equal shares."""
+    return campaigns.campaign_attribution(access_logs(spark, data_dir), goal=PURCHASE_STEPS[-1])
+
+
+CAMPAIGN_CREDITS_SQL = f"""
+    WITH {REQUESTS}, touches AS (
+        SELECT DISTINCT user_id, ms,
+            regexp_extract(split_part(http_request, ' ', 2), '(?s)^[^?]*[?](?:[^&]*&)*?ref=([^&]*)', 1) AS campaign
+        FROM views WHERE campaign != ''
+    ), purchases AS (
+        SELECT DISTINCT user_id, ms FROM views WHERE path = '/thanks' AND http_response BETWEEN 200 AND 399
+    ), paired AS (
+        SELECT campaign, count(*) OVER (PARTITION BY p.user_id, p.ms) AS touches,
+            row_number() OVER (PARTITION BY p.user_id, p.ms ORDER BY t.ms, campaign) AS place
+        FROM purchases p LEFT JOIN touches t ON p.user_id = t.user_id AND t.ms BETWEEN p.ms - 604800000 AND p.ms
+    )
+    SELECT campaign, count(*) FILTER (place = 1) AS first_touch, count(*) FILTER (place = touches) AS last_touch,
+        sum(1 / touches) AS shared_credit
+    FROM paired GROUP BY campaign
+"""

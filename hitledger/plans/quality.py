@@ -95,12 +95,10 @@ def republished_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.republished_messages(log_messages(spark, data_dir))
 
 
-REPUBLISHED_MESSAGES_SQL = f"""
-    WITH {MESSAGES}
+REPUBLISHED_MESSAGES_SQL = """
     SELECT message_id, first(message_id) OVER same AS original_id,
         (published - first(published) OVER same) / 1e6 AS seconds_later
-    FROM (SELECT DISTINCT message_id, epoch_us(publish_time) AS published, value
-          FROM messages WHERE is_lenient AND ms IS NOT NULL)
+    FROM (SELECT DISTINCT message_id, epoch_us(publish_time) AS published, value FROM log_messages)
     WINDOW same AS (PARTITION BY value ORDER BY published, message_id) QUALIFY original_id != message_id
 """
 
@@ -131,10 +129,13 @@ def sender_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 CLOCK_SKEW_SQL = f"""
     WITH {MESSAGES}
     SELECT attributes['server'] AS server, {utc("publish_time")}::DATE AS publish_date, count(*) AS deliveries,
-        count(*) - count(stamp) AS unstamped,
+        count(*) - count(stamp) AS unstamped, count(stamp) - count(skew) AS outliers,
         count(*) FILTER (date_trunc('minute', stamp) != date_trunc('minute', event_time)) AS in_other_minute,
-        min(skew) AS min_skew_ms, avg(skew) AS mean_skew_ms, max(skew) AS max_skew_ms
-    FROM (SELECT *, {ATTRIBUTE_TIME} AS stamp, epoch_ms(stamp) - ms AS skew FROM messages)
+        list(skew ORDER BY skew NULLS LAST)[(count(skew) * 5 + 99) // 100] AS p05_skew_ms,
+        list(skew ORDER BY skew NULLS LAST)[(count(skew) + 1) // 2] AS median_skew_ms,
+        list(skew ORDER BY skew NULLS LAST)[(count(skew) * 95 + 99) // 100] AS p95_skew_ms
+    FROM (SELECT *, {ATTRIBUTE_TIME} AS stamp, epoch_ms(stamp) - ms AS ahead,
+              CASE WHEN abs(ahead) <= 3600000 THEN ahead END AS skew FROM messages)
     WHERE is_lenient AND ms IS NOT NULL GROUP BY ALL
 """
 

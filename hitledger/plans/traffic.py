@@ -90,8 +90,13 @@ ERROR_INCIDENTS_SQL = f"""
     ), numbered AS (
         SELECT *, count(*) FILTER (step > 6) OVER (ORDER BY minute) AS incident_no
         FROM (SELECT *, date_diff('minute', lag(minute) OVER (ORDER BY minute), minute) AS step FROM failing)
+    ), spans AS (
+        SELECT min(minute) AS incident_start, max(minute) + INTERVAL 1 MINUTE AS incident_end
+        FROM numbered GROUP BY incident_no
     )
-    SELECT min(minute) AS incident_start, max(minute) + INTERVAL 1 MINUTE AS incident_end, count(*) AS requests,
-        count(*) FILTER (failed) AS server_errors, count(DISTINCT user_id) FILTER (failed) AS users_affected
-    FROM numbered GROUP BY incident_no HAVING server_errors >= 3
+    SELECT incident_start, incident_end, count(*) AS requests,
+        count(*) FILTER (http_response // 100 = 5) AS server_errors,
+        count(DISTINCT user_id) FILTER (http_response // 100 = 5) AS users_affected
+    FROM spans JOIN timed ON event_time >= incident_start AND event_time < incident_end
+    GROUP BY ALL HAVING server_errors >= 3
 """

@@ -65,12 +65,11 @@ def resent_files(lines: DataFrame) -> DataFrame:
 
 
 def republished_messages(messages: DataFrame) -> DataFrame:
-    """Messages whose readable payload had been published before under another id, and that original.
+    """Messages whose payload, readable or not, had been published before under another id, and that original.
 
     Dropping redeliveries by id does not catch these, so they are counted twice.
     """
-    readable = check_timed_lines(messages).where("reason IS NULL")
-    payloads = materialize(readable.selectExpr("message_id", "publish_time", "unhex(sha2(value, 256)) AS digest"))
+    payloads = materialize(messages.selectExpr("message_id", "publish_time", "unhex(sha2(value, 256)) AS digest"))
     earliest = (F.min, F.struct("publish_time", "message_id"))
     return (
         with_group_totals(payloads.distinct(), keys=["digest"], salt_from=["message_id"], first=earliest)
@@ -99,22 +98,34 @@ def day_completeness(lines: DataFrame) -> DataFrame:
     )
 
 
-def sender_clock_skew(messages: DataFrame) -> DataFrame:
+def sender_clock_skew(messages: DataFrame, outlier_minutes: int = 60) -> DataFrame:
     """Per server and UTC day of publishing, how far the `timestamp` attribute is ahead of the payload's time.
 
     A stream that closes minutes by the attribute loses messages when a server stamps them too late.
+    Stamps that are off by over `outlier_minutes`, as after a clock reset, are only counted. The
+    percentiles of the others are exact, and read off a histogram whose size that limit bounds.
     """
     stamped = accepted(check_timed_lines(messages)).withColumn("stamp", attribute_time(F.col("attributes")))
     other_minute = period_number("stamp", MINUTE_MS) != period_number("event_time", MINUTE_MS)
     skew = F.unix_millis("stamp") - F.unix_millis("event_time")
-    server = F.col("attributes")["server"].alias("server")
-    return stamped.groupBy(server, utc_date("publish_time").alias("publish_date")).agg(
-        F.count("*").alias("deliveries"),
-        F.count_if(F.col("stamp").isNull()).alias("unstamped"),
-        F.count_if(other_minute).alias("in_other_minute"),
-        F.min(skew).alias("min_skew_ms"),
-        F.avg(skew).alias("mean_skew_ms"),
-        F.max(skew).alias("max_skew_ms"),
+    wild = F.abs(skew) > outlier_minutes * MINUTE_MS
+    counts = {"deliveries": F.lit(True), "unstamped": skew.isNull(), "outliers": wild, "in_other_minute": other_minute}
+    histogram = stamped.groupBy(
+        F.col("attributes")["server"].alias("server"),
+        utc_date("publish_time").alias("publish_date"),
+        F.when(~wild, skew).alias("skew"),
+    ).agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+
+    sender = Window.partitionBy("server", "publish_date")
+    measured = F.sum(F.when(F.col("skew").isNotNull(), F.col("deliveries")))
+    percentiles = [
+        F.expr(f"min(skew) FILTER (WHERE so_far * 100 >= overall * {percent}) AS {name}_skew_ms")
+        for name, percent in (("p05", 5), ("median", 50), ("p95", 95))
+    ]
+    return (
+        histogram.withColumns({"so_far": measured.over(sender.orderBy("skew")), "overall": measured.over(sender)})
+        .groupBy("server", "publish_date")
+        .agg(*(F.sum(name).alias(name) for name in counts), *percentiles)
     )
 
 

@@ -11,18 +11,22 @@ from hitledger.sources.scratch import materialize
 
 
 def _with_incident(failing: DataFrame, max_lull: int) -> DataFrame:
-    """Add `first_minute`, the `minute_no` with which each failing minute's incident began."""
+    """Every `minute_no` of an incident, its lulls included, with the `first_minute` of that incident."""
     in_order = {"keys": [], "position": "minute_no", "chunk_width": MINUTES_PER_DAY}
     opening = F.expr(f"IF(minute_no - minute_no_so_far - 1 <= {max_lull}, NULL, minute_no)")
     marked = running_max(failing, "minute_no", strictly_before=True, **in_order).withColumn("opening", opening)
-    return running_max(marked, "opening", **in_order).selectExpr("minute_no", "opening_so_far AS first_minute")
+    return running_max(marked, "opening", **in_order).selectExpr(
+        "explode(sequence(coalesce(opening, minute_no_so_far + 1), minute_no)) AS minute_no",
+        "opening_so_far AS first_minute",
+    )
 
 
 def error_incidents(logs: DataFrame, min_rate: float = 0.2, max_lull: int = 5, min_errors: int = 3) -> DataFrame:
     """Spells of failing minutes, with their requests, server errors and the users who met an error.
 
     A minute fails if `min_rate` of its requests are server errors. An incident lasts until more
-    than `max_lull` minutes in a row have not failed, and is reported if it has `min_errors`.
+    than `max_lull` minutes in a row have not failed, and is reported if it has `min_errors`. Its
+    totals cover every minute from its start to its end.
     """
     failed = is_server_error(F.col("http_response"))
     counts = materialize(

@@ -1,15 +1,19 @@
 """How visitors move through the site."""
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitledger.functions.times import MINUTE_MS, period_number, utc_date
+from hitledger.functions.requests import is_asset
+from hitledger.functions.times import HOUR_MS, MINUTE_MS, period_number, utc_date
 from hitledger.operators import graphs
 from hitledger.operators.derived import page_views, user_requests, with_path
 from hitledger.operators.pairs import frequent_pairs
-from hitledger.operators.windows import with_group_totals, with_previous
+from hitledger.operators.sequences import frequent_subsequences
+from hitledger.operators.windows import running_max, with_group_totals, with_previous
 from hitledger.reports.visits import IDLE_MINUTES
 from hitledger.sources.scratch import materialize
 
@@ -47,20 +51,30 @@ def page_transitions(logs: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataF
 
 
 def broken_links(logs: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
-    """The moves from a page that exists to one that does not (404), with the users who made them."""
-    order = ["event_time", "path", "missing"]
-    requests = user_requests(with_path(logs).where("path IS NOT NULL"))
-    views = requests.withColumn("missing", F.col("http_response").eqNullSafe(404)).select("user_id", *order).distinct()
-    return (
-        with_previous(views, keys=["user_id"], order=order)
-        .where(f"missing AND NOT previous.missing AND previous.path != path AND {_same_visit(idle_minutes)}")
-        .groupBy(F.col("previous.path").alias("from_path"), F.col("path").alias("missing_path"))
+    """The moves from a page to a path that does not exist, with the users who made them.
+
+    A path does not exist if it got a 404 and was never served, so a stray 404 proves nothing. The
+    link is taken to be on the last page served to that user before, which is never an image or script.
+    """
+    status = F.col("http_response")
+    requests = user_requests(with_path(logs.where(status.between(200, 399) | (status == 404))).where("path IS NOT NULL"))
+    columns = "user_id", "unix_millis(event_time) AS ms", "path", "http_response = 404 AS not_found"
+    views = materialize(requests.selectExpr(*columns).distinct())
+    paged = views.withColumn("page", F.when(~F.col("not_found") & ~is_asset(F.col("path")), F.struct("ms", "path")))
+    in_order = {"keys": ["user_id"], "position": "ms", "chunk_width": HOUR_MS}
+    links = (
+        running_max(paged, "page", strictly_before=True, wanted="not_found", **in_order)
+        .where(f"ms - page_so_far.ms <= {idle_minutes * MINUTE_MS}")
+        .groupBy(F.col("page_so_far.path").alias("from_path"), F.col("path").alias("missing_path"))
         .agg(
             F.count("*").alias("moves"),
             F.count_distinct("user_id").alias("users"),
-            F.max("event_time").alias("last_seen"),
+            F.timestamp_millis(F.max("ms")).alias("last_seen"),
         )
     )
+    # An outer join, because an anti join would be pushed below the aggregation that tames busy paths.
+    served = with_path(logs.where(status.between(200, 399))).select(F.col("path").alias("served")).distinct()
+    return links.join(served, F.col("missing_path") == F.col("served"), "left").where("served IS NULL").drop("served")
 
 
 def page_rank(logs: DataFrame, damping: float = 0.85, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
@@ -123,3 +137,26 @@ def pages_viewed_together(logs: DataFrame, min_baskets: int = 3) -> DataFrame:
         .withColumn("lift", F.expr("baskets / a_baskets / b_baskets") * all_baskets)
         .selectExpr("a AS path_a", "b AS path_b", "baskets", "lift")
     )
+
+
+def frequent_journeys(
+    logs: DataFrame, min_visits: int = 10, min_share: float = 0.005, idle_minutes: int = IDLE_MINUTES
+) -> DataFrame:
+    """The sequences of two or more paths that `min_visits` and `min_share` of all visits pass through in order.
+
+    Other pages may lie between those of a journey. Reloading a page is no new view of it.
+    """
+    views = with_previous(page_views(logs).distinct(), keys=["user_id"], order=["event_time", "path"])
+    opening = f"IF({_same_visit(idle_minutes)}, NULL, unix_millis(event_time)) AS opening"
+    steps = materialize(
+        views.selectExpr("user_id", "unix_millis(event_time) AS ms", "path", "previous.path AS from_path", opening)
+        .where("opening IS NOT NULL OR path != from_path")
+        .drop("from_path")
+    )
+    visits = steps.where("opening IS NOT NULL").count()
+    events = running_max(steps, "opening", keys=["user_id"], position="ms", chunk_width=HOUR_MS).selectExpr(
+        "concat(opening_so_far, ' ', user_id) AS sequence", "ms AS position", "path AS item"
+    )
+    return frequent_subsequences(events, max(min_visits, math.ceil(visits * Fraction(str(min_share))))).selectExpr(
+        "array_join(pattern, ' ') AS journey", "size(pattern) AS page_count", "sequences AS visits"
+    )

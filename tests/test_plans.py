@@ -19,6 +19,7 @@ STATEMENTS = {
     streams.stream_minute_traffic: streams.CLOSED_MINUTES_SQL,
     streams.stream_minute_traffic_two_clocks: streams.ATTRIBUTE_CLOSED_MINUTES_SQL,
     streams.stream_minute_traffic_restart: streams.RESUMED_MINUTES_SQL,
+    streams.backfill_then_stream: streams.BACKFILLED_AND_STREAMED_MINUTES_SQL,
     streams.stream_minute_traffic_corrected: streams.CORRECTED_MINUTES_SQL,
     streams.stream_sliding_error_alerts: streams.ERROR_ALERTS_SQL,
     streams.stream_top_pages: streams.HOURLY_TOP_PAGES_SQL,
@@ -37,6 +38,8 @@ STATEMENTS = {
     upkeep.minute_traffic_backfill: upkeep.BACKFILLED_MINUTES_SQL,
     upkeep.expire_old_logs: upkeep.EXPIRED_TOTALS_SQL,
     upkeep.erase_labelled_robots: upkeep.LOGS_WITHOUT_ROBOTS_SQL,
+    upkeep.log_table_lifecycle: upkeep.LIFETIME_TRAFFIC_SQL,
+    upkeep.user_address_history: upkeep.ADDRESS_PERIODS_SQL,
     upkeep.dedupe_logs: upkeep.DISTINCT_RECORDS_SQL,
     upkeep.route_logs_by_status: upkeep.ROUTED_LOGS_SQL,
     upkeep.masked_log_export: upkeep.MASKED_LOGS_SQL,
@@ -76,6 +79,7 @@ STATEMENTS = {
     pages.page_funnel: pages.PURCHASE_FUNNEL_SQL,
     pages.pages_viewed_together: pages.PAGE_PAIRS_SQL,
     pages.page_click_depth: pages.CLICK_DEPTH_SQL,
+    pages.campaign_attribution: pages.CAMPAIGN_CREDITS_SQL,
     security.ip_peak_rate: security.PEAK_RATES_SQL,
     security.logins_after_failures: security.LOGINS_AFTER_FAILURES_SQL,
     security.impossible_travel: security.IMPOSSIBLE_TRAVEL_SQL,
