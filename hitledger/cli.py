@@ -1,4 +1,4 @@
-"""Run a log job, report or model from the command line. Tables are those of the Spark session's catalog."""
+"""Run a log job, report or model from the command line. Each command finds the tables that earlier ones wrote."""
 
 import argparse
 import inspect
@@ -14,6 +14,7 @@ from hitledger.jobs import files, publishing, repairs, upkeep
 from hitledger.models import forecast, outliers, robots, segments, suggestions
 from hitledger.reports import (
     audience,
+    campaigns,
     delivery,
     errors,
     estimates,
@@ -26,6 +27,7 @@ from hitledger.reports import (
     visits,
 )
 from hitledger.session import build_session
+from hitledger.sources.catalog import open_storage
 from hitledger.sources.messages import read_message_files, stream_message_files
 from hitledger.sources.tables import read_table
 from hitledger.sources.text import read_lines, read_numbered_lines, stream_lines
@@ -55,7 +57,8 @@ _GROUPS = {
     ),
     "report": _Group(
         "write a report to a table",
-        [audience, delivery, errors, estimates, navigation, pages, quality, records, security, traffic, visits],
+        [audience, campaigns, delivery, errors, estimates, navigation]
+        + [pages, quality, records, security, traffic, visits],
         {"lines": read_numbered_lines, "messages": read_message_files},
     ),
     "model": _Group("write a model's results to a table", [forecast, outliers, robots, segments, suggestions]),
@@ -95,6 +98,7 @@ _PARSING: dict[Any, dict[str, Any]] = {
     float: {"type": float},
     date: {"type": date.fromisoformat},
     datetime: {"type": _instant},
+    datetime | None: {"type": _instant},
     LineForm: {"type": _line_form},
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "+", "type": int},
@@ -118,8 +122,9 @@ def _add_command(commands: argparse.Action, job: Callable, group: _Group) -> Non
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser for `hitledger GROUP JOB ...`."""
+    """The parser for `hitledger [--storage FOLDER] GROUP JOB ...`."""
     parser = argparse.ArgumentParser(prog="hitledger", description=__doc__)
+    parser.add_argument("--storage", help="folder that holds the tables, by default the session's warehouse")
     groups = parser.add_subparsers(required=True, metavar="GROUP")
     for group_name, group in _GROUPS.items():
         commands = groups.add_parser(group_name, help=group.summary).add_subparsers(required=True, metavar="JOB")
@@ -134,6 +139,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the job that they name."""
     given = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(f"hitledger {given.job.__name__}")
+    if given.storage:
+        spark.catalog.setCurrentDatabase(open_storage(spark, given.storage))
     arguments = {}
     for name, parameter in inspect.signature(given.job).parameters.items():
         if parameter.annotation is SparkSession:
@@ -148,4 +155,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif isinstance(result, StreamJob):
         result.wait()
     elif result:
-        print(result)
+        print(*([result] if isinstance(result, str) else result), sep="\n")

@@ -1,8 +1,15 @@
 """The command line, from files to tables and from tables to reports."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from hitledger import cli
+from hitledger.jobs import files
+from hitledger.sources.catalog import open_storage
 from hitledger.sources.tables import read_table
 from tests.support import DAY, START, add_file, instant, line, message, rows, text_file
 
@@ -34,3 +41,15 @@ def test_stream_runs_until_it_has_caught_up(spark, tmp_path, table):
     add_file(tmp_path / "inbox", [message(1, 0), message(2, 60)], "log_messages")
     cli.main(["stream", "count-minutes", f"{tmp_path}/inbox", table, f"{tmp_path}/progress", "--delay", "0 seconds"])
     assert rows(read_table(spark, table)) == [(1, instant(0))]
+
+
+def test_a_second_process_finds_the_tables_in_their_storage_folder(spark, tmp_path):
+    database = open_storage(spark, str(tmp_path / "tables"))
+    files.load_logs(spark, text_file(tmp_path, [line(0), line(0), line(DAY)]), f"{database}.logs", by_day=True)
+    command = [sys.executable, "-m", "hitledger", "--storage", "tables", "upkeep", "expire-old-logs"]
+    environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1])}
+    done = subprocess.run([*command, "logs", "totals", "2025-02-11"], cwd=tmp_path, env=environment, capture_output=True)
+    assert done.returncode == 0, done.stderr.decode()
+    assert done.stdout.decode().strip().endswith("event_date=2025-02-10")
+    assert rows(read_table(spark, f"{database}.logs"), "event_date") == [(instant(DAY).date(),)]
+    assert rows(read_table(spark, f"{database}.totals"), "page_views") == [(2,)]
