@@ -14,12 +14,14 @@ _DISTANCES = 65
 _LEAF_SIZE = 384
 _PROBE_SIZE = 256
 _COMPARISONS_AT_ONCE = 1 << 20
-# A split is worth making if it leaves less than this share of the pairs to compare.
+# A split is worth making if its branches cost less than this share of their parent.
 _WORTHWHILE = 0.95
 
 
-def _best_split(points: np.ndarray, radius: int, random: np.random.Generator) -> tuple[np.uint64, int] | None:
-    """Of a few vantage points, the one, with its limit, that leaves the fewest pairs; None if none helps."""
+def _best_split(
+    points: np.ndarray, radius: int, power: int, random: np.random.Generator
+) -> tuple[np.uint64, int] | None:
+    """The cheapest of a few vantage points and its limit, if any helps. A branch costs its size to a `power`."""
     probe = points[random.integers(len(points), size=_PROBE_SIZE)] if len(points) > _PROBE_SIZE else points
     # A member tells a tight cluster from the rest, while an outsider can cut through one.
     members = points[random.integers(len(points), size=6)]
@@ -27,9 +29,9 @@ def _best_split(points: np.ndarray, radius: int, random: np.random.Generator) ->
     cells = np.bitwise_count(candidates[:, None] ^ probe) + _DISTANCES * np.arange(len(candidates))[:, None]
     counts = np.bincount(cells.ravel(), minlength=_DISTANCES * len(candidates)).reshape(-1, _DISTANCES)
     within = counts.cumsum(axis=1) / len(probe)
-    pairs_left = within[:, radius:] ** 2 + (1 - within[:, : _DISTANCES - radius]) ** 2
-    best, limit = np.unravel_index(pairs_left.argmin(), pairs_left.shape)
-    return (candidates[best], int(limit)) if pairs_left[best, limit] < _WORTHWHILE else None
+    costs = within[:, radius:] ** power + (1 - within[:, : _DISTANCES - radius]) ** power
+    best, limit = np.unravel_index(costs.argmin(), costs.shape)
+    return (candidates[best], int(limit)) if costs[best, limit] < _WORTHWHILE else None
 
 
 def _branches(points: np.ndarray, vantage, limit, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +46,7 @@ def close_pairs(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, n
     while pending:
         members = pending.pop()
         held = points[members]
-        if len(held) > _LEAF_SIZE and (split := _best_split(held, radius, random)):
+        if len(held) > _LEAF_SIZE and (split := _best_split(held, radius, 2, random)):
             pending += [members[branch] for branch in _branches(held, *split, radius)]
             continue
         step = _COMPARISONS_AT_ONCE // (len(held) + 1) + 1
@@ -69,12 +71,16 @@ class ShardTree:
 
     @classmethod
     def fit(cls, sample: np.ndarray, radius: int, leaf_size: int) -> "ShardTree":
-        """Split until a leaf has `leaf_size` points of the sample, which affects balance but no result."""
+        """Split until a leaf has `leaf_size` points of the sample, which affects balance but no result.
+
+        Size counts for more here than the number of pairs alone, so a tight crowd is shared out among
+        tasks even though its branches overlap too much to save comparisons.
+        """
         random = np.random.default_rng(0)
         nodes, pending, size = {}, [(0, sample)], 1
         while pending:
             node, held = pending.pop()
-            split = _best_split(held, radius, random) if len(held) > leaf_size else None
+            split = _best_split(held, radius, 3, random) if len(held) > leaf_size else None
             nodes[node] = (*split, size) if split else (0, 0, -1)
             if split:
                 pending += enumerate((held[branch] for branch in _branches(held, *split, radius)), size)
