@@ -9,7 +9,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,8 @@ class SpanRule:
     """A span is the shortest run that has `sentences` and `min_words`, or has `enough_words` in fewer sentences.
 
     The lower bound keeps a few stock phrases from counting as a passage. The upper one lets a
-    passage of very long sentences count.
+    passage of very long sentences count. Closing sentences that are too few for a span of their
+    own form one together with the last.
     """
 
     sentences: int = 3
@@ -47,13 +48,17 @@ class SpanRule:
         cuts = sorted({first, len(text), *(match.end() for match in _SENTENCE_END.finditer(text, first))})
         words = [text[start:end].split() for start, end in pairwise(cuts)]
         sentences, totals = list(map(" ".join, words)), [0, *accumulate(map(len, words))]
-        for start, total in enumerate(totals):
-            end = max(start + self.sentences, bisect_left(totals, total + self.min_words))
-            end = min(end, bisect_left(totals, total + self.enough_words))
-            if end > len(sentences):
-                return
+        runs = list(takewhile(lambda run: run[1] <= len(sentences), enumerate(self._ends(totals))))
+        if runs and runs[-1][1] < len(sentences):
+            runs.append((runs[-1][0], len(sentences)))
+        for start, end in runs:
             yield xxhash.xxh3_128_digest(" ".join(sentences[start:end]).encode()), cuts[start], cuts[end]
 
+    def _ends(self, words_before: list[int]) -> Iterator[int]:
+        for start, total in enumerate(words_before):
+            end = max(start + self.sentences, bisect_left(words_before, total + self.min_words))
+            yield min(end, bisect_left(words_before, total + self.enough_words))
+
 
 def _hashed_spans(texts: Texts, rule: SpanRule) -> pa.ListArray:
     """The spans of each text with 96 bits of their digest, marked `seen` if the text itself had them before."""
