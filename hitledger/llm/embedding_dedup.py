@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,7 +158,7 @@ def _join_blocks(ordered: DataFrame, pairs: DataFrame, min_cosine: float, epsilo
             np.add.at(rows, left, copies[right])
             np.add.at(rows, right, copies[left])
         result = pa.table({"node": nodes, "root": nodes[forest.roots(np.arange(len(tile)))], "rows": rows})
-        return result.filter(pc.greater(result["rows"], 0))
+        return result.filter(rows > 0)
 
     wanted = pairs.selectExpr("*", "explode(array_distinct(array(a, b))) AS block")
     members = ordered.select(*_GROUP, "block", "node", "copies", "embedding", "point").join(wanted, [*_GROUP, "block"])

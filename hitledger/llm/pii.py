@@ -121,7 +121,8 @@ def train_pii_model(examples: DataFrame, max_rows: int = 5000) -> PiiModel:
     tags = np.zeros(len(tokens.starts), np.int64)
     for start, end, spans in zip(texts.bounds, texts.bounds[1:], labels):
         for span in spans:
-            first, last = np.searchsorted(tokens.starts, np.clip([start + span["start"], start + span["end"]], start, end))
+            inside = np.clip([start + span["start"], start + span["end"]], start, end)
+            first, last = np.searchsorted(tokens.starts, inside)
             tags[first:last] = kinds.index(span["kind"]) + 1
 
     # Numbers and the words inside spans are left to their shapes, so that the model does not learn them by heart.

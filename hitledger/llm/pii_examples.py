@@ -25,7 +25,8 @@ _FORMS = {
 _PHRASES = {
     "name": (
         *("Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Dear {},", "my name is {}", "Name: {}", "signed by {}"),
-        *("Herr {}", "Frau {}", "ich heiße {}", "Monsieur {}", "Madame {}", "je m'appelle {}", "Sra. {}", "me llamo {}"),
+        *("Herr {}", "Frau {}", "ich heiße {}", "Monsieur {}", "Madame {}", "je m'appelle {}"),
+        *("Sra. {}", "me llamo {}"),
     ),
     "address": ("lives at {}", "Address: {}", "ship to {}", "wohnt in {}", "Adresse: {}", "habite au {}", "vive en {}"),
     "telephone": ("call {}", "call me at {}", "Phone: {}", "Tel. {}", "Telefon: {}", "mobile {}", "teléfono {}"),
@@ -77,7 +78,7 @@ def _prose(rng: random.Random, words: int, noisy: bool) -> list[str]:
 
 def _keywords(rng: random.Random) -> str:
     """A heading, menu or stuffed line: runs of words with nothing between them, which are no long names."""
-    distinct = [rng.choice(_COMMON_WORDS) if rng.random() < 0.3 else _word(rng) for _ in range(rng.choice((1, 1, 20)))]
+    distinct = [_word(rng)[: rng.choice((1, 2, 28, 28))] for _ in range(rng.choice((1, 1, 20)))]
     style = rng.choice((str.lower, str.upper, str.title, str.title))
     return style(" ".join(rng.choices(distinct, k=rng.randint(2, 40))))
 

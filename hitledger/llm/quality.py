@@ -100,8 +100,8 @@ def train_quality_model(
     A label with a null, another value or no document is ignored. Of repeated labels, the lowest
     counts, and a repeated document counts once. With nothing to learn from, every score is 0.5.
     """
-    valid = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    drawn = valid.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    valid = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    drawn = valid.groupBy("doc_id").agg(F.min("quality").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     described = map_texts(
         examples, lambda texts: [rows_as_lists(text_statistics(texts))], "statistics array<float>", ["doc_id", "label"]

@@ -126,7 +126,8 @@ CONTAMINATION_SQL = f"""
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Per conversation, read back from its training examples alone: digests of its turns and of the trained text."""
     examples = chat.expand_replies(turns, keep_unanswered=True)
-    lines = F.transform(chat.parse_turns(F.col("text")), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parsed = chat.parse_turns(F.col("text"))
+    lines = F.transform(parsed, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = examples.select(
         "conv_id",
         F.struct("n_turns", chat.trained_text().alias("text")).alias("reply"),
@@ -163,7 +164,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
 
     found = pii.find_pii(read_table(spark, data_dir, "documents"), pii.train_pii_model(starter_examples(spark)))
-    counts = (f"bigint(size(filter(pattern_spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS)
+    counts = (f"bigint(size(filter(pattern_spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS)
     return found.select(
         "doc_id",
         *map(F.expr, counts),
