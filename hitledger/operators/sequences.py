@@ -43,7 +43,9 @@ def frequent_subsequences(events: DataFrame, min_sequences: int) -> DataFrame:
         .agg(F.collect_list(F.struct("item", "last")).alias("reach"))
     )
 
-    matches = stretches.where("after IS NULL").selectExpr("sequence", "array(item) AS pattern", "array_min(positions) AS end")
+    matches = stretches.where("after IS NULL").selectExpr(
+        "sequence", "array(item) AS pattern", "array_min(positions) AS end"
+    )
     found = []
     while True:
         extended = (

@@ -15,8 +15,8 @@ def sightings(timed_logs: DataFrame) -> DataFrame:
 
 def address_periods(seen: DataFrame) -> DataFrame:
     """Each run of a user's `sightings` at one address, valid until the next run starts; the last has no end."""
-    ordered = with_previous(seen, keys=["user_id"], order=["event_time", "ip"])
-    starts = materialize(ordered.where("NOT ip <=> previous.ip").selectExpr("user_id", "ip", "event_time AS valid_from"))
+    changes = with_previous(seen, keys=["user_id"], order=["event_time", "ip"]).where("NOT ip <=> previous.ip")
+    starts = materialize(changes.selectExpr("user_id", "ip", "event_time AS valid_from"))
     # With time running backwards, the next period is the previous one.
     backwards = starts.withColumn("back", F.expr("timestamp_millis(-unix_millis(valid_from))"))
     return with_previous(backwards, keys=["user_id"], order=["back", "valid_from"]).selectExpr(

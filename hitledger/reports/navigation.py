@@ -57,7 +57,8 @@ def broken_links(logs: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame
     link is taken to be on the last page served to that user before, which is never an image or script.
     """
     status = F.col("http_response")
-    requests = user_requests(with_path(logs.where(status.between(200, 399) | (status == 404))).where("path IS NOT NULL"))
+    answered = logs.where(status.between(200, 399) | (status == 404))
+    requests = user_requests(with_path(answered).where("path IS NOT NULL"))
     columns = "user_id", "unix_millis(event_time) AS ms", "path", "http_response = 404 AS not_found"
     views = materialize(requests.selectExpr(*columns).distinct())
     paged = views.withColumn("page", F.when(~F.col("not_found") & ~is_asset(F.col("path")), F.struct("ms", "path")))

@@ -147,8 +147,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     records = [_record(pick) for _ in range(2400)]
     logs = [fields for _, fields in records[:1500]] + _login_bursts(pick)
     users = sorted({fields["user_id"] for fields in logs} - {None})
+    dead_link = [record(0, "/old"), record(1, "/old.css"), record(2, "/never-there", http_response=404)]
     return {
-        "access_logs": logs + pick.choices(logs, k=150) + [record(lat=math.nan), record(lng=math.inf), {}],
+        "access_logs": logs + pick.choices(logs, k=150) + dead_link + [record(lat=math.nan), record(lng=math.inf), {}],
         "log_lines": _log_lines(pick, records[1300:2200]),
         "log_messages": _log_messages(pick, records[1400:]),
         "user_labels": [

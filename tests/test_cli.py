@@ -48,7 +48,8 @@ def test_a_second_process_finds_the_tables_in_their_storage_folder(spark, tmp_pa
     files.load_logs(spark, text_file(tmp_path, [line(0), line(0), line(DAY)]), f"{database}.logs", by_day=True)
     command = [sys.executable, "-m", "hitledger", "--storage", "tables", "upkeep", "expire-old-logs"]
     environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1])}
-    done = subprocess.run([*command, "logs", "totals", "2025-02-11"], cwd=tmp_path, env=environment, capture_output=True)
+    command += ["logs", "totals", "2025-02-11"]
+    done = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True)
     assert done.returncode == 0, done.stderr.decode()
     assert done.stdout.decode().strip().endswith("event_date=2025-02-10")
     assert rows(read_table(spark, f"{database}.logs"), "event_date") == [(instant(DAY).date(),)]

@@ -48,7 +48,8 @@ def test_day_completeness(spark):
 
 
 def test_resent_files_keep_their_line_order(spark):
-    lines = log_lines(spark, a=(9, "x", ""), bb=(5, "x", ""), c=(5, "x", ""), swapped=(0, "", "x"), longer=(0, "x", "", ""))
+    copies = {"a": (9, "x", ""), "bb": (5, "x", ""), "c": (5, "x", "")}
+    lines = log_lines(spark, **copies, swapped=(0, "", "x"), longer=(0, "x", "", ""))
     assert rows(delivery.resent_files(lines)) == [("a", "bb", 2), ("c", "bb", 2)]
 
 

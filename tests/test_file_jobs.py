@@ -98,8 +98,9 @@ def test_sql_job_writes_both_tables_or_neither(spark, tmp_path, table):
     files.report_user_traffic_in_sql(spark, text_file(tmp_path, LINES), table, parsed)
     with pytest.raises(PySparkException, match="Rejected log line"):
         files.report_user_traffic_in_sql(spark, text_file(tmp_path, [line(), BROKEN]), table, parsed, strict=True)
+    overflowing = text_file(tmp_path, [line(), line(num_bytes=2**63 - 1), ""])
     with pytest.raises(PySparkException, match="ARITHMETIC_OVERFLOW"):
-        files.report_user_traffic_in_sql(spark, text_file(tmp_path, [line(), line(num_bytes=2**63 - 1), ""]), table, parsed)
+        files.report_user_traffic_in_sql(spark, overflowing, table, parsed)
     assert rows(spark.table(f"{parsed}_rejects")) == []
     assert rows(spark.table(table)) == PER_USER
     assert spark.table(parsed).count() == len(LINES)

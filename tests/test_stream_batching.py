@@ -51,6 +51,6 @@ def test_batching_does_not_change_the_table(spark, sample_dir, tmp_path, table,
     messages = stream_message_files(spark, str(tmp_path / "inbox"), maxFilesPerTrigger="1")
     job = start(messages, table=table, checkpoint=str(tmp_path / "checkpoint"), **options)
     job.wait()
-    assert job.queries[-1].lastProgress.batchId >= BATCHES - 1
+    assert job.queries[0].lastProgress.batchId >= BATCHES - 1
     expected = run_duckdb(sample_dir, statement)
     assert_same_table(read_table(spark, table).select(expected.column_names), expected)
