@@ -88,43 +88,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _walk_hops(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
     """The `chance` of each hop between node ids. Jumps pass through one extra node, the hub.
 
-    The hops that leave a node are dealt into `shard`s of bounded size, and `shards` says how many
-    the target has. The hub holds on to half of its score, so the walk cannot oscillate.
+    A node with very many hops passes its score to copies of itself, its `shard`s from 1 up, and each
+    of those has a bounded share of the hops. The hub holds on to half of its score, so the walk cannot
+    oscillate. Neither changes the ratios in which the scores of the real nodes settle.
     """
     hub = nodes.sparkSession.range(_HUB, _HUB + 1, numPartitions=1)
     hub_shards = math.ceil(node_count / _HOPS_PER_SHARD)
     follow = (
         edges.join(nodes.alias("a"), F.col("source") == F.col("a.node"))
         .join(nodes.alias("b"), F.col("target") == F.col("b.node"))
-        .selectExpr("a.id", "a.shards", "b.id", "b.shards", f"{damping}D * weight / a.out")
+        .selectExpr("a.id", "a.shards", "b.id", f"{damping}D * weight / a.out")
     )
-    leave = nodes.selectExpr("id", "shards", str(_HUB), str(hub_shards), f"IF(out > 0, 1 - {damping}D, 1)")
-    land = nodes.selectExpr(str(_HUB), str(hub_shards), "id", "shards", f"0.5D / {node_count}")
-    stay = hub.selectExpr("id", str(hub_shards), "id", str(hub_shards), "0.5D")
-    columns = ("source", "source_shards", "target", "shards", "chance")
+    leave = nodes.selectExpr("id", "shards", str(_HUB), f"IF(out > 0, 1 - {damping}D, 1)")
+    land = nodes.selectExpr(str(_HUB), str(hub_shards), "id", f"0.5D / {node_count}")
+    stay = hub.selectExpr("id", str(hub_shards), "id", "0.5D")
+    columns = ("source", "shards", "target", "chance")
     hops = reduce(DataFrame.union, [part.toDF(*columns) for part in (follow, leave, land, stay)])
-    return hops.selectExpr("* EXCEPT (source_shards)", "pmod(xxhash64(target), source_shards) AS shard")
+    shard = "IF(shards > 1, pmod(xxhash64(target), shards) + 1, 0) AS shard"
+    split = nodes.select("id", "shards").union(hub.selectExpr("id", str(hub_shards))).where("shards > 1")
+    relays = split.selectExpr("id", "0L", "id", "explode(sequence(1L, shards))", "1D")
+    return hops.selectExpr("source", shard, "target", "0L AS target_shard", "chance").union(relays)
 
 
 def _walk_step(hops: DataFrame, scores: DataFrame) -> DataFrame:
-    per_shard = scores.selectExpr("target AS source", "explode(sequence(0L, shards - 1)) AS shard", "score")
-    flows = hops.join(per_shard.hint("shuffle_hash"), ["source", "shard"])
-    return flows.groupBy("target", "shards").agg(F.expr("sum(score * chance) AS score"))
+    """One shuffle: the sums come out partitioned as the hops are."""
+    flows = hops.join(scores.hint("shuffle_hash"), ["source", "shard"])
+    return flows.groupBy("target", "target_shard").agg(F.expr("sum(score * chance)")).toDF("source", "shard", "score")
 
 
 def _walk_until_settled(hops: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    scores = hops.where(F.col("source") == _HUB).selectExpr("target", "shards", "chance AS score")
-    slowest_rate = max(damping, 0.5) ** _STEPS_PER_CHECK
+    jumps = hops.where(f"source = {_HUB} AND target_shard = 0")
+    scores = jumps.select("target", "target_shard", "chance").toDF("source", "shard", "score")
+    # A hop by way of a shard takes two steps.
+    slowest_rate = max(damping, 0.5) ** (_STEPS_PER_CHECK / 2)
     last_change = 0.0
     while True:
-        before = scores.selectExpr("target", "score AS before")
+        before = scores.where("shard = 0").withColumnRenamed("score", "before")
         for _ in range(_STEPS_PER_CHECK):
             scores = _walk_step(hops, scores)
-        scores = materialize(scores.join(before, "target"))
-        change = scores.selectExpr("sum(abs(score - before))").first()[0]
+        compared = materialize(scores.join(before, ["source", "shard"], "left"))
+        scores, change = compared.drop("before"), compared.selectExpr("sum(abs(score - before))").first()[0]
         rate = min(change / last_change, slowest_rate) if last_change else slowest_rate
         if change * rate / (1 - rate) < tolerance:
-            return scores
+            return scores.where(f"shard = 0 AND source != {_HUB}")
         last_change = change
 
 
@@ -148,8 +154,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     stored_hops = materialize(_walk_hops(edges, nodes, node_count, damping))
     with cached(stored_hops.repartition(shuffle_partitions(edges.sparkSession), "source", "shard")) as hops:
         scores = _walk_until_settled(hops, damping, tolerance)
-    total = scores.where(F.col("target") != _HUB).select(F.sum("score")).scalar()
-    return nodes.join(scores, F.col("id") == F.col("target")).select("node", (F.col("score") / total).alias("score"))
+    total = scores.select(F.sum("score")).scalar()
+    return nodes.join(scores, F.col("id") == F.col("source")).select("node", (F.col("score") / total).alias("score"))
 
 
 def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:

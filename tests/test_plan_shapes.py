@@ -41,7 +41,8 @@ def executed_plan(capsys):
 @pytest.mark.parametrize("report", SCANS, ids=lambda report: report.__name__)
 def test_report_scans_no_more_than_it_must_and_stays_in_the_jvm(spark, awkward_dir, executed_plan, report):
     plan = executed_plan(report(access_logs(spark, awkward_dir)))
-    assert len(re.findall(r"FileScan parquet \[[^]]*(?:timestamp|http_request)#", plan)) == SCANS[report]
+    scans_of_the_log = re.findall(r"FileScan parquet \[[^]]*(?:timestamp|http_request|num_bytes)#", plan)
+    assert len(scans_of_the_log) == SCANS[report]
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
