@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 _THIS_RUN = uuid.uuid4().hex[:12]
 _serial_numbers = itertools.count()
+_created_files: set[str] = set()
 
 
 def unique_stamp() -> str:
@@ -69,6 +70,7 @@ class StoredPath:
         finally:
             stream.close()
         unfinished.move(self)
+        _created_files.add(self._text)
 
     def move(self, target: "StoredPath") -> None:
         """Rename to a path that is free. It is no error if another process has just made the same move."""
@@ -81,8 +83,13 @@ class StoredPath:
         if not moved and (self.exists() or not target.exists()):
             raise OSError(f"Could not move {self} to {target}.")
 
+    def is_own(self) -> bool:
+        """Whether this run made it: by `create`, or under one of its stamps."""
+        return self._text in _created_files or from_this_run(self._text)
+
     def discard(self) -> None:
-        """Delete a file or folder that this run made, as the stamp in its path shows."""
-        if not from_this_run(self._text):
+        """Delete a file or folder that this run made."""
+        if not self.is_own():
             raise PermissionError(f"{self} was not made by this run.")
         self._system.delete(self._path, True)
+        _created_files.discard(self._text)

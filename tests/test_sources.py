@@ -52,14 +52,17 @@ def test_table_of_another_format_is_replaced_too(spark, table):
     spark.range(5).write.saveAsTable(table, format="orc")
     replace_table(spark.table(table).where("id < 2"), table)
     assert rows(spark.table(table)) == [(0,), (1,)]
+    assert spark.table(f"{table}_replaced_1").count() == 5
 
 
-def test_a_stream_keeps_only_two_versions(spark, database):
+def test_a_stream_keeps_only_its_last_versions_and_records(spark, database, monkeypatch):
+    monkeypatch.setattr(catalog, "_RECORDS_KEPT", 3)
     assert rows(unused_versions(spark, database)) == []
     for size in range(1, 6):
         replace_table(spark.range(size), f"{database}.counts", receipt=Receipt("one-stream", size))
     [(folder,)] = rows(unused_versions(spark, database), "folder")
     assert (spark.table(f"{database}.counts").count(), spark.read.parquet(folder).count()) == (5, 4)
+    assert len((StoredPath(spark, Table(spark, f"{database}.counts").home) / "_records").names()) == 3
 
 
 def days(spark, count, value):
@@ -74,6 +77,9 @@ def test_appending_keeps_the_rows_of_a_table_made_by_other_means(spark, table, l
     assert rows(spark.table(table).groupBy("value").count()) == [("ours", 3), ("theirs", 2)]
     with pytest.raises(ValueError, match="has the columns"):
         tables.append_rows(spark.range(1), tables.writable(spark, table))
+    with pytest.raises(ValueError, match="is managed" if layout else "not partitioned"):
+        nothing = tables.stage_more(days(spark, 0, "none"), tables.writable(spark, table))
+        tables.swap_partitions(nothing, emptied=["day=1970-01-01"])
 
 
 def test_an_append_that_stops_after_its_commit_is_completed_by_the_next_reader(spark, table, monkeypatch):

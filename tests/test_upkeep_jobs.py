@@ -136,7 +136,8 @@ def test_compaction_rewrites_only_untidy_days_and_frees_their_files(spark, table
 
 
 def test_late_sightings_split_stored_periods_once(spark, tmp_path, table):
-    seen = [record(0, ip="a"), record(20, ip="a"), record(DAY, ip="c"), record(0, ip="z", user_id="u2"), record(ip=None)]
+    seen = [record(0, ip="a"), record(20, ip="a"), record(DAY, ip="c")]
+    seen += [record(0, ip="z", user_id="u2"), record(ip=None)]
     upkeep.build_address_history(frame(spark, seen), table)
     with pytest.raises(PySparkException, match="disk failed"):
         upkeep.update_address_history(failing(spark, tmp_path), table)
