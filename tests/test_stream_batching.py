@@ -2,6 +2,7 @@
 
 import math
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -54,3 +55,15 @@ def test_batching_does_not_change_the_table(spark, sample_dir, tmp_path, table,
     assert job.queries[0].lastProgress.batchId >= BATCHES - 1
     expected = run_duckdb(sample_dir, statement)
     assert_same_table(read_table(spark, table).select(expected.column_names), expected)
+
+
+def test_minute_counts_carry_over_from_batch_to_batch(spark, sample_dir, tmp_path, table):
+    # When it catches up, the job counts all that it has checked at once, so each batch gets a run of its own.
+    fill_inbox(tmp_path / "waiting", sample_dir, BY_TIME)
+    (inbox := tmp_path / "inbox").mkdir()
+    for number in range(BATCHES):
+        shutil.copy(tmp_path / "waiting" / f"{number}.parquet", inbox)
+        job = traffic.count_minutes(stream_message_files(spark, str(inbox)), table, f"{tmp_path}/progress", **NO_DELAY)
+        job.wait()
+    assert job.queries[-1].lastProgress.batchId >= BATCHES - 1
+    assert_same_table(read_table(spark, table), run_duckdb(sample_dir, streams.CLOSED_MINUTES_SQL))
