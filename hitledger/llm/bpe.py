@@ -32,6 +32,8 @@ from hitledger.sources.scratch import materialize, new_folder
 from hitledger.sources.storage import StoredPath
 
 _MAX_ENTRY_BYTES = 48
+# A rarer word costs more to compile than to merge each time.
+_MIN_ENTRY_USES = 16
 _COUNTS_HELD = 500_000
 
 
@@ -98,7 +100,8 @@ def _word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _frequent_words(docs: DataFrame, vocabulary: Vocabulary, wanted: int) -> list[str]:
-    counts = materialize(_word_counts(docs, vocabulary).where(f"uses > 1 AND octet_length(word) <= {_MAX_ENTRY_BYTES}"))
+    worthwhile = f"uses >= {_MIN_ENTRY_USES} AND octet_length(word) <= {_MAX_ENTRY_BYTES}"
+    counts = materialize(_word_counts(docs, vocabulary).where(worthwhile))
     # With the count of the last word known, tasks need not each send in a full list of their own best.
     levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(wanted).toArrow()
     reached = levels["uses"].to_numpy()[bounds_of(levels["count"].to_numpy())[:-1] < wanted]
@@ -116,8 +119,8 @@ def _distribute(spark: SparkSession, content: bytes) -> str:
     return str(file).rpartition("/")[2]
 
 
-def build_encoder(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 50_000) -> Encoder:
-    """An encoder whose lexicon holds the special tokens and the `lexicon_words` most frequent words of `docs`.
+def build_encoder(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 200_000) -> Encoder:
+    """An encoder whose lexicon holds the special tokens and up to `lexicon_words` frequent words of `docs`.
 
     It can encode any corpus within the same Spark application: the lexicon affects only the speed.
     """

@@ -129,31 +129,34 @@ class Vocabulary:
         bounds = np.flatnonzero(starts)
         return texts.cut(bounds), np.searchsorted(bounds, texts.bounds)
 
-    def _ranks_at(self, places: np.ndarray, owners: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The rank of the pair that starts at each place, past all merges if there is none."""
-        following = np.minimum(places + 1, len(ids) - 1)
-        pairs = ids[places] << _ID_BITS | ids[following]
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, past all merges if it is not merged."""
+        pairs = left << _ID_BITS | right
         slots = np.searchsorted(self.pairs, pairs)
-        merges = (self.pairs[slots] == pairs) & (owners[places] == owners[following]) & (places < following)
-        return np.where(merges, self.pair_ranks[slots], len(self.merged_ids))
+        return np.where(self.pairs.take(slots) == pairs, self.pair_ranks.take(slots), len(self.merged_ids))
 
-    def _merge_side_by_side(self, owners: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+    @cached_property
+    def _byte_pair_ranks(self) -> np.ndarray:
+        return self._ranks(self.byte_ids[:, None], self.byte_ids)
+
+    def _merge_side_by_side(self, owners: np.ndarray, octets: np.ndarray) -> list[np.ndarray]:
         """Merge many short words at once: in each pass, every word joins its leftmost pair of lowest rank."""
-        finished, ranks = [], self._ranks_at(np.arange(len(ids)), owners, ids)
+        finished, ids, ranks = [], self.byte_ids.take(octets), self._byte_pair_ranks[octets, np.roll(octets, -1)]
         while len(ids):
             starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            ranks[starts - 1] = len(self.merged_ids)
             best = np.minimum.reduceat(ranks << _ID_BITS | np.arange(len(ids)), starts)
             merging = best >> _ID_BITS < len(self.merged_ids)
             places = best[merging] & (1 << _ID_BITS) - 1
             stays = np.repeat(merging, np.diff(starts, append=len(ids)))
-            finished.append(np.stack([owners[~stays], ids[~stays]]))
-            ids[places] = self.merged_ids[ranks[places]]
-            ranks[places] = ranks[places - 1] = -1
+            done = np.flatnonzero(~stays)
+            finished.append(np.stack([owners.take(done), ids.take(done)]))
+            ids[places] = merged = self.merged_ids.take(ranks.take(places))
+            ranks[places - 1] = self._ranks(ids.take(places - 1), merged)
+            ranks[places] = self._ranks(merged, ids.take(places + 2, mode="wrap"))
             stays[places + 1] = False
             kept = np.flatnonzero(stays)
-            owners, ids, ranks = owners[kept], ids[kept], ranks[kept]
-            stale = np.flatnonzero(ranks < 0)
-            ranks[stale] = self._ranks_at(stale, owners, ids)
+            owners, ids, ranks = owners.take(kept), ids.take(kept), ranks.take(kept)
         return finished
 
     @cached_property
@@ -187,8 +190,8 @@ class Vocabulary:
         """Two rows, the word's index and the id, for each id of the `chosen` words; a word's ids are in order."""
         starts, lengths = words.byte_bounds[chosen], np.diff(words.byte_bounds)[chosen]
         short = lengths <= _LONG_WORD_BYTES
-        symbols = self.byte_ids[words.octets[run_positions(starts[short], lengths[short])]]
-        parts = self._merge_side_by_side(np.repeat(chosen[short], lengths[short]), symbols)
+        octets = words.octets.take(run_positions(starts[short], lengths[short]))
+        parts = self._merge_side_by_side(np.repeat(chosen[short], lengths[short]), octets)
         for word, start, length in zip(chosen[~short], starts[~short], lengths[~short]):
             ids = self._merge_by_heap(self.byte_ids[words.octets[start : start + length]].tolist())
             parts.append(np.stack([np.full(len(ids), word), ids]))

@@ -7,27 +7,29 @@ are stored once, so words share their endings as well as their beginnings.
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import count, groupby
+from itertools import groupby
 
 import numpy as np
+import pyarrow.compute as pc
 
 from hitledger.llm.texts import Texts, bounds_of, run_positions
 
 _END_OF_WORD = 256
 _LABELS = 257
+_FINAL = 0
 _CELL = np.dtype("<i8")
 
 
 def compile_transducer(entries: Mapping[bytes, tuple[int, ...]]) -> bytes:
     """The file content of the smallest transducer that maps just these words to their ids."""
-    states: dict[tuple, int] = {(): 0}
+    states: dict[tuple, int] = {(): _FINAL}
 
     def state_for(words: list[tuple[tuple[int, ...], tuple[int, ...]]], depth: int, emitted: int) -> int:
         arcs = []
         for label, group in groupby(words, lambda word: word[0][depth]):
             below = list(group)
             agreed = below[0][1] if len(below) == 1 else os.path.commonprefix([ids for _, ids in below])
-            target = 0 if label == _END_OF_WORD else state_for(below, depth + 1, len(agreed))
+            target = _FINAL if label == _END_OF_WORD else state_for(below, depth + 1, len(agreed))
             arcs.append((label, target, agreed[emitted:]))
         return states.setdefault(tuple(arcs), len(states))
 
@@ -64,20 +66,22 @@ class Transducer:
 
     def translate(self, words: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether each word is known; then the word's index and the id, for each id of a known word, in order."""
-        octets, lengths = np.append(words.octets, 0), np.diff(words.byte_bounds)
-        known = np.zeros(len(words), bool)
-        walking, states, steps = np.arange(len(words)), np.full(len(words), self.start), []
-        for depth in count():
-            ended = lengths[walking] == depth
-            keys = states * _LABELS + np.where(ended, _END_OF_WORD, octets[words.byte_bounds[walking] + depth])
+        labels = np.insert(words.octets.astype(np.int16), words.byte_bounds[1:], _END_OF_WORD)
+        # In sorted order, neighbouring words take the same arcs, which the search then finds in the cache.
+        walking = pc.sort_indices(words.strings).to_numpy().astype(np.int64)
+        places, states = words.byte_bounds.take(walking) + walking, np.full(len(words), self.start)
+        known, steps = np.zeros(len(words), bool), [np.empty((2, 0), np.int64)]
+        while len(walking):
+            keys = states * _LABELS + labels.take(places)
             arcs = np.searchsorted(self.keys, keys)
-            exists = self.keys[arcs] == keys
-            known[walking[exists & ended]] = True
-            steps.append(np.stack([walking[exists], arcs[exists]]))
-            walking, states = walking[exists & ~ended], self.targets[arcs[exists & ~ended]]
-            if not len(walking):
-                break
+            found = np.flatnonzero(self.keys.take(arcs) == keys)
+            walking, arcs = walking.take(found), arcs.take(found)
+            steps.append(np.stack([walking, arcs]))
+            states = self.targets.take(arcs)
+            known[walking[states == _FINAL]] = True
+            going = np.flatnonzero(states != _FINAL)
+            walking, states, places = walking.take(going), states.take(going), places.take(found.take(going)) + 1
         owners, arcs = np.concatenate(steps, axis=1)
-        starts = self.output_bounds[arcs]
-        sizes = (self.output_bounds[arcs + 1] - starts) * known[owners]
-        return known, np.repeat(owners, sizes), self.outputs[run_positions(starts, sizes)]
+        starts = self.output_bounds.take(arcs)
+        sizes = (self.output_bounds.take(arcs + 1) - starts) * known.take(owners)
+        return known, np.repeat(owners, sizes), self.outputs.take(run_positions(starts, sizes))
