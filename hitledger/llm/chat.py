@@ -7,7 +7,7 @@ can forge those marks, since a backslash is put after each `<` that stands befor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitledger.session import shuffle_partitions
+from hitledger.operators.windows import scattered
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -77,18 +77,16 @@ def expand_replies(turns: DataFrame, reply_role: str = "assistant", keep_unanswe
     example, with all turns and an empty mask, so that no turn is lost.
 
     A conversation has to fit in a row, as its last example does. Its examples together grow with the
-    square of its length, so they are dealt to tasks in small batches before they are written out.
+    square of its length, so all but the first few are dealt to other tasks, in small batches.
 
     A null role or text is empty, and long ones stay whole. Turns are ordered by number, nulls last,
     then by role and text; a repeated row is one more turn. Rows with a null `conv_id` form one
     conversation. Other columns are ignored, and an empty table gives no rows.
     """
-    starts = f"sequence(1, greatest(size(ends), 1), {_EXAMPLES_PER_BATCH})"
-    batches = (
-        _transcripts(turns, reply_role, keep_unanswered)
-        .withColumn("batch", F.expr(f"explode({starts})"))
-        .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "batch")
-    )
+    transcripts = _transcripts(turns, reply_role, keep_unanswered)
+    starts = F.expr(f"sequence({_EXAMPLES_PER_BATCH + 1}, size(ends), {_EXAMPLES_PER_BATCH})")
+    later = transcripts.withColumn("batch", F.explode(F.when(F.size("ends") > _EXAMPLES_PER_BATCH, starts)))
+    batches = transcripts.withColumn("batch", F.lit(1)).union(scattered(later, "conv_id", "batch"))
     examples = batches.withColumn("n_turns", F.expr(f"explode(slice(ends, batch, {_EXAMPLES_PER_BATCH}))")).select(
         "conv_id",
         "n_turns",
