@@ -20,6 +20,7 @@ from hitledger.sources.scratch import materialize
 
 SALTS = 256
 _NEIGHBOUR_CHUNK_MS = 5 * MINUTE_MS
+_COPIES_AT_ONCE = 1 << 16
 
 
 def _chunk(position: Column, width: int) -> Column:
@@ -132,6 +133,13 @@ def scattered(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column `copies` says, which is at least once. No array is as long as a large count."""
+    runs = rows.withColumn("_done", F.expr(f"explode(sequence(0, {copies} - 1, {_COPIES_AT_ONCE}))"))
+    each = F.expr(f"explode(sequence(1, least({copies} - _done, {_COPIES_AT_ONCE})))")
+    return runs.withColumn("_copy", each).drop(copies, "_done", "_copy")
+
+
 def salt(*columns: str) -> Column:
     """A repeatable number below `SALTS` that spreads a group by columns that vary within it."""
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))

@@ -7,7 +7,7 @@ from hitledger.functions.places import ipv4_network, is_located, whole_degrees
 from hitledger.functions.requests import request_path
 from hitledger.functions.times import HOUR_MS
 from hitledger.operators.derived import with_event_time
-from hitledger.operators.windows import running_max
+from hitledger.operators.windows import repeated, running_max
 from hitledger.schemas import LOG_FIELDS, SMALL_RESPONSE_BYTES, SMALL_RESPONSE_FIELDS
 
 _SAMPLE_SLOTS = 1 << 32
@@ -47,29 +47,24 @@ def masked_records(logs: DataFrame, salt: str) -> DataFrame:
 def fill_missing_coordinates(logs: DataFrame, max_age_hours: int = 24) -> DataFrame:
     """Give records without valid coordinates the latest recent position of their address.
 
-    `origin` says whether a row's position is its `own`, was `filled`, or is `none`.
+    `origin` says whether a row's position is its `own`, was `filled`, or is `none`. Records that
+    lack one are counted and sorted in among the positions, so their copies never meet in a join.
     """
     records = with_event_time(logs).withColumns(
         {"located": is_located(F.col("lat"), F.col("lng")), "ms": F.unix_millis("event_time")}
     )
     can_match = F.expr("ip IS NOT NULL AND ms IS NOT NULL")
+    takes, copied = can_match & ~F.col("located"), ["ip", "user_id", "timestamp"]
     instants = (
         records.where(can_match)
-        .groupBy("ip", "ms")
-        .agg(F.expr("max(IF(located, struct(ms, lat, lng), NULL)) AS fix"), F.expr("any(NOT located) AS lacking"))
+        .groupBy("ip", "ms", F.expr("IF(located, NULL, struct(user_id, timestamp)) AS taker"))
+        .agg(F.expr("max(IF(located, struct(ms, lat, lng), NULL)) AS fix"), F.expr("count_if(NOT located) AS copies"))
     )
-    donors = (
-        running_max(instants, "fix", keys=["ip"], position="ms", chunk_width=HOUR_MS, wanted="lacking")
-        .where(f"ms - fix_so_far.ms <= {max_age_hours * HOUR_MS}")
-        .select("ip", "ms", "fix_so_far.lat", "fix_so_far.lng")
-    )
-    copied = ["ip", "user_id", "timestamp"]
-    takes = can_match & ~F.col("located")
+    takers = running_max(instants, "fix", keys=["ip"], position="ms", chunk_width=HOUR_MS, wanted="copies > 0")
     filled = (
-        records.where(takes)
-        .select(*copied, "ms")
-        .join(donors, ["ip", "ms"], "left")
-        .selectExpr(*copied, "lat", "lng", "IF(lat IS NULL, 'none', 'filled') AS origin")
+        repeated(takers, "copies")
+        .withColumn("donor", F.expr(f"IF(ms - fix_so_far.ms <= {max_age_hours * HOUR_MS}, fix_so_far, NULL)"))
+        .selectExpr("ip", "taker.*", "donor.lat", "donor.lng", "IF(donor IS NULL, 'none', 'filled') AS origin")
     )
     untouched = records.where(~takes).selectExpr(
         *copied,

@@ -24,7 +24,7 @@ SCANS = {
     quality.field_profile: 1,
     estimates.heavy_hitters: 1,
     pages.page_traffic: 2,
-    records.fill_missing_coordinates: 3,
+    records.fill_missing_coordinates: 2,
 }
 
 

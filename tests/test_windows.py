@@ -70,3 +70,9 @@ def test_numbered_counts_across_partitions(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = windows.numbered(spark.range(500), [F.desc("id")])
     assert dict(rows(numbered)) == {n: 499 - n for n in range(500)}
+
+
+def test_rows_are_repeated_as_often_as_they_were_counted(spark):
+    counts = [(1, 1), (2, 65_536), (3, 65_537), (4, 200_000)]
+    result = windows.repeated(spark.createDataFrame(counts, "id long, copies long"), "copies")
+    assert result.columns == ["id"] and rows(result.groupBy("id").count()) == counts
