@@ -9,11 +9,10 @@ size, and one task goes on inside each pair of blocks. No link is missed.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.llm.components import Forest, with_component_ids
@@ -27,6 +26,8 @@ _FAN_OUT_BITS = 6
 _LEAF_ROWS = 256
 # Boxes are taken to be this much closer than computed, so that rounding never loses a link.
 _SLACK = 1e-9
+# The same for squared distances in single precision, for each term of their sum.
+_SINGLE_SLACK = 1e-6
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -69,15 +70,21 @@ def _principal_axes(vectors: DataFrame, axes: int) -> np.ndarray:
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :axes]
 
 
-def _in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float, block_rows: int) -> DataFrame:
-    """The vectors, stored with their projection `point`, their place in the order `node`, and their `block`."""
+def _point(axes: np.ndarray) -> Column:
+    """The projection of `embedding`, at unit length, on the axes. It is cheaper to compute again than to shuffle."""
 
     @F.arrow_udf("array<double>")
     def project(embeddings: pa.Array) -> pa.Array:
         return rows_as_lists(_unit_rows(embeddings, len(axes)) @ axes)
 
-    cell = F.transform("point", lambda coordinate: F.floor(coordinate / epsilon))
-    placed = vectors.withColumn("point", project("embedding")).withColumn("cell", cell)
+    return project("embedding")
+
+
+def _in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float, block_rows: int) -> DataFrame:
+    """The vectors, stored with their place in the order, `node`, and their `block`."""
+    # The slack keeps epsilon wide enough for a cell number to fit in two bytes.
+    cell = F.transform("point", lambda coordinate: F.floor(coordinate / epsilon).cast("short"))
+    placed = vectors.withColumn("point", _point(axes)).withColumn("cell", cell).drop("point")
     ordered = placed.orderBy(*_GROUP, "cell", "key").withColumn("node", F.monotonically_increasing_id())
     stored = materialize(ordered.drop("cell"))
     # A node is its partition in the bits above 33, and its row there in the bits below.
@@ -94,9 +101,9 @@ def _boxes(parts: DataFrame, shift: int, axes: int) -> DataFrame:
     )
 
 
-def _near_block_pairs(ordered: DataFrame, axes: int, epsilon: float) -> DataFrame:
+def _near_block_pairs(projected: DataFrame, axes: int, epsilon: float) -> DataFrame:
     """The blocks `a` <= `b` of a group that may hold a link, found by splitting intervals from the top."""
-    points = ordered.selectExpr(*_GROUP, "block AS interval", "point AS low", "point AS high")
+    points = projected.selectExpr(*_GROUP, "block AS interval", "point AS low", "point AS high")
     blocks = materialize(_boxes(points, 0, axes))
     bits = (blocks.agg(F.max("interval")).first()[0] or 1).bit_length()
     gaps = (f"pow(greatest(a_low[{i}] - b_high[{i}], b_low[{i}] - a_high[{i}], 0), 2)" for i in range(axes))
@@ -112,48 +119,65 @@ def _near_block_pairs(ordered: DataFrame, axes: int, epsilon: float) -> DataFram
     return pairs
 
 
-@dataclass(frozen=True)
 class _Sequence:
     """The vectors of one or two blocks, in grid order."""
 
-    vectors: np.ndarray
-    norms: np.ndarray
-    points: np.ndarray
+    def __init__(self, vectors: np.ndarray, axes: np.ndarray, min_cosine: float, epsilon: float):
+        self._min_cosine, self._epsilon = min_cosine, epsilon
+        self._vectors = _rescaled(vectors)
+        self._norms = np.linalg.norm(self._vectors, axis=1)
+        self._points = self._vectors @ axes[: vectors.shape[1]] / self._norms[:, None]
+        self._boxes: dict[range, tuple[np.ndarray, np.ndarray]] = {}
+        # A row of the one times a row of the other is the squared distance of two points.
+        squares, ones = np.square(self._points).sum(axis=1), np.ones(len(vectors))
+        self._as_left = np.column_stack([-2 * self._points, squares, ones]).astype(np.float32)
+        self._as_right = np.column_stack([self._points, ones, squares]).astype(np.float32)
+
+    def _box(self, interval: range) -> tuple[np.ndarray, np.ndarray]:
+        if interval not in self._boxes:
+            points = self._points[interval.start : interval.stop]
+            self._boxes[interval] = points.min(axis=0), points.max(axis=0)
+        return self._boxes[interval]
 
     def _gap(self, a: range, b: range) -> float:
-        first, second = self.points[a.start : a.stop], self.points[b.start : b.stop]
-        gaps = np.maximum(first.min(axis=0) - second.max(axis=0), second.min(axis=0) - first.max(axis=0))
-        return np.linalg.norm(np.maximum(gaps, 0))
-
-    def links(self, a: range, b: range, min_cosine: float, epsilon: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        (a_low, a_high), (b_low, b_high) = self._box(a), self._box(b)
+        return np.linalg.norm(np.maximum(np.maximum(a_low - b_high, b_low - a_high), 0))
+
+    def _compare(self, a: range, b: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The links of two short intervals. Only vectors with a point near their own get an exact cosine."""
+        squared = self._as_left[a.start : a.stop] @ self._as_right[b.start : b.stop].T
+        near = squared <= self._epsilon**2 + _SINGLE_SLACK * self._as_left.shape[1]
+        rows = np.flatnonzero(near.any(axis=1))
+        rows, columns = a.start + rows, b.start + np.flatnonzero(near[rows].any(axis=0))
+        cosines = self._vectors[rows] @ self._vectors[columns].T / np.outer(self._norms[rows], self._norms[columns])
+        left, right = np.nonzero((cosines >= self._min_cosine) & (rows[:, None] < columns))
+        if len(left):
+            yield rows[left], columns[right]
+
+    def links(self, a: range, b: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches that hold each link between two intervals once. `b` is `a`, or lies after it."""
-        if b.stop <= a.start + 1 or self._gap(a, b) > epsilon:
+        if b.stop <= a.start + 1 or self._gap(a, b) > self._epsilon:
             return
         if len(a) > max(_LEAF_ROWS, len(b)):
             for half in (a[: len(a) // 2], a[len(a) // 2 :]):
-                yield from self.links(half, b, min_cosine, epsilon)
+                yield from self.links(half, b)
         elif len(b) > _LEAF_ROWS:
             for half in (b[: len(b) // 2], b[len(b) // 2 :]):
-                yield from self.links(a, half, min_cosine, epsilon)
+                yield from self.links(a, half)
         else:
-            rows, columns = slice(a.start, a.stop), slice(b.start, b.stop)
-            cosines = self.vectors[rows] @ self.vectors[columns].T / np.outer(self.norms[rows], self.norms[columns])
-            left, right = np.divmod(np.flatnonzero(cosines >= min_cosine), len(b)) + np.array([[a.start], [b.start]])
-            yield left[left < right], right[left < right]
+            yield from self._compare(a, b)
 
 
-def _join_blocks(ordered: DataFrame, pairs: DataFrame, min_cosine: float, epsilon: float) -> DataFrame:
+def _join_blocks(ordered: DataFrame, pairs: DataFrame, axes: np.ndarray, min_cosine: float, epsilon: float) -> DataFrame:
     """For each pair of blocks and each `node` linked there: to how many `rows`, and the `root` of its group."""
 
     def join(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
         nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        vectors, points = (lists_as_rows(tile[name], len(tile[name][0])) for name in ("embedding", "point"))
-        vectors = _rescaled(vectors)
-        sequence = _Sequence(vectors, np.linalg.norm(vectors, axis=1), points)
+        sequence = _Sequence(lists_as_rows(tile["embedding"], len(tile["embedding"][0])), axes, min_cosine, epsilon)
         a, b = range(np.searchsorted(blocks, blocks[0], "right")), range(np.searchsorted(blocks, blocks[-1]), len(tile))
         forest, rows = Forest(len(tile)), np.zeros(len(tile), np.int64)
-        for left, right in sequence.links(a, b, min_cosine, epsilon):
+        for left, right in sequence.links(a, b):
             forest.link(left, right)
             np.add.at(rows, left, copies[right])
             np.add.at(rows, right, copies[left])
@@ -161,7 +185,7 @@ def _join_blocks(ordered: DataFrame, pairs: DataFrame, min_cosine: float, epsilo
         return result.filter(rows > 0)
 
     wanted = pairs.selectExpr("*", "explode(array_distinct(array(a, b))) AS block")
-    members = ordered.select(*_GROUP, "block", "node", "copies", "embedding", "point").join(wanted, [*_GROUP, "block"])
+    members = ordered.select(*_GROUP, "block", "node", "copies", "embedding").join(wanted, [*_GROUP, "block"])
     tile_key = [*_GROUP, "a", "b"]
     tiles = members.repartition(shuffle_partitions(ordered.sparkSession), *tile_key).groupBy(*tile_key)
     return tiles.applyInArrow(join, "node long, root long, rows long")
@@ -196,8 +220,8 @@ def embedding_groups(
     )
     axes = _principal_axes(distinct, grid_axes)
     ordered = _in_grid_order(distinct, axes, epsilon, block_rows)
-    pairs = materialize(_near_block_pairs(ordered, axes.shape[1], epsilon))
-    found = materialize(_join_blocks(ordered, pairs, min_cosine, epsilon))
+    pairs = materialize(_near_block_pairs(ordered.withColumn("point", _point(axes)), axes.shape[1], epsilon))
+    found = materialize(_join_blocks(ordered, pairs, axes, min_cosine, epsilon))
 
     links = found.where("node != root").selectExpr("node AS source", "root AS target")
     nodes = with_component_ids(ordered.select("node", "key", "copies", "first_id", "salts"), links)

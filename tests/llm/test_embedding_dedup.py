@@ -58,6 +58,23 @@ def test_a_cosine_on_the_threshold_links(spark):
     assert rows(embedding_groups(table, 0.8)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
 
 
+def test_pairs_too_near_the_threshold_for_single_precision_are_told_apart(spark):
+    turns = np.random.default_rng(1).uniform(0, math.tau, 200).tolist()
+    angles = [(turn, turn + math.acos(0.98) + (-1) ** label * 1e-11) for label, turn in enumerate(turns)]
+    items = [
+        (2 * label + side, [math.cos(angle), math.sin(angle)], label)
+        for label, pair in enumerate(angles)
+        for side, angle in enumerate(pair)
+    ]
+    found = rows(embedding_groups(embeddings(spark, items)), "vec_id", "n_links")
+    assert found == bag((vec_id, label % 2) for vec_id, _, label in items)
+
+
+def test_the_finest_grid_links_only_parallel_vectors(spark):
+    table = embeddings(spark, [(1, [1.0, 0.0], 0), (2, [3.0, 0.0], 0), (3, [-1.0, 0.0], 0), (4, [1.0, 1e-6], 0)])
+    assert rows(embedding_groups(table, 1), "vec_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
+
+
 def test_empty_table_has_no_rows(spark):
     assert rows(embedding_groups(embeddings(spark, []))) == []
 
