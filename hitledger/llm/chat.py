@@ -77,18 +77,22 @@ def expand_replies(turns: DataFrame, reply_role: str = "assistant", keep_unanswe
     example, with all turns and an empty mask, so that no turn is lost.
 
     A conversation has to fit in a row, as its last example does. Its examples together grow with the
-    square of its length, so all but the first few are dealt to other tasks, in small batches.
+    square of its length, so if there are more than a few, they are dealt to many tasks in small
+    batches and marked `scattered`. The others stay partitioned by `conv_id`.
 
     A null role or text is empty, and long ones stay whole. Turns are ordered by number, nulls last,
     then by role and text; a repeated row is one more turn. Rows with a null `conv_id` form one
     conversation. Other columns are ignored, and an empty table gives no rows.
     """
     transcripts = _transcripts(turns, reply_role, keep_unanswered)
-    starts = F.expr(f"sequence({_EXAMPLES_PER_BATCH + 1}, size(ends), {_EXAMPLES_PER_BATCH})")
-    later = transcripts.withColumn("batch", F.explode(F.when(F.size("ends") > _EXAMPLES_PER_BATCH, starts)))
-    batches = transcripts.withColumn("batch", F.lit(1)).union(scattered(later, "conv_id", "batch"))
+    is_long = F.size("ends") > _EXAMPLES_PER_BATCH
+    starts = F.expr(f"explode(sequence(1, size(ends), {_EXAMPLES_PER_BATCH}))")
+    dealt = scattered(transcripts.where(is_long).withColumn("batch", starts), "conv_id", "batch")
+    in_place = transcripts.where(~is_long).withColumn("batch", F.lit(1))
+    batches = in_place.withColumn("scattered", F.lit(False)).union(dealt.withColumn("scattered", F.lit(True)))
     examples = batches.withColumn("n_turns", F.expr(f"explode(slice(ends, batch, {_EXAMPLES_PER_BATCH}))")).select(
         "conv_id",
+        "scattered",
         "n_turns",
         F.expr("n_turns = size(rendered)").alias("complete"),
         F.expr("array_join(slice(rendered, 1, n_turns), '')").alias("text"),

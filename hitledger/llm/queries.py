@@ -123,9 +123,7 @@ CONTAMINATION_SQL = f"""
 """
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Per conversation, read back from its training examples alone: digests of its turns and of the trained text."""
-    examples = chat.expand_replies(turns, keep_unanswered=True)
+def _read_back(examples: DataFrame) -> DataFrame:
     parsed = chat.parse_turns(F.col("text"))
     lines = F.transform(parsed, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = examples.select(
@@ -151,6 +149,13 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation, read back from its training examples alone: digests of its turns and of the trained text."""
+    examples = chat.expand_replies(turns, keep_unanswered=True)
+    # Read apart, the examples that already lie together are not shuffled again.
+    return _read_back(examples.where("NOT scattered")).union(_read_back(examples.where("scattered")))
+
+
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the passages that occurred before, and what was removed."""
     cut = drop_repeated_spans(read_table(spark, data_dir, "documents"))

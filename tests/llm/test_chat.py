@@ -60,5 +60,13 @@ def test_examples_of_a_long_conversation_are_made_by_several_tasks(spark):
     assert len(rows(examples.groupBy(F.spark_partition_id()).count())) > 1
 
 
+def test_examples_of_short_conversations_are_grouped_without_another_shuffle(spark, capsys):
+    examples = chat.expand_replies(turns(spark, [(n % 5, n, "assistant", "ok") for n in range(20)]))
+    counts = examples.where("NOT scattered").groupBy("conv_id").count()
+    counts.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert rows(counts) == [(conv_id, 4) for conv_id in range(5)]
+
+
 def test_empty_table_has_no_rows(spark):
     assert rows(queries.conversation_digests(turns(spark, []))) == []
