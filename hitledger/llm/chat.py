@@ -51,7 +51,7 @@ def _header(role: Column) -> Column:
 
 
 def _transcripts(turns: DataFrame, reply_role: str, keep_unanswered: bool) -> DataFrame:
-    """Per conversation: its `rendered` turns, the numbers of its `replies`, and the `ends` of its examples."""
+    """Per conversation: its `rendered` turns, their `total`, the numbers of its `replies`, and its examples' `ends`."""
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
@@ -59,15 +59,27 @@ def _transcripts(turns: DataFrame, reply_role: str, keep_unanswered: bool) -> Da
     )
     rendered = F.transform("turns", lambda turn: F.concat(_header(turn.role), escape(turn.text), F.lit(TURN_END)))
     replies = F.array_compact(F.transform("turns", lambda turn, index: F.when(turn.role == reply_role, index + 1)))
-    ends = F.array_union("replies", F.array(F.size("rendered"))) if keep_unanswered else F.col("replies")
+    ends = F.array_union("replies", F.array("total")) if keep_unanswered else F.col("replies")
     return (
         turns.groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .select("conv_id", rendered.alias("rendered"), replies.alias("replies"))
+        .select("conv_id", rendered.alias("rendered"), F.size("turns").alias("total"), replies.alias("replies"))
         .withColumn("ends", ends)
     )
 
 
+def _in_batches(transcripts: DataFrame) -> DataFrame:
+    """Transcripts dealt to many tasks, each copy with a few of the `ends` and no turn beyond the last of them."""
+    starts = F.expr(f"explode(sequence(1, size(ends), {_EXAMPLES_PER_BATCH}))")
+    batches = (
+        transcripts.withColumn("batch", starts)
+        .withColumn("ends", F.slice("ends", F.col("batch"), _EXAMPLES_PER_BATCH))
+        .withColumn("rendered", F.slice("rendered", 1, F.array_max("ends")))
+        .withColumn("replies", F.array_intersect("replies", "ends"))
+    )
+    return scattered(batches, "conv_id", "batch").drop("batch")
+
+
 def expand_replies(turns: DataFrame, reply_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
     """The examples of conversations that are given as rows of `conv_id`, `turn`, `role` and `text`.
 
@@ -86,15 +98,13 @@ def expand_replies(turns: DataFrame, reply_role: str = "assistant", keep_unanswe
     """
     transcripts = _transcripts(turns, reply_role, keep_unanswered)
     is_long = F.size("ends") > _EXAMPLES_PER_BATCH
-    starts = F.expr(f"explode(sequence(1, size(ends), {_EXAMPLES_PER_BATCH}))")
-    dealt = scattered(transcripts.where(is_long).withColumn("batch", starts), "conv_id", "batch")
-    in_place = transcripts.where(~is_long).withColumn("batch", F.lit(1))
-    batches = in_place.withColumn("scattered", F.lit(False)).union(dealt.withColumn("scattered", F.lit(True)))
-    examples = batches.withColumn("n_turns", F.expr(f"explode(slice(ends, batch, {_EXAMPLES_PER_BATCH}))")).select(
+    in_place = transcripts.where(~is_long).withColumn("scattered", F.lit(False))
+    batches = in_place.union(_in_batches(transcripts.where(is_long)).withColumn("scattered", F.lit(True)))
+    examples = batches.withColumn("n_turns", F.explode("ends")).select(
         "conv_id",
         "scattered",
         "n_turns",
-        F.expr("n_turns = size(rendered)").alias("complete"),
+        F.expr("n_turns = total").alias("complete"),
         F.expr("array_join(slice(rendered, 1, n_turns), '')").alias("text"),
         F.expr("IF(array_contains(replies, n_turns), length(rendered[n_turns - 1]), NULL)").alias("reply_length"),
     )
