@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitledger.llm.keys import ROW_KEY, ascii_lower, per_salt, salt, salts_in_use, text_hash, without
+from hitledger.operators.windows import repeated
 from hitledger.sources.scratch import materialize
 
 # Every ASCII character but digits and lower-case letters.
@@ -136,7 +137,7 @@ def find_contamination(
         )
     )
     hit_words = F.expr("array_distinct(flatten(transform(spans, span -> sequence(span.start, span.end - 1))))")
-    return found.withColumn("copy", F.expr("explode(sequence(1, copies))")).select(
+    return repeated(found, "copies").select(
         *ROW_KEY, "n_words", F.size(hit_words).cast("long").alias("n_hit"), "item_ids", "spans"
     )
 
