@@ -168,7 +168,9 @@ class _Sequence:
             yield from self._compare(a, b)
 
 
-def _join_blocks(ordered: DataFrame, pairs: DataFrame, axes: np.ndarray, min_cosine: float, epsilon: float) -> DataFrame:
+def _join_blocks(
+    ordered: DataFrame, pairs: DataFrame, axes: np.ndarray, min_cosine: float, epsilon: float
+) -> DataFrame:
     """For each pair of blocks and each `node` linked there: to how many `rows`, and the `root` of its group."""
 
     def join(tile: pa.Table) -> pa.Table:
