@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hitledger.llm.crf import ChainCrf
 from hitledger.llm.pii_patterns import Span, pattern_spans
-from hitledger.llm.texts import CharacterTable, Texts, map_texts, readable_text
+from hitledger.llm.texts import CharacterTable, Texts, chunks, map_texts, readable_text
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
@@ -145,6 +145,11 @@ def _combined(patterned: list[Span], tagged: list[Span]) -> list[Span]:
     return sorted(patterned + tagged, key=lambda span: span.start)
 
 
+def _spans(texts: Texts, model: PiiModel) -> tuple[list[list[Span]], list[list[Span]]]:
+    patterned = [pattern_spans(text) for text in texts.strings.to_pylist()]
+    return patterned, list(map(_combined, patterned, model.tag(texts)))
+
+
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """`doc_id`, `pattern_spans` and all `spans`, both of `SPANS_TYPE`, for each row, with no shuffle.
 
@@ -154,9 +159,27 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     Null and empty texts have no spans, and long ones are read whole. Repeated rows and null ids are
     treated like any other, other columns are ignored, and an empty table gives no rows.
     """
+    return map_texts(docs, lambda texts: _spans(texts, model), f"pattern_spans {SPANS_TYPE}, spans {SPANS_TYPE}")
+
+
+def _masked(text: str, spans: list[Span]) -> str:
+    pieces, position = [], 0
+    for span in spans:
+        if span.start >= position:
+            pieces += text[position : span.start], f"[{span.kind.upper()}]"
+        position = max(position, span.end)
+    return "".join(pieces) + text[position:]
+
+
+def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
+    """Every row and column of `docs`, with each span of `find_pii` replaced by its kind, such as `[EMAIL]`.
+
+    Spans that overlap go together, under the kind of the first. A null text stays null.
+    """
 
-    def find(texts: Texts) -> tuple[list[list[Span]], list[list[Span]]]:
-        patterned = [pattern_spans(text) for text in texts.strings.to_pylist()]
-        return patterned, list(map(_combined, patterned, model.tag(texts)))
+    @F.arrow_udf("string")
+    def redacted(strings: pa.Array) -> pa.Array:
+        masked = (map(_masked, texts.strings.to_pylist(), _spans(texts, model)[1]) for texts in chunks(strings))
+        return pa.array([text for chunk in masked for text in chunk], pa.string())
 
-    return map_texts(docs, find, f"pattern_spans {SPANS_TYPE}, spans {SPANS_TYPE}")
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted(readable_text())))

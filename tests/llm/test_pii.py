@@ -14,7 +14,7 @@ from hitledger.llm.crf import ChainCrf
 from hitledger.llm.pii_examples import starter_examples
 from hitledger.llm.pii_patterns import pattern_spans
 from hitledger.llm.texts import Texts
-from tests.llm.support import corpus, odd_rows, prose, read_rows
+from tests.llm.support import corpus, documents_of, odd_rows, prose, read_rows
 from tests.support import bag, rows
 
 
@@ -97,6 +97,14 @@ def test_model_adds_to_the_patterns_in_odd_and_long_texts(spark, model):
         assert patterned == spans[1:2]
 
 
+def test_redaction_masks_overlapping_spans_together_and_keeps_all_else(spark, model):
+    long = prose(1, 200_000)
+    given = ["é a@example.org, 192.0.2.1", "x 192.0.2.1@example.org y", f"{long} 4111 1111 1111 1111"]
+    expected = ["é [EMAIL], [IP]", "x [EMAIL] y", f"{long} [CARD]"]
+    assert documents_of(pii.redact_pii(corpus(spark, odd_rows(given)), model)) == bag(odd_rows(expected))
+    assert rows(pii.redact_pii(corpus(spark, []), model)) == []
+
+
 def test_empty_tables(spark, model):
     assert rows(pii.find_pii(corpus(spark, []), model)) == []
     for examples in ([], [(None, None), ("a b", [(None, 0, 1), ("name", None, 1)])]):
