@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.session import shuffle_partitions
-from hitledger.sources.scratch import cached, materialize, materialize_counted, new_folder
+from hitledger.sources.scratch import cached, materialize, materialize_counted, materialize_measured, new_folder
 
 _HUB = -1
 _HOPS_PER_SHARD = 100_000
@@ -126,8 +126,9 @@ def _walk_until_settled(hops: DataFrame, damping: float, tolerance: float) -> Da
         before = scores.where("shard = 0").withColumnRenamed("score", "before")
         for _ in range(_STEPS_PER_CHECK):
             scores = _walk_step(hops, scores)
-        compared = materialize(scores.join(before, ["source", "shard"], "left"))
-        scores, change = compared.drop("before"), compared.selectExpr("sum(abs(score - before))").first()[0]
+        compared = scores.join(before, ["source", "shard"], "left")
+        stored, change = materialize_measured(compared, F.expr("sum(abs(score - before))"))
+        scores = stored.drop("before")
         rate = min(change / last_change, slowest_rate) if last_change else slowest_rate
         if change * rate / (1 - rate) < tolerance:
             return scores.where(f"shard = 0 AND source != {_HUB}")

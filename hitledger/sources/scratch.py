@@ -3,9 +3,10 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hitledger.sources.storage import unique_stamp
@@ -43,11 +44,16 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
-    """`materialize`, and the number of rows, which the write counts as it goes."""
+def materialize_measured(rows: DataFrame, measure: Column, folder: str | None = None) -> tuple[DataFrame, Any]:
+    """`materialize`, and the value of an aggregate over the rows, which the write works out as it goes."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("rows")), folder)
-    return stored, observation.get["rows"]
+    stored = materialize(rows.observe(observation, measure.alias("measure")), folder)
+    return stored, observation.get["measure"]
+
+
+def materialize_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows."""
+    return materialize_measured(rows, F.count("*"), folder)
 
 
 @contextmanager
