@@ -11,6 +11,7 @@ from hitledger.reports.visits import IDLE_MINUTES
 from hitledger.session import shuffle_partitions
 from hitledger.sources.catalog import Receipt, Table
 from hitledger.sources.merges import add_parts
+from hitledger.sources.scratch import cached
 from hitledger.sources.storage import unique_stamp
 from hitledger.streaming.clock import true_time, watermarked
 from hitledger.streaming.job import StreamJob, large_state
@@ -76,19 +77,24 @@ def spot_new_users(
     """Keep a table of the users that `history` lacks, each with their earliest request so far.
 
     A batch adds only its own users' earliest requests, and the table shows the earliest of those.
-    At each start the history's users are stored in buckets as `<table>_known`, so that a batch is
-    compared with them without shuffling them.
+    At each start the history's users are stored in buckets as `<table>_known`. A batch reads only the
+    buckets of its own users, and does not shuffle them.
     """
     spark, known_table = history.sparkSession, f"{table}_known"
-    known = history.select("user_id").distinct().withColumn("known", F.lit(True))
-    in_buckets = known.write.bucketBy(shuffle_partitions(spark), "user_id")
+    buckets = shuffle_partitions(spark)
+    # This is how Spark numbers buckets, so each gets a folder of its own.
+    bucket = F.pmod(F.hash("user_id"), F.lit(buckets)).alias("bucket")
+    known = history.select("user_id").distinct().select("user_id", bucket)
+    in_buckets = known.write.partitionBy("bucket").bucketBy(buckets, "user_id")
     in_buckets.saveAsTable(known_table, "parquet", "overwrite", path=f"{checkpoint}/{known_table}-{unique_stamp()}")
 
     def add(batch: DataFrame, target: Table, receipt: Receipt) -> None:
-        arrivals = run_sql(batch, _FIRST_REQUESTS.format("logs"))
-        # An outer join, because an anti join would be pushed below the aggregation that tames busy users.
-        new = arrivals.join(batch.sparkSession.table(known_table), "user_id", "left").where("known IS NULL")
-        add_parts(new.drop("known"), target, _FIRST_REQUESTS.format("stored"), receipt)
+        with cached(run_sql(batch, _FIRST_REQUESTS.format("logs"))) as arrivals:
+            touched = [row.bucket for row in arrivals.select(bucket).distinct().collect()]
+            nearby = batch.sparkSession.table(known_table).where(F.col("bucket").isin(touched))
+            # An outer join, because an anti join would be pushed below the aggregation that tames busy users.
+            new = arrivals.join(nearby, "user_id", "left").where("bucket IS NULL")
+            add_parts(new.drop("bucket"), target, _FIRST_REQUESTS.format("stored"), receipt)
 
     requests = accepted(check_timed_lines(messages)).selectExpr(
         "user_id", "event_time AS first_seen", "message_id", "ip", "http_request"

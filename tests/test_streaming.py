@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -230,6 +231,21 @@ def test_late_message_corrects_a_new_users_row(topic, spark):
     assert topic.rows("user_id", "first_seen", "ip") == [("u1", instant(10), "a"), ("u2", instant(60), "192.0.2.1")]
 
 
+def test_a_batch_reads_only_its_own_users_part_of_the_history(topic, spark, monkeypatch):
+    spoilt, new_job = [], users.StreamJob
+
+    def spoil_other_buckets(*arguments):
+        for path in topic.checkpoint.glob("*_known-*/*/*.parquet"):
+            if "u1" not in pq.ParquetFile(path).read()["user_id"].to_pylist():
+                spoilt.append(path.write_bytes(b"spoilt on purpose"))
+        return new_job(*arguments)
+
+    monkeypatch.setattr(users, "StreamJob", spoil_other_buckets)
+    history = frame(spark, [record(user_id=f"u{number}") for number in range(30)])
+    topic.deliver(users.spot_new_users, at(5, user_id="u1"), history=history)
+    assert spoilt and topic.rows() == []
+
+
 def test_unsettled_errors_wait_for_their_retry(topic):
     job, columns = recovery.match_recoveries, ("error_time", "recovered_at")
     errors = at(0, 100, http_response=503)
