@@ -57,7 +57,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     A line's key is the line with ASCII white space stripped and A-Z lower-cased. A key of at least
     `min_chars` code points that is in at least `min_docs` documents stays only in the one with the
     largest id, however often it occurs there. Line `i` stays if bit `i % 64` of `keep[i // 64]` is
-    set. Words with all bits set are left out, so an untouched document has an empty map.
+    set. Entries are in order, and words with all bits set are left out, so an untouched document has none.
 
     A null or empty text is one empty line, and long texts are read whole. Rows equal in id and text
     are one document. Different texts under one id are ordered by their hash, and a null id is the
@@ -83,14 +83,27 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     )
 
 
+def _expanded(keep: Column) -> Column:
+    """A bitmap's words as an array, up to its last entry, with the full words that it leaves out put back."""
+
+    def with_gap(word: Column, entry: Column) -> Column:
+        number, previous = F.get(F.map_keys(keep), entry), F.get(F.map_keys(keep), entry - 1)
+        return F.array_append(F.array_repeat(F.lit(-1).cast("long"), F.coalesce(number - previous - 1, number)), word)
+
+    return F.flatten(F.transform(F.map_values(keep), with_gap))
+
+
 def kept_text(text: Column, keep: Column) -> Column:
     """The lines of a text that its bitmap keeps. A text that loses none, null included, is unchanged."""
 
-    def stays(_: Column, position: Column) -> Column:
-        word = F.coalesce(F.try_element_at(keep, F.shiftright(position, 6)), F.lit(-1))
-        return F.getbit(word, position % 64) == 1
+    def kept(words: Column) -> Column:
+        def stays(_: Column, position: Column) -> Column:
+            return F.getbit(F.coalesce(F.get(words, F.shiftright(position, 6)), F.lit(-1)), position % 64) == 1
+
+        return F.array_join(F.filter(_lines(text), stays), "\n")
 
-    return F.when(F.size(keep) > 0, F.array_join(F.filter(_lines(text), stays), "\n")).otherwise(text)
+    # Spark scans a map on every lookup. As a lambda's argument, the array is built once for all lines.
+    return F.when(F.size(keep) > 0, F.transform(F.array(_expanded(keep)), kept)[0]).otherwise(text)
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:

@@ -4,9 +4,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hitledger.llm import queries
-from hitledger.llm.line_dedup import drop_repeated_lines, keep_bitmaps
+from hitledger.llm.line_dedup import drop_repeated_lines, keep_bitmaps, kept_text
 from tests.llm.support import ODD_TEXTS, corpus, documents_of, run_corpus_sql
 from tests.support import assert_same_table, bag, rows
 
@@ -47,6 +48,17 @@ def test_bitmaps_hold_only_the_words_with_a_dropped_line(spark):
     ]
 
 
+@pytest.mark.parametrize("dropped", [[64], [0, 63, 64, 127, 128], [200, 999], range(0, 1000, 7)])
+def test_lines_stay_before_between_and_after_the_words_of_a_bitmap(spark, dropped):
+    lines, keep = [str(number) for number in range(1000)], {}
+    for line in dropped:
+        keep[line // 64] = keep.get(line // 64, -1) ^ (-(2**63) if line % 64 == 63 else 1 << line % 64)
+    schema = "text string, entries array<struct<number: int, word: long>>"
+    doc = spark.createDataFrame([("\n".join(lines), list(keep.items()))], schema)
+    (kept,) = doc.select(kept_text(doc.text, F.map_from_entries("entries"))).first()
+    assert kept.split("\n") == [line for line in lines if int(line) not in dropped]
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_is_the_smallest(spark):
     odd = list(enumerate(ODD_TEXTS, 10))
     twice = [(1, FOOTER), (1, FOOTER), (2, FOOTER), (2, FOOTER)]
