@@ -1,9 +1,11 @@
 """A linear-chain conditional random field (Lafferty et al., 2001) over categorical features.
 
 Sequences lie end to end in flat arrays. Training and decoding advance all of them together, with
-one numpy step for each position, so no time goes to padding or to a loop over sequences.
+one numpy step for each position, so no time goes to padding or to a loop over sequences. A very long
+sequence is decoded as many pieces side by side, which join up to the same path.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +16,7 @@ _ITERATIONS = 60
 _STEP_SIZE = 0.5
 _L2 = 0.05
 _MARGIN_PER_TOKEN = 2.0
+_LONG_SEQUENCE = 4096
 
 
 def _by_position(lengths: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
@@ -44,10 +47,35 @@ class ChainCrf:
             scores += self.emissions.take(row, axis=0)
         return scores
 
+    def _cut_along_best_path(self, scores: np.ndarray) -> np.ndarray:
+        """Where to cut one sequence. Its `scores` are changed to pin both sides of each cut to the best path."""
+        width, moves = math.isqrt(len(scores)), self.transitions[:, :, None].astype(np.float64)
+        # For each tag before a piece and each tag of its last token, the best score of every piece.
+        through = np.ascontiguousarray(moves + scores[::width].T)
+        through[..., 0] = scores[0]
+        for offset in range(1, width):
+            tokens = scores[offset::width]
+            going = through[..., : len(tokens)]
+            going[:] = (going[:, :, None] + moves).max(axis=1) + tokens.T
+        pieces = range(1, through.shape[-1])
+        for piece in pieces:
+            through[..., piece] += through[..., piece - 1].max(axis=0)[:, None]
+        tag = through[..., -1].max(axis=0).argmax()
+        for piece in reversed(pieces):
+            tag = through[:, tag, piece].argmax()
+            scores[piece * width - 1, np.arange(len(self.transitions)) != tag] = -np.inf
+            scores[piece * width] += self.transitions[tag]
+        return np.arange(width, len(scores), width)
+
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The tag of each token on the best path through its sequence, by the Viterbi algorithm."""
-        order, steps = _by_position(lengths)
-        best = np.ascontiguousarray(self._scores(features).take(order, axis=0).T)
+        scores, bounds = self._scores(features), bounds_of(lengths)
+        cuts = [
+            bounds[long] + self._cut_along_best_path(scores[bounds[long] : bounds[long + 1]])
+            for long in np.flatnonzero(lengths > _LONG_SEQUENCE)
+        ]
+        order, steps = _by_position(np.diff(np.sort(np.concatenate([bounds, *cuts]))))
+        best = np.ascontiguousarray(scores.take(order, axis=0).T)
         moves = self.transitions[:, :, None]
         for before, here in steps:
             best[:, here] += (best[:, None, before] + moves).max(axis=0)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hitledger.llm import pii, queries
+from hitledger.llm import crf, pii, queries
 from hitledger.llm.crf import ChainCrf
 from hitledger.llm.pii_examples import starter_examples
 from hitledger.llm.pii_patterns import pattern_spans
@@ -58,6 +58,18 @@ def test_long_runs_that_lead_nowhere_are_no_trouble():
     assert pattern_spans("a" * 500_000 + " @ " + "7" * 500_000 + ".1.2.3 " + "7" * 500_000) == []
 
 
+@pytest.mark.parametrize("stickiness", [0, 3, 100])
+def test_long_sequences_decoded_in_pieces_keep_their_best_path(monkeypatch, stickiness):
+    random = np.random.default_rng(stickiness)
+    field = ChainCrf(random.normal(size=(30_000, 4)), random.normal(size=(4, 4)) + stickiness * np.eye(4))
+    lengths = np.array([1, 2, 3, 4, 5, 99, 100, 101, 5000, 1])
+    features = random.integers(30_000, size=(3, lengths.sum()))
+    monkeypatch.setattr(crf, "_LONG_SEQUENCE", lengths.max())
+    whole = field.decode(features, lengths)
+    monkeypatch.setattr(crf, "_LONG_SEQUENCE", 1)
+    assert field.decode(features, lengths).tolist() == whole.tolist()
+
+
 def test_viterbi_and_marginals_equal_a_walk_over_all_paths():
     random = np.random.default_rng(0)
     field, lengths = ChainCrf(random.normal(size=(9, 3)), random.normal(size=(3, 3))), np.array([3, 1, 5, 5, 2])
