@@ -1,15 +1,17 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
+import json
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hitledger.sources.storage import unique_stamp
+from hitledger.sources.storage import StoredPath, unique_stamp
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +58,27 @@ def materialize_counted(rows: DataFrame, folder: str | None = None) -> tuple[Dat
     return materialize_measured(rows, F.count("*"), folder)
 
 
+def materialize_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that any run has finished writing under `folder`, or else those of `compute`, stored there.
+
+    Each attempt has a subfolder of its own, and `finished.json`, written last, names the one that
+    counts and its number of rows. What a failed attempt left is neither read nor removed.
+    """
+    record = StoredPath(spark, folder) / "finished.json"
+    if not record.exists():
+        attempt = unique_stamp()
+        stored, count = materialize_counted(compute(), f"{folder}/{attempt}")
+        record.create(json.dumps({"attempt": attempt, "rows": count, "schema": stored.schema.jsonValue()}).encode())
+    finished = json.loads(record.read())
+    return spark.read.schema(StructType.fromJson(finished["schema"])).parquet(f"{folder}/{finished['attempt']}")
+
+
+def files_version(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A name that changes whenever a file in or under the paths is added, removed or rewritten. None is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions of a block. Lost blocks are rebuilt from the lineage."""
