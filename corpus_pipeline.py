@@ -5,12 +5,18 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the
 repeated rows are treated as each operator describes, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitledger.llm import bpe, decontamination, language, line_dedup, simhash
 from hitledger.llm.queries import default_vocabulary, read_table
-from hitledger.sources.scratch import materialize
+from hitledger.session import build_session
+from hitledger.sources.scratch import files_version, materialize_once, new_folder
+from hitledger.sources.storage import StoredPath
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +55,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads its predecessor's Parquet output in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, progress: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each reads its predecessor's Parquet output.
+
+    Those outputs go under `progress`, by default a new folder in the shared one. A run that is given
+    the same `progress` again goes on after the last finished stage, unless the input files have
+    changed. Take another one after a change to the stages or the vocabulary.
+    """
+    version = files_version(spark, [f"{sf_dir}/{table}.parquet" for table in ("documents", "benchmark")])
+    folder = f"{progress or new_folder(spark, 'pipeline')}/{version}"
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (name, stage) in enumerate(STAGES, 1):
+        docs = materialize_once(spark, f"{folder}/{number}-{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a command, and write the token ids as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder for the token ids, which must not exist yet")
+    parser.add_argument("--progress", help="a folder for the stages' results; give it again to resume a failed run")
+    given = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    if StoredPath(spark, given.output).exists():
+        parser.error(f"{given.output} exists already.")
+    run(spark, given.tables, given.progress).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
