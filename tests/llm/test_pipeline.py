@@ -48,3 +48,40 @@ def test_most_of_the_sample_is_kept_and_encoded_without_loss(spark, sample_dir):
     result = corpus_pipeline.run(spark, sample_dir)
     kept, distinct, lossless = result.agg(F.count("*"), F.count_distinct("doc_id"), F.every("lossless")).first()
     assert 0.8 < kept / len(read_rows(sample_dir, "documents")) < 0.95 and distinct == kept and lossless
+
+
+@pytest.fixture
+def started(spark, tmp_path, monkeypatch):
+    """The names of the stages begun so far, with two stand-ins for stages, of which the second fails at first."""
+    names = []
+
+    def halve(spark, docs, sf_dir):
+        names.append("halve")
+        return docs.where("doc_id % 2 = 0")
+
+    def negate(spark, docs, sf_dir):
+        names.append("negate")
+        return docs.selectExpr(f"IF({names.count('negate') > 1}, -doc_id, raise_error('out of luck')) AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("halve", halve), ("negate", negate)])
+    for table in ("documents", "benchmark"):
+        spark.range(5).toDF("doc_id").write.parquet(f"{tmp_path}/{table}.parquet")
+    with pytest.raises(Exception, match="out of luck"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/progress")
+    return names
+
+
+def test_the_command_resumes_a_failed_run_and_refuses_a_used_output(spark, tmp_path, started, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    command = [str(tmp_path), f"{tmp_path}/tokens", "--progress", f"{tmp_path}/progress"]
+    corpus_pipeline.main(command)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(command)
+    assert started == ["halve", "negate", "negate"]
+    assert rows(spark.read.parquet(f"{tmp_path}/tokens")) == bag([(-4,), (-2,), (0,)])
+
+
+def test_changed_input_is_never_resumed(spark, tmp_path, started):
+    spark.range(6, 7).toDF("doc_id").write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert rows(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/progress")) == bag([(-6,), (-4,), (-2,), (0,)])
+    assert started == ["halve", "negate"] * 2
