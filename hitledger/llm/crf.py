@@ -2,7 +2,7 @@
 
 Sequences lie end to end in flat arrays. Training and decoding advance all of them together, with
 one numpy step for each position, so no time goes to padding or to a loop over sequences. A very long
-sequence is decoded as many pieces side by side, which join up to the same path.
+sequence is decoded as many pieces side by side, which join up to a path with the best score.
 """
 
 import math
