@@ -1,7 +1,10 @@
 """Frequent subsequences, by prefix growth (Pei et al., ICDE 2001) as joins.
 
-For each frequent prefix and each sequence that holds it, one row says where its earliest match ends.
-No sequence is ever gathered into a row, so one that has a large share of all events does no harm.
+For each frequent prefix, a short sequence is carried as its remainder after the earliest match. Equal
+remainders share a row, so the rounds get cheaper and never return to the events.
+
+A long sequence is never gathered into a row, so one that has a large share of all events does no harm.
+For each frequent prefix that it holds, one row says where the earliest match ends.
 """
 
 from functools import reduce
@@ -12,28 +15,84 @@ from pyspark.sql import functions as F
 from hitledger.sources.scratch import materialize, materialize_counted
 
 _POSITIONS_PER_STRETCH = 1 << 18
+_EVENTS_PER_SHORT_SEQUENCE = 64
+
+
+def _short_and_long(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events of the short sequences and those of the long ones, each with the number of its `stretch`."""
+    stored = materialize(events.select("sequence", "position", "item").dropna())
+    events = stored.withColumn("stretch", F.floor(F.col("position") / _POSITIONS_PER_STRETCH))
+    # A join on the sequence alone would send all of a long one to one task.
+    keys = ["sequence", "stretch"]
+    long = materialize(
+        events.groupBy(*keys)
+        .count()
+        .withColumn("length", F.sum("count").over(Window.partitionBy("sequence")))
+        .where(F.col("length") > _EVENTS_PER_SHORT_SEQUENCE)
+        .select(*keys)
+    )
+    return events.join(long, keys, "anti"), events.join(long, keys, "semi")
+
+
+def _whole_remainders(events: DataFrame) -> DataFrame:
+    """Each sequence as the `rest` that follows the empty `prefix`."""
+    # Gathering before the shuffle would sort, and spill, all that a task reads.
+    return (
+        events.repartition("sequence")
+        .groupBy("sequence")
+        .agg(F.expr("sort_array(collect_list(struct(position, item))).item AS rest"))
+        .selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1L AS sequences")
+    )
+
+
+def _next_remainders(followed: DataFrame) -> DataFrame:
+    """What is left when a prefix is extended by each of its frequent `followers`, and of how many `sequences`.
+
+    An item that seldom follows a prefix follows its extensions no more often, so it is left out.
+    """
+    return (
+        followed.selectExpr("prefix", "filter(rest, item -> array_contains(followers, item)) AS rest", "sequences")
+        .withColumn("item", F.explode(F.array_distinct("rest")))
+        .withColumn("at", F.expr("int(array_position(rest, item))"))
+        .where("at < size(rest)")
+        .selectExpr("array_append(prefix, item) AS prefix", "slice(rest, at + 1, size(rest)) AS rest", "sequences")
+        .groupBy("prefix", "rest")
+        .agg(F.sum("sequences").alias("sequences"))
+    )
 
 
 def _stretches(events: DataFrame) -> DataFrame:
     """Per sequence and item, its `positions` in stretches of bounded length that lie `after` one and up to `last`."""
-    stretch = F.floor(F.col("position") / _POSITIONS_PER_STRETCH).alias("stretch")
     return (
-        events.groupBy("sequence", "item", stretch)
+        events.groupBy("sequence", "item", "stretch")
         .agg(F.collect_list("position").alias("positions"), F.max("position").alias("last"))
         .withColumn("after", F.lag("last").over(Window.partitionBy("sequence", "item").orderBy("stretch")))
         .drop("stretch")
     )
 
 
+def _frequent_extensions(remainders: DataFrame, extended: DataFrame, min_sequences: int) -> DataFrame:
+    """Each `item` that follows a `prefix` in enough `sequences`. `extended` has such a pair once per long sequence."""
+    return (
+        remainders.selectExpr("prefix", "explode(array_distinct(rest)) AS item", "sequences")
+        .union(extended.selectExpr("prefix", "item", "1L AS sequences"))
+        .groupBy("prefix", "item")
+        .agg(F.sum("sequences").alias("sequences"))
+        .where(F.col("sequences") >= min_sequences)
+    )
+
+
 def frequent_subsequences(events: DataFrame, min_sequences: int) -> DataFrame:
     """Each `pattern` of two or more items that at least `min_sequences` hold in order, and those `sequences`.
 
     `events` has distinct rows of `sequence`, an integer `position` and `item`. Events at the same
     position are ordered by item. A pattern may skip events, and has no limit on its length.
     """
-    stretches = materialize(_stretches(events))
-    openings = stretches.where("after IS NULL")
-    common = materialize(openings.groupBy("item").count().where(F.col("count") >= min_sequences))
+    short, long = _short_and_long(events)
+    remainders = materialize(_whole_remainders(short))
+    stretches = materialize(_stretches(long))
+    openings = stretches.where("after IS NULL").withColumn("prefix", F.array())
+    common = materialize(_frequent_extensions(remainders, openings, min_sequences))
     stretches = stretches.join(common, "item", "semi")
     # A list has one entry per frequent item at most.
     reach = materialize(
@@ -44,25 +103,30 @@ def frequent_subsequences(events: DataFrame, min_sequences: int) -> DataFrame:
     )
 
     matches = stretches.where("after IS NULL").selectExpr(
-        "sequence", "array(item) AS pattern", "array_min(positions) AS end"
+        "sequence", "array(item) AS prefix", "array_min(positions) AS end"
     )
+    followers = F.collect_list("item").alias("followers")
+    # Every prefix is still empty, so a join on it would have a single key.
+    followed = remainders.crossJoin(common.agg(followers))
     found = []
     while True:
+        remainders = materialize(_next_remainders(followed))
         extended = (
             matches.join(reach, "sequence")
-            .selectExpr("sequence", "pattern", "end", "inline(reach)")
-            .withColumn("earliest", F.expr("IF(item > element_at(pattern, -1), end, end + 1)"))
+            .selectExpr("sequence", "prefix", "end", "inline(reach)")
+            .withColumn("earliest", F.expr("IF(item > element_at(prefix, -1), end, end + 1)"))
             .where("last >= earliest")
-            .selectExpr("sequence", "array_append(pattern, item) AS pattern", "item", "earliest")
+            .select("sequence", "prefix", "item", "earliest")
         )
-        counts = extended.groupBy("pattern").agg(F.count("*").alias("sequences"))
-        frequent, how_many = materialize_counted(counts.where(F.col("sequences") >= min_sequences))
-        found.append(frequent)
+        frequent, how_many = materialize_counted(_frequent_extensions(remainders, extended, min_sequences))
+        found.append(frequent.selectExpr("array_append(prefix, item) AS pattern", "sequences"))
         if not how_many:
             return reduce(DataFrame.union, found)
+        followed = remainders.join(frequent.groupBy("prefix").agg(followers), "prefix")
         matches = materialize(
-            extended.join(frequent, "pattern", "semi")
+            extended.join(frequent, ["prefix", "item"], "semi")
             .join(stretches, ["sequence", "item"])
             .where("last >= earliest AND (after IS NULL OR after < earliest)")
-            .selectExpr("sequence", "pattern", "array_min(filter(positions, at -> at >= earliest)) AS end")
+            .withColumn("end", F.expr("array_min(filter(positions, at -> at >= earliest))"))
+            .selectExpr("sequence", "array_append(prefix, item) AS prefix", "end")
         )

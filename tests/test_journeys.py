@@ -1,11 +1,19 @@
 """Frequent journeys of the sample against growing every prefix in memory."""
 
+import random
 from collections import defaultdict
 from itertools import groupby
+from pathlib import Path
 
+import pyarrow.parquet as pq
+
+from hitledger.operators.sequences import frequent_subsequences
 from hitledger.plans import pages
 from hitledger.plans.sql_terms import REQUESTS
-from tests.support import bag, rows, run_duckdb
+from hitledger.reports import navigation
+from hitledger.session import session_settings
+from hitledger.sources.scratch import shared_folder
+from tests.support import bag, frame, record, rows, run_duckdb
 
 VISITS = f"""
     WITH {REQUESTS}
@@ -36,3 +44,29 @@ def test_journeys_of_the_sample(spark, sample_dir):
 
 def test_empty_log_has_no_journeys(spark, empty_dir):
     assert rows(pages.frequent_journeys(spark, empty_dir)) == []
+
+
+def test_a_visit_is_not_stored_again_for_every_journey_in_it(spark):
+    visits = [["/a", "/b", "/c", f"/rare{user}", "/d", "/e", "/f"] for user in range(200)]
+    logs = [record(at, path, user_id=f"u{user}") for user, paths in enumerate(visits) for at, path in enumerate(paths)]
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.rglob("part-*.parquet"))
+    assert rows(navigation.frequent_journeys(frame(spark, logs))) == bag(grown([], visits, 10))
+    stored = sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("part-*.parquet")) - earlier)
+    assert 0 < stored < 3 * len(logs)
+
+
+def test_short_and_long_sequences_count_together_without_broadcasts(spark):
+    chance = random.Random(1)
+    points = [(position * 100_000, item) for position in range(-20, 20) for item in "abcd"]
+    sequences = [chance.sample(points, length) for length in (1, 2, 3, 4, 4, 64, 65, 150)]
+    sequences += [[(0, "b"), (0, "a"), (1, "a")], [(0, "a"), (1, "b"), (1, "a")]]
+    # Neither the short nor the long sequences alone hold this item often enough.
+    for sequence in sequences[-4:]:
+        sequence.append((-3_000_000, "x"))
+    events = [(number, *point) for number, sequence in enumerate(sequences) for point in sequence]
+    expected = bag(grown([], [[item for _, item in sorted(sequence)] for sequence in sequences], 4))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = frequent_subsequences(spark.createDataFrame(events, "sequence int, position long, item string"), 4)
+    assert any(journey.startswith("x") for journey, _, _ in expected)
+    assert rows(found.selectExpr("array_join(pattern, ' ')", "size(pattern)", "sequences")) == expected
