Shuffle page views once in page_transitions

Symptom: page_transitions wrote 244 MB and read 330 MB of shuffle for a 44 MB log.
Evidence: A 53 MB shuffle merged about 1% of the views, an 86 MB one regrouped them by user and five minutes with time and path sent twice, and 806,658 chunk edges took another 40 MB.
Fix: with_previous accepts repeated rows and links chunks by one row each, so views go straight to their chunks. They are merged first only if a new scan of two columns finds enough ties to overload a task. Moves of weight 0 are kept only for page_click_depth.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 546 -> 461 s, shuffle 2.48 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.59 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 285 -> 118 MB; at 6 GB of input CPU 2009 -> 1493 s, shuffle 15.26 -> 7.32 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 3.60 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 540 -> 500 s, shuffle 2.30 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.55 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 285 -> 118 MB.

@@ -5,8 +5,8 @@ address holds a third of the log. These operators cut each group into chunks alo
 work on the chunks in parallel, and pass only a row or two per chunk through a per-key step.
 
 `position` is an integer column, such as epoch milliseconds, and a chunk covers `chunk_width`
-positions. Callers first reduce their rows to about one per key and position, which bounds a chunk.
-Keys and positions must not be null.
+positions. Callers pass about one row per key and position, which bounds a chunk; `ties.has_many_ties`
+tells whether a log must be reduced to that first. Keys and positions must not be null.
 """
 
 from collections.abc import Callable, Sequence
@@ -28,6 +28,11 @@ def _chunk(position: Column, width: int) -> Column:
     return F.coalesce(F.floor(position / width), F.lit(0))
 
 
+def _shuffled_by(rows: DataFrame, keys: Sequence[str], chunk: Column) -> DataFrame:
+    # Without a count, Spark merges partitions by their compressed size, and narrow rows pile up in one sort.
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys, chunk).withColumn("_chunk", chunk)
+
+
 def _up_to(keys: Sequence[str], position: str, offset: int) -> WindowSpec:
     """The rows of a chunk that lie at or before the current position plus `offset`."""
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(position)
@@ -115,17 +120,21 @@ def trailing_sum(
 def with_previous(rows: DataFrame, *, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `previous`, a struct of the `order` columns of the key's preceding row; null for its first.
 
-    `order` starts with a timestamp column and, together with the keys, identifies a row.
+    `order` starts with a timestamp column. Rows of a key that are equal in it must be copies of one another.
+    Only a chunk's first row passes through the per-key step, and it takes the chunk's last values along.
     """
-    point = F.struct(*order)
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    chunked = rows.withColumn("_chunk", period_number(order[0], _NEIGHBOUR_CHUNK_MS)).withColumns(
-        {"previous": F.lag(point).over(in_chunk), "_next": F.lead(order[0]).over(in_chunk)}
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    chunked = _shuffled_by(rows, keys, period_number(order[0], _NEIGHBOUR_CHUNK_MS)).withColumns(
+        {
+            "previous": F.struct(*(F.lag(name).over(in_chunk).alias(name) for name in order)),
+            "_last": F.struct(*(F.last(name).over(whole_chunk).alias(name) for name in order)),
+            "_place": F.row_number().over(in_chunk),
+        }
     )
-    at_edge = F.col("previous").isNull() | F.col("_next").isNull()
-    across_chunks = F.lag(point).over(Window.partitionBy(*keys).orderBy(*order))
-    edges = chunked.where(at_edge).withColumn("previous", F.coalesce("previous", across_chunks))
-    return chunked.where(~at_edge).unionByName(edges).drop("_chunk", "_next")
+    across_chunks = F.lag("_last").over(Window.partitionBy(*keys).orderBy(order[0]))
+    firsts = chunked.where("_place = 1").withColumn("previous", across_chunks)
+    return chunked.where("_place > 1").unionByName(firsts).drop("_chunk", "_last", "_place")
 
 
 def scattered(rows: DataFrame, *keys: str) -> DataFrame:

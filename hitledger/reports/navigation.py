@@ -13,6 +13,7 @@ from hitledger.operators import graphs
 from hitledger.operators.derived import page_views, user_requests, with_path
 from hitledger.operators.pairs import frequent_pairs
 from hitledger.operators.sequences import frequent_subsequences
+from hitledger.operators.ties import has_many_ties
 from hitledger.operators.windows import running_max, with_group_totals, with_previous
 from hitledger.reports.visits import IDLE_MINUTES
 from hitledger.sources.scratch import materialize
@@ -22,20 +23,24 @@ def _same_visit(idle_minutes: int) -> str:
     return f"unix_millis(event_time) - unix_millis(previous.event_time) <= {idle_minutes * MINUTE_MS}"
 
 
-def _moves(logs: DataFrame, idle_minutes: int) -> DataFrame:
+def _moves(logs: DataFrame, idle_minutes: int, *, every_path: bool = False) -> DataFrame:
     """`source`, `target` and `weight`: how often the one path was followed by the other within a visit.
 
-    Views at the same instant are ordered by path. Every viewed path has a row to itself, with
-    weight 0 if it was never viewed twice in a row.
+    Views at the same instant are ordered by path. With `every_path`, each viewed path has a row to
+    itself, with weight 0 if it was never viewed twice in a row.
     """
-    views = page_views(logs).groupBy("user_id", "event_time", "path").agg(F.count("*").alias("copies"))
+    views = page_views(logs)
+    if has_many_ties(logs, "user_id"):
+        views = views.groupBy("user_id", "event_time", "path").agg(F.count("*").alias("copies"))
+    else:
+        views = views.withColumn("copies", F.lit(1).cast("long"))
     return (
         with_previous(views, keys=["user_id"], order=["event_time", "path"])
         .selectExpr(
             "path AS target",
             f"stack(2, IF({_same_visit(idle_minutes)}, previous.path, NULL), 1L, path, copies - 1) AS (source, weight)",
         )
-        .where("source IS NOT NULL")
+        .where("source IS NOT NULL" if every_path else "source IS NOT NULL AND weight > 0")
         .groupBy("source", "target")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -43,7 +48,7 @@ def _moves(logs: DataFrame, idle_minutes: int) -> DataFrame:
 
 def page_transitions(logs: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
     """The moves from each path to the next, and their share of all moves from that path."""
-    moves = materialize(_moves(logs, idle_minutes).where("weight > 0"))
+    moves = materialize(_moves(logs, idle_minutes))
     totalled = with_group_totals(moves, keys=["source"], salt_from=["target"], leaving=(F.sum, "weight"))
     return totalled.selectExpr(
         "source AS from_path", "target AS to_path", "weight AS moves", "weight / leaving AS share"
@@ -86,7 +91,7 @@ def page_rank(logs: DataFrame, damping: float = 0.85, idle_minutes: int = IDLE_M
 
 def page_click_depth(logs: DataFrame, home: str = "/", idle_minutes: int = IDLE_MINUTES) -> DataFrame:
     """The fewest observed moves from `home` to each viewed path; null where there is no way."""
-    moves = materialize(_moves(logs, idle_minutes).drop("weight"))
+    moves = materialize(_moves(logs, idle_minutes, every_path=True).drop("weight"))
     pages = moves.where("source = target").selectExpr("source AS node")
     depths = graphs.hop_distances(moves, start=pages.where(F.col("node") == home))
     return pages.join(depths, "node", "left").withColumnRenamed("node", "path")

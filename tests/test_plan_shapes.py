@@ -8,7 +8,7 @@ from hitledger.operators.validation import accepted, check_timed_lines
 from hitledger.plans.dataset import access_logs
 from hitledger.reports import audience, estimates, navigation, pages, quality, records, security, traffic, visits
 from hitledger.sources.text import read_lines
-from tests.support import line, text_file
+from tests.support import MINUTE, line, record, text_file, write_dataset
 
 SCANS = {
     traffic.user_traffic: 1,
@@ -26,6 +26,17 @@ SCANS = {
     pages.page_traffic: 2,
     records.fill_missing_coordinates: 2,
 }
+STEADY = [record(n * MINUTE, f"/{n % 7}", lat=35.5 if n % 10 else None) for n in range(300)]
+
+
+@pytest.fixture
+def steady_dir(tmp_path) -> str:
+    return write_dataset(tmp_path / "steady", access_logs=STEADY)
+
+
+@pytest.fixture
+def flooded_dir(tmp_path) -> str:
+    return write_dataset(tmp_path / "flooded", access_logs=STEADY + [record()] * 300)
 
 
 @pytest.fixture
@@ -38,6 +49,11 @@ def executed_plan(capsys):
     return run
 
 
+def shuffles_by(key: str, plan: str) -> int:
+    """How many shuffles are written whose keys are `key` and more."""
+    return len(re.findall(rf"- Exchange hashpartitioning\({key}#\d+, \D", plan))
+
+
 @pytest.mark.parametrize("report", SCANS, ids=lambda report: report.__name__)
 def test_report_scans_no_more_than_it_must_and_stays_in_the_jvm(spark, awkward_dir, executed_plan, report):
     plan = executed_plan(report(access_logs(spark, awkward_dir)))
@@ -61,3 +77,11 @@ def test_size_filter_and_dropped_column_reach_the_scan(spark, awkward_dir, execu
 def test_top_users_are_trimmed_before_a_day_meets_in_one_task(spark, awkward_dir, executed_plan):
     plan = executed_plan(audience.top_users_per_day(access_logs(spark, awkward_dir)))
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+def test_transitions_shuffle_the_views_once_unless_repeats_flood_a_task(spark, steady_dir, flooded_dir, executed_plan):
+    def plan(data_dir):
+        return executed_plan(navigation._moves(access_logs(spark, data_dir), visits.IDLE_MINUTES))
+
+    assert shuffles_by("user_id", plan(steady_dir)) == 1
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+, event_time#\d+, path#", plan(flooded_dir))

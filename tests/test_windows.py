@@ -60,6 +60,14 @@ def test_with_previous(points):
     assert_adds(windows.with_previous(timed, keys=["key"], order=["at", "n"]), timed, previous=expected)
 
 
+def test_with_previous_over_copies_and_nulls(spark, points):
+    odd = spark.createDataFrame([(None, 1, 1), (None, 50, None), ("a", None, 3)], points.schema)
+    near = points.where("key != 'alone'")
+    timed = near.union(near).union(odd).withColumn("at", F.timestamp_seconds(F.col("at") * 70))
+    expected = F.lag(F.struct("at", "n")).over(Window.partitionBy("key").orderBy("at", "n"))
+    assert_adds(windows.with_previous(timed, keys=["key"], order=["at", "n"]), timed, previous=expected)
+
+
 def test_with_group_totals(points):
     totalled = windows.with_group_totals(points, keys=["key"], salt_from=["at"], low=(F.min, "n"), all=(F.sum, "n"))
     group = Window.partitionBy("key")
