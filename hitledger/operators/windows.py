Shuffle records once in fill_missing_coordinates

Symptom: fill_missing_coordinates wrote 155 MB and read 205 MB of shuffle for a 44 MB log.
Evidence: Grouping by address and millisecond took 50 MB and scattered each address's hour over all partitions, so the join moved every record again (58 MB) and the hourly summaries combined poorly (36 MB).
Fix: Records are partitioned by address and hour once, and the grouping, summaries, join and window share those partitions. A log with enough ties to overload a task, found by a scan of two columns, is still grouped first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 531 -> 507 s, shuffle 1.78 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.70 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 438 -> 107 MB; at 6 GB of input CPU 1989 -> 1593 s, shuffle 12.12 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 4.22 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 503 -> 193 MB; with hot keys, at 1 GB of input CPU 518 -> 488 s, shuffle 1.78 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.70 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 438 -> 107 MB.

@@ -11,7 +11,7 @@ tells whether a log must be reduced to that first. Keys and positions must not b
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hitledger.functions.times import MINUTE_MS, period_number
@@ -47,6 +47,16 @@ def _sum_over(column: str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(column).over(window), F.lit(0))
 
 
+def grouped_in_chunks(
+    rows: DataFrame, *columns: str, keys: Sequence[str], position: str, chunk_width: int
+) -> GroupedData:
+    """Group by keys, position and `columns`, in a shuffle that a following `running_max` shares.
+
+    Nothing is aggregated before that shuffle, so it suits rows of which few fall in the same group.
+    """
+    return _shuffled_by(rows, keys, _chunk(F.col(position), chunk_width)).groupBy(*keys, "_chunk", position, *columns)
+
+
 def running_sums(
     rows: DataFrame, columns: Sequence[str], *, keys: Sequence[str], position: str, chunk_width: int
 ) -> DataFrame:
@@ -80,10 +90,11 @@ def running_max(
     """Add `<column>_so_far`, the key's largest non-null value at or before this position.
 
     With a struct that starts with the position as the column, this is an as-of join. Only rows that
-    meet the SQL condition `wanted` are returned, and chunks without any skip the window.
+    meet the SQL condition `wanted` are returned, and chunks without any skip the window. Rows from
+    `grouped_in_chunks` keep the chunks they have, and with them their partitions and order.
     """
     result = f"{column}_so_far"
-    chunked = rows.withColumn("_chunk", _chunk(F.col(position), chunk_width))
+    chunked = rows if "_chunk" in rows.columns else rows.withColumn("_chunk", _chunk(F.col(position), chunk_width))
     carried = (
         chunked.groupBy(*keys, "_chunk")
         .agg(F.max(column).alias(column), F.expr(f"any({wanted}) AS _wanted"))

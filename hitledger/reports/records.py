@@ -7,7 +7,8 @@ from hitledger.functions.places import ipv4_network, is_located, whole_degrees
 from hitledger.functions.requests import request_path
 from hitledger.functions.times import HOUR_MS
 from hitledger.operators.derived import with_event_time
-from hitledger.operators.windows import repeated, running_max
+from hitledger.operators.ties import has_many_ties
+from hitledger.operators.windows import grouped_in_chunks, repeated, running_max
 from hitledger.schemas import LOG_FIELDS, SMALL_RESPONSE_BYTES, SMALL_RESPONSE_FIELDS
 
 _SAMPLE_SLOTS = 1 << 32
@@ -55,12 +56,18 @@ def fill_missing_coordinates(logs: DataFrame, max_age_hours: int = 24) -> DataFr
     )
     can_match = F.expr("ip IS NOT NULL AND ms IS NOT NULL")
     takes, copied = can_match & ~F.col("located"), ["ip", "user_id", "timestamp"]
-    instants = (
-        records.where(can_match)
-        .groupBy("ip", "ms", F.expr("IF(located, NULL, struct(user_id, timestamp)) AS taker"))
-        .agg(F.expr("max(IF(located, struct(ms, lat, lng), NULL)) AS fix"), F.expr("count_if(NOT located) AS copies"))
+    in_order = {"keys": ["ip"], "position": "ms", "chunk_width": HOUR_MS}
+    matchable = records.where(can_match).selectExpr(
+        "ip", "ms", "lat", "lng", "IF(located, NULL, struct(user_id, timestamp)) AS taker"
     )
-    takers = running_max(instants, "fix", keys=["ip"], position="ms", chunk_width=HOUR_MS, wanted="copies > 0")
+    if has_many_ties(logs, "ip"):
+        groups = matchable.groupBy("ip", "ms", "taker")
+    else:
+        groups = grouped_in_chunks(matchable, "taker", **in_order)
+    instants = groups.agg(
+        F.expr("max(IF(taker IS NULL, struct(ms, lat, lng), NULL)) AS fix"), F.expr("count(taker) AS copies")
+    )
+    takers = running_max(instants, "fix", wanted="copies > 0", **in_order)
     filled = (
         repeated(takers, "copies")
         .withColumn("donor", F.expr(f"IF(ms - fix_so_far.ms <= {max_age_hours * HOUR_MS}, fix_so_far, NULL)"))

@@ -85,3 +85,10 @@ def test_transitions_shuffle_the_views_once_unless_repeats_flood_a_task(spark, s
 
     assert shuffles_by("user_id", plan(steady_dir)) == 1
     assert re.search(r"Exchange hashpartitioning\(user_id#\d+, event_time#\d+, path#", plan(flooded_dir))
+
+
+def test_filling_shuffles_the_records_once_unless_repeats_flood_a_task(spark, steady_dir, flooded_dir, executed_plan):
+    steady = executed_plan(records.fill_missing_coordinates(access_logs(spark, steady_dir)))
+    assert steady.count("FileScan") == 2 and shuffles_by("ip", steady) <= 2  # The records, and a row per chunk.
+    flooded = executed_plan(records.fill_missing_coordinates(access_logs(spark, flooded_dir)))
+    assert re.search(r"Exchange hashpartitioning\(ip#\d+, ms#", flooded)
