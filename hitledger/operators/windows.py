Shuffle requests once in ip_peak_rate

Symptom: ip_peak_rate wrote and read 66 MB of shuffle for a 44 MB log.
Evidence: Counting by address and millisecond took a 29 MB shuffle that merged under 2% of the rows, and the window then moved them all again (31 MB).
Fix: Requests go straight to the window, whose range frames count ties, and its partitions are not merged into larger sorts. A log with enough ties to overload a task, found by a scan of two columns, is still counted first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 337 -> 310 s, shuffle 0.77 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.32 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 201 -> 42 MB; at 6 GB of input CPU 1141 -> 786 s, shuffle 4.86 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.92 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 403 -> 168 MB; with hot keys, at 1 GB of input CPU 320 -> 291 s, shuffle 0.77 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.32 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 201 -> 42 MB.

@@ -108,24 +108,31 @@ def running_max(
 
 
 def trailing_sum(
-    rows: DataFrame, column: str, *, keys: Sequence[str], position: str, back: tuple[int, int], chunk_width: int
+    rows: DataFrame,
+    column: str,
+    *,
+    keys: Sequence[str],
+    position: str,
+    back: tuple[int, int],
+    chunk_width: int,
+    all_partitions: bool = False,
 ) -> DataFrame:
     """Add `<column>_trailing`, the key's sum from `back[0]` to `back[1]` positions earlier, ends included.
 
     Rows near the end of a chunk are lent to the next one, so chunks need nothing from each other.
     The sum is a difference of two growing frames, because a sliding frame is re-added for each row.
+    `all_partitions` keeps Spark from merging small partitions, for inputs of very many narrow rows.
     """
     farthest, nearest = back
     home = _chunk(F.col(position), chunk_width)
     reached = F.sequence(home, _chunk(F.col(position) + farthest, chunk_width))
     until_nearest = _sum_over(column, _up_to(keys, position, -nearest))
     too_early = _sum_over(column, _up_to(keys, position, -farthest - 1))
-    return (
-        rows.withColumn("_chunk", F.explode(reached))
-        .withColumn(f"{column}_trailing", until_nearest - too_early)
-        .where(F.col("_chunk") == home)
-        .drop("_chunk")
-    )
+    chunked = rows.withColumn("_chunk", F.explode(reached))
+    if all_partitions:
+        chunked = _shuffled_by(chunked, keys, F.col("_chunk"))
+    summed = chunked.withColumn(f"{column}_trailing", until_nearest - too_early)
+    return summed.where(F.col("_chunk") == home).drop("_chunk")
 
 
 def with_previous(rows: DataFrame, *, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from hitledger.functions.places import distance_km, is_located
 from hitledger.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS
 from hitledger.operators.derived import requests_for, timed, user_requests
 from hitledger.operators.graphs import connected_components
+from hitledger.operators.ties import has_many_ties
 from hitledger.operators.windows import trailing_sum, with_group_totals, with_previous
 
 
@@ -15,14 +16,15 @@ def ip_peak_rate(logs: DataFrame, seconds: int = 60, limit: int = 30) -> DataFra
 
     A request's load is the number of requests from its address in the `seconds` that end with it.
     """
-    instants = (
-        timed(logs.where("ip IS NOT NULL"))
-        .groupBy("ip", F.unix_millis("event_time").alias("ms"))
-        .agg(F.count("*").alias("requests"))
-    )
+    instants = timed(logs.where("ip IS NOT NULL")).select("ip", F.unix_millis("event_time").alias("ms"))
+    if has_many_ties(logs, "ip"):
+        instants = instants.groupBy("ip", "ms").agg(F.count("*").alias("requests"))
+    else:
+        instants = instants.withColumn("requests", F.lit(1))
     back = (seconds * SECOND_MS - 1, 0)
+    in_order = {"keys": ["ip"], "position": "ms", "chunk_width": HOUR_MS}
     return (
-        trailing_sum(instants, "requests", keys=["ip"], position="ms", back=back, chunk_width=HOUR_MS)
+        trailing_sum(instants, "requests", back=back, all_partitions=True, **in_order)
         .groupBy("ip")
         .agg(
             F.expr("sum(requests) AS requests"),

@@ -92,3 +92,9 @@ def test_filling_shuffles_the_records_once_unless_repeats_flood_a_task(spark, st
     assert steady.count("FileScan") == 2 and shuffles_by("ip", steady) <= 2  # The records, and a row per chunk.
     flooded = executed_plan(records.fill_missing_coordinates(access_logs(spark, flooded_dir)))
     assert re.search(r"Exchange hashpartitioning\(ip#\d+, ms#", flooded)
+
+
+def test_peak_rate_shuffles_requests_once_unless_repeats_flood_a_task(spark, steady_dir, flooded_dir, executed_plan):
+    assert shuffles_by("ip", executed_plan(security.ip_peak_rate(access_logs(spark, steady_dir)))) == 1
+    flooded = executed_plan(security.ip_peak_rate(access_logs(spark, flooded_dir)))
+    assert re.search(r"Exchange hashpartitioning\(ip#\d+, ms#", flooded)

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hitledger.operators import windows
-from hitledger.session import session_settings
+from hitledger.session import session_settings, shuffle_partitions
 from tests.support import rows
 
 CHUNKS = {"keys": ["key"], "position": "at", "chunk_width": 7}
@@ -54,6 +54,12 @@ def test_trailing_sum(points, back):
     assert_adds(windows.trailing_sum(points, "n", back=back, **CHUNKS), points, n_trailing=expected)
 
 
+def test_trailing_sum_can_keep_all_partitions(spark, points):
+    summed = windows.trailing_sum(points, "n", back=(20, 2), all_partitions=True, **CHUNKS)
+    assert_adds(summed, points, n_trailing=sum_between(-20, -2))
+    assert summed.rdd.getNumPartitions() == shuffle_partitions(spark)
+
+
 def test_with_previous(points):
     timed = points.dropna().distinct().withColumn("at", F.timestamp_seconds(F.col("at") * 70))
     expected = F.lag(F.struct("at", "n")).over(Window.partitionBy("key").orderBy("at", "n"))
